@@ -17,6 +17,11 @@ from tillroll.sources.warehouse import Warehouse
 # The source tables that the models read.
 CLEANED, RFM = "cleaned", "rfm"
 
+REPORT_SCHEMA = (
+    "model string, column_name string, test string, "
+    "rows_tested bigint, failures bigint, passed boolean"
+)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -167,23 +172,20 @@ def build_models(warehouse: Warehouse, tags: Collection[str] = TAGS, threads: in
     return list(builds)
 
 
-def check_models(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> DataFrame:
-    """Run every declared test on the stored models and give the report.
+def check_models(warehouse: Warehouse, names: Collection[str] | None = None) -> DataFrame:
+    """Run the declared tests of the named models, by default all, and give the report.
 
     Raises ``DataTestError``, once all tests have run, if any of them failed.
     """
-    outcomes = reduce(
-        DataFrame.unionByName,
-        [
-            run_tests(warehouse.table(model.name), model.tests).select(
-                F.lit(model.name).alias("model"), "*"
-            )
-            for model in models
-            if model.tests
-        ],
-    )
-    rows = outcomes.collect()
-    report = small_frame(warehouse.spark, rows, outcomes.schema)
+    outcomes = [
+        run_tests(warehouse.table(model.name), model.tests).select(
+            F.lit(model.name).alias("model"), "*"
+        )
+        for model in MODELS
+        if model.tests and (names is None or model.name in names)
+    ]
+    rows = reduce(DataFrame.union, outcomes).collect() if outcomes else []
+    report = small_frame(warehouse.spark, rows, REPORT_SCHEMA)
     if failed := [f"{row.test} {row.model}.{row.column_name}" for row in rows if not row.passed]:
         raise DataTestError(failed, report)
     return report

@@ -11,11 +11,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Recording the Python call site of every column costs several calls into the JVM, which adds
+# seconds to the planning of the larger jobs. It can only be switched off when a session starts.
+START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=START_SETTINGS | dict(settings or {}))
     return prepare(builder.getOrCreate())
 
 
