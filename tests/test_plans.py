@@ -20,7 +20,7 @@ from tillroll.plans.upserts import CustomerTotals, DailyMart, FeedUpserts
 from tillroll.schemas import EXPORT_RECORDS
 from tillroll.sources.files import Files
 from tillroll.sources.scratch import scratch_name
-from tillroll.sources.tables import read_table, small_frame, table_path
+from tillroll.sources.tables import Source, read_table, small_frame, table_path
 from tillroll.sources.versioned import KeyedTable, VersionedTable
 from tillroll.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def test_a_refresh_resumes_in_a_new_catalog_and_its_tests_bite(
     spark, small_data, tmp_path, monkeypatch
 ):
     def job():
-        source = table_path(small_data, "raw_lines")
+        source = Source(table_path(small_data, "raw_lines"))
         return refresh.Refresh(spark, source, str(tmp_path), scratch_name())
 
     fail_once(monkeypatch, Warehouse, "write", on_call=2)

@@ -8,7 +8,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tillroll.schemas import RAW_LINES
 from tillroll.sources.files import Files
 from tillroll.sources.scratch import materialize, scratch_name
-from tillroll.sources.tables import MissingColumnsError, read_source, small_frame
+from tillroll.sources.tables import MissingColumnsError, Source, small_frame
 from tillroll.sources.versioned import CommitLog, KeyedTable, VersionedTable
 from tillroll.sources.warehouse import Warehouse
 
@@ -24,18 +24,18 @@ def test_sources_may_spell_and_order_their_columns_differently(spark, tmp_path,
     path = str(tmp_path / "raw")
     export = raw.select(F.lit(1).alias("Extra"), *reversed(camel_case))
     export.write.save(path, source_format, header=True, escape='"')
-    assert_same_rows(read_source(spark, path, RAW_LINES, source_format), raw)
+    assert_same_rows(Source(path, source_format).read(spark, RAW_LINES), raw)
 
 
 def test_a_typed_view_can_be_the_raw_source(spark):
     typed_lines(spark, {}).createOrReplaceTempView("typed_source")
-    assert_same_rows(read_source(spark, "typed_source", RAW_LINES, "table"), raw_lines(spark, {}))
+    assert_same_rows(Source("typed_source", "table").read(spark, RAW_LINES), raw_lines(spark, {}))
 
 
 def test_a_missing_column_is_an_error(spark, tmp_path):
     raw_lines(spark, {}).drop("country").write.parquet(str(tmp_path / "raw"))
     with pytest.raises(MissingColumnsError, match="country"):
-        read_source(spark, str(tmp_path / "raw"), RAW_LINES)
+        Source(str(tmp_path / "raw")).read(spark, RAW_LINES)
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

@@ -20,7 +20,7 @@ from tillroll.plans.refresh import STAGES, Refresh
 from tillroll.plans.restatement import MonthlyMart, RevisedLedger
 from tillroll.plans.upserts import CustomerTotals, DailyMart, FeedUpserts
 from tillroll.session import build_session
-from tillroll.sources.tables import read_source
+from tillroll.sources.tables import Source
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import landing, matching, sessions, totals
 
@@ -53,9 +53,13 @@ def ready_made_queries() -> dict[str, Callable]:
     }
 
 
+def _raw_source(args: argparse.Namespace) -> Source:
+    return Source(args.source, args.format, dict(args.option))
+
+
 def setup(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean the raw history and segment its customers."""
-    return asdict(run_setup(spark, args.source, args.cleaned, args.rfm, args.format))
+    return asdict(run_setup(spark, _raw_source(args), args.cleaned, args.rfm))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -72,13 +76,13 @@ def models(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run or resume setup, load, models and tests."""
-    job = Refresh(spark, args.source, args.folder, args.database, args.format)
+    job = Refresh(spark, _raw_source(args), args.folder, args.database)
     return {"stages_run": job.run(args.run_id, args.through)}
 
 
 def increment(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean and append the raw lines that are newer than the stored mark."""
-    raw = read_source(spark, args.source, schemas.RAW_LINES, args.format)
+    raw = _raw_source(args).read(spark, schemas.RAW_LINES)
     job = IncrementalCleaning(spark, args.folder)
     job.set_aside_undated(raw)
     return {"appended": job.run(raw, args.run_no, args.limit), "mark": job.mark}
@@ -86,7 +90,7 @@ def increment(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def exports(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Load the export files that have not been loaded yet."""
-    records = read_source(spark, args.records, schemas.EXPORT_RECORDS)
+    records = Source(args.records).read(spark, schemas.EXPORT_RECORDS)
     counts = ExportLoader(spark, args.folder).load(records).groupBy().sum("accepted", "rejected")
     return counts.toDF("accepted", "rejected").fillna(0).first().asDict()
 
@@ -94,10 +98,10 @@ def exports(spark: SparkSession, args: argparse.Namespace) -> dict:
 def restate(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Apply invoice revisions to the stored lines and their monthly mart."""
     ledger = RevisedLedger(spark, args.folder)
-    ledger.book(read_source(spark, args.ledger, schemas.LEDGER_LINES))
+    ledger.book(Source(args.ledger).read(spark, schemas.LEDGER_LINES))
     mart = MonthlyMart(ledger, f"{args.folder}/monthly")
     mart.catch_up()
-    months = ledger.merge(read_source(spark, args.revisions, schemas.INVOICE_REVISIONS))
+    months = ledger.merge(Source(args.revisions).read(spark, schemas.INVOICE_REVISIONS))
     mart.catch_up()
     return {"months_rewritten": months}
 
@@ -105,8 +109,8 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> dict:
 def upsert(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Apply a batch of feed messages to a stored mart."""
     job = FeedUpserts(spark, args.folder, UPSERTED_MARTS[args.mart](spark, args.folder))
-    job.book(read_source(spark, args.ledger, schemas.LEDGER_LINES))
-    return {"changed": job.apply(read_source(spark, args.batch, schemas.FEED_LINES))}
+    job.book(Source(args.ledger).read(spark, schemas.LEDGER_LINES))
+    return {"changed": job.apply(Source(args.batch).read(spark, schemas.FEED_LINES))}
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -115,7 +119,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
     if hasattr(job, "book"):
         if not args.ledger:
             raise SystemExit(f"{args.job} starts from the booked lines: give --ledger")
-        job.book(read_source(spark, args.ledger, schemas.LEDGER_LINES))
+        job.book(Source(args.ledger).read(spark, schemas.LEDGER_LINES))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(args.inbox, args.files_per_batch, **trigger).awaitTermination()
     return {"folder": args.folder}
@@ -139,7 +143,11 @@ def _parser() -> argparse.ArgumentParser:
         for name in positionals:
             options.add_argument(name)
         if "source" in positionals:
-            options.add_argument("--format", default="parquet", help="a file format, or 'table'")
+            options.add_argument("--format", default="parquet", help="a Spark format, or 'table'")
+            options.add_argument(
+                "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"),
+                help="an option for Spark's reader",
+            )
         return options
 
     command(setup, "source", "cleaned", "rfm")

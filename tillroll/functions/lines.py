@@ -43,7 +43,7 @@ def dated_before(moment: str) -> Column:
 
 def is_special_code() -> Column:
     """The line books carriage or a rebate. False without a stock code."""
-    return F.coalesce(F.col("stock_code").isin(*SPECIAL_CODES), F.lit(False))
+    return F.col("stock_code").isNotNull() & F.col("stock_code").isin(*SPECIAL_CODES)
 
 
 def is_product() -> Column:
@@ -53,7 +53,7 @@ def is_product() -> Column:
 
 def is_correction() -> Column:
     """The line belongs to a credit note. False without an invoice number."""
-    return F.coalesce(F.col("invoice_no").startswith(CORRECTION_PREFIX), F.lit(False))
+    return F.col("invoice_no").isNotNull() & F.col("invoice_no").startswith(CORRECTION_PREFIX)
 
 
 def is_purchase() -> Column:

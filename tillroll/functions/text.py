@@ -1,8 +1,6 @@
 """Tests on descriptions, which staff also use for remarks about stock."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,9 +27,12 @@ def is_digits_only(text: Column) -> Column:
 
 def is_problematic(text: Column, keywords: Sequence[str] = REMARK_KEYWORDS) -> Column:
     """The text is a bare code, or holds a keyword in any case. Keywords are literal text."""
-    lowered = F.lower(text)
-    tests = [lowered.contains(keyword.lower()) for keyword in keywords]
-    return reduce(operator.or_, tests, is_digits_only(text))
+    wanted = F.lit([keyword.lower() for keyword in keywords]).cast("array<string>")
+    # Bound to a name, the text is lower-cased once instead of once per keyword.
+    has_keyword = F.exists(
+        F.array(F.lower(text)), lambda lowered: F.exists(wanted, lambda one: lowered.contains(one))
+    )
+    return is_digits_only(text) | has_keyword
 
 
 def is_coded_as(text: Column) -> Column:

@@ -6,7 +6,8 @@ description repair, description, invoice number, correction flag.
 Run one after the other on the lines, they would shuffle the full history seven times. But each
 rule looks either at the item of a line (code, description, price) or at its header (invoice, date,
 customer, country). So the rules run on the distinct items and the distinct headers, which are far
-fewer, and only those that changed are joined back to the lines.
+fewer, and only those that changed are joined back to the lines. That makes three scans in all, and
+no shuffle of lines for as long as the changes fit a broadcast.
 """
 
 from collections.abc import Sequence
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_correction, is_special_code
 from tillroll.functions.money import sum_or_zero
-from tillroll.functions.text import REMARK_KEYWORDS, is_problematic
+from tillroll.functions.text import REMARK_KEYWORDS
 from tillroll.operators import fills
-from tillroll.operators.descriptions import trace_repair
+from tillroll.operators.descriptions import NO_DESCRIPTION, trace_repair
 from tillroll.operators.features import add_sales_features, coerce_types
-from tillroll.scaling.joins import fits_broadcast, lookup_join, measured
+from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.sizes import fan_out
 from tillroll.schemas import HEADER_COLUMNS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
@@ -31,12 +33,8 @@ AUDIT_SCHEMA = (
 )
 
 
-def _item() -> Column:
-    """The item of a line. As a struct it matches itself even where its fields are null."""
-    return F.struct("stock_code", "description", F.isnull("unit_price").alias("lacks_price"))
-
-
 def _header() -> Column:
+    """The header of a line. As a struct it matches itself even where its fields are null."""
     return F.struct(*HEADER_COLUMNS)
 
 
@@ -50,7 +48,7 @@ def _apply_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     is_changed = (_header() != F.col("header")) | F.col("donor_invoice_no").isNotNull()
     changes = materialize(headers.where(is_changed).select("header", _header().alias("filled")))
     return (
-        lookup_join(lines.withColumn("header", _header()), changes, ["header"])
+        lookup_join(lines.withColumn("header", _header()), changes, ["header"], tally=headers)
         .withColumns({name: F.coalesce(f"filled.{name}", name) for name in HEADER_COLUMNS})
         .select(*lines.columns)
     )
@@ -83,28 +81,36 @@ class Cleaning:
         self, raw: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS, strict: bool = False
     ):
         self._raw = raw
-        self._typed = coerce_types(raw)
         self._keywords = keywords
         self._strict = strict
 
     def lines(self) -> DataFrame:
         """The cleaned lines with both flags. Columns beyond the line columns pass through."""
-        kept = self._repaired_lines.where(F.col("drop_reason").isNull())
+        typed = coerce_types(fan_out(self._raw)).withColumn("is_special_code", is_special_code())
+        repaired = (
+            self._with_verdicts(typed)
+            .where(F.isnull("drop_reason"))
+            .withColumns(
+                {
+                    "stock_code": F.coalesce("new_code", "stock_code"),
+                    "description": F.coalesce("new_description", "description"),
+                    "unit_price": F.coalesce("unit_price", "donor_price"),
+                }
+            )
+            .select(*typed.columns)
+        )
         if self._strict:
-            kept = kept.withColumn("is_special_code", is_special_code())
-        cleaned = _apply_headers(kept.drop("drop_reason"), self._numbered_headers)
+            repaired = repaired.withColumn("is_special_code", is_special_code())
+        cleaned = _apply_headers(repaired, self._numbered_headers)
         return cleaned.withColumn("is_correction", is_correction())
 
     def dropped(self) -> DataFrame:
         """The input rows that cleaning drops, as they came, with a ``reason``."""
-        name = F.struct("stock_code", "description").alias("name")
-        reasons = (
-            self._items.where(F.col("drop_reason").isNotNull())
-            .select("item.*", "drop_reason")
-            .select(name, F.col("drop_reason").alias("reason"))
-            .distinct()
+        return (
+            self._with_verdicts(self._raw)
+            .where(F.isnotnull("drop_reason"))
+            .select(*self._raw.columns, F.col("drop_reason").alias("reason"))
         )
-        return lookup_join(self._raw.select("*", name), reasons, ["name"], "inner").drop("name")
 
     def audit(self) -> DataFrame:
         """Per rule, the lines in and out and the values taken from donors or defaulted."""
@@ -134,46 +140,47 @@ class Cleaning:
         return small_frame(self._raw.sparkSession, steps, AUDIT_SCHEMA)
 
     @cached_property
-    def _items(self) -> DataFrame:
-        """The distinct items, each with the outcome of the three item rules."""
-        counted = (
-            self._typed.groupBy("stock_code", "description", F.isnull("unit_price").alias("gap"))
+    def _keyed_items(self) -> DataFrame:
+        """The distinct items as they were keyed. Of an item's prices only the lowest matters."""
+        return materialize(
+            coerce_types(self._raw)
+            .groupBy("stock_code", "description", F.isnull("unit_price").alias("lacks_price"))
             .agg(F.min("unit_price").alias("unit_price"), F.count("*").alias("lines"))
-            .drop("gap")
         )
-        items = materialize(counted).withColumn("item", _item())
+
+    @cached_property
+    def _items(self) -> DataFrame:
+        """The distinct items, each with the outcome of the three item rules."""
+        items = self._keyed_items.withColumn("keyed_as", F.col("description"))
         repaired = trace_repair(fills.trace_fill(items, fills.PRICE_FILL), self._keywords)
         return fills.trace_fill(materialize(repaired), fills.DESCRIPTION_FILL)
 
     @cached_property
-    def _repaired_lines(self) -> DataFrame:
-        """All lines after the item rules. Dropped ones remain, as they still donate headers."""
-        is_changed = F.col("item.lacks_price") | F.col("is_repaired") | F.isnotnull("drop_reason")
-        fixed = F.struct("stock_code", "description", "unit_price").alias("fixed")
-        changes = measured(self._items.where(is_changed).select("item", fixed, "drop_reason"))
-
-        is_sound = F.isnotnull("unit_price") & ~is_problematic(F.col("description"), self._keywords)
-        lines = self._typed.withColumn("is_special_code", is_special_code())
-        flagged = lines.withColumn("is_suspect", ~F.coalesce(is_sound, F.lit(False)))
-        if not fits_broadcast(changes):
-            # Only suspect lines get shuffled. Stored, each line is parsed and tested just once.
-            flagged = materialize(flagged)
-        joined = lookup_join(
-            flagged.withColumn("item", _item()), changes, ["item"], only=F.col("is_suspect")
+    def _verdicts(self) -> DataFrame:
+        """What the item rules change. That depends on the keyed description alone."""
+        is_repaired, lacks_price = F.col("is_repaired"), F.col("lacks_price")
+        return materialize(
+            self._items.where(lacks_price | is_repaired | F.isnotnull("drop_reason"))
+            .groupBy(
+                "keyed_as",
+                F.when(is_repaired, F.col("stock_code")).alias("new_code"),
+                F.when(is_repaired, F.col("description")).alias("new_description"),
+                "drop_reason",
+            )
+            .agg(F.min(F.when(lacks_price, F.col("unit_price"))).alias("donor_price"))
+            .withColumnRenamed("keyed_as", "description")
         )
-        return joined.withColumns(
-            {
-                "stock_code": F.coalesce("fixed.stock_code", "stock_code"),
-                "description": F.coalesce("fixed.description", "description"),
-                "unit_price": F.coalesce("unit_price", "fixed.unit_price"),
-            }
-        ).select(*lines.columns, "drop_reason")
+
+    def _with_verdicts(self, lines: DataFrame) -> DataFrame:
+        judged = lookup_join(lines, self._verdicts, ["description"], tally=self._keyed_items)
+        reason = F.when(F.isnull("description"), NO_DESCRIPTION).otherwise(F.col("drop_reason"))
+        return judged.withColumn("drop_reason", reason)
 
     @cached_property
     def _filled_headers(self) -> DataFrame:
-        """The distinct headers with customer, date and country filled."""
+        """The distinct headers with customer, date and country filled. Dropped lines donate too."""
         kept_lines = F.count_if(F.isnull("drop_reason")).alias("kept_lines")
-        headers = _distinct_headers(self._repaired_lines, kept_lines)
+        headers = _distinct_headers(self._with_verdicts(coerce_types(self._raw)), kept_lines)
         by_invoice = fills.trace_fill(headers, fills.CUSTOMER_FILL, fills.DATE_FILL)
         return materialize(fills.trace_fill(by_invoice, fills.COUNTRY_FILL))
 

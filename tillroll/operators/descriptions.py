@@ -54,9 +54,7 @@ def trace_repair(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) ->
     description = F.col("description")
     problems = problem_descriptions(lines, keywords).drop("line_count")
     verdicts = lookup_join(problems, _valid_descriptions(lines), ["extracted_code"])
-    judged = lookup_join(
-        lines, verdicts, ["description"], only=is_problematic(description, keywords)
-    )
+    judged = lookup_join(lines, verdicts, ["description"])
     is_problem = F.col("extracted_code").isNotNull()
     is_repaired = F.col("valid_description").isNotNull()
     return judged.withColumns(

@@ -4,14 +4,18 @@ Where donors disagree the smallest value wins, so results do not depend on row o
 ``trace_`` function adds a column ``<column>_source`` that says where the value came from.
 """
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_known, sale_date, stand_in
+from tillroll.functions.lines import is_known, stand_in
 from tillroll.scaling.joins import lookup_join
 from tillroll.scaling.running import BLOCK, running_max
+from tillroll.sources.scratch import materialize
 
 OWN, DONOR, DEFAULT = "own", "donor", "default"
 
@@ -43,27 +47,38 @@ def _take_donor(column: str, donor: str, label: str = DONOR) -> dict[str, Column
     return {column: F.coalesce(column, donor, stand_in(column)), f"{column}_source": source}
 
 
+def _has_gap(fills: Sequence[Fill]) -> Column:
+    return reduce(operator.or_, [F.isnull(each.column) for each in fills])
+
+
+def _donors(lines: DataFrame, key: str, fills: Sequence[Fill]) -> DataFrame:
+    """For the keys that have both a gap and a value, the smallest values as ``donor_<column>``."""
+    columns = [each.column for each in fills]
+    values = lines.select(key, *columns)
+    if "string" in dict(values.drop(key).dtypes).values():
+        # A minimum over text needs a sort, so it is taken over the distinct values only.
+        values = values.groupBy(key, *columns).count()
+        is_needed = F.sum(F.when(_has_gap(fills), F.col("count"))) > 0
+    else:
+        is_needed = F.bool_or(_has_gap(fills))
+    smallest = {f"donor_{column}": F.min(column) for column in columns}
+    return (
+        values.groupBy(key)
+        .agg(is_needed.alias("is_needed"), *[value.alias(name) for name, value in smallest.items()])
+        .where("is_needed")
+        .dropna(how="all", subset=list(smallest))
+        .drop("is_needed")
+    )
+
+
 def trace_fill(lines: DataFrame, *fills: Fill) -> DataFrame:
     """Apply fills that share a key with one lookup. Lines without a gap are never shuffled."""
     (key,) = {each.key for each in fills}
-    donor_names = {each.column: f"donor_{each.column}" for each in fills}
-    has_gap = F.array_contains(F.array(*[F.isnull(column) for column in donor_names]), True)
-    # Counting the distinct values first spares the sort that a minimum over text would need.
-    values = lines.groupBy(key, *donor_names).count()
-    donors = (
-        values.groupBy(key)
-        .agg(
-            F.sum(F.when(has_gap, F.col("count"))).alias("gaps"),
-            *[F.min(column).alias(donor) for column, donor in donor_names.items()],
-        )
-        .where(F.col("gaps") > 0)
-        .dropna(how="all", subset=list(donor_names.values()))
-        .drop("gaps")
-    )
-    filled = lookup_join(lines, donors, [key], only=has_gap)
-    for column, donor in donor_names.items():
-        filled = filled.withColumns(_take_donor(column, donor))
-    return filled.drop(*donor_names.values())
+    filled = lookup_join(lines, _donors(lines, key, fills), [key], only=_has_gap(fills))
+    for each in fills:
+        donor = f"donor_{each.column}"
+        filled = filled.withColumns(_take_donor(each.column, donor)).drop(donor)
+    return filled
 
 
 def fill(lines: DataFrame, *fills: Fill) -> DataFrame:
@@ -126,20 +141,19 @@ def trace_invoice_no_strict(lines: DataFrame) -> DataFrame:
 def fill_price_as_of(lines: DataFrame) -> DataFrame:
     """Fill a missing price with the product's latest positive price at the time of sale.
 
-    Lines are reduced to one point per product and second, and prices are carried forward day by
-    day, so no task sees more than 86,400 points of even the busiest product.
+    Lines are reduced to one point per product and second, and prices are carried forward month by
+    month, so the calendar bounds what one task sees of even the busiest product.
     """
     point = ["stock_code", "invoice_date"]
     price = F.col("unit_price")
-    points = (
+    points = materialize(
         lines.dropna(subset=point)
         .groupBy(*point)
         .agg(
             F.min(F.when(price > 0, price)).alias("price"),
             F.bool_or(price.isNull()).alias("has_gap"),
         )
-        .withColumn(BLOCK, sale_date())
-    )
+    ).withColumn(BLOCK, F.trunc("invoice_date", "month"))
     offer = F.when(F.col("price").isNotNull(), F.struct("invoice_date", "price"))
     donors = (
         running_max(points, ["stock_code"], ["invoice_date"], latest=offer)

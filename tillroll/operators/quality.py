@@ -77,11 +77,18 @@ def run_tests(rows: DataFrame, tests: Sequence[DataTest], by: Sequence[str] = ()
 
 def failing_rows(rows: DataFrame, tests: Sequence[DataTest], by: Sequence[str] = ()) -> DataFrame:
     """Every row once for each test that it fails, with that test's column and kind."""
-
-    def failing(test: DataTest) -> DataFrame:
-        if test.kind == NOT_NULL:
-            return rows.where(F.isnull(test.column))
-        return lookup_join(rows, _offending_values(rows, test, by), [*by, test.column], "left_semi")
-
-    labelled = [failing(test).select(*rows.columns, *test.labels()) for test in tests]
-    return reduce(DataFrame.unionByName, labelled)
+    failing = [
+        lookup_join(rows, _offending_values(rows, test, by), [*by, test.column], "left_semi").select(
+            *rows.columns, *test.labels()
+        )
+        for test in tests
+        if test.kind != NOT_NULL
+    ]
+    gaps = [
+        F.when(F.isnull(test.column), F.struct(*test.labels()))
+        for test in tests
+        if test.kind == NOT_NULL
+    ]
+    if gaps:
+        failing.append(rows.select("*", F.inline(F.array(*gaps))).where(F.isnotnull("test")))
+    return reduce(DataFrame.unionByName, failing)

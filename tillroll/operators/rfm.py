@@ -60,15 +60,18 @@ def customer_activity(invoices: DataFrame) -> DataFrame:
     )
 
 
-def with_recency(activity: DataFrame, today: Column) -> DataFrame:
-    """Complete ``customer_activity`` with the days from the last purchase to ``today``."""
+def with_recency(activity: DataFrame) -> DataFrame:
+    """Complete a stored ``customer_activity`` with the days since each last purchase.
+
+    They are counted up to the latest line of any customer.
+    """
+    today = activity.agg(F.max("latest_line")).scalar()
     return activity.withColumn("recency", F.datediff(today, "last_purchase")).drop("latest_line")
 
 
 def rfm_metrics(lines: DataFrame) -> DataFrame:
-    """The metrics of every known customer, with recency counted from their latest line of all."""
-    today = lines.where(is_known("customer_id")).agg(F.max("invoice_date")).scalar()
-    return with_recency(customer_activity(invoice_nets(lines)), today)
+    """The metrics of every known customer, from one scan of the lines."""
+    return with_recency(materialize(customer_activity(invoice_nets(lines))))
 
 
 def _sketched_cuts(metrics: DataFrame) -> DataFrame:
@@ -141,11 +144,11 @@ def _literal_cuts(one_row: DataFrame) -> Cuts:
 
 def rfm_segments(lines: DataFrame) -> DataFrame:
     """Score every known customer against approximate quartiles."""
-    metrics = materialize(rfm_metrics(lines))
+    metrics = rfm_metrics(lines)
     return score(metrics, _literal_cuts(_sketched_cuts(metrics)))
 
 
 def rfm_segments_strict(lines: DataFrame) -> DataFrame:
     """Repeatable scores: exact quartiles, and no stand-in dates to distort recency."""
-    metrics = materialize(rfm_metrics(lines.where(is_dated())))
+    metrics = rfm_metrics(lines.where(is_dated()))
     return score(metrics, _literal_cuts(exact_cuts(metrics)))

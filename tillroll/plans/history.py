@@ -9,7 +9,8 @@ from tillroll.operators.cleaning import Cleaning, clean_lines
 from tillroll.operators.features import add_sales_features
 from tillroll.operators.rfm import rfm_segments
 from tillroll.schemas import RAW_LINES
-from tillroll.sources.tables import read_source, store
+from tillroll.sources.scratch import discarding_steps
+from tillroll.sources.tables import Source, store
 
 
 @dataclass(frozen=True)
@@ -25,28 +26,34 @@ class LostLinesError(RuntimeError):
     """Cleaned and quarantined lines do not add up to the input."""
 
 
-def run_setup(
-    spark: SparkSession,
-    source: str,
-    cleaned_path: str,
-    rfm_path: str,
-    source_format: str = "parquet",
-) -> SetupReport:
+def store_cleaned(raw: DataFrame, path: str) -> DataFrame:
+    """Replace a folder by the cleaned lines with their features, and give them as read back."""
+    with discarding_steps(raw.sparkSession):
+        return store(clean_lines(raw), path)
+
+
+def store_segments(cleaned: DataFrame, path: str) -> DataFrame:
+    """Replace a folder by the customer segments of cleaned lines, and give them as read back."""
+    with discarding_steps(cleaned.sparkSession):
+        return store(money_as_double(rfm_segments(cleaned)), path)
+
+
+def run_setup(spark: SparkSession, source: Source, cleaned_path: str, rfm_path: str) -> SetupReport:
     """Clean the raw lines and segment their customers, replacing both output folders.
 
     The segments come from the stored lines, so cleaning runs once and the folders always agree.
     """
-    raw = read_source(spark, source, RAW_LINES, source_format)
-    cleaned = store(clean_lines(raw), cleaned_path)
-    store(money_as_double(rfm_segments(cleaned)), rfm_path)
+    raw = source.read(spark, RAW_LINES)
+    store_segments(store_cleaned(raw, cleaned_path), rfm_path)
     return SetupReport(raw.count(), cleaned_path, rfm_path)
 
 
 def run_strict_cleaning(raw: DataFrame, cleaned_path: str, quarantine_path: str) -> DataFrame:
     """Clean without multiplying lines, quarantine the dropped ones, and account for every row."""
-    cleaning = Cleaning(raw, strict=True)
-    cleaned = store(add_sales_features(cleaning.lines()), cleaned_path)
-    quarantined = store(cleaning.dropped(), quarantine_path)
+    with discarding_steps(raw.sparkSession):
+        cleaning = Cleaning(raw, strict=True)
+        cleaned = store(add_sales_features(cleaning.lines()), cleaned_path)
+        quarantined = store(cleaning.dropped(), quarantine_path)
     read, kept, dropped = raw.count(), cleaned.count(), quarantined.count()
     if kept + dropped != read:
         raise LostLinesError(f"read {read} lines, but kept {kept} and quarantined {dropped}")

@@ -12,6 +12,7 @@ from tillroll.functions.parsing import parse_timestamp
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.features import coerce_types, line_features
 from tillroll.schemas import RAW_LINES
+from tillroll.sources.scratch import discarding_steps
 from tillroll.sources.tables import small_frame
 from tillroll.sources.versioned import VersionedTable
 
@@ -61,8 +62,9 @@ class IncrementalCleaning:
         mark = next_mark(extract(raw, self.mark, limit))
         if mark is None:
             return False
-        cleaned = clean_lines(extract(raw, self.mark, mark)).withColumn("run_no", F.lit(run_no))
-        self._cleaned.put(f"through {mark}", cleaned, mark=mark)
+        with discarding_steps(raw.sparkSession):
+            cleaned = clean_lines(extract(raw, self.mark, mark)).withColumn("run_no", F.lit(run_no))
+            self._cleaned.put(f"through {mark}", cleaned, mark=mark)
         return True
 
     def set_aside_undated(self, raw: DataFrame) -> None:

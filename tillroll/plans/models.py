@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import marts, returns
 from tillroll.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, DataTest, run_tests
+from tillroll.sources.scratch import discarding_steps
 from tillroll.sources.tables import small_frame
 from tillroll.sources.warehouse import Warehouse
 
@@ -46,7 +47,8 @@ class Model:
             query = self.definition.format(*map(warehouse.qualified, self.reads))
             warehouse.create_view(self.name, query)
         else:
-            warehouse.write(self.name, self.definition(*map(warehouse.table, self.reads)))
+            with discarding_steps(warehouse.spark):
+                warehouse.write(self.name, self.definition(*map(warehouse.table, self.reads)))
 
 
 def _key(column: str) -> tuple[DataTest, ...]:

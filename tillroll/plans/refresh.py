@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from tillroll.plans.history import run_setup
 from tillroll.plans.models import CLEANED, RFM, build_models, check_models
+from tillroll.sources.tables import Source
 from tillroll.sources.versioned import CommitLog
 from tillroll.sources.warehouse import Warehouse
 
@@ -17,19 +18,12 @@ class Refresh:
     a half-written output.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        folder: str,
-        database: str,
-        source_format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, source: Source, folder: str, database: str):
         self.warehouse = Warehouse(spark, database, f"{folder}/warehouse")
         self._progress = CommitLog(spark, f"{folder}/progress")
         cleaned, rfm = f"{folder}/{CLEANED}", f"{folder}/{RFM}"
         self._actions = {
-            "setup": lambda: run_setup(spark, source, cleaned, rfm, source_format),
+            "setup": lambda: run_setup(spark, source, cleaned, rfm),
             "load": lambda: self.warehouse.load([(cleaned, CLEANED), (rfm, RFM)]),
             "models": lambda: build_models(self.warehouse),
             "tests": lambda: check_models(self.warehouse),

@@ -8,7 +8,7 @@ from tillroll.operators.marts import monthly_sales
 from tillroll.operators.revisions import rejection_reason, restated_lines, winning_revisions
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import LINE_COLUMNS
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import discarding_steps, materialize
 from tillroll.sources.tables import small_frame
 from tillroll.sources.versioned import KeyedTable, VersionedTable
 
@@ -43,9 +43,10 @@ class RevisedLedger:
             return []
         arrived = self._journal.read(pending)
         invoices = arrived.select("invoice_no").distinct()
-        contenders = lookup_join(self._journal.read(), invoices, ["invoice_no"], "left_semi")
-        winners = winning_revisions(contenders).join(arrived, "revision_id", "left_semi")
-        return self._apply(materialize(winners))
+        with discarding_steps(self.lines.spark):
+            contenders = lookup_join(self._journal.read(), invoices, ["invoice_no"], "left_semi")
+            winners = winning_revisions(contenders).join(arrived, "revision_id", "left_semi")
+            return self._apply(materialize(winners))
 
     def _apply(self, winners: DataFrame) -> list[str]:
         invoices, added = winners.select("invoice_no"), restated_lines(winners)

@@ -4,11 +4,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import descriptions, features, fills
-from tillroll.operators.cleaning import Cleaning, clean_lines, identify_invoices
+from tillroll.operators.cleaning import Cleaning, identify_invoices
 from tillroll.operators.stages import preparation_stages
-from tillroll.plans.history import run_strict_cleaning
+from tillroll.plans.history import run_strict_cleaning, store_cleaned
 from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.tables import read_table, store
+from tillroll.sources.tables import read_table
 
 
 def _typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,7 @@ def line_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the whole raw history, add sales features, store it, and return the stored rows."""
-    cleaned = clean_lines(read_table(spark, data_dir, "raw_lines"))
-    return store(cleaned, scratch_path(spark, "cleaned"))
+    return store_cleaned(read_table(spark, data_dir, "raw_lines"), scratch_path(spark, "cleaned"))
 
 
 def clean_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:

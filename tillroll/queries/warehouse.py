@@ -9,11 +9,12 @@ from tillroll.functions.lines import dated_before
 from tillroll.functions.money import money, money_as_double
 from tillroll.operators.features import line_features
 from tillroll.operators.rfm import rfm_segments
-from tillroll.plans.history import run_setup
+from tillroll.plans.history import run_setup, store_segments
 from tillroll.plans.models import CLEANED, MODELS, RFM, build_models, check_models, control_totals
 from tillroll.plans.refresh import Refresh
+from tillroll.scaling.sizes import fan_out
 from tillroll.sources.scratch import scratch_name, scratch_path
-from tillroll.sources.tables import read_table, small_frame, store, table_path
+from tillroll.sources.tables import Source, read_table, small_frame, store, table_path
 from tillroll.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _register_sources(warehouse: Warehouse, lines: DataFrame) -> None:
-    warehouse.write(CLEANED, line_features(lines))
+    warehouse.write(CLEANED, line_features(fan_out(lines)))
     warehouse.write(RFM, money_as_double(rfm_segments(warehouse.table(CLEANED))))
 
 
@@ -46,7 +47,7 @@ def _with_totals(models: DataFrame, warehouse: Warehouse) -> DataFrame:
 def historical_setup_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the setup workflow. Returns the stored segments with the count of raw rows read."""
     folder = scratch_path(spark, "setup")
-    source = table_path(data_dir, "raw_lines")
+    source = Source(table_path(data_dir, "raw_lines"))
     report = run_setup(spark, source, f"{folder}/{CLEANED}", f"{folder}/{RFM}")
     log.info("%s", report)
     processed_rows = F.lit(report.processed_rows).cast("bigint")
@@ -57,8 +58,8 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned and segment folders into tables, twice, and measure what the tables hold."""
     folder = scratch_path(spark, "outputs")
     lines = read_table(spark, data_dir, "ledger_lines")
-    cleaned = store(line_features(lines), f"{folder}/{CLEANED}")
-    store(money_as_double(rfm_segments(cleaned)), f"{folder}/{RFM}")
+    cleaned = store(line_features(fan_out(lines)), f"{folder}/{CLEANED}")
+    store_segments(cleaned, f"{folder}/{RFM}")
 
     warehouse = _new_warehouse(spark)
     for _ in range(2):
@@ -107,10 +108,10 @@ def mart_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw lines to tested marts with a stop after the load, and measure every table."""
-    setting = spark, table_path(data_dir, "raw_lines"), scratch_path(spark, "refresh")
-    database = scratch_name()
-    Refresh(*setting, database).run("first", through="load")
-    resumed = Refresh(*setting, database)
+    source = Source(table_path(data_dir, "raw_lines"))
+    folder, database = scratch_path(spark, "refresh"), scratch_name()
+    Refresh(spark, source, folder, database).run("first", through="load")
+    resumed = Refresh(spark, source, folder, database)
     resumed.run("first")
     controls = {CLEANED: "quantity", RFM: "frequency"} | _MODEL_CONTROLS
     return control_totals(resumed.warehouse, controls)

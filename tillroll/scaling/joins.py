@@ -6,30 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.scaling.sizes import fits_broadcast, measured
 from tillroll.session import task_count
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
 
-# Keys beyond the hottest thousand hold under 0.1% of the rows each and are joined unsalted.
-MAX_HOT_KEYS = 1000
+# Keys beyond the hottest ten thousand hold under 0.01% of the rows each and are joined unsalted.
+MAX_HOT_KEYS = 10_000
 # A hot key is cut into pieces of this share of an even task's load.
 PIECE_OF_TASK = 0.25
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within the session's ``autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def measured(frame: DataFrame) -> DataFrame:
-    """The frame with a size that can be trusted.
-
-    A summary is assumed to be as large as the files it comes from. Unless even that is small, it
-    is written out, which reveals its real size.
-    """
-    is_stored = frame._jdf.queryExecution().analyzed().children().isEmpty() and frame.inputFiles()
-    return frame if is_stored or fits_broadcast(frame) else materialize(frame)
+# The share of the rows that is counted to tell which keys are hot. All rows are joined.
+COUNTED_SHARE = 0.02
 
 
 def lookup_join(
@@ -38,19 +25,21 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     only: Column | None = None,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Join by broadcast if the lookup is small enough, else by a shuffle with hot keys salted.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. For a left join, ``only`` may name the
-    rows that have any use for the lookup; the others then bypass the shuffle.
+    rows that have any use for the lookup; the others then bypass the shuffle. A ``tally`` is a
+    summary that already counts the ``lines`` of each key, and spares a scan for the hot ones.
     """
     lookup = measured(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     if only is None:
-        return salted_join(rows, lookup, on, how)
+        return salted_join(rows, lookup, on, how, tally)
     needed = F.coalesce(only, F.lit(False))
-    joined = salted_join(rows.where(needed), lookup, on, how)
+    joined = salted_join(rows.where(needed), lookup, on, how, tally)
     return joined.unionByName(rows.where(~needed), allowMissingColumns=True)
 
 
@@ -66,16 +55,25 @@ def split_by_match(
     return matched, joined.where(F.col("_matched").isNull()).select(*rows.columns)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    tally: DataFrame | None = None,
+) -> DataFrame:
     """Shuffle join that scatters the rows of hot keys and repeats only their lookup rows.
 
     The salt is a hash of the row, so a task that runs again sends every row to the same place.
+    Exact copies share a salt; adaptive execution splits a partition that they still overfill.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in on])
-    hot_keys = _hot_keys(rows.select(key_hash.alias("_key")))
+    if tally is None:
+        tally = rows.sample(COUNTED_SHARE, seed=0).withColumn("lines", F.lit(1))
+    hot_keys = _hot_keys(tally.select(key_hash.alias("_key"), "lines"))
     if not hot_keys:
         return rows.join(lookup, list(on), how)
 
@@ -86,16 +84,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
         marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    row_salt = F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0)
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted(rows, row_salt).join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(keys: DataFrame) -> list[tuple[int, int]]:
+def _hot_keys(tally: DataFrame) -> list[tuple[int, int]]:
     """The key hashes with more rows than an even task's load, and the salts that each needs."""
-    largest = keys.rollup("_key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    sizes = dict(map(tuple, largest))
-    even_load = max(sizes.pop(None, 0) / task_count(keys.sparkSession), 1)
+    totals = tally.rollup("_key").agg(F.sum("lines").alias("lines"))
+    sizes = dict(map(tuple, totals.orderBy(F.desc("lines")).take(MAX_HOT_KEYS + 1)))
+    even_load = max(sizes.pop(None, 0) / task_count(tally.sparkSession), 1)
     return [
         (key, math.ceil(size / (even_load * PIECE_OF_TASK)))
         for key, size in sizes.items()

@@ -1,15 +1,21 @@
 """Scratch space in the cluster's shared checkpoint folder.
 
-Intermediate results are written there instead of cached, so they outlive any executor and the
-optimizer knows their true size. Everything of one application lies in one subfolder, which can be
-expired once the application has ended.
+Intermediate results, the steps, are written there instead of cached, so they outlive any executor
+and the optimizer knows their true size. Everything of one application lies in one subfolder.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.files import Files
+
+_steps_of_job: ContextVar[list[str] | None] = ContextVar("steps_of_job", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,14 +34,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tillroll-{application}/{label}-{uuid4().hex}"
 
 
+def scratch_name() -> str:
+    """A new, unused name for a database in the catalog."""
+    return f"tillroll_{uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and return it as read back, with its lineage cut."""
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
     frame.write.parquet(path)
+    if (steps := _steps_of_job.get()) is not None:
+        steps.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def scratch_name() -> str:
-    """A new, unused name for a database in the catalog."""
-    return f"tillroll_{uuid4().hex}"
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the steps that this thread materialized within it.
+
+    For jobs that store their results elsewhere. Without it, a stream would fill the shared folder.
+    """
+    steps: list[str] = []
+    token = _steps_of_job.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_job.reset(token)
+        for path in steps:
+            Files(spark, path).remove(path)

@@ -1,17 +1,19 @@
 """Reading tables against a declared schema, and writing plain Parquet folders."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tillroll.schemas import TABLES
 from tillroll.session import prepare
 
-_FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "enforceSchema": "false"}}
+# Formats without types of their own, and the options that make them read standard files.
+_TEXT_FORMATS = {"csv": {"header": "true", "escape": '"', "enforceSchema": "false"}, "json": {}}
 
 
 class MissingColumnsError(ValueError):
@@ -22,36 +24,51 @@ def _spelling(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def _source_names(found: Sequence[str], schema: StructType, source: str) -> list[str]:
-    """How the source spells each declared column: ``InvoiceNo`` passes for ``invoice_no``."""
-    by_spelling = {_spelling(name): name for name in found}
-    missing = [name for name in schema.names if _spelling(name) not in by_spelling]
-    if missing:
-        raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
-    return [name if name in found else by_spelling[_spelling(name)] for name in schema.names]
+@dataclass(frozen=True)
+class Source:
+    """Where rows come from: files, a connector's table, or with format 'table' the catalog.
 
-
-def read_source(
-    spark: SparkSession, source: str, schema: StructType, source_format: str = "parquet"
-) -> DataFrame:
-    """Read files of a Spark format, or with format 'table' a catalog table or view.
-
-    Spark reads an absent column as nulls, which cleaning would quietly turn into stand-in values,
-    so the source's own columns are checked first.
+    ``options`` go to Spark's reader, so any connector on the class path can be used.
     """
-    prepare(spark)
-    if source_format == "table":
-        rows = spark.table(source)
-        names = _source_names(rows.columns, schema, source)
-        columns = [F.col(name).cast(field.dataType) for name, field in zip(names, schema)]
-        return rows.select(*columns).toDF(*schema.names)
 
-    reader = spark.read.format(source_format).options(**_FORMAT_OPTIONS.get(source_format, {}))
-    found = reader.load(source).schema
-    names = _source_names(found.names, schema, source)
-    declared = {name: field.dataType for name, field in zip(names, schema)}
-    fields = [StructField(field.name, declared.get(field.name, field.dataType)) for field in found]
-    return reader.schema(StructType(fields)).load(source).select(*names).toDF(*schema.names)
+    location: str
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The declared columns with their declared types. ``InvoiceNo`` passes for ``invoice_no``.
+
+        Spark reads an absent column as nulls, which cleaning would quietly turn into stand-in
+        values, so the source's own columns are checked first.
+        """
+        reader = prepare(spark).read.options(**_TEXT_FORMATS.get(self.format, {}) | {**self.options})
+        if self.format == "table":
+            rows = reader.table(self.location)
+        else:
+            rows = reader.format(self.format).load(self.location)
+        declared = dict(zip(self._own_names(rows.columns, schema), schema))
+        scanned = StructType([self._scanned(own, declared.get(own.name)) for own in rows.schema])
+        if scanned != rows.schema:
+            rows = reader.schema(scanned).load(self.location)
+        return rows.select(
+            *[F.col(own).cast(each.dataType).alias(each.name) for own, each in declared.items()]
+        )
+
+    def _own_names(self, found: Sequence[str], schema: StructType) -> list[str]:
+        """How the source spells each declared column."""
+        by_spelling = {_spelling(name): name for name in found}
+        if missing := [name for name in schema.names if _spelling(name) not in by_spelling]:
+            raise MissingColumnsError(f"{self.location} lacks the columns {', '.join(missing)}")
+        return [name if name in found else by_spelling[_spelling(name)] for name in schema.names]
+
+    def _scanned(self, own: StructField, declared: StructField | None) -> StructField:
+        """The declared type wherever the scan can deliver it: a cast would keep filters from it."""
+        if declared is None:
+            return own
+        is_zoneless = (own.dataType, declared.dataType) == (TimestampNTZType(), TimestampType())
+        if self.format in _TEXT_FORMATS or (self.format == "parquet" and is_zoneless):
+            return StructField(own.name, declared.dataType)
+        return own
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -61,7 +78,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the declared input tables from a data folder."""
-    return read_source(spark, table_path(data_dir, name), TABLES[name])
+    return Source(table_path(data_dir, name)).read(spark, TABLES[name])
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:

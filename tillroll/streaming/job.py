@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.schemas import FEED_LINES
 from tillroll.session import default_settings, prepare, task_count
 from tillroll.sources.files import Files
+from tillroll.sources.scratch import discarding_steps
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,12 +58,16 @@ class StreamJob(ABC):
             self.plan(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, number: self.store(f"batch-{number}", batch))
+            .foreachBatch(self._store_batch)
         )
         partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         with default_settings(self.spark, _STATE_SETTINGS | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def _store_batch(self, batch: DataFrame, number: int) -> None:
+        with discarding_steps(self.spark):
+            self.store(f"batch-{number}", batch)
+
     def drain(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process everything that has landed, then stop."""
         self.start(inbox, files_per_batch, availableNow=True).awaitTermination()

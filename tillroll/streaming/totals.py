@@ -96,8 +96,7 @@ class CustomerRfm(StreamJob):
         self._customers.upsert(rfm.customer_activity(invoices))
 
     def result(self) -> DataFrame:
-        today = self._invoices.read().agg(F.max("latest_line")).scalar()
-        return money_as_double(rfm.with_recency(self._customers.read(), today))
+        return money_as_double(rfm.with_recency(self._customers.read()))
 
 
 class TrendingProducts(StreamJob):
