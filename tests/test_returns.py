@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import typed_lines
 from tests.comparison import rows_of
-from tillroll.operators import pairing, returns
+from tillroll.operators import netting, pairing, returns
 from tillroll.operators.features import line_features
 from tillroll.operators.marts import staged_invoices
 from tillroll.queries import marts
@@ -47,6 +47,38 @@ def test_allocation_equals_a_queue_when_groups_span_blocks(shuffling_spark, odd_
     assert Counter(rows_of(pairing.allocate_returns(lines))) == allocate_with_queues(lines)
 
 
+def test_net_sales_take_off_what_the_queues_allocate(spark, odd_data):
+    lines = marts.stg_invoices(spark, odd_data)
+    sold, returned = Counter(), Counter()
+    sales = lines.where("NOT is_correction AND quantity > 0 AND year(invoice_date) < 2227").dropna()
+    for *item, units in rows_of(sales.select("invoice_no", "customer_id", "stock_code", "quantity")):
+        sold[tuple(item)] += units
+    for customer, code, _, invoice, units in allocate_with_queues(lines):
+        returned[invoice, customer, code] += units
+
+    found = rows_of(netting.net_sales(lines).drop("sale_date"))
+    assert {row[:3]: (row[3], row[5]) for row in found} == {
+        item: (units, returned[item]) for item, units in sold.items()
+    }
+    for *_, units, gross, back, net in found:
+        assert net == pytest.approx(gross / units * (units - back))
+
+
+def test_returns_count_in_the_month_of_their_sale(spark):
+    moves = [
+        ("1", 10, "01-20"), ("2", 10, "02-01"), ("C3", -1, "01-27"), ("C4", -2, "01-28"),
+        ("C5", -9, "03-02"), ("C6", -99, "12-01"), ("7", 5, "12-02"),
+    ]
+    lines = staged(
+        spark, *[{"invoice_no": no, "quantity": n, "invoice_date": f"2024-{d}"} for no, n, d in moves]
+    )
+    assert sorted(rows_of(netting.returns_by_sale_month(lines))) == [
+        ("2024-01", 10, 1, 3, 10, 10, 1.0),
+        ("2024-02", 10, 0, 2, 2, 10, 1.0),
+        ("2024-12", 5, 0, 0, 0, 0, 0.0),
+    ]
+
+
 def test_later_sales_never_cover_an_early_return(spark):
     moves = [("C1", -2), ("2", 3), ("3", 1), ("C4", -5), ("5", 9), ("C6", -1)]
     lines = staged(

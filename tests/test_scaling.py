@@ -12,10 +12,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
-from tillroll.scaling import expansion, graphs, pairs, running
+from tillroll.scaling import expansion, graphs, pairs, running, sizes
 from tillroll.scaling.joins import lookup_join, salted_join, split_by_match
 from tillroll.scaling.quantiles import exact_quantiles
-from tillroll.sources.tables import small_frame
+from tillroll.sources.tables import read_table, small_frame
 
 
 def skewed(spark, size=6000):
@@ -30,8 +30,8 @@ def lookup_of(spark):
 
 
 def largest_share(frame):
-    sizes = [size for _, size in rows_of(frame.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
+    loads = [load for _, load in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    return max(loads) / sum(loads)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -47,6 +47,23 @@ def test_salting_evens_out_the_tasks(shuffling_spark):
     assert largest_share(lookup_join(rows, lookup, ["key"])) < 1 / 4
 
 
+def test_a_tally_names_the_hot_keys_in_place_of_a_scan(shuffling_spark):
+    shuffling_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    rows, lookup = skewed(shuffling_spark), lookup_of(shuffling_spark).dropDuplicates(["key"])
+    tally = rows.groupBy("key").agg(F.count("*").alias("lines"))
+    joined = lookup_join(rows, lookup, ["key"], tally=tally)
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    assert largest_share(joined) < 1 / 4
+
+
+def test_only_an_input_of_middling_size_is_fanned_out(spark, small_data, large_data, monkeypatch):
+    tiny, middling = (read_table(spark, data, "ledger_lines") for data in (small_data, large_data))
+    assert sizes.fan_out(tiny) is tiny
+    assert largest_share(sizes.fan_out(middling)) < 1 / 4
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", sizes.planned_size(middling))
+    assert sizes.fan_out(middling) is middling
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError):
         salted_join(skewed(spark), lookup_of(spark), ["key"], "full")
@@ -111,7 +128,8 @@ def test_tiled_groups_give_every_co_occurrence_once(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE", 8)
     groups = {1: range(100), 2: range(5), 3: range(3, 12), 4: [0]}
     rows = [(group, item) for group, items in groups.items() for item in items]
-    found = pairs.co_occurrences(small_frame(spark, rows, "g int, item int"), "g", "item")
+    members = small_frame(spark, rows, "g int, item int")
+    found = pairs.co_occurrences(members, "g", "item", members.groupBy("g").count())
     expected = Counter(pair for items in groups.values() for pair in combinations(items, 2))
     assert Counter(rows_of(found)) == expected
     assert largest_share(found) < 1 / 3

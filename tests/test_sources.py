@@ -7,7 +7,7 @@ from tests.builders import fail_once, raw_lines, typed_lines
 from tests.comparison import assert_same_rows, rows_of
 from tillroll.schemas import RAW_LINES
 from tillroll.sources.files import Files
-from tillroll.sources.scratch import materialize, scratch_name
+from tillroll.sources.scratch import discarding_steps, materialize, scratch_name
 from tillroll.sources.tables import MissingColumnsError, Source, small_frame
 from tillroll.sources.versioned import CommitLog, KeyedTable, VersionedTable
 from tillroll.sources.warehouse import Warehouse
@@ -32,6 +32,17 @@ def test_a_typed_view_can_be_the_raw_source(spark):
     assert_same_rows(Source("typed_source", "table").read(spark, RAW_LINES), raw_lines(spark, {}))
 
 
+def test_typed_files_can_be_the_raw_source(spark, tmp_path):
+    typed_lines(spark, {}).write.parquet(str(tmp_path / "typed"))
+    assert_same_rows(Source(str(tmp_path / "typed")).read(spark, RAW_LINES), raw_lines(spark, {}))
+
+
+def test_options_reach_the_reader(spark, tmp_path):
+    raw, path = raw_lines(spark, {"description": "A, B"}), str(tmp_path / "raw")
+    raw.write.csv(path, sep=";", header=True)
+    assert_same_rows(Source(path, "csv", {"sep": ";"}).read(spark, RAW_LINES), raw)
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     raw_lines(spark, {}).drop("country").write.parquet(str(tmp_path / "raw"))
     with pytest.raises(MissingColumnsError, match="country"):
@@ -44,6 +55,15 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_job_discards_its_own_steps_only_even_if_it_fails(spark):
+    earlier = materialize(pairs(spark, ("a", 1)))
+    with pytest.raises(InterruptedError), discarding_steps(spark):
+        (step, *_) = materialize(earlier).inputFiles()
+        raise InterruptedError("stopped for the test")
+    assert not Files(spark, step).exists(step)
+    assert rows_of(earlier) == [("a", 1)]
+
+
 def test_writing_a_label_again_replaces_its_part(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.put("one", pairs(spark, ("a", 1)), mark=1)

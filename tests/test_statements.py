@@ -26,7 +26,7 @@ def compare(spark, name, data_dir):
 def comparisons(request, spark):
     """The selected cases, started side by side: on tables this small, one leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(
             compare,

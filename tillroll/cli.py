@@ -12,6 +12,7 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from tillroll import queries, schemas
+from tillroll.plans import inspection
 from tillroll.plans.exports import ExportLoader
 from tillroll.plans.history import run_setup
 from tillroll.plans.incremental import IncrementalCleaning
@@ -74,6 +75,15 @@ def models(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"built": built, "tests_passed": check_models(warehouse, built).count()}
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Check that the units and revenue of each mart add up to those of the cleaned table."""
+    report = inspection.reconcile(Warehouse(spark, args.database, args.location))
+    agreement = {row.model: row.agrees for row in report.collect()}
+    if stale := sorted(model for model, agrees in agreement.items() if not agrees):
+        raise DataTestError([f"reconciliation {model}" for model in stale], report)
+    return agreement
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run or resume setup, load, models and tests."""
     job = Refresh(spark, _raw_source(args), args.folder, args.database)
@@ -157,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     command(models, "database", "location").add_argument(
         "--tags", nargs="+", choices=sorted(TAGS), default=sorted(TAGS)
     )
+    command(reconcile, "database", "location")
     command(refresh, "source", "folder", "database", "run_id").add_argument(
         "--through", choices=STAGES, default=STAGES[-1], help="the last stage to run"
     )

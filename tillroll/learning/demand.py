@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_or_zero
+from tillroll.functions.series import median_of
 from tillroll.learning.training import Outcome, reported
 from tillroll.operators.products import product_purchases
 from tillroll.sources.tables import store
@@ -25,8 +26,6 @@ def forecast_demand(
         in_weeks = [F.when(F.col("week") == number, F.col("quantity")) for number in numbers]
         return F.array(*map(sum_or_zero, in_weeks))
 
-    ordered = F.sort_array("past")
-    median = (ordered[(history_weeks - 1) // 2] + ordered[history_weeks // 2]) / 2
     forecasts = store(
         product_purchases(lines)
         .withColumn("week", week)
@@ -42,7 +41,7 @@ def forecast_demand(
             "stock_code",
             F.date_add(F.lit(cutoff), F.col("week") * 7).alias("week_start"),
             "actual_units",
-            median.alias("forecast_units"),
+            median_of(F.col("past"), history_weeks).alias("forecast_units"),
             F.element_at("past", -1).alias("last_week_units"),
         ),
         f"{folder}/forecasts",

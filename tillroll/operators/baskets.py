@@ -15,6 +15,9 @@ from tillroll.scaling.joins import lookup_join
 from tillroll.scaling.pairs import co_occurrences
 from tillroll.sources.scratch import materialize
 
+# How many of the largest baskets can be kept out of the pairing: one bit of a product's tag each.
+MASK_BITS = 8
+
 
 def _basket_items(lines: DataFrame) -> DataFrame:
     """The distinct products purchased on each real invoice."""
@@ -22,51 +25,54 @@ def _basket_items(lines: DataFrame) -> DataFrame:
     return materialize(purchases.select("invoice_no", "stock_code").distinct())
 
 
-def _count_baskets(items: DataFrame) -> int:
-    return items.select("invoice_no").distinct().count()
-
-
 def basket_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Exactly the pairs of products in at least ``min_baskets`` baskets, with confidence and lift.
 
     Two exact prunings keep the work down. A product that is itself in too few baskets is in no
     pair. And the ``min_baskets - 1`` largest baskets cannot carry a pair on their own, so their
     pairs are never formed: each product notes in a bit mask which of them hold it, and the masks
-    top up the pairs that other baskets bring forward.
+    top up the pairs that other baskets bring forward. Pairs are counted as two whole numbers, the
+    products' tags, and only those that stay get their codes back.
     """
     items = _basket_items(lines)
-    all_baskets = _count_baskets(items)
-    by_size = items.groupBy("invoice_no").count().orderBy(F.desc("count"), "invoice_no")
-    largest = [row.invoice_no for row in by_size.take(min(min_baskets - 1, 63))]
-
-    bit = F.array_position(F.lit(largest).cast("array<string>"), F.col("invoice_no")).cast("int")
-    mask = F.when(bit > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).otherwise(0)
+    sizes = materialize(items.groupBy("invoice_no").count())
+    all_baskets = sizes.count()
+    largest = sizes.orderBy(F.desc("count"), "invoice_no").take(min(min_baskets - 1, MASK_BITS))
+    bit = F.lit(0)
+    for place, basket in enumerate(largest):
+        bit = F.when(F.col("invoice_no") == basket.invoice_no, 1 << place).otherwise(bit)
+
+    tag = F.shiftleft(F.monotonically_increasing_id(), MASK_BITS) + F.col("mask")
     products = materialize(
         items.groupBy("stock_code")
-        .agg(F.count("*").alias("baskets"), F.bit_or(mask).alias("mask"))
+        .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
         .where(F.col("baskets") >= min_baskets)
+        .select(tag.alias("tag"), "stock_code", "baskets")
     )
-    members = lookup_join(items.where(bit == 0), products, ["stock_code"], "inner").select(
-        "invoice_no", F.struct("stock_code", "baskets", "mask").alias("product")
-    )
-    in_largest = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-    both, with_a, with_b = F.col("pair_baskets"), F.col("baskets_a"), F.col("baskets_b")
-    return (
-        co_occurrences(members, "invoice_no", "product")
-        .groupBy(F.col("a.stock_code").alias("product_a"), F.col("b.stock_code").alias("product_b"))
-        .agg(
-            (F.count("*") + F.max(in_largest)).alias("pair_baskets"),
-            F.max("a.baskets").alias("baskets_a"),
-            F.max("b.baskets").alias("baskets_b"),
-        )
+    members = lookup_join(items.where(bit == 0), products, ["stock_code"], "inner")
+    in_largest = F.bit_count(F.col("a").bitwiseAND(F.col("b")).bitwiseAND((1 << MASK_BITS) - 1))
+    both = F.col("pair_baskets")
+    pairs = materialize(
+        co_occurrences(members, "invoice_no", "tag", sizes)
+        .groupBy("a", "b")
+        .agg((F.count("*") + in_largest).alias("pair_baskets"))
         .where(both >= min_baskets)
-        .withColumns(
-            {
-                "confidence_a_to_b": both / with_a,
-                "confidence_b_to_a": both / with_b,
-                "lift": both * float(all_baskets) / (with_a.cast("double") * with_b),
-            }
-        )
+    )
+    for side in "ab":
+        named = products.select("tag", F.struct("stock_code", "baskets")).toDF(side, f"{side}_side")
+        pairs = lookup_join(pairs, named, [side], "inner")
+
+    first, second = F.least("a_side", "b_side"), F.greatest("a_side", "b_side")
+    with_a, with_b = first["baskets"], second["baskets"]
+    return pairs.select(
+        first["stock_code"].alias("product_a"),
+        second["stock_code"].alias("product_b"),
+        both,
+        with_a.alias("baskets_a"),
+        with_b.alias("baskets_b"),
+        (both / with_a).alias("confidence_a_to_b"),
+        (both / with_b).alias("confidence_b_to_a"),
+        (both * float(all_baskets) / (with_a.cast("double") * with_b)).alias("lift"),
     )
 
 
@@ -87,7 +93,7 @@ def frequent_itemsets(
     basket size divided by ``min_support``.
     """
     items = _basket_items(lines)
-    all_baskets = _count_baskets(items)
+    all_baskets = items.select("invoice_no").distinct().count()
     is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(all_baskets * min_support))
     products = items.groupBy("stock_code").agg(F.count("*").alias("baskets")).where(is_frequent)
     baskets = materialize(

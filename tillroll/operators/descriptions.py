@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import line_amount, money_as_double, sum_or_zero
 from tillroll.functions.text import (
     REMARK_KEYWORDS,
     digits_of,
@@ -14,6 +15,7 @@ from tillroll.functions.text import (
     tidy,
 )
 from tillroll.scaling.joins import lookup_join
+from tillroll.sources.scratch import materialize
 
 NO_DESCRIPTION = "no_description"
 UNRESOLVED_REMARK = "unresolved_remark"
@@ -83,6 +85,35 @@ def repair_descriptions(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWO
     return traced.where(F.col("drop_reason").isNull()).select(*lines.columns)
 
 
+def repair_losses(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -> DataFrame:
+    """Per stock code, the priced lines that the repair drops, and the revenue that goes with them.
+
+    Keywords also match real names such as 'PICNIC SET', and can wipe a product out of all reports.
+    """
+    is_priced = F.col("unit_price") > 0
+    names = materialize(
+        lines.groupBy("stock_code", "description").agg(
+            F.count_if(is_priced).alias("priced"),
+            F.sum(F.when(is_priced, line_amount())).alias("amount"),
+        )
+    ).withColumn("keyed", F.struct("stock_code", "description"))
+    is_dropped, priced, name = F.isnotnull("drop_reason"), F.col("priced"), F.col("keyed.description")
+    by_lines = F.when(is_dropped & name.isNotNull(), F.struct(-priced, name))
+    return money_as_double(
+        trace_repair(names, keywords)
+        .where(F.isnotnull("keyed.stock_code") & (priced > 0))
+        .groupBy(F.col("keyed.stock_code").alias("stock_code"))
+        .agg(
+            sum_or_zero(F.when(~is_dropped, priced)).alias("kept_lines"),
+            sum_or_zero(F.when(is_dropped, priced)).alias("dropped_lines"),
+            sum_or_zero(F.when(is_dropped, F.col("amount"))).alias("dropped_revenue"),
+            F.min_by(name, by_lines).alias("commonest_dropped"),
+        )
+        .where(F.col("dropped_lines") > 0)
+        .withColumn("is_wiped_out", F.col("kept_lines") == 0)
+    )
+
+
 def canonical_descriptions(lines: DataFrame) -> DataFrame:
     """One standard name per stock code: the commonest tidied description of its priced lines."""
     name, count = F.col("name"), F.col("lines")

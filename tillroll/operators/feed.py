@@ -1,9 +1,22 @@
 """Rules for the lines of the live feed, shared by the batch and the streaming jobs."""
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import or_stand_in
+from tillroll.scaling.quantiles import exact_quantiles
+from tillroll.sources.scratch import materialize
+
+LATE_AFTER_HOURS = 48
+ON_TIME, LATE, UNDATED = "on_time", "late", "undated"
+
+DELAY_QUANTILES = {
+    "median_delay": Fraction(1, 2),
+    "p99_delay": Fraction(99, 100),
+    "max_delay": Fraction(1),
+}
 
 
 def bookable_lines(feed: DataFrame) -> DataFrame:
@@ -11,3 +24,38 @@ def bookable_lines(feed: DataFrame) -> DataFrame:
     columns = ("invoice_no", "customer_id", "unit_price", "country")
     dated = feed.where(F.isnotnull("invoice_date"))
     return dated.withColumns({name: or_stand_in(name) for name in columns})
+
+
+def timeliness() -> Column:
+    """Whether a message was sent in time after its invoice, late, or without a date."""
+    deadline = F.col("invoice_date") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+    return (
+        F.when(F.isnull("invoice_date"), UNDATED)
+        .when(F.col("sent_at") > deadline, LATE)
+        .otherwise(ON_TIME)
+    )
+
+
+def feed_latency(feed: DataFrame) -> DataFrame:
+    """Per day of sending: lines, resends, late and undated lines, and exact delays in seconds.
+
+    It says how fresh the live marts are, and how long a day's figures keep changing.
+    """
+    delay = F.unix_seconds("sent_at") - F.unix_seconds("invoice_date")
+    delays = materialize(
+        feed.groupBy("line_id", "sent_at", "invoice_date")
+        .count()
+        .select(
+            F.to_date("sent_at").alias("sent_date"),
+            delay.alias("delay"),
+            timeliness().alias("timeliness"),
+            (F.col("count") - 1).alias("resends"),
+        )
+    )
+    counts = delays.groupBy("sent_date").agg(
+        F.count("*").alias("line_count"),
+        F.sum("resends").alias("resends"),
+        *[F.count_if(F.col("timeliness") == kind).alias(f"{kind}_lines") for kind in (LATE, UNDATED)],
+    )
+    quantiles = exact_quantiles(delays, ["sent_date"], "delay", DELAY_QUANTILES).drop("n")
+    return counts.join(quantiles, "sent_date", "left")

@@ -124,6 +124,13 @@ def clean_sales_strict(staged: DataFrame) -> DataFrame:
     )
 
 
+def unit_moves(staged: DataFrame) -> DataFrame:
+    """The dated lines on which units of a product were sold, or came back on a credit note."""
+    quantity = F.col("quantity")
+    moves_units = F.when(F.col("is_correction"), quantity < 0).otherwise(quantity > 0)
+    return staged.where(is_dated() & F.isnotnull("stock_code") & moves_units)
+
+
 def allocate_returns(staged: DataFrame) -> DataFrame:
     """Allocate returned units to the customer's earlier purchases of the product, oldest first.
 
@@ -169,11 +176,7 @@ def allocate_returns(staged: DataFrame) -> DataFrame:
 def _covered_events(staged: DataFrame, key: list[str]) -> DataFrame:
     """Sales and returns of the keys with a return, each with its stretch (start, end] of units."""
     is_return, quantity = F.col("is_correction"), F.col("quantity")
-    moves = staged.where(
-        is_dated()
-        & F.isnotnull("stock_code")
-        & F.when(is_return, quantity < 0).otherwise(quantity > 0)
-    )
+    moves = unit_moves(staged)
     order = ["invoice_date", "is_correction", "invoice_no"]
     events = (
         moves.groupBy(*key, *order)

@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_correction, is_known, is_product, is_purchase, sale_date
+from tillroll.functions.lines import is_correction, is_known, is_product, is_purchase
 from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
 from tillroll.operators.marts import product_revenue
+from tillroll.operators.periods import validity_periods
 from tillroll.scaling.graphs import connected_components
 from tillroll.scaling.joins import lookup_join
 from tillroll.scaling.quantiles import exact_quantiles
@@ -47,30 +48,7 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 def price_history(lines: DataFrame) -> DataFrame:
     """Each product's price periods, taking the commonest price of every day with purchases."""
-    product = Window.partitionBy("stock_code").orderBy("valid_from")
-    price, day_no = F.col("unit_price"), F.col("day_no")
-    days = (
-        product_purchases(lines)
-        .groupBy("stock_code", sale_date().alias("valid_from"), price)
-        .count()
-        .groupBy("stock_code", "valid_from")
-        .agg(F.min_by(price, F.struct(-F.col("count"), price)).alias("unit_price"))
-        .withColumns(
-            {
-                "previous": F.lag(price).over(product),
-                "day_no": F.row_number().over(product),
-                "days": F.count("*").over(Window.partitionBy("stock_code")),
-            }
-        )
-    )
-    next_day_no = F.coalesce(F.lead(day_no).over(product), F.col("days") + 1)
-    return days.where(~price.eqNullSafe(F.col("previous"))).select(
-        "stock_code",
-        "valid_from",
-        F.lead("valid_from").over(product).alias("valid_to"),
-        price,
-        (next_day_no - day_no).alias("trading_days"),
-    )
+    return validity_periods(product_purchases(lines), "stock_code", "unit_price")
 
 
 def price_outliers(lines: DataFrame, factor: int = 8, min_purchases: int = 10) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import sum_or_zero
+from tillroll.functions.money import ratio, sum_or_zero
 from tillroll.functions.parsing import PARSERS
 from tillroll.operators.fills import FILLS, Fill
 from tillroll.schemas import LINE_COLUMNS
@@ -76,3 +76,40 @@ def _conflicts(lines: DataFrame, fill: Fill) -> DataFrame:
 def fill_conflicts(lines: DataFrame) -> DataFrame:
     """The keys where a fill has to guess, because they have gaps and donors that disagree."""
     return reduce(DataFrame.unionByName, [_conflicts(lines, fill) for fill in FILLS])
+
+
+def _trial(lines: DataFrame, fill: Fill) -> DataFrame:
+    size, smallest, commonest = F.col("size"), F.col("smallest"), F.col("commonest")
+
+    def if_repeated(count: Column) -> Column:
+        return sum_or_zero(F.when(count > 1, count))
+
+    # With its own value hidden, a line gets it back only if it is the smallest and not alone.
+    return (
+        lines.groupBy(fill.key, fill.column)
+        .count()
+        .dropna()
+        .groupBy(fill.key)
+        .agg(
+            F.sum("count").alias("size"),
+            F.min_by("count", fill.column).alias("smallest"),
+            F.max("count").alias("commonest"),
+        )
+        .agg(
+            F.lit(fill.column).alias("filled_column"),
+            F.lit(fill.key).alias("key_column"),
+            sum_or_zero(size).alias("known_lines"),
+            if_repeated(size).alias("with_donor"),
+            ratio(if_repeated(smallest), if_repeated(size)).alias("accuracy"),
+            ratio(if_repeated(commonest), if_repeated(size)).alias("best_possible"),
+        )
+    )
+
+
+def fill_accuracy(lines: DataFrame) -> DataFrame:
+    """How often each fill would restore a known value if just that one were missing.
+
+    ``best_possible`` is the share of those lines that hold their key's commonest value. No choice
+    of one value per key can do better, so it tells a poor rule from a poor key.
+    """
+    return reduce(DataFrame.unionByName, [_trial(lines, fill) for fill in FILLS])

@@ -44,23 +44,28 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     return money_as_double(cube.select("grain", *cube.drop("grain").columns))
 
 
-def daily_revenue_trend(lines: DataFrame) -> DataFrame:
-    """A gap-free daily series per country: revenue, 7-day mean, year to date and a year ago."""
-    country = Window.partitionBy("country").orderBy("sale_date")
+def daily_revenue(lines: DataFrame) -> DataFrame:
+    """Exact net revenue of each country on every day from its first to its last, 0 on quiet ones."""
     day, revenue = F.col("sale_date"), F.col("revenue")
-    last_quiet_day = F.coalesce(F.date_sub(F.lead(day).over(country), 1), day)
-    series = (
+    next_day = F.lead(day).over(Window.partitionBy("country").orderBy(day))
+    return (
         lines.where(is_dated())
         .groupBy("country", sale_date().alias("sale_date"))
         .agg(sum_or_zero(line_amount()).alias("revenue"))
-        .withColumn("days", F.sequence(day, last_quiet_day))
+        .withColumn("days", F.sequence(day, F.coalesce(F.date_sub(next_day, 1), day)))
         .select("country", revenue, F.posexplode("days").alias("offset", "sale_date"))
-        .withColumn("revenue", F.when(F.col("offset") == 0, revenue).otherwise(0))
+        .select("country", day, F.when(F.col("offset") == 0, revenue).otherwise(0).alias("revenue"))
     )
+
+
+def daily_revenue_trend(lines: DataFrame) -> DataFrame:
+    """A gap-free daily series per country: revenue, 7-day mean, year to date and a year ago."""
+    day, revenue = F.col("sale_date"), F.col("revenue")
+    country = Window.partitionBy("country").orderBy(day)
     week = country.rowsBetween(-6, 0)
     year = Window.partitionBy("country", F.year(day)).orderBy(day)
     return money_as_double(
-        series.select(
+        daily_revenue(lines).select(
             "country",
             day,
             revenue,

@@ -1,4 +1,4 @@
-"""How customers come back: cohorts, ordering rhythm and rolling activity.
+"""Customers over time: cohorts, ordering rhythm, rolling activity and moves abroad.
 
 Purchases are reduced to one row per customer and day or month first, so the window of even the
 largest account is bounded by the calendar.
@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_known, is_purchase, sale_date, sale_month
+from tillroll.functions.lines import is_dated, is_known, is_purchase, sale_date, sale_month
 from tillroll.functions.money import line_amount, money_as_double, sum_or_zero
+from tillroll.operators.periods import validity_periods
 
 
 def known_purchases(lines: DataFrame) -> DataFrame:
@@ -102,3 +103,9 @@ def rolling_active_customers(lines: DataFrame, spans: Sequence[int] = (7, 30, 90
         ],
     )
     return calendar.join(counts, "sale_date", "left").fillna(0)
+
+
+def country_history(lines: DataFrame) -> DataFrame:
+    """Each known customer's countries as validity periods, from the lines that name one."""
+    placed = lines.where(is_dated() & is_known("customer_id") & is_known("country"))
+    return validity_periods(placed, "customer_id", "country")

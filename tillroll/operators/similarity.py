@@ -44,8 +44,11 @@ def _candidates(bought: DataFrame, bands: int, hashes: int, threshold: float) ->
         .agg(F.xxhash64("band", *minima).alias("bucket"), F.count("*").alias("size"))
         .select("bucket", F.struct("size", "customer_id").alias("customer"))
     )
+    # Nearly every bucket holds one customer only, and is left out before the pairing.
+    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    members = lookup_join(buckets, shared, ["bucket"], "left_semi")
     return (
-        co_occurrences(buckets, "bucket", "customer")
+        co_occurrences(members, "bucket", "customer", shared)
         .where(F.col("a.size") / F.col("b.size") >= threshold)
         .distinct()
     )

@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.glossary import with_comments
 from tillroll.operators import marts, returns
 from tillroll.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, DataTest, run_tests
 from tillroll.sources.scratch import discarding_steps
@@ -48,7 +49,8 @@ class Model:
             warehouse.create_view(self.name, query)
         else:
             with discarding_steps(warehouse.spark):
-                warehouse.write(self.name, self.definition(*map(warehouse.table, self.reads)))
+                rows = self.definition(*map(warehouse.table, self.reads))
+                warehouse.write(self.name, with_comments(rows))
 
 
 def _key(column: str) -> tuple[DataTest, ...]:
@@ -191,16 +193,3 @@ def check_models(warehouse: Warehouse, names: Collection[str] | None = None) ->
     if failed := [f"{row.test} {row.model}.{row.column_name}" for row in rows if not row.passed]:
         raise DataTestError(failed, report)
     return report
-
-
-def control_totals(warehouse: Warehouse, controls: dict[str, str]) -> DataFrame:
-    """Per named table or view, its rows and the sum of the given control column."""
-    values = [
-        warehouse.table(table).agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("num_rows"),
-            F.coalesce(F.sum(control), F.lit(0)).alias("control_total"),
-        )
-        for table, control in controls.items()
-    ]
-    return reduce(DataFrame.unionByName, values)

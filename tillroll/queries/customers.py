@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import money_as_double
-from tillroll.operators import retention, rfm, segments, similarity
+from tillroll.operators import growth, retention, rfm, segments, similarity
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import read_table, store
 
@@ -61,6 +61,16 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.rolling_active_customers(read_table(spark, data_dir, "ledger_lines"))
 
 
+def customer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, regained and lapsed customers of each month, with their revenue."""
+    return growth.customer_growth(read_table(spark, data_dir, "ledger_lines"))
+
+
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries in which each customer has bought, as validity periods."""
+    return retention.country_history(read_table(spark, data_dir, "ledger_lines"))
+
+
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customers who buy largely the same products: look-alikes and double accounts."""
     return similarity.similar_customers(read_table(spark, data_dir, "ledger_lines"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import marts, pairing, returns, rfm
+from tillroll.operators import marts, netting, pairing, returns, rfm
 from tillroll.queries.cleaning import line_features
 from tillroll.sources.tables import read_table
 
@@ -43,6 +43,16 @@ def returns_fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.allocate_returns(stg_invoices(spark, data_dir))
 
 
+def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and revenue of every order and product that remain after all returns."""
+    return netting.net_sales(stg_invoices(spark, data_dir))
+
+
+def returns_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's sold units came back within 7, 30 and 90 days, and in all."""
+    return netting.returns_by_sale_month(stg_invoices(spark, data_dir))
+
+
 def products_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per stock code and description."""
     return marts.products_mart(read_table(spark, data_dir, "ledger_lines"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import descriptions, profiling, remarks, sketches
+from tillroll.operators import descriptions, feed, profiling, remarks, sketches
 from tillroll.plans.feed_gate import feed_tests, run_gate
 from tillroll.queries.cleaning import coerce_types
 from tillroll.sources.scratch import scratch_path
@@ -24,6 +24,16 @@ def fill_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.fill_conflicts(coerce_types(spark, data_dir))
 
 
+def fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each fill restores a value that is known, when that value is hidden from it."""
+    return profiling.fill_accuracy(coerce_types(spark, data_dir))
+
+
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priced lines and the revenue that each product loses to the remark keywords."""
+    return descriptions.repair_losses(coerce_types(spark, data_dir))
+
+
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices, products, descriptions and customers on at least 0.2% of the raw lines."""
     return sketches.heavy_hitters(read_table(spark, data_dir, "raw_lines"))
@@ -54,5 +64,10 @@ def stock_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each day's feed for gaps, resends and unknown values, and store the failing rows."""
     tests = feed_tests(read_table(spark, data_dir, "ledger_lines"))
-    feed = read_table(spark, data_dir, "feed_lines")
-    return run_gate(feed, tests, scratch_path(spark, "failing-rows"))
+    messages = read_table(spark, data_dir, "feed_lines")
+    return run_gate(messages, tests, scratch_path(spark, "failing-rows"))
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long lines took to reach the feed, and how many were late or sent again."""
+    return feed.feed_latency(read_table(spark, data_dir, "feed_lines"))

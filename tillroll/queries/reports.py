@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import reports, sketches
+from tillroll.operators import growth, reports, sketches
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import read_table, store
 
@@ -17,6 +17,16 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_revenue_trend(read_table(spark, data_dir, "ledger_lines"))
 
 
+def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a country's revenue is far from usual for that weekday."""
+    return growth.revenue_anomalies(read_table(spark, data_dir, "ledger_lines"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Each country's change of revenue on the year before: price, volume and change of range."""
+    return growth.revenue_bridge(read_table(spark, data_dir, "ledger_lines"), year)
+
+
 def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """When customers buy: orders and revenue by weekday and hour."""
     return reports.weekday_hour_sales(read_table(spark, data_dir, "ledger_lines"))

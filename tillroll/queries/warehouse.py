@@ -10,7 +10,8 @@ from tillroll.functions.money import money, money_as_double
 from tillroll.operators.features import line_features
 from tillroll.operators.rfm import rfm_segments
 from tillroll.plans.history import run_setup, store_segments
-from tillroll.plans.models import CLEANED, MODELS, RFM, build_models, check_models, control_totals
+from tillroll.plans.inspection import column_catalog, control_totals, reconcile
+from tillroll.plans.models import CLEANED, MODELS, RFM, build_models, check_models
 from tillroll.plans.refresh import Refresh
 from tillroll.scaling.sizes import fan_out
 from tillroll.sources.scratch import scratch_name, scratch_path
@@ -31,12 +32,12 @@ def _register_sources(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.write(RFM, money_as_double(rfm_segments(warehouse.table(CLEANED))))
 
 
-def _built_warehouse(lines: DataFrame) -> tuple[Warehouse, DataFrame]:
-    """A new warehouse with all models built from the lines, and the report of their tests."""
+def _built_warehouse(lines: DataFrame) -> Warehouse:
+    """A new warehouse with all models built from the lines."""
     warehouse = _new_warehouse(lines.sparkSession)
     _register_sources(warehouse, lines)
     build_models(warehouse)
-    return warehouse, check_models(warehouse)
+    return warehouse
 
 
 def _with_totals(models: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -79,7 +80,8 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test all nine models. Returns the rows and the control total of each."""
-    warehouse, _ = _built_warehouse(read_table(spark, data_dir, "ledger_lines"))
+    warehouse = _built_warehouse(read_table(spark, data_dir, "ledger_lines"))
+    check_models(warehouse)
     models = [(model.name, model.materialized, model.tag) for model in MODELS]
     schema = "model string, materialized string, tag string"
     return _with_totals(small_frame(spark, models, schema), warehouse)
@@ -93,7 +95,8 @@ def build_marts_by_tag(
 ) -> DataFrame:
     """Build all models from the older lines, then refresh only the tagged ones from all lines."""
     lines = read_table(spark, data_dir, "ledger_lines")
-    warehouse, _ = _built_warehouse(lines.where(dated_before(first_build_before)))
+    warehouse = _built_warehouse(lines.where(dated_before(first_build_before)))
+    check_models(warehouse)
     _register_sources(warehouse, lines)
     rebuilt = build_models(warehouse, tags)
     models = [(model.name, model.name in rebuilt) for model in MODELS]
@@ -102,8 +105,17 @@ def build_marts_by_tag(
 
 def mart_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and return the outcome of their twelve data tests. Raises if one fails."""
-    _, report = _built_warehouse(read_table(spark, data_dir, "ledger_lines"))
-    return report
+    return check_models(_built_warehouse(read_table(spark, data_dir, "ledger_lines")))
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models and check that the units and revenue of each mart add up to their source."""
+    return reconcile(_built_warehouse(read_table(spark, data_dir, "ledger_lines")))
+
+
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models and describe every column: its type, its meaning and its gaps."""
+    return column_catalog(_built_warehouse(read_table(spark, data_dir, "ledger_lines")))
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

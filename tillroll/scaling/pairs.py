@@ -5,24 +5,23 @@ from pyspark.sql import functions as F
 
 from tillroll.scaling.expansion import spread
 from tillroll.scaling.joins import lookup_join
+from tillroll.sources.scratch import materialize
 
 # Items per tile. One unit of work is two tiles, whatever the size of the group.
 TILE = 512
 
 
-def co_occurrences(members: DataFrame, group: str, item: str) -> DataFrame:
+def co_occurrences(members: DataFrame, group: str, item: str, sizes: DataFrame) -> DataFrame:
     """A row (``a``, ``b``) with a < b each time that two items share a group.
 
     The rows are meant to be filtered or aggregated in the same stage, so that they never reach a
     shuffle. Groups above ``TILE`` items are hashed into tiles which meet in different tasks: no
-    array grows with the group, and no task gets a whole large group. Members must be distinct.
+    array grows with the group, and no task gets a whole large group. Members must be distinct,
+    and ``sizes`` holds their ``count`` per group.
     """
     tile, tiles = F.col("tile"), F.coalesce("tiles", F.lit(1))
-    large = (
-        members.groupBy(group)
-        .agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-        .where(F.col("tiles") > 1)
-    )
+    size = F.col("count")
+    large = materialize(sizes.where(size > TILE).select(group, F.ceil(size / TILE).alias("tiles")))
     tiled = lookup_join(members, large, [group]).select(
         group, item, tiles.alias("tiles"), F.pmod(F.xxhash64(item), tiles).alias("tile")
     )

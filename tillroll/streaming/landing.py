@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import is_known, or_stand_in, stand_in
 from tillroll.functions.parsing import PARSERS
 from tillroll.operators.features import coerce_types, line_features
+from tillroll.operators.feed import timeliness
 from tillroll.operators.fills import COUNTRY_FILL, DESCRIPTION_FILL, PRICE_FILL
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import LINE_COLUMNS, RAW_LINES
@@ -13,8 +14,6 @@ from tillroll.sources.scratch import materialize
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.job import StreamJob
 
-LATE_AFTER_HOURS = 48
-
 
 class TypedIngest(StreamJob):
     """Types raw lines and adds features. Lines with unparsable values go to a quarantine."""
@@ -55,13 +54,7 @@ class LineLanding(StreamJob):
         self._lines = VersionedTable(spark, f"{folder}/lines")
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        deadline = F.col("invoice_date") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-        timeliness = (
-            F.when(F.isnull("invoice_date"), "undated")
-            .when(F.col("sent_at") > deadline, "late")
-            .otherwise("on_time")
-        )
-        return super().plan(messages).withColumn("timeliness", timeliness)
+        return super().plan(messages).withColumn("timeliness", timeliness())
 
     def store(self, label: str, batch: DataFrame) -> None:
         self._lines.put(label, batch)
