@@ -189,5 +189,6 @@ def test_upserts_equal_a_rebuild_despite_stops_and_resends(
 
     assert mart.table.version == version
     assert job.undated.read().count() == 1
-    expected = money_as_double(rebuild(typed_lines(spark, *booked, *first, *second)))
+    orders = marts.order_totals(typed_lines(spark, *booked, *first, *second))
+    expected = money_as_double(rebuild(orders))
     assert_same_rows(mart.read().drop("row_state"), expected)

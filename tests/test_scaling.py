@@ -21,7 +21,7 @@ from tillroll.sources.tables import read_table, small_frame
 def skewed(spark, size=6000):
     """Rows of which a third have key 0 and a tenth no key."""
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 = 1 THEN NULL ELSE id % 500 END"
-    return spark.range(size).selectExpr(f"{key} AS key", "id")
+    return spark.range(size, numPartitions=32).selectExpr(f"{key} AS key", "id")
 
 
 def lookup_of(spark):
@@ -47,6 +47,14 @@ def test_salting_evens_out_the_tasks(shuffling_spark):
     assert largest_share(lookup_join(rows, lookup, ["key"])) < 1 / 4
 
 
+def test_exact_copies_are_scattered_too(shuffling_spark):
+    shuffling_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = skewed(shuffling_spark).select("key", F.lit(2).alias("times"))
+    lookup = lookup_of(shuffling_spark).dropDuplicates(["key"])
+    assert largest_share(lookup_join(copies, lookup, ["key"])) < 1 / 4
+    assert largest_share(expansion.repeat_rows(copies, "times")) < 1 / 4
+
+
 def test_a_tally_names_the_hot_keys_in_place_of_a_scan(shuffling_spark):
     shuffling_spark.conf.set("spark.sql.adaptive.enabled", "false")
     rows, lookup = skewed(shuffling_spark), lookup_of(shuffling_spark).dropDuplicates(["key"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.learning.training import fit_and_save
-from tillroll.operators.marts import customer_totals
+from tillroll.operators.marts import customer_totals, order_totals
 from tillroll.operators.retention import known_purchases
 from tillroll.operators.rfm import METRICS
 from tillroll.sources.scratch import materialize
@@ -14,9 +14,9 @@ from tillroll.sources.scratch import materialize
 
 def purchase_metrics(lines: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value from purchases alone, so that none is negative."""
-    purchases = known_purchases(lines)
-    today = purchases.agg(F.max("invoice_date")).scalar()
-    return customer_totals(purchases).select(
+    totals = materialize(customer_totals(order_totals(known_purchases(lines))))
+    today = totals.agg(F.max("last_purchase_date")).scalar()
+    return totals.select(
         "customer_id",
         F.datediff(today, "last_purchase_date").alias("recency"),
         F.col("total_orders").alias("frequency"),

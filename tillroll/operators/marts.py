@@ -53,50 +53,48 @@ def products_mart(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """Lifetime orders, units, exact spending and first and last date per customer."""
+def order_totals(lines: DataFrame) -> DataFrame:
+    """Lines with a code, units and exact amount per invoice header.
+
+    The customer, invoice and calendar marts all follow from this much smaller summary. Their two
+    distinct counts make Spark triple its input, which would be costly on the lines themselves.
+    """
+    return lines.groupBy(*HEADER_COLUMNS).agg(
+        F.count("stock_code").alias("coded_lines"),
+        F.sum("quantity").alias("units"),
+        F.sum(line_amount()).alias("amount"),
+    )
+
+
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """Lifetime orders, units, exact spending and first and last date, from ``order_totals``."""
     return (
-        lines.dropna(subset=["customer_id"])
+        orders.dropna(subset=["customer_id"])
         .groupBy("customer_id")
         .agg(
             F.count_distinct("invoice_no").alias("total_orders"),
-            F.sum("quantity").alias("total_items_purchased"),
-            F.sum(line_amount()).alias("total_spent"),
+            F.sum("units").alias("total_items_purchased"),
+            F.sum("amount").alias("total_spent"),
             F.min("invoice_date").alias("first_purchase_date"),
             F.max("invoice_date").alias("last_purchase_date"),
         )
     )
 
 
-def customers_mart(lines: DataFrame, segments: DataFrame) -> DataFrame:
+def customers_mart(orders: DataFrame, segments: DataFrame) -> DataFrame:
     """Customer totals with segment and metrics. Both sides have one row per customer."""
     metrics = segments.select("customer_id", "rfm_segment", "recency", "frequency", "monetary")
-    return money_as_double(customer_totals(lines).join(metrics, "customer_id", "left"))
+    return money_as_double(customer_totals(orders).join(metrics, "customer_id", "left"))
 
 
-def invoices_mart(lines: DataFrame) -> DataFrame:
-    """Totals per invoice header. ``unique_items`` counts lines with a code, not distinct codes."""
-    return money_as_double(
-        lines.groupBy(*HEADER_COLUMNS).agg(
-            F.count("stock_code").alias("unique_items"),
-            F.sum("quantity").alias("total_items"),
-            F.sum(line_amount()).alias("invoice_total"),
-        )
-    )
-
-
-def order_days(lines: DataFrame, *by: str) -> DataFrame:
-    """Units and exact amount per day, invoice and customer: all that calendar marts need.
-
-    Two distinct counts make Spark triple its input, so they run on this much smaller summary.
-    """
-    return lines.groupBy(sale_date().alias("sale_date"), *by, "invoice_no", "customer_id").agg(
-        F.sum("quantity").alias("units"), F.sum(line_amount()).alias("amount")
-    )
+def invoices_mart(orders: DataFrame) -> DataFrame:
+    """``order_totals`` as a report. ``unique_items`` counts lines with a code, not distinct codes."""
+    names = {"coded_lines": "unique_items", "units": "total_items", "amount": "invoice_total"}
+    return money_as_double(orders.withColumnsRenamed(names))
 
 
 def period_sales(orders: DataFrame, *by: Column | str, revenue: str) -> DataFrame:
-    """Roll ``order_days`` up to distinct orders and customers, units and revenue."""
+    """Roll ``order_totals`` up to distinct orders and customers, units and revenue."""
     return orders.groupBy(*by).agg(
         F.count_distinct("invoice_no").alias("orders_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
@@ -105,14 +103,13 @@ def period_sales(orders: DataFrame, *by: Column | str, revenue: str) -> DataFram
     )
 
 
-def daily_sales(lines: DataFrame) -> DataFrame:
-    """Orders, customers, units and revenue per day, in ascending order."""
-    days = period_sales(order_days(lines), "sale_date", revenue="daily_revenue")
+def daily_sales(orders: DataFrame) -> DataFrame:
+    """Orders, customers, units and revenue per day of ``order_totals``, in ascending order."""
+    days = period_sales(orders, sale_date().alias("sale_date"), revenue="daily_revenue")
     return days.orderBy("sale_date")
 
 
-def monthly_sales(lines: DataFrame) -> DataFrame:
-    """Orders, customers, units and revenue per month, in ascending order."""
-    orders = order_days(lines.dropna(subset=["invoice_date"]))
-    month = sale_month("sale_date").alias("sale_month")
-    return period_sales(orders, month, revenue="monthly_revenue").orderBy("sale_month")
+def monthly_sales(orders: DataFrame) -> DataFrame:
+    """Orders, customers, units and revenue per month of ``order_totals``, in ascending order."""
+    dated, month = orders.dropna(subset=["invoice_date"]), sale_month().alias("sale_month")
+    return period_sales(dated, month, revenue="monthly_revenue").orderBy("sale_month")

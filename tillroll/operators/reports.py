@@ -16,6 +16,8 @@ from tillroll.functions.lines import (
     sale_month,
 )
 from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
+from tillroll.operators.marts import order_totals
+from tillroll.sources.tables import small_frame
 
 # 52 weeks: the same weekday a year earlier.
 DAYS_TO_YEAR_AGO = 364
@@ -23,25 +25,32 @@ DAYS_TO_YEAR_AGO = 364
 
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Orders, customers, sales and returns by country and month, with all subtotals."""
-    orders = (
-        lines.where(is_dated())
-        .groupBy("country", sale_date().alias("sale_date"), "invoice_no", "customer_id")
-        .agg(F.sum(line_amount()).alias("amount"))
-        .withColumn("sale_month", sale_month("sale_date"))
-    )
     amount = F.col("amount")
+    customer = F.when(is_known("customer_id"), F.col("customer_id"))
+    measures = {
+        "orders_count": F.count_distinct(F.when(~is_correction(), F.col("invoice_no"))),
+        "unique_customers": F.count_distinct(customer),
+        "gross_revenue": F.sum(F.when(~is_correction(), amount)),
+        "return_amount": F.sum(F.when(is_correction(), amount)),
+        "net_revenue": F.sum(amount),
+    }
     grains = F.array(*map(F.lit, ("country_month", "country", "month", "total")))
-    cube = orders.cube("country", "sale_month").agg(
-        grains[F.grouping_id().cast("int")].alias("grain"),
-        F.count_distinct(F.when(~is_correction(), F.col("invoice_no"))).alias("orders_count"),
-        F.count_distinct(F.when(is_known("customer_id"), F.col("customer_id"))).alias(
-            "unique_customers"
-        ),
-        sum_or_zero(F.when(~is_correction(), amount)).alias("gross_revenue"),
-        sum_or_zero(F.when(is_correction(), amount)).alias("return_amount"),
-        sum_or_zero(amount).alias("net_revenue"),
+    cells = (
+        order_totals(lines.where(is_dated()))
+        .withColumn("sale_month", sale_month())
+        .cube("country", "sale_month")
+        .agg(
+            grains[F.grouping_id().cast("int")].alias("grain"),
+            *[measure.alias(name) for name, measure in measures.items()],
+        )
+    )
+    # Spark's cube has no total row if there are no lines.
+    empty_total = small_frame(lines.sparkSession, [("total",)], "grain string")
+    return money_as_double(
+        cells.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("grain", "country", "sale_month")
+        .agg(*[sum_or_zero(name).alias(name) for name in measures])
     )
-    return money_as_double(cube.select("grain", *cube.drop("grain").columns))
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.marts import STAGED_COLUMNS
 from tillroll.scaling.expansion import repeat_rows
 from tillroll.scaling.joins import lookup_join, split_by_match
+from tillroll.sources.scratch import materialize
 
 EXACT_MATCH, NO_MATCH = "exact_match", "no_match"
 MATCHED_RETURN, UNMATCHED_RETURN = "matched_return", "unmatched_return"
@@ -48,9 +49,10 @@ def returns_analysis(staged: DataFrame) -> DataFrame:
 
     Any line without a match is an 'unmatched_return', even a sale.
     """
-    returns = _returns(staged)
+    returns = materialize(_returns(staged))
     folded = returns.groupBy(*MATCH_KEY, "returned_quantity", "return_amount").count()
     matched, lone_sales = split_by_match(_sales(staged), folded, MATCH_KEY)
+    matched = materialize(matched)
     matched_keys = matched.select(*MATCH_KEY).distinct()
     lone_returns = lookup_join(returns, matched_keys, MATCH_KEY, "left_anti")
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tillroll.glossary import with_comments
 from tillroll.operators import marts, returns
 from tillroll.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, DataTest, run_tests
-from tillroll.sources.scratch import discarding_steps
+from tillroll.sources.scratch import discarding_steps, materialize
 from tillroll.sources.tables import small_frame
 from tillroll.sources.warehouse import Warehouse
 
 # The source tables that the models read.
 CLEANED, RFM = "cleaned", "rfm"
+# The order totals of the cleaned table. They are no model: each build computes them once.
+ORDERS = "orders"
 
 REPORT_SCHEMA = (
     "model string, column_name string, test string, "
@@ -43,14 +45,14 @@ class Model:
     def materialized(self) -> str:
         return "view" if isinstance(self.definition, str) else "table"
 
-    def build(self, warehouse: Warehouse) -> None:
+    def build(self, warehouse: Warehouse, orders: DataFrame | None = None) -> None:
         if self.materialized == "view":
             query = self.definition.format(*map(warehouse.qualified, self.reads))
             warehouse.create_view(self.name, query)
-        else:
-            with discarding_steps(warehouse.spark):
-                rows = self.definition(*map(warehouse.table, self.reads))
-                warehouse.write(self.name, with_comments(rows))
+            return
+        inputs = [orders if name == ORDERS else warehouse.table(name) for name in self.reads]
+        with discarding_steps(warehouse.spark):
+            warehouse.write(self.name, with_comments(self.definition(*inputs)))
 
 
 def _key(column: str) -> tuple[DataTest, ...]:
@@ -91,7 +93,7 @@ MODELS = (
     Model(
         "customers_mart",
         tag="core",
-        reads=(CLEANED, RFM),
+        reads=(ORDERS, RFM),
         definition=marts.customers_mart,
         control="total_orders",
         tests=_key("customer_id"),
@@ -99,7 +101,7 @@ MODELS = (
     Model(
         "invoices_mart",
         tag="analytics",
-        reads=(CLEANED,),
+        reads=(ORDERS,),
         definition=marts.invoices_mart,
         control="unique_items",
         tests=(DataTest(NOT_NULL, "invoice_no"),),
@@ -107,7 +109,7 @@ MODELS = (
     Model(
         "daily_sales",
         tag="core",
-        reads=(CLEANED,),
+        reads=(ORDERS,),
         definition=marts.daily_sales,
         control="unique_customers",
         tests=_key("sale_date"),
@@ -115,7 +117,7 @@ MODELS = (
     Model(
         "monthly_sales",
         tag="core",
-        reads=(CLEANED,),
+        reads=(ORDERS,),
         definition=marts.monthly_sales,
         control="unique_customers",
         tests=_key("sale_month"),
@@ -159,18 +161,20 @@ def build_models(warehouse: Warehouse, tags: Collection[str] = TAGS, threads: in
         if model.materialized == "view" and model.tag not in tags and not warehouse.has(model.name):
             model.build(warehouse)
 
-    def build(model: Model, inputs: list[Future]) -> None:
+    def build(model: Model, inputs: list[Future], orders: DataFrame | None) -> None:
         for pending in inputs:
             pending.result()
-        model.build(warehouse)
+        model.build(warehouse, orders)
 
     builds: dict[str, Future] = {}
-    with ThreadPoolExecutor(threads) as pool:
-        for model in MODELS:
-            if model.tag in tags:
-                inputs = [builds[name] for name in model.reads if name in builds]
-                task = inheritable_thread_target(warehouse.spark)(build)
-                builds[model.name] = pool.submit(task, model, inputs)
+    orders = None
+    with discarding_steps(warehouse.spark), ThreadPoolExecutor(threads) as pool:
+        for model in [model for model in MODELS if model.tag in tags]:
+            if ORDERS in model.reads and orders is None:
+                orders = materialize(marts.order_totals(warehouse.table(CLEANED)))
+            inputs = [builds[name] for name in model.reads if name in builds]
+            task = inheritable_thread_target(warehouse.spark)(build)
+            builds[model.name] = pool.submit(task, model, inputs, orders)
     for finished in builds.values():
         finished.result()
     return list(builds)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_month
-from tillroll.operators.marts import monthly_sales
+from tillroll.operators.marts import monthly_sales, order_totals
 from tillroll.operators.revisions import rejection_reason, restated_lines, winning_revisions
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import LINE_COLUMNS
@@ -79,6 +79,7 @@ class MonthlyMart:
         if seen == current:
             return
         months = self._lines.changed_since(seen)
-        rows = monthly_sales(self._lines.read(months)).withColumn("rewritten", F.lit(seen > 0))
+        orders = order_totals(self._lines.read(months))
+        rows = monthly_sales(orders).withColumn("rewritten", F.lit(seen > 0))
         stale = small_frame(self._lines.spark, zip(months), "sale_month string")
         self.table.upsert(rows, delete=stale, lines_version=current)

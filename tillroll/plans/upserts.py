@@ -6,9 +6,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import sale_date
 from tillroll.functions.money import money_as_double
 from tillroll.operators.feed import bookable_lines
-from tillroll.operators.marts import customer_totals, order_days, period_sales
+from tillroll.operators.marts import customer_totals, order_totals, period_sales
 from tillroll.sources.versioned import KeyedTable, VersionedTable
 
 BOOKED = "booked"
@@ -27,8 +28,8 @@ class Mart(Protocol):
 class DailyMart:
     """Daily sales, optionally split by further columns.
 
-    Distinct counts cannot be added up, so one row per day, invoice and customer is kept beside the
-    mart, and the days that a batch touches are counted again from those.
+    Distinct counts cannot be added up, so the totals of every order are kept beside the mart, and
+    the days that a batch touches are counted again from those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
@@ -38,8 +39,8 @@ class DailyMart:
 
     def add(self, label: str, lines: DataFrame, **notes) -> None:
         # Sorted, so that the filter on days below can skip the pages of all other days.
-        summary = order_days(lines, *self._by).sortWithinPartitions("sale_date")
-        added = self._orders.put(label, summary)
+        summary = order_totals(lines).withColumn("sale_date", sale_date())
+        added = self._orders.put(label, summary.sortWithinPartitions("sale_date"))
         days = [row.sale_date for row in added.select("sale_date").distinct().collect()]
         orders = self._orders.read().where(F.col("sale_date").isin(days))
         self.table.upsert(
@@ -64,14 +65,15 @@ class CustomerTotals:
         self.table = KeyedTable(spark, f"{folder}/totals", key=["customer_id"])
 
     def add(self, label: str, lines: DataFrame, **notes) -> None:
-        orders = self._orders.put(label, lines.select(*self._ORDER).distinct())
-        totals = customer_totals(lines)
+        orders = self._orders.put(label, order_totals(lines))
+        totals = customer_totals(orders)
         if label == BOOKED:
             self.table.upsert(totals.withColumn("row_state", F.lit(UNCHANGED)), **notes)
             return
         counted_before = (
             self._orders.read(without=label)
-            .join(orders, self._ORDER, "left_semi")
+            .select(*self._ORDER)
+            .join(orders.select(*self._ORDER).distinct(), self._ORDER, "left_semi")
             .distinct()
             .select("customer_id", F.lit(-1).alias("total_orders"))
         )

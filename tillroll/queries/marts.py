@@ -7,6 +7,10 @@ from tillroll.queries.cleaning import line_features
 from tillroll.sources.tables import read_table
 
 
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.order_totals(read_table(spark, data_dir, "ledger_lines"))
+
+
 def stg_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of known customers with their features, without carriage and rebates."""
     return marts.staged_invoices(line_features(spark, data_dir))
@@ -66,19 +70,19 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime totals per customer, with their metrics and segment."""
     lines = read_table(spark, data_dir, "ledger_lines")
-    return marts.customers_mart(lines, rfm.rfm_segments(lines))
+    return marts.customers_mart(marts.order_totals(lines), rfm.rfm_segments(lines))
 
 
 def invoices_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count, units and total per invoice."""
-    return marts.invoices_mart(read_table(spark, data_dir, "ledger_lines"))
+    return marts.invoices_mart(_orders(spark, data_dir))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, units and revenue per day."""
-    return marts.daily_sales(read_table(spark, data_dir, "ledger_lines"))
+    return marts.daily_sales(_orders(spark, data_dir))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, units and revenue per month."""
-    return marts.monthly_sales(read_table(spark, data_dir, "ledger_lines"))
+    return marts.monthly_sales(_orders(spark, data_dir))

@@ -6,11 +6,21 @@ WITH stored (model, units, revenue) AS (
     UNION ALL SELECT 'daily_sales', items_sold, daily_revenue FROM @daily_sales
     UNION ALL SELECT 'monthly_sales', items_sold, monthly_revenue FROM @monthly_sales
 ),
-models AS (SELECT model, sum(units) AS units, fsum(revenue) AS revenue FROM stored GROUP BY model)
-SELECT model, sum(quantity)::BIGINT AS source_units, units::BIGINT AS model_units,
-       sum(amount)::DOUBLE AS source_revenue, revenue AS model_revenue,
+source (model, units, revenue) AS (
+    SELECT unnest(['customers_mart', 'invoices_mart', 'daily_sales', 'monthly_sales']),
+           sum(quantity), sum(amount)
+    FROM @with_amount(ledger_lines)
+    UNION ALL
+    SELECT 'products_mart', sum(quantity), sum(amount)
+    FROM @with_amount(ledger_lines)
+    WHERE stock_code IS NOT NULL
+)
+SELECT model,
+       coalesce(source.units, 0)::BIGINT AS source_units,
+       coalesce(sum(stored.units), 0)::BIGINT AS model_units,
+       coalesce(source.revenue, 0)::DOUBLE AS source_revenue,
+       coalesce(fsum(stored.revenue), 0) AS model_revenue,
        source_units = model_units
-           AND abs(source_revenue - model_revenue) <= 1e-12 * sum(abs(amount)) AS agrees
-FROM models
-JOIN @with_amount(ledger_lines) ON model <> 'products_mart' OR stock_code IS NOT NULL
-GROUP BY model, units, revenue
+           AND abs(source_revenue - model_revenue) <= 1e-12 * abs(source_revenue) AS agrees
+FROM source LEFT JOIN stored USING (model)
+GROUP BY model, source.units, source.revenue

@@ -10,7 +10,10 @@ CHUNK = 4096
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all tasks. Adaptive execution would merge small rows that hold much work."""
+    """Share rows between all tasks, by the hash of the keys or, without keys, in turn.
+
+    Adaptive execution goes by bytes, and would merge small rows that hold much work.
+    """
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
@@ -20,4 +23,4 @@ def repeat_rows(rows: DataFrame, times: str, number: str = "copy_no") -> DataFra
     starts = F.explode(F.sequence(F.lit(1), count, F.lit(CHUNK)))
     chunks = rows.where(count > 0).withColumn("_start", starts)
     numbers = F.sequence(F.col("_start"), F.least(F.col("_start") + (CHUNK - 1), count))
-    return spread(chunks, *chunks.columns).withColumn(number, F.explode(numbers)).drop("_start")
+    return spread(chunks).withColumn(number, F.explode(numbers)).drop("_start")

@@ -64,8 +64,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that scatters the rows of hot keys and repeats only their lookup rows.
 
-    The salt is a hash of the row, so a task that runs again sends every row to the same place.
-    Exact copies share a salt; adaptive execution splits a partition that they still overfill.
+    The salt comes from the number of the row's input partition. Unlike a random one, it is the same
+    when a lost task runs again, and unlike a hash of the row, it also scatters exact copies.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -84,9 +84,9 @@ def salted_join(
         marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    row_salt = F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0)
+    scattered = salted(rows, F.pmod(F.spark_partition_id(), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted(rows, row_salt).join(repeated, [*on, "_salt"], how).drop("_salt")
+    return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(tally: DataFrame) -> list[tuple[int, int]]:

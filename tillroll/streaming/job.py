@@ -17,6 +17,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, Hadoop's default way of renaming starts several processes per checkpoint file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class StreamJob(ABC):
@@ -60,8 +66,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_batch)
         )
-        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with default_settings(self.spark, _STATE_SETTINGS | partitions):
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        if Files(self.spark, self.folder).qualified(self.folder).startswith("file:"):
+            settings |= _LOCAL_DISK_SETTINGS
+        with default_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
