@@ -7,7 +7,7 @@ from tests.builders import at, typed_lines
 from tests.comparison import rows_of
 from tests.conftest import session_with
 from tillroll.functions import parsing, text
-from tillroll.functions.money import line_amount
+from tillroll.functions.money import MONEY, line_amount, money
 from tillroll.sources.tables import small_frame
 
 # The malformed values are made up for the test.
@@ -76,3 +76,12 @@ def test_amounts_take_halves_away_from_zero_and_hold_huge_values(spark):
     )
     amounts = [amount for (amount,) in rows_of(lines.select(line_amount()))]
     assert amounts == [Decimal("0.0001"), Decimal("-0.0013"), (2**31 - 1) * 10**6, None]
+
+
+def test_money_equals_the_plain_cast_at_every_magnitude(spark):
+    digits, exponent = F.hash("id") % 1_000_000, F.pmod("id", 25) - 9
+    values = spark.range(200_000).select(
+        F.explode(F.array(digits * F.pow(10, exponent), F.xxhash64("id") * F.pow(10, exponent - 15)))
+    )
+    assert values.select(money(F.col("col"))).schema[0].dataType == MONEY
+    assert values.where(money(F.col("col")) != F.col("col").cast(MONEY)).isEmpty()

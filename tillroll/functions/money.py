@@ -1,15 +1,27 @@
 """Money arithmetic. Sums are decimal, so they do not depend on row order or partitioning."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(28, 4)
+TICK = Decimal("0.0001")
+# Below this many ticks, a double is exact to a few hundredths of one.
+_EXACT_TICKS = 1e14
 
 
 def money(value: Column) -> Column:
-    """The value rounded to four decimals, halves away from zero."""
-    return value.cast(MONEY)
+    """A double rounded to four decimals, halves away from zero.
+
+    Spark's cast goes through the number's text, which costs more than the rest of a typical
+    aggregation. It is left to the values that are huge or near a half; the others round as ticks.
+    """
+    ticks = value * float(1 / TICK)
+    nearest = F.rint(ticks)
+    is_clear = (F.abs(ticks - nearest) < 0.25) & (F.abs(ticks) < _EXACT_TICKS)
+    return F.when(is_clear, nearest.cast("bigint") * F.lit(TICK)).otherwise(value.cast(MONEY))
 
 
 def line_amount() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_month
-from tillroll.functions.money import line_amount, money, money_as_double, ratio, sum_or_zero
+from tillroll.functions.money import MONEY, line_amount, money, money_as_double, ratio, sum_or_zero
 from tillroll.functions.series import median_of
 from tillroll.operators.products import product_purchases
 from tillroll.operators.reports import daily_revenue
@@ -71,8 +71,8 @@ def revenue_bridge(lines: DataFrame, year: int) -> DataFrame:
         .where(sale_year.between(year - 1, year))
         .groupBy("country", "stock_code")
         .agg(
-            money(total(line_amount(), year - 1)).alias("before"),
-            money(total(line_amount(), year)).alias("after"),
+            total(line_amount(), year - 1).cast(MONEY).alias("before"),
+            total(line_amount(), year).cast(MONEY).alias("after"),
             total(F.col("quantity"), year - 1).alias("units_before"),
             total(F.col("quantity"), year).alias("units_after"),
         )

@@ -11,9 +11,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# Recording the Python call site of every column costs several calls into the JVM, which adds
-# seconds to the planning of the larger jobs. It can only be switched off when a session starts.
-START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Savings on planning and code generation that can only be chosen when a session starts.
+START_SETTINGS = {
+    # Recording the Python call site of every column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch needs more than the default of 100 generated classes, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sessions add no jars of their own, so they can share a class loader and with it those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
