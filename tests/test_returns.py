@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import typed_lines
 from tests.comparison import rows_of
-from tillroll.operators import netting, pairing, returns
+from tillroll.operators import allocation, netting, pairing, returns
 from tillroll.operators.features import line_features
 from tillroll.operators.marts import staged_invoices
 from tillroll.queries import marts
@@ -42,9 +42,9 @@ def test_allocation_equals_a_queue(spark, medium_data):
 
 def test_allocation_equals_a_queue_when_groups_span_blocks(shuffling_spark, odd_data, monkeypatch):
     shuffling_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(pairing, "UNITS_PER_BLOCK", 3)
+    monkeypatch.setattr(allocation, "UNITS_PER_BLOCK", 3)
     lines = marts.stg_invoices(shuffling_spark, odd_data)
-    assert Counter(rows_of(pairing.allocate_returns(lines))) == allocate_with_queues(lines)
+    assert Counter(rows_of(allocation.allocate_returns(lines))) == allocate_with_queues(lines)
 
 
 def test_net_sales_take_off_what_the_queues_allocate(spark, odd_data):
@@ -88,7 +88,7 @@ def test_later_sales_never_cover_an_early_return(spark):
             for day, (invoice, quantity) in enumerate(moves, start=1)
         ],
     )
-    found = {row[2:] for row in rows_of(pairing.allocate_returns(lines))}
+    found = {row[2:] for row in rows_of(allocation.allocate_returns(lines))}
     assert found == {("C1", None, 2), ("C4", "2", 3), ("C4", "3", 1), ("C4", None, 1), ("C6", "5", 1)}
 
 
@@ -111,3 +111,12 @@ def test_the_warehouse_model_counts_every_pair(copies):
 def test_pairing_uses_every_copy_once(copies):
     matches = Counter(rows_of(pairing.clean_sales_strict(copies).select("match_type")))
     assert matches == {("exact_match",): 2, ("item_match",): 1}
+
+
+def test_turns_carry_over_days_and_stop_where_the_returns_run_out(shuffling_spark):
+    days = {"1": 1, "2": 2, "3": 2, "4": 2, "5": 3, "C6": 1, "C7": 9, "C8": 9}
+    lines = [{"invoice_no": no, "invoice_date": f"2024-01-0{day}"} for no, day in days.items()]
+    paired = pairing.returns_paired(staged(shuffling_spark, *lines))
+    assert sorted(rows_of(paired.select("original_invoice", "return_invoice"))) == [
+        ("1", "C6"), ("2", "C7"), ("3", "C8"), ("4", None), ("5", None),
+    ]

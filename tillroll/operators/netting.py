@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_month
 from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
-from tillroll.operators.pairing import allocate_returns, unit_moves
+from tillroll.operators.allocation import allocate_returns, unit_moves
 
 _ORDER_ITEM = ["invoice_no", "customer_id", "stock_code"]
 

@@ -1,16 +1,15 @@
-"""Matching returns to sales so that nothing is used twice: by line, or unit by unit."""
+"""Pairing returns with sales line by line, so that no line is used twice."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_dated
+from tillroll.functions.lines import sale_date
 from tillroll.functions.money import money
 from tillroll.operators.returns import EXACT_MATCH, MATCHED_RETURN, NO_MATCH
 from tillroll.scaling.expansion import repeat_rows
-from tillroll.scaling.joins import split_by_match
-from tillroll.scaling.running import BLOCK, running_max, running_sum, with_range_blocks
+from tillroll.scaling.joins import lookup_join, split_by_match
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.scratch import materialize
 
@@ -31,28 +30,49 @@ LINE_ORDER = (
     "unit_price",
     "description",
 )
-# Width of the stretches in which the running count of sold units is searched.
-UNITS_PER_BLOCK = 65536
 
 _LINE = (*LINE_COLUMNS, "sales_amount", "is_correction", "value")
 
 
+def _open_days(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key and side, the days on which a partner is left, and the ``earlier`` lines of that side."""
+    count, is_return = F.col("count"), F.col("is_correction")
+    returned = lines.where(is_return).select(*key).distinct()
+    both_sides = Window.partitionBy(*key)
+    own_side = Window.partitionBy(*key, is_return)
+    return (
+        lookup_join(lines.select(*key, is_return, "day"), returned, key, "left_semi")
+        .groupBy(*key, is_return, "day")
+        .count()
+        .withColumn("lines_of_key", F.sum(count).over(both_sides))
+        .withColumn("partners", F.col("lines_of_key") - F.sum(count).over(own_side))
+        .withColumn("earlier", F.sum(count).over(own_side.orderBy("day")) - count)
+        .where(F.col("earlier") < F.col("partners"))
+        .select(*key, is_return, "day", "earlier")
+    )
+
+
 def _pair_in_turn(lines: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Pair the nth sale with the nth return of each key. Gives the pairs and the lines left over.
 
-    Only keys with a return are ranked. Turns are unique, so the final match has no hot key.
+    Daily counts tell when a key's returns run out, and its later sales are never ranked. The rest
+    is ranked day by day with copies folded, so no window holds a whole key. Turns are unique, so
+    the final match has no hot key either.
     """
-    returned = lines.where("is_correction").select(*key).distinct()
-    contenders, bystanders = split_by_match(lines, returned, key)
-
-    queue = [*key, "is_correction"]
-    distinct = with_range_blocks(contenders.groupBy(*_LINE).count(), queue, LINE_ORDER)
-    ranked = running_sum(distinct, queue, LINE_ORDER, last_turn=F.col("count"))
-    turn = F.col("last_turn") - F.col("count") + F.col("copy_no")
+    dated, day = lines.withColumn("day", sale_date()), [*key, "is_correction", "day"]
+    contenders, bystanders = split_by_match(dated, materialize(_open_days(dated, key)), day)
+
+    count = F.col("count")
+    earlier_that_day = F.sum(count).over(Window.partitionBy(*day).orderBy(*LINE_ORDER)) - count
+    ranked = (
+        contenders.groupBy(*contenders.columns)
+        .count()
+        .withColumn("earlier", F.col("earlier") + earlier_that_day)
+    )
     line, is_return = F.struct(*_LINE), F.col("is_correction")
     turns = materialize(
         repeat_rows(ranked, "count")
-        .groupBy(*key, turn.alias("turn"))
+        .groupBy(*key, (F.col("earlier") + F.col("copy_no")).alias("turn"))
         .agg(
             F.first(F.when(~is_return, line), ignorenulls=True).alias("sale"),
             F.first(F.when(is_return, line), ignorenulls=True).alias("refund"),
@@ -61,7 +81,7 @@ def _pair_in_turn(lines: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     )
     is_pair = F.isnotnull("sale") & F.isnotnull("refund")
     unpaired = turns.where(~is_pair).select(F.coalesce("sale", "refund").alias("line"))
-    return turns.where(is_pair), bystanders.unionByName(unpaired.select("line.*"))
+    return turns.where(is_pair), bystanders.drop("day").unionByName(unpaired.select("line.*"))
 
 
 def _pair_lines(staged: DataFrame) -> DataFrame:
@@ -122,86 +142,3 @@ def clean_sales_strict(staged: DataFrame) -> DataFrame:
             (F.col("transaction_status") == MATCHED_RETURN).alias("is_return_processed"),
         )
     )
-
-
-def unit_moves(staged: DataFrame) -> DataFrame:
-    """The dated lines on which units of a product were sold, or came back on a credit note."""
-    quantity = F.col("quantity")
-    moves_units = F.when(F.col("is_correction"), quantity < 0).otherwise(quantity > 0)
-    return staged.where(is_dated() & F.isnotnull("stock_code") & moves_units)
-
-
-def allocate_returns(staged: DataFrame) -> DataFrame:
-    """Allocate returned units to the customer's earlier purchases of the product, oldest first.
-
-    No queue is simulated. Number a customer's units of a product in the order sold: each sale owns
-    a stretch of those numbers, and so does each return. The allocation is their overlap. Units
-    that were returned while none was outstanding have a null ``original_invoice``.
-    """
-    key = ["customer_id", "stock_code"]
-    events = materialize(_covered_events(staged, key))
-    is_return = F.col("is_correction")
-    uncovered = events.where(is_return).select(
-        *key,
-        F.col("invoice_no").alias("return_invoice"),
-        F.lit(None).cast("string").alias("original_invoice"),
-        (F.col("units") - (F.col("end") - F.col("start"))).alias("units"),
-    )
-
-    stretch = F.struct("start", "end", "invoice_no")
-    starts = (
-        events.where(F.col("end") > F.col("start"))
-        .groupBy(*key, "start")
-        .agg(
-            F.max(F.when(~is_return, stretch)).alias("new_sale"),
-            F.max(F.when(is_return, stretch)).alias("new_refund"),
-        )
-        .withColumn(BLOCK, F.floor(F.col("start") / UNITS_PER_BLOCK))
-    )
-    owners = running_max(starts, key, ["start"], sale=F.col("new_sale"), refund=F.col("new_refund"))
-    overlaps = owners.select(
-        *key,
-        F.col("refund.invoice_no").alias("return_invoice"),
-        F.col("sale.invoice_no").alias("original_invoice"),
-        (F.least("sale.end", "refund.end") - F.col("start")).alias("units"),
-    ).where(F.isnotnull("return_invoice"))
-    return (
-        overlaps.unionByName(uncovered)
-        .where(F.col("units") > 0)
-        .groupBy(*key, "return_invoice", "original_invoice")
-        .agg(F.sum("units").alias("units"))
-    )
-
-
-def _covered_events(staged: DataFrame, key: list[str]) -> DataFrame:
-    """Sales and returns of the keys with a return, each with its stretch (start, end] of units."""
-    is_return, quantity = F.col("is_correction"), F.col("quantity")
-    moves = unit_moves(staged)
-    order = ["invoice_date", "is_correction", "invoice_no"]
-    events = (
-        moves.groupBy(*key, *order)
-        .agg(F.abs(F.sum(quantity)).alias("units"))
-        .join(moves.where(is_return).select(*key).distinct(), key, "left_semi")
-    )
-    units = F.col("units")
-    counted = running_sum(
-        with_range_blocks(events, key, order),
-        key,
-        order,
-        sold=F.when(is_return, 0).otherwise(units),
-        returned=F.when(is_return, units).otherwise(0),
-    )
-    # The units lost for good so far are the largest excess of returns over sales there ever was.
-    excess = F.col("returned") - F.col("sold")
-    tracked = running_max(
-        counted,
-        key,
-        order,
-        lost=F.greatest(excess, F.lit(0)),
-        lost_before=F.greatest(excess - F.when(is_return, units).otherwise(-units), F.lit(0)),
-    )
-    start = F.when(is_return, F.col("returned") - F.col("lost_before")).otherwise(F.col("sold"))
-    end = F.when(is_return, F.col("returned") - F.col("lost")).otherwise(F.col("sold"))
-    return tracked.select(
-        *key, "invoice_no", "is_correction", "units", (start - units).alias("start"), end.alias("end")
-    )

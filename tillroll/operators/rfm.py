@@ -36,15 +36,18 @@ def counts_as_order(net: Column) -> Column:
     return F.coalesce(net > 0, F.lit(False)) & ~is_correction()
 
 
-def invoice_nets(lines: DataFrame, *by: Column) -> DataFrame:
-    """Per known customer and invoice: its date, the date of its latest line and its net amount."""
+def invoice_nets(lines: DataFrame, *by: Column, amount: str | None = None) -> DataFrame:
+    """Per known customer and invoice: its date, the date of its latest line and its net amount.
+
+    ``amount`` names the column of money, where lines have been summed per header already.
+    """
     return (
         lines.where(is_known("customer_id"))
         .groupBy("customer_id", "invoice_no", *by)
         .agg(
             F.min("invoice_date").alias("invoice_date"),
             F.max("invoice_date").alias("latest_line"),
-            F.sum(line_amount()).alias("net"),
+            F.sum(amount or line_amount()).alias("net"),
         )
     )
 
@@ -69,9 +72,9 @@ def with_recency(activity: DataFrame) -> DataFrame:
     return activity.withColumn("recency", F.datediff(today, "last_purchase")).drop("latest_line")
 
 
-def rfm_metrics(lines: DataFrame) -> DataFrame:
+def rfm_metrics(lines: DataFrame, amount: str | None = None) -> DataFrame:
     """The metrics of every known customer, from one scan of the lines."""
-    return with_recency(materialize(customer_activity(invoice_nets(lines))))
+    return with_recency(materialize(customer_activity(invoice_nets(lines, amount=amount))))
 
 
 def _sketched_cuts(metrics: DataFrame) -> DataFrame:
@@ -142,9 +145,9 @@ def _literal_cuts(one_row: DataFrame) -> Cuts:
     return {name: found[name] or [None] * len(QUARTILES) for name in METRICS}
 
 
-def rfm_segments(lines: DataFrame) -> DataFrame:
+def rfm_segments(lines: DataFrame, amount: str | None = None) -> DataFrame:
     """Score every known customer against approximate quartiles."""
-    metrics = rfm_metrics(lines)
+    metrics = rfm_metrics(lines, amount)
     return score(metrics, _literal_cuts(_sketched_cuts(metrics)))
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import marts, netting, pairing, returns, rfm
+from tillroll.operators import allocation, marts, netting, pairing, returns, rfm
 from tillroll.queries.cleaning import line_features
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table
 
 
@@ -44,7 +45,7 @@ def clean_sales_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned units allocated to the customer's earlier purchases of the product, oldest first."""
-    return pairing.allocate_returns(stg_invoices(spark, data_dir))
+    return allocation.allocate_returns(stg_invoices(spark, data_dir))
 
 
 def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,8 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime totals per customer, with their metrics and segment."""
-    lines = read_table(spark, data_dir, "ledger_lines")
-    return marts.customers_mart(marts.order_totals(lines), rfm.rfm_segments(lines))
+    orders = materialize(_orders(spark, data_dir))
+    return marts.customers_mart(orders, rfm.rfm_segments(orders, amount="amount"))
 
 
 def invoices_mart(spark: SparkSession, data_dir: str) -> DataFrame:
