@@ -1,13 +1,14 @@
 """Queries with approximate results stay within their stated error of the exact answer."""
 
 import math
+from itertools import combinations
 
 import pytest
 
 from tests.builders import typed_lines
 from tests.comparison import assert_same_rows, open_tables, rows_of
 from tillroll.operators import rfm
-from tillroll.operators.similarity import band_layout
+from tillroll.operators.similarity import band_layout, similar_customers
 from tillroll.queries import customers, marts, profiling, reports, sql, warehouse
 from tillroll.sources.tables import small_frame
 
@@ -144,6 +145,18 @@ def test_similar_customers(spark, data_dir, duck):
     assert len(found) >= 0.9 * len(exact) > 0
 
 
+def test_twins_are_paired_with_each_other_and_with_their_look_alikes(spark):
+    ranges = [range(12)] * 30 + [range(1, 13)] * 3 + [range(11), range(50, 60), range(50, 60)]
+    bought = dict(enumerate(map(set, ranges)))
+    lines = [{"customer_id": who, "stock_code": code} for who in bought for code in bought[who]]
+    expected = [
+        (a, b, len(bought[a] & bought[b]), len(bought[a] & bought[b]) / len(bought[a] | bought[b]))
+        for a, b in combinations(bought, 2)
+        if bought[a] & bought[b]
+    ]
+    assert sorted(rows_of(similar_customers(typed_lines(spark, *lines)))) == expected
+
+
 @pytest.mark.parametrize("customer_count", [0, 10**3, 10**6, 10**9])
 def test_band_layout_keeps_its_recall_at_any_size(customer_count):
     bands, hashes = band_layout(customer_count, threshold=0.4, recall=0.98)

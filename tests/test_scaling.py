@@ -15,6 +15,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tillroll.scaling import expansion, graphs, pairs, running, sizes
 from tillroll.scaling.joins import lookup_join, salted_join, split_by_match
 from tillroll.scaling.quantiles import exact_quantiles
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table, small_frame
 
 
@@ -72,6 +73,15 @@ def test_only_an_input_of_middling_size_is_fanned_out(spark, small_data, large_d
     assert sizes.fan_out(middling) is middling
 
 
+def test_a_lookup_that_is_small_on_disk_only_is_not_broadcast(spark, capsys):
+    keys = spark.range(100_000).select(F.xxhash64("id").alias("key"))
+    slim, bulky = (materialize(keys.withColumn("text", F.lit("x" * n))) for n in (1, 5000))
+    assert sizes.planned_size(bulky) < 2 * sizes.planned_size(slim)
+    for lookup, join in [(slim, "BroadcastHashJoin"), (bulky, "SortMergeJoin")]:
+        lookup_join(keys, lookup, ["key"]).explain()
+        assert join in capsys.readouterr().out
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError):
         salted_join(skewed(spark), lookup_of(spark), ["key"], "full")

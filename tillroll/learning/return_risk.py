@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import is_known
 from tillroll.functions.money import sum_or_zero
 from tillroll.learning.training import Outcome, area_under_roc, fit_linear, reported
-from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.joins import lookup_join, sampled_tally
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import store
 
@@ -50,32 +50,53 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _period(day: Column) -> Column:
+    """Time cut so that an order's return days end one period and at most begin the next."""
+    return F.floor(F.unix_date(day) / (RETURN_DAYS + 1))
+
+
+def _nearest_returns(lines: DataFrame) -> DataFrame:
+    """Per customer, product and period, the last return in it and the first of the next."""
+    day = F.col("sales_date")
+    is_own = F.col("period") == _period(day)
+    return (
+        lines.where("is_correction")
+        .withColumn("period", F.explode(F.array(_period(day), _period(day) - 1)))
+        .groupBy("customer_id", "stock_code", "period")
+        .agg(
+            F.max(F.when(is_own, day)).alias("last_return"),
+            F.min(F.when(~is_own, day)).alias("next_return"),
+        )
+    )
+
+
 def _orders(lines: DataFrame, cutoff: date, end: date) -> DataFrame:
-    """The orders before ``end`` with inputs and outcome. Those before ``cutoff`` are cut off there."""
+    """The orders before ``end`` with inputs and outcome. Those before ``cutoff`` end there."""
     day, order_date = F.col("sales_date"), F.col("order_date")
+
+    def placed_on(rows: DataFrame, when: Column) -> DataFrame:
+        return rows.withColumns({"month": F.trunc(when, "month"), "period": _period(when)})
+
     sold = lines.where(
         ~F.col("is_correction") & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
     ).select(*_ORDER, "stock_code", day, "sales_amount")
-    dates = sold.groupBy(*_ORDER).agg(F.min(day).alias("order_date")).where(order_date < end)
+    tally = sampled_tally(placed_on(sold, day))
+    dates = sold.groupBy(*_ORDER).agg(F.min(day).alias("order_date"), F.max(day).alias("last_day"))
+    # Nearly all orders are of one day, and need no lookup to tell their date.
+    drawn_out = dates.where(order_date < F.col("last_day")).drop("last_day")
     order_lines = (
-        lookup_join(sold, dates, _ORDER, "inner")
-        .where((order_date >= cutoff) | (day < cutoff))
-        .withColumn("month", F.trunc(order_date, "month"))
-    )
-    # The set of days is bounded by the calendar.
-    return_days = (
-        lines.where("is_correction")
-        .groupBy("customer_id", "stock_code")
-        .agg(F.collect_set(day).alias("return_days"))
-    )
-    came_back = F.exists(
-        "return_days", lambda back: F.datediff(back, order_date).between(0, RETURN_DAYS)
+        lookup_join(sold, drawn_out, _ORDER, tally=tally)
+        .withColumn("order_date", F.coalesce(order_date, day))
+        .where((order_date < end) & ((order_date >= cutoff) | (day < cutoff)))
+        .transform(placed_on, order_date)
     )
-    rated = lookup_join(
-        order_lines, _track_record(lines, "stock_code", "product"), ["stock_code", "month"]
+    came_back = (F.col("last_return") >= order_date) | (
+        F.datediff("next_return", order_date) <= RETURN_DAYS
     )
-    orders = (
-        lookup_join(rated, return_days, ["customer_id", "stock_code"])
+    products, item = _track_record(lines, "stock_code", "product"), ["customer_id", "stock_code"]
+    rated = lookup_join(order_lines, products, ["stock_code", "month"], tally=tally)
+    orders = materialize(
+        lookup_join(rated, _nearest_returns(lines), [*item, "period"], tally=tally)
         .groupBy(*_ORDER, order_date, "month")
         .agg(
             F.count("*").alias("line_count"),

@@ -11,7 +11,7 @@ from tillroll.functions.lines import is_known
 from tillroll.operators.products import product_purchases
 from tillroll.scaling.expansion import spread
 from tillroll.scaling.graphs import page_rank
-from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.joins import lookup_join, sampled_tally
 from tillroll.scaling.pairs import co_occurrences
 from tillroll.sources.scratch import materialize
 
@@ -58,9 +58,10 @@ def basket_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
         .agg((F.count("*") + in_largest).alias("pair_baskets"))
         .where(both >= min_baskets)
     )
+    tally = sampled_tally(pairs)
     for side in "ab":
         named = products.select("tag", F.struct("stock_code", "baskets")).toDF(side, f"{side}_side")
-        pairs = lookup_join(pairs, named, [side], "inner")
+        pairs = lookup_join(pairs, named, [side], "inner", tally=tally)
 
     first, second = F.least("a_side", "b_side"), F.greatest("a_side", "b_side")
     with_a, with_b = first["baskets"], second["baskets"]

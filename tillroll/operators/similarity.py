@@ -2,6 +2,7 @@
 
 Comparing everyone who shares a product is quadratic in the buyers of every bestseller. Instead,
 MinHash bands propose the pairs that are likely to be similar, and only those are compared exactly.
+Customers with the very same products, twins, are compared as one.
 """
 
 import math
@@ -19,6 +20,10 @@ from tillroll.sources.scratch import materialize
 # The similarity that two unrelated customers are assumed to have through the bestsellers.
 CHANCE_SIMILARITY = 0.05
 MIN_HASHES_PER_BAND = 4
+# Bands that are computed side by side, since finding a group costs more than a few hashes.
+BANDS_PER_SHEET = 8
+# Hashing keeps a customer in one task, but cuts a large account into pieces of this many products.
+PRODUCTS_PER_PIECE = 1000
 
 
 def band_layout(customers: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -33,16 +38,32 @@ def band_layout(customers: int, threshold: float, recall: float) -> tuple[int, i
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes)), hashes
 
 
+def _assortments(bought: DataFrame, min_products: int) -> DataFrame:
+    """Per customer with enough products, their number and a 128-bit digest of the set."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "stock_code")) for half in range(2)]
+    return (
+        bought.groupBy("customer_id")
+        .agg(F.count("*").alias("size"), F.struct(*halves).alias("digest"))
+        .where(F.col("size") >= min_products)
+    )
+
+
 def _candidates(bought: DataFrame, bands: int, hashes: int, threshold: float) -> DataFrame:
     """The distinct pairs that agree in a band, as ``a`` with the fewer products and ``b``."""
-    minima = [F.min(F.xxhash64("product", "band", F.lit(index))) for index in range(hashes)]
+    piece = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("size") / PRODUCTS_PER_PIECE))
+    sheets = F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_SHEET)))
+    minima = [
+        F.min(F.xxhash64(F.col("draw").bitwiseXOR(index)))
+        for index in range(BANDS_PER_SHEET * hashes)
+    ]
+    keys = [F.xxhash64(*minima[band::BANDS_PER_SHEET]) for band in range(BANDS_PER_SHEET)]
     buckets = materialize(
-        spread(bought, "customer_id", "piece")
-        .withColumn("product", F.xxhash64("stock_code"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("customer_id", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"), F.count("*").alias("size"))
-        .select("bucket", F.struct("size", "customer_id").alias("customer"))
+        spread(bought, "customer_id", piece)
+        .withColumn("sheet", F.explode(sheets))
+        .withColumn("draw", F.xxhash64("stock_code", "sheet"))
+        .groupBy("size", "customer_id", "sheet")
+        .agg(F.array(*keys).alias("keys"))
+        .select(F.explode("keys").alias("bucket"), F.struct("size", "customer_id").alias("customer"))
     )
     # Nearly every bucket holds one customer only, and is left out before the pairing.
     shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
@@ -54,6 +75,40 @@ def _candidates(bought: DataFrame, bands: int, hashes: int, threshold: float) ->
     )
 
 
+def _compared(candidates: DataFrame, bought: DataFrame) -> DataFrame:
+    """The exact figures of the candidates, by looking up the smaller one's products in the other's."""
+    by_smaller = materialize(candidates.withColumn("customer_id", F.col("a.customer_id")))
+    shared = F.count("*")
+    return (
+        lookup_join(bought, by_smaller, ["customer_id"], "inner")
+        .withColumn("customer_id", F.col("b.customer_id"))
+        .join(bought, ["customer_id", "stock_code"], "left_semi")
+        .groupBy(F.col("a.customer_id").alias("one"), F.col("b.customer_id").alias("other"))
+        .agg(
+            shared.alias("shared_products"),
+            (shared / (F.max(F.col("a.size") + F.col("b.size")) - shared)).alias("similarity"),
+        )
+    )
+
+
+def _with_twins(pairs: DataFrame, assortments: DataFrame, sets_of_twins: DataFrame) -> DataFrame:
+    """Repeat the pairs of each set's first customer for their twins, and pair the twins."""
+    leaders = sets_of_twins.select("digest", F.col("customer_id").alias("leader"), "count")
+    twins = materialize(lookup_join(assortments, leaders, ["digest"], "inner"))
+    for side in ("one", "other"):
+        followers = twins.select(F.col("leader").alias(side), "customer_id")
+        pairs = (
+            lookup_join(spread(materialize(pairs)), followers, [side])
+            .withColumn(side, F.coalesce("customer_id", side))
+            .drop("customer_id")
+        )
+    members = twins.withColumn("customer", F.struct("size", "customer_id"))
+    among_twins = co_occurrences(members, "leader", "customer", leaders).select(
+        "a.customer_id", "b.customer_id", "a.size", F.lit(1.0)
+    )
+    return pairs.unionByName(among_twins.toDF("one", "other", "shared_products", "similarity"))
+
+
 def similar_customers(
     lines: DataFrame, threshold: float = 0.4, min_products: int = 10, recall: float = 0.98
 ) -> DataFrame:
@@ -64,25 +119,23 @@ def similar_customers(
     """
     purchases = product_purchases(lines).where(is_known("customer_id"))
     bought = materialize(purchases.select("customer_id", "stock_code").distinct())
-    sizes = materialize(bought.groupBy("customer_id").count().where(F.col("count") >= min_products))
-    # Hashing keeps a customer in one task, but cuts a large account into pieces of 1,000 products.
-    piece = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("count") / 1000))
-    eligible = lookup_join(bought, sizes, ["customer_id"], "inner").withColumn("piece", piece)
-    pairs = _candidates(eligible, *band_layout(sizes.count(), threshold, recall), threshold)
-
-    by_smaller = materialize(pairs.withColumn("customer_id", F.col("a.customer_id")))
-    probes = lookup_join(bought, by_smaller, ["customer_id"], "inner")
-    shared = F.col("shared_products")
-    return (
-        probes.withColumn("customer_id", F.col("b.customer_id"))
-        .join(bought, ["customer_id", "stock_code"], "left_semi")
-        .groupBy(
-            F.least("a.customer_id", "b.customer_id").alias("customer_a"),
-            F.greatest("a.customer_id", "b.customer_id").alias("customer_b"),
-            (F.col("a.size") + F.col("b.size")).alias("sizes"),
+    assortments = _assortments(bought, min_products)
+    sets = materialize(
+        assortments.groupBy("size", "digest").agg(
+            F.min("customer_id").alias("customer_id"), F.count("*").alias("count")
         )
-        .agg(F.count("*").alias("shared_products"))
-        .withColumn("similarity", shared / (F.col("sizes") - shared))
-        .where(F.col("similarity") >= threshold)
-        .drop("sizes")
+    )
+    has_twins = F.col("count") > 1
+    distinct_sets, sets_of_twins = sets.agg(F.count("*"), F.count_if(has_twins)).first()
+
+    of_leaders = lookup_join(bought, sets.select("customer_id", "size"), ["customer_id"], "inner")
+    candidates = _candidates(of_leaders, *band_layout(distinct_sets, threshold, recall), threshold)
+    pairs = _compared(candidates, bought).where(F.col("similarity") >= threshold)
+    if sets_of_twins:
+        pairs = _with_twins(pairs, assortments, sets.where(has_twins))
+    return pairs.select(
+        F.least("one", "other").alias("customer_a"),
+        F.greatest("one", "other").alias("customer_b"),
+        "shared_products",
+        "similarity",
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.scaling.sizes import fits_broadcast, measured
+from tillroll.scaling.sizes import weigh
 from tillroll.session import task_count
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
@@ -33,8 +33,8 @@ def lookup_join(
     rows that have any use for the lookup; the others then bypass the shuffle. A ``tally`` is a
     summary that already counts the ``lines`` of each key, and spares a scan for the hot ones.
     """
-    lookup = measured(lookup)
-    if fits_broadcast(lookup):
+    lookup, is_small = weigh(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
     if only is None:
         return salted_join(rows, lookup, on, how, tally)
@@ -47,10 +47,12 @@ def split_by_match(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The inner join and the rows without a match, for the price of at most one shuffle."""
-    lookup = measured(lookup.withColumn("_matched", F.lit(True)))
-    joined = lookup_join(rows, lookup, on)
-    if not fits_broadcast(lookup):
-        joined = materialize(joined)
+    lookup, is_small = weigh(lookup)
+    marked = lookup.withColumn("_matched", F.lit(True))
+    if is_small:
+        joined = rows.join(F.broadcast(marked), list(on), "left")
+    else:
+        joined = materialize(salted_join(rows, marked, on, "left"))
     matched = joined.where(F.col("_matched").isNotNull()).drop("_matched")
     return matched, joined.where(F.col("_matched").isNull()).select(*rows.columns)
 
@@ -71,11 +73,10 @@ def salted_join(
         raise ValueError(f"a {how} join cannot be salted")
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in on])
-    if tally is None:
-        tally = rows.sample(COUNTED_SHARE, seed=0).withColumn("lines", F.lit(1))
+    tally = sampled_tally(rows) if tally is None else tally
     hot_keys = _hot_keys(tally.select(key_hash.alias("_key"), "lines"))
     if not hot_keys:
-        return rows.join(lookup, list(on), how)
+        return rows.join(lookup.hint("merge"), list(on), how)
 
     hot = F.broadcast(small_frame(rows.sparkSession, hot_keys, "_key bigint, _salts bigint"))
     salts = F.coalesce("_salts", F.lit(1))
@@ -86,7 +87,12 @@ def salted_join(
 
     scattered = salted(rows, F.pmod(F.spark_partition_id(), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return scattered.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def sampled_tally(rows: DataFrame) -> DataFrame:
+    """A ``tally`` for joins of these rows. In a chain, it saves running the earlier joins twice."""
+    return rows.sample(COUNTED_SHARE, seed=0).withColumn("lines", F.lit(1))
 
 
 def _hot_keys(tally: DataFrame) -> list[tuple[int, int]]:

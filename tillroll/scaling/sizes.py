@@ -1,35 +1,55 @@
 """How large a frame is, and what follows from that."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tillroll.session import task_count
 from tillroll.sources.scratch import materialize
 
 # Spark gives a task at least 4 MB of input, so an input below this size leaves most cores idle.
 SMALL_INPUT_BYTES = 12 * 2**20
-# Less compressed input than this is not worth a task of its own.
+# Less compressed input than this is not worth a task of its own, nor a job to weigh it.
 MIN_TASK_BYTES = 2**18
+# In memory, a broadcast may take this many times the size that is allowed on disk.
+MAX_EXPANSION = 16
 
 
 def planned_size(frame: DataFrame) -> int:
-    """The optimizer's estimate in bytes. It is the true size for stored rows, else a high guess."""
+    """The optimizer's estimate in bytes: the size on disk for stored rows, else a high guess."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within the session's ``autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and planned_size(frame) <= limit
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, (StringType, ArrayType)):
+        return F.zeroifnull(F.octet_length(value.cast("string"))) + 16
+    return F.lit(8)
+
 
+def decoded_size(frame: DataFrame) -> int:
+    """The bytes that the rows take in memory, counted by a job."""
+    return frame.agg(F.sum(_bytes_of(F.struct("*"), frame.schema))).first()[0] or 0
 
-def measured(frame: DataFrame) -> DataFrame:
-    """The frame with a size that can be trusted.
 
-    A summary is assumed to be as large as the files it comes from. Unless even that is small, it
-    is written out, which reveals its real size.
+def weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """The frame, written out if need be, and whether it is small enough to broadcast.
+
+    A summary is assumed to be as large as the files it comes from. Unless even that is within the
+    session's ``autoBroadcastJoinThreshold``, it is written out, which reveals its size on disk.
+    Parquet packs repeated text into almost nothing, so the size in memory is then checked too.
     """
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     is_stored = frame._jdf.queryExecution().analyzed().children().isEmpty() and frame.inputFiles()
-    return frame if is_stored or fits_broadcast(frame) else materialize(frame)
+    if not is_stored:
+        if planned_size(frame) <= limit:
+            return frame, True
+        frame = materialize(frame)
+    size = planned_size(frame)
+    return frame, size <= limit and (
+        size < MIN_TASK_BYTES or decoded_size(frame) <= limit * MAX_EXPANSION
+    )
 
 
 def fan_out(lines: DataFrame) -> DataFrame:
