@@ -19,9 +19,10 @@ from tillroll.plans.restatement import MonthlyMart, RevisedLedger
 from tillroll.plans.upserts import CustomerTotals, DailyMart, FeedUpserts
 from tillroll.schemas import EXPORT_RECORDS
 from tillroll.sources.files import Files
+from tillroll.sources.growing import KeyedTable
 from tillroll.sources.scratch import scratch_name
 from tillroll.sources.tables import Source, read_table, small_frame, table_path
-from tillroll.sources.versioned import KeyedTable, VersionedTable
+from tillroll.sources.versioned import VersionedTable
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -121,7 +122,7 @@ def test_export_files_load_once_despite_a_stop(spark, tmp_path, monkeypatch):
     # The cut-off record is made up for the test.
     rows = [("a", 1, HEADER), ("a", 2, "1,2,3,4,5,6,7,8"), ("a", 3, "1,2,3"), ("b", 1, HEADER)]
     loader = ExportLoader(spark, str(tmp_path))
-    fail_once(monkeypatch, loader.register, "put")
+    fail_once(monkeypatch, loader.register, "append")
     with pytest.raises(InterruptedError):
         loader.load(small_frame(spark, rows, EXPORT_RECORDS))
     counts = loader.load(small_frame(spark, rows, EXPORT_RECORDS))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tests.builders import fail_once, raw_lines, typed_lines
 from tests.comparison import assert_same_rows, rows_of
 from tillroll.schemas import RAW_LINES
+from tillroll.sources import growing
 from tillroll.sources.files import Files
+from tillroll.sources.growing import BatchTable, Journal, KeyedTable
 from tillroll.sources.scratch import discarding_steps, materialize, scratch_name
-from tillroll.sources.tables import MissingColumnsError, Source, small_frame
-from tillroll.sources.versioned import CommitLog, KeyedTable, VersionedTable
+from tillroll.sources.tables import MissingColumnsError, Source, small_frame, store
+from tillroll.sources.versioned import CommitLog, VersionedTable
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -49,6 +51,14 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         Source(str(tmp_path / "raw")).read(spark, RAW_LINES)
 
 
+def test_an_output_replaces_an_earlier_one_but_no_other_files(spark, tmp_path):
+    store(pairs(spark, ("a", 1)), str(tmp_path / "out"))
+    assert rows_of(store(pairs(spark, ("b", 2)), str(tmp_path / "out"))) == [("b", 2)]
+    with pytest.raises(FileExistsError):
+        store(pairs(spark, ("c", 3)), str(tmp_path))
+    assert (tmp_path / "out").exists()
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(pairs(spark, ("a", 1))).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -94,8 +104,29 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert log.read() == {"by": "first"}
 
 
+def test_batches_are_merged_but_never_the_latest_or_the_booked_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "PARTS_PER_MERGE", 2)
+    table = BatchTable(spark, str(tmp_path))
+    booked = table.put("booked", pairs(spark, ("booked", -1))).inputFiles()
+    for number in range(12):
+        table.append(f"batch-{number}", pairs(spark, ("first try", number)))
+        table.append(f"batch-{number}", pairs(spark, ("retry", number)))
+    assert sorted(rows_of(table.read(without="booked"))) == [("retry", n) for n in range(12)]
+    assert len(table.parts()) <= 6
+    assert table.read(["booked"]).inputFiles() == booked
+
+
+def test_a_journal_tells_what_is_new_even_after_a_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "PARTS_PER_MERGE", 2)
+    journal = Journal(spark, str(tmp_path), "value")
+    for batch in ([5, 5, 6], [6, 7], [], [1, 5, 7]):
+        journal.add(pairs(spark, *[("a", number) for number in batch]))
+    found = [sorted(n for _, n in rows_of(journal.read(after))) for after in range(5)]
+    assert found == [[1, 5, 6, 7], [1, 7], [1], [1], []]
+
+
 def test_upserts_and_deletes_survive_merging(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 3)
+    monkeypatch.setattr(growing, "PARTS_PER_MERGE", 3)
     table = KeyedTable(spark, str(tmp_path), key=["key"])
     table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
     table.upsert(pairs(spark, ("a", 2), (None, 2)), delete=pairs(spark, ("a", 0), ("b", 0)))

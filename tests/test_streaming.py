@@ -48,7 +48,7 @@ def test_a_stop_between_the_two_outputs_loses_and_doubles_nothing(
     spark, tmp_path, deliver, monkeypatch
 ):
     job = TypedIngest(spark, str(tmp_path))
-    fail_once(monkeypatch, job.quarantine, "put")
+    fail_once(monkeypatch, job.quarantine, "append")
     with pytest.raises(StreamingQueryException):
         deliver(job, raw_lines(spark, {}, {}, {"quantity": "six", "unit_price": ""}))
     deliver(job, raw_lines(spark, {"quantity": None}))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.exports import POSITION, malformed_records, well_formed_records
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import LINE_COLUMNS
-from tillroll.sources.versioned import VersionedTable
+from tillroll.sources.growing import BatchTable
 
 
 class ExportLoader:
@@ -17,9 +17,9 @@ class ExportLoader:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.raw = VersionedTable(spark, f"{folder}/raw")
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
-        self.register = VersionedTable(spark, f"{folder}/register")
+        self.raw = BatchTable(spark, f"{folder}/raw")
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine")
+        self.register = BatchTable(spark, f"{folder}/register")
 
     def load(self, records: DataFrame) -> DataFrame:
         """Load the files not seen before. Gives the ``accepted`` and ``rejected`` count of each."""
@@ -27,8 +27,8 @@ class ExportLoader:
             loaded = self.register.read().select("file_name")
             records = lookup_join(records, loaded, ["file_name"], "left_anti")
         label = f"load-{self.register.version + 1}"
-        accepted = self.raw.put(label, well_formed_records(records))
-        rejected = self.quarantine.put(label, malformed_records(records))
+        accepted = self.raw.append(label, well_formed_records(records))
+        rejected = self.quarantine.append(label, malformed_records(records))
         counts = (
             _side_by_side(accepted, rejected)
             .unionByName(records.select("file_name"), allowMissingColumns=True)
@@ -38,7 +38,7 @@ class ExportLoader:
                 F.count_if("is_malformed").alias("rejected"),
             )
         )
-        return self.register.put(label, counts)
+        return self.register.append(label, counts)
 
     def records(self) -> DataFrame:
         """All loaded records. Malformed ones are flagged and have null in the line columns."""

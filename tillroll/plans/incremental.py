@@ -69,7 +69,7 @@ class IncrementalCleaning:
 
     def set_aside_undated(self, raw: DataFrame) -> None:
         """Store the rows that belong to no batch. Unlike a run, this reads all of ``raw``."""
-        self.undated.overwrite("all", raw.where(parse_timestamp(F.col("invoice_date")).isNull()))
+        self.undated.put("all", raw.where(parse_timestamp(F.col("invoice_date")).isNull()))
 
     def lines(self) -> DataFrame:
         """The cleaned lines so far, each with the ``run_no`` that added it."""

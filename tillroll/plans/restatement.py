@@ -8,9 +8,10 @@ from tillroll.operators.marts import monthly_sales, order_totals
 from tillroll.operators.revisions import rejection_reason, restated_lines, winning_revisions
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import LINE_COLUMNS
+from tillroll.sources.growing import Journal, KeyedTable
 from tillroll.sources.scratch import discarding_steps, materialize
 from tillroll.sources.tables import small_frame
-from tillroll.sources.versioned import KeyedTable, VersionedTable
+from tillroll.sources.versioned import VersionedTable
 
 
 class RevisedLedger:
@@ -23,25 +24,24 @@ class RevisedLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.lines = VersionedTable(spark, f"{folder}/lines")
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
-        self._journal = VersionedTable(spark, f"{folder}/journal")
+        self.quarantine = Journal(spark, f"{folder}/quarantine", "revision_id")
+        self._journal = Journal(spark, f"{folder}/journal", "revision_id")
 
     def book(self, lines: DataFrame) -> None:
         """Store the lines that revisions will apply to, unless that has been done."""
         if not self.lines.version:
             unrevised = lines.select(*LINE_COLUMNS, F.lit(None).cast("bigint").alias("revision_id"))
-            self.lines.put_partitions(sale_month(), unrevised, replacing=[], journal_version=0)
+            self.lines.put_partitions(sale_month(), _by_month(unrevised), [], journal_version=0)
 
     def merge(self, revisions: DataFrame) -> list[str]:
         """Apply the valid revisions and quarantine the others. Gives the months rewritten."""
         judged = revisions.withColumn("reason", rejection_reason())
-        self.quarantine.append_unseen(judged.where(F.isnotnull("reason")), "revision_id")
-        self._journal.append_unseen(judged.where(F.isnull("reason")).drop("reason"), "revision_id")
+        self.quarantine.add(judged.where(F.isnotnull("reason")))
+        self._journal.add(judged.where(F.isnull("reason")).drop("reason"))
 
-        pending = self._journal.changed_since(self.lines.notes["journal_version"])
-        if not pending:
+        arrived = self._journal.read(after=self.lines.notes["journal_version"])
+        if arrived.isEmpty():
             return []
-        arrived = self._journal.read(pending)
         invoices = arrived.select("invoice_no").distinct()
         with discarding_steps(self.lines.spark):
             contenders = lookup_join(self._journal.read(), invoices, ["invoice_no"], "left_semi")
@@ -51,21 +51,28 @@ class RevisedLedger:
     def _apply(self, winners: DataFrame) -> list[str]:
         invoices, added = winners.select("invoice_no"), restated_lines(winners)
         month = F.trunc("invoice_date", "month").alias("month")
-        booked = self.lines.read().select("invoice_no", month).distinct()
-        touched = booked.join(invoices, "invoice_no", "left_semi").select("month")
+        booked = self.lines.read().select("invoice_no", month)
+        touched = lookup_join(booked, invoices, ["invoice_no"], "left_semi").select("month")
         affected = touched.union(added.select(month)).distinct().select(sale_month("month"))
         months = sorted(row[0] for row in affected.collect())
 
+        # The kept lines lie together by month already, so only the added ones are shuffled.
         kept = lookup_join(self.lines.read(months), invoices, ["invoice_no"], "left_anti")
         self.lines.put_partitions(
             sale_month(),
-            kept.unionByName(added),
+            kept.unionByName(_by_month(added)),
             replacing=months,
             journal_version=self._journal.version,
         )
         return months
 
 
+def _by_month(lines: DataFrame) -> DataFrame:
+    """Gather the lines of each month into files of a good size; a busy month takes many tasks."""
+    marked = lines.withColumn("month", F.trunc("invoice_date", "month"))
+    return marked.hint("rebalance", "month").drop("month")
+
+
 class MonthlyMart:
     """Monthly sales that follow a ``RevisedLedger``, recomputing only the months that changed."""
 

@@ -10,19 +10,22 @@ from tillroll.functions.lines import sale_date
 from tillroll.functions.money import money_as_double
 from tillroll.operators.feed import bookable_lines
 from tillroll.operators.marts import customer_totals, order_totals, period_sales
-from tillroll.sources.versioned import KeyedTable, VersionedTable
+from tillroll.sources.growing import BatchTable, Journal, KeyedTable
 
 BOOKED = "booked"
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
 
 class Mart(Protocol):
-    """A stored aggregate that takes in lines, first those labelled ``BOOKED``."""
+    """A stored aggregate that starts from the booked lines and takes in batches of new ones."""
 
     table: KeyedTable
 
+    def book(self, lines: DataFrame) -> None:
+        """Store the aggregate of the booked lines."""
+
     def add(self, label: str, lines: DataFrame, **notes) -> None:
-        """Take in lines. If it stops midway, it can be called again with the same label."""
+        """Take in a batch. If it stops midway, it can be called again with the same label."""
 
 
 class DailyMart:
@@ -34,22 +37,30 @@ class DailyMart:
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
         self._by = by
-        self._orders = VersionedTable(spark, f"{folder}/orders")
+        self._orders = BatchTable(spark, f"{folder}/orders")
         self.table = KeyedTable(spark, f"{folder}/mart", key=["sale_date", *by])
 
+    def book(self, lines: DataFrame) -> None:
+        self._count(self._orders.put(BOOKED, self._orders_by_day(lines)))
+
     def add(self, label: str, lines: DataFrame, **notes) -> None:
-        # Sorted, so that the filter on days below can skip the pages of all other days.
-        summary = order_totals(lines).withColumn("sale_date", sale_date())
-        added = self._orders.put(label, summary.sortWithinPartitions("sale_date"))
+        added = self._orders.append(label, self._orders_by_day(lines))
         days = [row.sale_date for row in added.select("sale_date").distinct().collect()]
-        orders = self._orders.read().where(F.col("sale_date").isin(days))
-        self.table.upsert(
-            period_sales(orders, "sale_date", *self._by, revenue="daily_revenue"), **notes
-        )
+        self._count(self._orders.read().where(F.col("sale_date").isin(days)), **notes)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @staticmethod
+    def _orders_by_day(lines: DataFrame) -> DataFrame:
+        """Sorted, so that a batch's filter on its days can skip the pages of all others."""
+        orders = order_totals(lines).withColumn("sale_date", sale_date())
+        return orders.sortWithinPartitions("sale_date")
+
+    def _count(self, orders: DataFrame, **notes) -> None:
+        days = period_sales(orders, "sale_date", *self._by, revenue="daily_revenue")
+        self.table.upsert(days, **notes)
+
 
 class CustomerTotals:
     """Lifetime totals per customer, with a ``row_state`` that says what the feed did to them.
@@ -61,15 +72,15 @@ class CustomerTotals:
     _ORDER = ["customer_id", "invoice_no"]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._orders = VersionedTable(spark, f"{folder}/orders")
+        self._orders = BatchTable(spark, f"{folder}/orders")
         self.table = KeyedTable(spark, f"{folder}/totals", key=["customer_id"])
 
+    def book(self, lines: DataFrame) -> None:
+        totals = customer_totals(self._orders.put(BOOKED, order_totals(lines)))
+        self.table.upsert(totals.withColumn("row_state", F.lit(UNCHANGED)))
+
     def add(self, label: str, lines: DataFrame, **notes) -> None:
-        orders = self._orders.put(label, order_totals(lines))
-        totals = customer_totals(orders)
-        if label == BOOKED:
-            self.table.upsert(totals.withColumn("row_state", F.lit(UNCHANGED)), **notes)
-            return
+        orders = self._orders.append(label, order_totals(lines))
         counted_before = (
             self._orders.read(without=label)
             .select(*self._ORDER)
@@ -82,7 +93,7 @@ class CustomerTotals:
         )
         was_booked = F.count_if(F.col("row_state") != INSERTED) > 0
         merged = (
-            stored.unionByName(totals, allowMissingColumns=True)
+            stored.unionByName(customer_totals(orders), allowMissingColumns=True)
             .unionByName(counted_before, allowMissingColumns=True)
             .groupBy("customer_id")
             .agg(
@@ -109,22 +120,23 @@ class FeedUpserts:
 
     def __init__(self, spark: SparkSession, folder: str, mart: Mart):
         self._mart = mart
-        self._journal = VersionedTable(spark, f"{folder}/journal")
-        self.undated = VersionedTable(spark, f"{folder}/undated")
+        self._journal = Journal(spark, f"{folder}/journal", "line_id")
+        self.undated = BatchTable(spark, f"{folder}/undated")
 
     def book(self, lines: DataFrame) -> None:
         """Store the mart of the booked history, unless that has been done."""
         if not self._mart.table.version:
-            self._mart.add(BOOKED, lines, journal_version=0)
+            self._mart.book(lines)
 
     def apply(self, batch: DataFrame) -> bool:
         """Take in a batch. False if it held nothing new."""
-        self._journal.append_unseen(batch, "line_id")
-        held = self._mart.table.notes["journal_version"]
-        pending = self._journal.changed_since(held)
-        if not pending:
+        if not self._mart.table.version:
+            raise RuntimeError("book the history before the first batch")
+        self._journal.add(batch)
+        held = self._mart.table.notes.get("journal_version", 0)
+        label, lines = f"after-{held}", self._journal.read(after=held)
+        if lines.isEmpty():
             return False
-        label, lines = f"after-{held}", self._journal.read(pending)
-        self.undated.put(label, lines.where(F.isnull("invoice_date")))
+        self.undated.append(label, lines.where(F.isnull("invoice_date")))
         self._mart.add(label, bookable_lines(lines), journal_version=self._journal.version)
         return True

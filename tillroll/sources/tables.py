@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 
 from tillroll.schemas import TABLES
 from tillroll.session import prepare
+from tillroll.sources.files import Files
 
 # Formats without types of their own, and the options that make them read standard files.
 _TEXT_FORMATS = {"csv": {"header": "true", "escape": '"', "enforceSchema": "false"}, "json": {}}
@@ -82,7 +83,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
-    """Make the frame the whole content of a Parquet folder and return it as read back."""
+    """Make the frame the whole content of a Parquet folder and return it as read back.
+
+    Only an earlier output of Spark is replaced, so that a mistyped path cannot cost other files.
+    """
+    found = Files(frame.sparkSession, path).names(path)
+    if others := [name for name in found if not name.startswith("part-")]:
+        raise FileExistsError(f"{path} is not an output folder: it holds {others[0]}")
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -6,12 +6,11 @@ is rewritten or removed in place. One job at a time may write to a table.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.sources.files import Files
@@ -93,29 +92,19 @@ class VersionedTable:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def replace(self, dropped: Collection[str], added: Mapping[str, DataFrame], **notes) -> None:
+        """Drop some parts and add others, in one step. The added frames have the same columns."""
+        base = self.version
+        folders = {label: f"data/{uuid4().hex}" for label in added}
+        for label, rows in added.items():
+            rows.write.parquet(f"{self.folder}/{folders[label]}")
+        self._commit(base, dropped, folders, rows.schema, notes)
+
     def put(self, label: str, rows: DataFrame, **notes) -> DataFrame:
         """Add the rows as a part, in place of any with that label. Gives them as read back."""
-        base = self.version
-        self._commit(base, self.parts(base) | {label: self._write(rows)}, rows.schema, notes)
+        self.replace([], {label: rows}, **notes)
         return self.read([label])
 
-    def append_unseen(self, rows: DataFrame, identifier: str) -> None:
-        """Add one copy of each row whose identifier is new. Without any, nothing changes."""
-        base = self.version
-        unseen = rows.dropDuplicates([identifier])
-        if base:
-            known = self.read().select(identifier).join(unseen, identifier, "left_semi")
-            unseen = unseen.join(known, identifier, "left_anti").select(*rows.columns)
-        part = self._write(unseen)
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{part}")
-        if not base or not written.isEmpty():
-            self._commit(base, self.parts(base) | {f"batch-{base + 1}": part}, rows.schema, {})
-
-    def overwrite(self, label: str, rows: DataFrame, **notes) -> None:
-        """Make the rows the table's only part."""
-        base = self.version
-        self._commit(base, {label: self._write(rows)}, rows.schema, notes)
-
     def put_partitions(
         self, label: Column, rows: DataFrame, replacing: Collection[str], **notes
     ) -> None:
@@ -123,63 +112,17 @@ class VersionedTable:
         base = self.version
         part = f"data/{uuid4().hex}"
         folder = f"{self.folder}/{part}"
-        labelled = rows.withColumn("part", label).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(folder)
-        kept = {name: path for name, path in self.parts(base).items() if name not in replacing}
+        rows.withColumn("part", label).write.partitionBy("part").parquet(folder)
         added = {
             unquote(name.removeprefix("part=")): f"{part}/{name}"
             for name in Files(self.spark, folder).names(folder)
         }
-        self._commit(base, kept | added, rows.schema, notes)
+        self._commit(base, replacing, added, rows.schema, notes)
 
-    def _write(self, rows: DataFrame) -> str:
-        part = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
-
-    def _commit(self, base: int, parts: dict[str, str], schema: StructType, notes: dict) -> None:
+    def _commit(
+        self, base: int, dropped: Collection[str], added: dict, schema: StructType, notes: dict
+    ) -> None:
+        kept = {label: part for label, part in self.parts(base).items() if label not in dropped}
         notes = self._log.read(base).get("notes", {}) | notes
-        self._log.add({"schema": schema.jsonValue(), "parts": parts, "notes": notes}, after=base)
-
-
-class KeyedTable:
-    """A table with one row per key. An upsert writes only the changed rows.
-
-    Readers take each key's latest row. Once ``MAX_PARTS`` changes have piled up they are merged
-    into one part, so a key never has more rows than that to choose from.
-    """
-
-    MAX_PARTS = 16
-
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
-        self._changes = VersionedTable(spark, folder)
-        self._key = list(key)
-
-    @property
-    def version(self) -> int:
-        return self._changes.version
-
-    @property
-    def notes(self) -> dict:
-        return self._changes.notes
-
-    def read(self) -> DataFrame:
-        rows = self._changes.read()
-        if len(self._changes.parts()) > 1:
-            latest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"), "_deleted")
-            rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
-        return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
-
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **notes) -> None:
-        """Delete the keys of ``delete``, then insert or replace the rows, in one step."""
-        change = self._stamped(rows, deleted=False)
-        if delete is not None:
-            tombstones = self._stamped(delete.select(*self._key), deleted=True)
-            change = change.unionByName(tombstones, allowMissingColumns=True)
-        self._changes.put(f"change-{self.version + 1}", change, **notes)
-        if len(self._changes.parts()) >= self.MAX_PARTS:
-            self._changes.overwrite("merged", self._stamped(self.read(), deleted=False))
-
-    def _stamped(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        version = F.lit(self.version + 1).cast("bigint")
-        return rows.withColumns({"_version": version, "_deleted": F.lit(deleted)})
+        record = {"schema": schema.jsonValue(), "parts": kept | added, "notes": notes}
+        self._log.add(record, after=base)

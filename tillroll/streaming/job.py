@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.scaling.sizes import fan_out
 from tillroll.schemas import FEED_LINES
 from tillroll.session import default_settings, prepare, task_count
 from tillroll.sources.files import Files
@@ -49,7 +50,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, label: str, batch: DataFrame) -> None:
-        """Write one batch of the plan's output. It must read the whole batch, and only once."""
+        """Write one batch of the plan's output. If the plan has state, read all of it, once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -89,7 +90,7 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> str:
     """
     staging, inbox = f"{job.folder}/staging", f"{job.folder}/inbox"
     delivery = F.floor(F.rand(seed=0) * deliveries)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging)
+    fan_out(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging)
     files = Files(job.spark, job.folder)
     if not files.names(staging):
         rows.write.parquet(f"{staging}/empty")

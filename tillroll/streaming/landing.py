@@ -10,6 +10,7 @@ from tillroll.operators.feed import timeliness
 from tillroll.operators.fills import COUNTRY_FILL, DESCRIPTION_FILL, PRICE_FILL
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import LINE_COLUMNS, RAW_LINES
+from tillroll.sources.growing import BatchTable
 from tillroll.sources.scratch import materialize
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.job import StreamJob
@@ -22,8 +23,8 @@ class TypedIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.typed = VersionedTable(spark, f"{folder}/typed")
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self.typed = BatchTable(spark, f"{folder}/typed")
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def plan(self, messages: DataFrame) -> DataFrame:
         typed = coerce_types(messages.withColumn("raw", F.struct(*LINE_COLUMNS)))
@@ -32,12 +33,8 @@ class TypedIngest(StreamJob):
 
     def store(self, label: str, batch: DataFrame) -> None:
         is_sound = F.col("bad_fields") == ""
-        batch.persist()
-        try:
-            self.typed.put(label, batch.where(is_sound).drop("raw", "bad_fields"))
-            self.quarantine.put(label, batch.where(~is_sound))
-        finally:
-            batch.unpersist()
+        self.typed.append(label, batch.where(is_sound).drop("raw", "bad_fields"))
+        self.quarantine.append(label, batch.where(~is_sound))
 
     def result(self) -> DataFrame:
         """Sound and quarantined lines together."""
@@ -51,13 +48,13 @@ class LineLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = VersionedTable(spark, f"{folder}/lines")
+        self._lines = BatchTable(spark, f"{folder}/lines")
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return super().plan(messages).withColumn("timeliness", timeliness())
 
     def store(self, label: str, batch: DataFrame) -> None:
-        self._lines.put(label, batch)
+        self._lines.append(label, batch)
 
     def result(self) -> DataFrame:
         return self._lines.read()
@@ -75,7 +72,7 @@ class HistoryFill(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = VersionedTable(spark, f"{folder}/lines")
+        self._lines = BatchTable(spark, f"{folder}/lines")
         self._donors = {
             fill: VersionedTable(spark, f"{folder}/donors/{fill.column}") for fill in self._FILLS
         }
@@ -90,7 +87,7 @@ class HistoryFill(StreamJob):
         for fill, table in self._donors.items():
             if not table.version:
                 donors = history.where(can_donate[fill]).groupBy(fill.key)
-                table.overwrite("booked", donors.agg(F.min(fill.column).alias("donor")))
+                table.put("booked", donors.agg(F.min(fill.column).alias("donor")))
 
     def store(self, label: str, batch: DataFrame) -> None:
         lines = materialize(batch).withColumn("customer_id", or_stand_in("customer_id"))
@@ -99,7 +96,7 @@ class HistoryFill(StreamJob):
             lines = lookup_join(lines, table.read(), [fill.key], only=F.isnull(column))
             filled = F.coalesce(column, "donor", stand_in(column))
             lines = lines.withColumn(column, filled).drop("donor")
-        self._lines.put(label, lines.select("line_id", *LINE_COLUMNS))
+        self._lines.append(label, lines.select("line_id", *LINE_COLUMNS))
 
     def result(self) -> DataFrame:
         return self._lines.read()

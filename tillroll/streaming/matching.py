@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import is_correction, is_known, is_product
 from tillroll.functions.money import line_amount
 from tillroll.scaling.joins import lookup_join
-from tillroll.sources.versioned import VersionedTable
+from tillroll.sources.growing import BatchTable
 from tillroll.streaming.job import StreamJob
 
 RETURN_PERIOD_HOURS = 720
@@ -51,8 +51,8 @@ class ReturnMatching(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = VersionedTable(spark, f"{folder}/lines")
-        self._pairs = VersionedTable(spark, f"{folder}/pairs")
+        self._lines = BatchTable(spark, f"{folder}/lines")
+        self._pairs = BatchTable(spark, f"{folder}/pairs")
 
     def plan(self, messages: DataFrame) -> DataFrame:
         needed = ["invoice_no", "invoice_date", "country", "quantity", "unit_price"]
@@ -69,13 +69,13 @@ class ReturnMatching(StreamJob):
         )
 
     def store(self, label: str, batch: DataFrame) -> None:
-        new = self._lines.put(label, batch)
+        new = self._lines.append(label, batch)
         earliest, latest = new.agg(
             F.min("micros") - _PERIOD_MICROS, F.max("micros") + _PERIOD_MICROS
         ).first()
         old = self._lines.read(without=label).where(F.col("micros").between(earliest, latest))
         # A pair belongs to the batch in which the second of its lines arrives.
-        self._pairs.put(label, _match(old.union(new), new).union(_match(new, old)))
+        self._pairs.append(label, _match(old.union(new), new).union(_match(new, old)))
 
     def result(self) -> DataFrame:
         return self._pairs.read()

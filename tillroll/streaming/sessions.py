@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import is_correction, is_known
 from tillroll.functions.money import line_amount
 from tillroll.scaling.joins import lookup_join
+from tillroll.sources.growing import BatchTable, KeyedTable
 from tillroll.sources.scratch import materialize
-from tillroll.sources.versioned import KeyedTable, VersionedTable
 from tillroll.streaming.job import StreamJob
 
 MAX_PAUSE_SECONDS = 30 * 60
@@ -59,7 +59,7 @@ class OrderSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._visits = VersionedTable(spark, f"{folder}/visits")
+        self._visits = BatchTable(spark, f"{folder}/visits")
         self._sessions = KeyedTable(spark, f"{folder}/sessions", ["customer_id", "session_start"])
 
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -67,22 +67,26 @@ class OrderSessions(StreamJob):
         return super().plan(complete.where(is_known("customer_id") & ~is_correction()))
 
     def store(self, label: str, batch: DataFrame) -> None:
-        added = self._visits.put(label, visits(batch))
+        added = self._visits.append(label, visits(batch))
         if not self._sessions.version:
             self._sessions.upsert(sessions(added))
             return
         # Sessions that ended more than a pause before a customer's earliest new line are settled.
         earliest = added.groupBy("customer_id").agg(F.min("first_line").alias("since"))
+        theirs = self._sessions.read().join(earliest, "customer_id", "left_semi")
         reopened = materialize(
-            lookup_join(self._sessions.read(), earliest, ["customer_id"], "inner")
+            theirs.join(earliest, "customer_id")
             .where(F.col("session_end") + _pause() >= F.col("since"))
             .select("customer_id", "session_start")
         )
-        horizons = earliest.union(reopened).groupBy("customer_id").agg(F.min("since").alias("since"))
-        unsettled = lookup_join(self._visits.read(), horizons, ["customer_id"], "inner").where(
-            F.col("first_line") >= F.col("since")
+        starts, first_line = earliest.union(reopened), F.col("first_line")
+        horizons = starts.groupBy("customer_id").agg(F.min("since").alias("since"))
+        # The earliest horizon of all reaches the scan, which then skips the older history.
+        recent = self._visits.read().where(first_line >= starts.agg(F.min("since")).scalar())
+        unsettled = lookup_join(recent, horizons, ["customer_id"], "inner").where(
+            first_line >= F.col("since")
         )
-        self._sessions.upsert(sessions(unsettled), delete=reopened)
+        self._sessions.upsert(sessions(materialize(unsettled)), delete=reopened)
 
     def result(self) -> DataFrame:
         return self._sessions.read()

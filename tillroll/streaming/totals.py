@@ -11,7 +11,7 @@ from tillroll.operators import rfm
 from tillroll.operators.feed import bookable_lines
 from tillroll.plans.upserts import BOOKED, DailyMart
 from tillroll.scaling.joins import lookup_join
-from tillroll.sources.versioned import KeyedTable, VersionedTable
+from tillroll.sources.growing import BatchTable, KeyedTable
 from tillroll.streaming.job import StreamJob
 
 
@@ -72,7 +72,7 @@ class CustomerRfm(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._invoices = VersionedTable(spark, f"{folder}/invoices")
+        self._invoices = BatchTable(spark, f"{folder}/invoices")
         self._customers = KeyedTable(spark, f"{folder}/customers", key=["customer_id"])
 
     def book(self, history: DataFrame) -> None:
@@ -82,7 +82,7 @@ class CustomerRfm(StreamJob):
             self._customers.upsert(rfm.customer_activity(invoices))
 
     def store(self, label: str, batch: DataFrame) -> None:
-        added = self._invoices.put(label, rfm.invoice_nets(bookable_lines(batch)))
+        added = self._invoices.append(label, rfm.invoice_nets(bookable_lines(batch)))
         changed = added.select("customer_id").distinct()
         invoices = (
             lookup_join(self._invoices.read(), changed, ["customer_id"], "left_semi")
@@ -111,7 +111,7 @@ class TrendingProducts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = VersionedTable(spark, f"{folder}/days")
+        self._days = BatchTable(spark, f"{folder}/days")
         self._ranking = KeyedTable(spark, f"{folder}/ranking", ["window_start", "product_rank"])
 
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ class TrendingProducts(StreamJob):
         summary = batch.groupBy(sale_date().alias("day"), "stock_code").agg(
             F.sum("quantity").alias("units"), F.count("*").alias("line_count")
         )
-        added = self._days.put(label, summary.sortWithinPartitions("day"))
+        added = self._days.append(label, summary.sortWithinPartitions("day"))
         offsets = [timedelta(days) for days in range(self.WINDOW_DAYS)]
         touched = [row.day for row in added.select("day").distinct().collect()]
         starts = {day - offset for day in touched for offset in offsets}
