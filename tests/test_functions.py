@@ -7,7 +7,7 @@ from tests.builders import at, typed_lines
 from tests.comparison import rows_of
 from tests.conftest import session_with
 from tillroll.functions import parsing, text
-from tillroll.functions.money import MONEY, line_amount, money
+from tillroll.functions.money import MONEY, line_amount, money, rounded
 from tillroll.sources.tables import small_frame
 
 # The malformed values are made up for the test.
@@ -85,3 +85,4 @@ def test_money_equals_the_plain_cast_at_every_magnitude(spark):
     )
     assert values.select(money(F.col("col"))).schema[0].dataType == MONEY
     assert values.where(money(F.col("col")) != F.col("col").cast(MONEY)).isEmpty()
+    assert values.where(rounded(F.col("col")) != F.round("col", 4)).isEmpty()

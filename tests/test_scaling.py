@@ -162,7 +162,8 @@ def test_components_follow_long_chains_and_large_groups(spark):
     assert set(rows_of(spans.drop("component"))) == {(0, 60, 61), (1000, 2999, 2000)}
 
 
-def test_page_rank_of_a_split_hub_equals_matrix_iteration(shuffling_spark, monkeypatch):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_page_rank_of_a_split_hub_equals_matrix_iteration(request, session, monkeypatch):
     monkeypatch.setattr(graphs, "LINKS_PER_PIECE", 4)
     links = [(0, leaf, leaf) for leaf in range(1, 30)] + [(1, 2, 7)]
     weights = numpy.zeros((30, 30))
@@ -171,7 +172,7 @@ def test_page_rank_of_a_split_hub_equals_matrix_iteration(shuffling_spark, monke
     scores = numpy.full(30, 1 / 30)
     for _ in range(7):
         scores = 0.15 / 30 + 0.85 * weights @ (scores / weights.sum(axis=0))
-    frame = small_frame(shuffling_spark, links, "a int, b int, weight bigint")
+    frame = small_frame(request.getfixturevalue(session), links, "a int, b int, weight bigint")
     found = sorted(rows_of(graphs.page_rank(frame, 7, 0.85)))
     assert [score for _, score, _ in found] == pytest.approx(scores)
     assert found[0][2] == 29

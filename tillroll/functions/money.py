@@ -7,21 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(28, 4)
-TICK = Decimal("0.0001")
+TICKS_PER_UNIT = 10**MONEY.scale
 # Below this many ticks, a double is exact to a few hundredths of one.
 _EXACT_TICKS = 1e14
 
 
-def money(value: Column) -> Column:
-    """A double rounded to four decimals, halves away from zero.
+def _nearest_tick(value: Column) -> tuple[Column, Column]:
+    """The value in whole ticks, and whether doubles are precise enough to tell.
 
-    Spark's cast goes through the number's text, which costs more than the rest of a typical
-    aggregation. It is left to the values that are huge or near a half; the others round as ticks.
+    Spark rounds a double through its text, which costs more than the rest of a typical
+    aggregation. That is left to the values that are huge or near a half.
     """
-    ticks = value * float(1 / TICK)
+    ticks = value * TICKS_PER_UNIT
     nearest = F.rint(ticks)
-    is_clear = (F.abs(ticks - nearest) < 0.25) & (F.abs(ticks) < _EXACT_TICKS)
-    return F.when(is_clear, nearest.cast("bigint") * F.lit(TICK)).otherwise(value.cast(MONEY))
+    return nearest, (F.abs(ticks - nearest) < 0.25) & (F.abs(ticks) < _EXACT_TICKS)
+
+
+def money(value: Column) -> Column:
+    """A double rounded to four decimals, halves away from zero, as a decimal."""
+    ticks, is_clear = _nearest_tick(value)
+    tick = F.lit(Decimal(1) / TICKS_PER_UNIT)
+    return F.when(is_clear, ticks.cast("bigint") * tick).otherwise(value.cast(MONEY))
+
+
+def rounded(value: Column) -> Column:
+    """As ``money``, but as a double: cheaper to compare and to group by, and not for adding."""
+    ticks, is_clear = _nearest_tick(value)
+    return F.when(is_clear, ticks / TICKS_PER_UNIT).otherwise(F.round(value, MONEY.scale))
 
 
 def line_amount() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_date
-from tillroll.functions.money import money
+from tillroll.functions.money import rounded
 from tillroll.operators.returns import EXACT_MATCH, MATCHED_RETURN, NO_MATCH
 from tillroll.scaling.expansion import repeat_rows
 from tillroll.scaling.joins import lookup_join, split_by_match
@@ -87,8 +87,9 @@ def _pair_in_turn(lines: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
 def _pair_lines(staged: DataFrame) -> DataFrame:
     """Every line exactly once, as the ``sale`` or ``refund`` of a pair or on its own."""
     amount, is_return = F.col("sales_amount"), F.col("is_correction")
-    value = money(F.when(is_return, F.abs(amount)).otherwise(amount))
-    lines = staged.withColumn("value", value).select(*_LINE)
+    sales = staged.where(~is_return).withColumn("value", rounded(amount))
+    returns = staged.where(is_return).withColumn("value", rounded(F.abs(amount)))
+    lines = sales.select(*_LINE).union(materialize(returns.select(*_LINE)))
 
     outcomes = []
     for match_type, key in PASSES.items():

@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.joins import lookup_join, sampled_tally
+from tillroll.scaling.sizes import weigh
 from tillroll.sources.scratch import materialize
 
 # A node's links are cut into pieces of about this many, so that a hub is shared between tasks.
@@ -49,47 +50,54 @@ def connected_components(members: DataFrame, node: str, group: str) -> DataFrame
     return components
 
 
+def _directed_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Both directions of each link between node ids, with the ``share`` of score that it carries."""
+    tally = sampled_tally(links)
+    for end in "ab":
+        known = nodes.select("node", F.struct("id", "pieces", "strength")).toDF(end, f"at_{end}")
+        links = lookup_join(links, known, [end], "inner", tally=tally)
+    ends = F.col("at_a"), F.col("at_b")
+    directions = [
+        F.struct(
+            source["id"].alias("id"),
+            F.pmod(F.xxhash64(target["id"]), source["pieces"]).alias("piece"),
+            target["id"].alias("target"),
+            target["pieces"].alias("target_pieces"),
+            (F.col("weight") / source["strength"]).alias("share"),
+        )
+        for source, target in (ends, ends[::-1])
+    ]
+    return links.select(F.inline(F.array(*directions)))
+
+
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over undirected links (``a``, ``b``, ``weight``).
 
     Gives each ``node`` its ``score`` after exactly that many iterations, and its ``neighbours``.
+    There is one score per node, so if the nodes fit a broadcast, no edge is ever shuffled.
     """
-    both_ways = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("target")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("target")),
-    )
-    directed = materialize(links).select(F.inline(both_ways), "weight")
-    nodes = materialize(
-        directed.groupBy("node").agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        )
-    )
-    share = 1 / max(nodes.count(), 1)
-    pieces = F.ceil(F.col("neighbours") / LINKS_PER_PIECE)
-    edges = materialize(
-        lookup_join(directed, nodes, ["node"], "inner").select(
-            *directed.columns, F.pmod(F.xxhash64("target"), pieces).alias("piece")
-        )
+    links = materialize(links)
+    degrees = (
+        links.select(F.explode(F.array("a", "b")).alias("node"), "weight")
+        .groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("pieces", F.ceil(F.col("neighbours") / LINKS_PER_PIECE))
     )
+    nodes, is_small = weigh(materialize(degrees.withColumn("id", F.monotonically_increasing_id())))
+    edges = materialize(_directed_edges(links, nodes))
+    even_score = 1 / max(nodes.count(), 1)
+    new_score = (1 - damping) * even_score + damping * F.sum(F.col("score") * F.col("share"))
 
-    scores = nodes.withColumn("score", F.lit(share))
+    scores = nodes.withColumn("score", F.lit(even_score))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-        offers = scores.select(
-            "node",
-            (F.col("score") / F.col("strength")).alias("offer"),
-            F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-        )
-        received = F.sum(F.col("offer") * F.col("weight"))
-        # Links are symmetric, so a node's incoming ones also give its neighbours and strength.
-        scores = (
-            edges.join(offers, ["node", "piece"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.count("*").alias("neighbours"),
-                F.sum("weight").alias("strength"),
-                ((1 - damping) * share + damping * received).alias("score"),
-            )
+        if is_small:
+            sent = edges.join(F.broadcast(scores.select("id", "score")), "id")
+        else:
+            piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+            sent = edges.join(scores.select("id", piece, "score"), ["id", "piece"])
+        scores = sent.groupBy(F.col("target").alias("id")).agg(
+            new_score.alias("score"), F.max("target_pieces").alias("pieces")
         )
-    return scores.select("node", "score", "neighbours")
+    return nodes.join(scores.select("id", "score"), "id").select("node", "score", "neighbours")

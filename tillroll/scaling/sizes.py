@@ -20,6 +20,13 @@ def planned_size(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _is_stored(frame: DataFrame) -> bool:
+    """Whether the frame only picks or renames the columns of files."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return source.children().isEmpty() and bool(frame.inputFiles())
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
@@ -41,8 +48,7 @@ def weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
     Parquet packs repeated text into almost nothing, so the size in memory is then checked too.
     """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    is_stored = frame._jdf.queryExecution().analyzed().children().isEmpty() and frame.inputFiles()
-    if not is_stored:
+    if not _is_stored(frame):
         if planned_size(frame) <= limit:
             return frame, True
         frame = materialize(frame)
