@@ -2,7 +2,8 @@ import json
 
 import pytest
 
-from tests.builders import typed_lines
+from tests.builders import messages, raw_lines, typed_lines
+from tests.comparison import rows_of
 from tillroll.cli import main, ready_made_queries
 from tillroll.operators.features import line_features
 from tillroll.sources.scratch import scratch_name
@@ -26,6 +27,32 @@ def test_a_query_is_written_to_a_folder(run, small_data, tmp_path):
     assert run("query", "weekday_hour_sales", small_data, tmp_path / "out")["rows"] == 168
 
 
+def test_a_query_takes_parameters(run, spark, small_data, tmp_path):
+    arguments = "query", "product_demand_forecast", small_data, tmp_path / "out", "--set"
+    with pytest.raises(SystemExit, match="cutoff, folder"):
+        run(*arguments, "weeks", "2")
+    run(*arguments, "cutoff", "2024-03-04", "--set", "folder", tmp_path / "kept")
+    first_week, *_ = sorted(rows_of(spark.read.parquet(str(tmp_path / "out")).select("week_start")))
+    assert str(*first_week) == "2024-03-04"
+    assert (tmp_path / "kept" / "reports").exists()
+
+
+def test_a_setup_can_be_strict_and_use_its_own_keywords(run, spark, tmp_path):
+    raw, cleaned, rfm, dropped = (str(tmp_path / name) for name in ("raw", "lines", "rfm", "dropped"))
+    sets = [{"invoice_no": number, "description": "TEA SET"} for number in "12"]
+    raw_lines(spark, *sets, {}).write.parquet(raw)
+    report = run("setup", raw, cleaned, rfm, "--strict", dropped, "--keywords", "mug")
+    assert report["processed_rows"] == 3
+    assert [spark.read.parquet(path).count() for path in (cleaned, dropped, rfm)] == [2, 1, 1]
+
+
+def test_the_gate_names_the_tests_that_a_batch_fails(run, spark, tmp_path):
+    typed_lines(spark, {}).write.parquet(str(tmp_path / "ledger"))
+    messages(spark, {}, {}, {"line_id": 2, "country": "X"}).write.parquet(str(tmp_path / "batch"))
+    report = run("gate", tmp_path / "ledger", tmp_path / "batch", tmp_path / "failures", status=1)
+    assert report == {"error": "failed data tests: accepted_values country, unique line_id"}
+
+
 def test_a_failed_data_test_sets_the_exit_status(run, spark, tmp_path):
     line_features(typed_lines(spark, {"invoice_no": None})).write.parquet(str(tmp_path / "lines"))
     warehouse = scratch_name(), tmp_path / "warehouse"

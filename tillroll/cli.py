@@ -7,13 +7,16 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import SparkSession
 
 from tillroll import queries, schemas
+from tillroll.functions.text import REMARK_KEYWORDS
 from tillroll.plans import inspection
 from tillroll.plans.exports import ExportLoader
+from tillroll.plans.feed_gate import feed_tests, run_gate
 from tillroll.plans.history import run_setup
 from tillroll.plans.incremental import IncrementalCleaning
 from tillroll.plans.models import TAGS, DataTestError, build_models, check_models
@@ -21,6 +24,7 @@ from tillroll.plans.refresh import STAGES, Refresh
 from tillroll.plans.restatement import MonthlyMart, RevisedLedger
 from tillroll.plans.upserts import CustomerTotals, DailyMart, FeedUpserts
 from tillroll.session import build_session
+from tillroll.sources.scratch import discarding_steps
 from tillroll.sources.tables import Source
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import landing, matching, sessions, totals
@@ -58,9 +62,28 @@ def _raw_source(args: argparse.Namespace) -> Source:
     return Source(args.source, args.format, dict(args.option))
 
 
+def _cleaning_options(args: argparse.Namespace) -> dict:
+    return {"keywords": args.keywords, "quarantine_path": args.strict}
+
+
+def _query_parameters(function: Callable, texts: dict[str, str]) -> dict:
+    """The given parameters of a query, each read as the type of its default."""
+    defaults = {
+        name: parameter.default
+        for name, parameter in inspect.signature(function).parameters.items()
+        if parameter.default is not parameter.empty
+    }
+    if texts.keys() - defaults.keys():
+        raise SystemExit(f"{function.__name__} takes {', '.join(defaults) or 'no parameters'}")
+    readers = {date: date.fromisoformat, tuple: lambda text: tuple(text.split(","))}
+    kinds = {name: type(defaults[name]) for name in texts}
+    return {name: readers.get(kind, kind)(texts[name]) for name, kind in kinds.items()}
+
+
 def setup(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean the raw history and segment its customers."""
-    return asdict(run_setup(spark, _raw_source(args), args.cleaned, args.rfm))
+    report = run_setup(spark, _raw_source(args), args.cleaned, args.rfm, **_cleaning_options(args))
+    return asdict(report)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -86,7 +109,7 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run or resume setup, load, models and tests."""
-    job = Refresh(spark, _raw_source(args), args.folder, args.database)
+    job = Refresh(spark, _raw_source(args), args.folder, args.database, **_cleaning_options(args))
     return {"stages_run": job.run(args.run_id, args.through)}
 
 
@@ -116,6 +139,16 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"months_rewritten": months}
 
 
+def gate(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Test a batch of feed messages before it is loaded, and store the rows that fail."""
+    tests = feed_tests(Source(args.ledger).read(spark, schemas.LEDGER_LINES))
+    report = run_gate(Source(args.batch).read(spark, schemas.FEED_LINES), tests, args.failures)
+    failed = report.where("NOT passed").select("test", "column_name").distinct().collect()
+    if failed:
+        raise DataTestError(sorted(map(" ".join, failed)), report)
+    return {"tests_passed": len(tests)}
+
+
 def upsert(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Apply a batch of feed messages to a stored mart."""
     job = FeedUpserts(spark, args.folder, UPSERTED_MARTS[args.mart](spark, args.folder))
@@ -137,10 +170,27 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run a ready-made query and write its rows to a new Parquet folder."""
-    ready_made_queries()[args.name](spark, args.data_dir).write.parquet(args.output)
+    function = ready_made_queries()[args.name]
+    parameters = _query_parameters(function, dict(args.set))
+    function(spark, args.data_dir, **parameters).write.parquet(args.output)
     return {"output": args.output, "rows": spark.read.parquet(args.output).count()}
 
 
+def _add_pairs(options: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    options.add_argument(
+        flag, nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help=meaning
+    )
+
+
+def _add_cleaning_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--keywords", nargs="+", default=REMARK_KEYWORDS, help="text that marks a staff remark"
+    )
+    options.add_argument(
+        "--strict", metavar="QUARANTINE", help="multiply no lines, and keep dropped ones there"
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -154,13 +204,10 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(name)
         if "source" in positionals:
             options.add_argument("--format", default="parquet", help="a Spark format, or 'table'")
-            options.add_argument(
-                "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"),
-                help="an option for Spark's reader",
-            )
+            _add_pairs(options, "--option", "an option for Spark's reader")
         return options
 
-    command(setup, "source", "cleaned", "rfm")
+    _add_cleaning_options(command(setup, "source", "cleaned", "rfm"))
     command(load, "database", "location").add_argument(
         "--table", nargs=2, action="append", required=True, metavar=("FOLDER", "NAME")
     )
@@ -168,20 +215,22 @@ def _parser() -> argparse.ArgumentParser:
         "--tags", nargs="+", choices=sorted(TAGS), default=sorted(TAGS)
     )
     command(reconcile, "database", "location")
-    command(refresh, "source", "folder", "database", "run_id").add_argument(
-        "--through", choices=STAGES, default=STAGES[-1], help="the last stage to run"
-    )
+    options = command(refresh, "source", "folder", "database", "run_id")
+    options.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage")
+    _add_cleaning_options(options)
     options = command(increment, "source", "folder")
     options.add_argument("run_no", type=int)
     options.add_argument("--limit", help="the latest date to take, as 'yyyy-MM-dd HH:mm:ss'")
     command(exports, "records", "folder")
     command(restate, "ledger", "revisions", "folder")
+    command(gate, "ledger", "batch", "failures")
     command(upsert, "ledger", "batch", "folder", mart=UPSERTED_MARTS)
     options = command(stream, "inbox", "folder", job=STREAM_JOBS)
     options.add_argument("--ledger", help="the booked lines, for jobs that start from them")
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     options.add_argument("--files-per-batch", type=int)
-    command(query, "data_dir", "output", name=ready_made_queries())
+    options = command(query, "data_dir", "output", name=ready_made_queries())
+    _add_pairs(options, "--set", "a parameter of the query, such as its cutoff")
     return parser
 
 
@@ -190,8 +239,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
+    spark = build_session(f"tillroll {args.run.__name__}")
     try:
-        report = args.run(build_session(f"tillroll {args.run.__name__}"), args)
+        with discarding_steps(spark):
+            report = args.run(spark, args)
     except DataTestError as error:
         print(json.dumps({"error": str(error)}))
         return 1

@@ -139,6 +139,23 @@ class Cleaning:
         ]
         return small_frame(self._raw.sparkSession, steps, AUDIT_SCHEMA)
 
+    def coincidences(self) -> DataFrame:
+        """Each time and customer that several invoices share, and the rows that this would add.
+
+        The count grows with the square of the invoices. It is found without multiplying anything,
+        so it tells in advance whether a history can only be cleaned with ``strict``.
+        """
+        headers = self._filled_headers.where(F.col("kept_lines") > 0)
+        invoices = F.col("invoices")
+        return (
+            fills.invoice_anchors(headers)
+            .unionByName(headers.select(*fills.MOMENT, "kept_lines"), allowMissingColumns=True)
+            .groupBy(*fills.MOMENT)
+            .agg(F.count("invoice_no").alias("invoices"), F.sum("kept_lines").alias("line_count"))
+            .where(invoices > 1)
+            .withColumn("added_rows", F.col("line_count") * (invoices - 1))
+        )
+
     @cached_property
     def _keyed_items(self) -> DataFrame:
         """The distinct items as they were keyed. Of an item's prices only the lowest matters."""

@@ -1,18 +1,18 @@
-"""Product analysis: revenue classes, prices, return rates and families of codes."""
+"""Product analysis: revenue classes, prices, return rates, gaps in sales and families of codes."""
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_correction, is_known, is_product, is_purchase
+from tillroll.functions.lines import is_correction, is_known, is_product, is_purchase, sale_date
 from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
 from tillroll.operators.marts import product_revenue
 from tillroll.operators.periods import validity_periods
 from tillroll.scaling.graphs import connected_components
 from tillroll.scaling.joins import lookup_join
 from tillroll.scaling.quantiles import exact_quantiles
-from tillroll.scaling.running import running_sum, with_range_blocks
+from tillroll.scaling.running import BLOCK, running_sum, with_range_blocks
 from tillroll.sources.scratch import materialize
 
 
@@ -116,6 +116,40 @@ def return_rates(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_gaps(lines: DataFrame, min_missed: float = 7.0, min_history: int = 10) -> DataFrame:
+    """The silences that are too long for a product's pace: likely stock-outs and delistings.
+
+    Only days on which the shop sold something count. ``missed_days`` is on how many of the silent
+    ones the product would have sold at its pace so far; 7 or more come by chance once in a thousand.
+    A silence that still lasts has no ``next_sold``.
+    """
+    day, day_no = F.col("day"), F.col("day_no")
+    sold = product_purchases(lines).select("stock_code", sale_date().alias("day"))
+    days = sold.select(day).distinct().withColumn(BLOCK, F.year(day))
+    calendar = materialize(running_sum(days, [], [day], day_no=F.lit(1)))
+    after_last_day = calendar.agg(F.max(day_no) + 1).scalar()
+
+    product = Window.partitionBy("stock_code").orderBy(day)
+    silent_days = F.coalesce(F.lead(day_no).over(product), after_last_day) - day_no - 1
+    days_on_sale = day_no - F.first(day_no).over(product) + 1
+    # One row per day, so the broadcast and the window are bounded by the calendar.
+    return (
+        sold.distinct()
+        .join(F.broadcast(calendar), "day")
+        .withColumn("days_sold", F.row_number().over(product))
+        .select(
+            "stock_code",
+            day.alias("last_sold"),
+            F.lead(day).over(product).alias("next_sold"),
+            silent_days.alias("silent_days"),
+            (silent_days * F.col("days_sold") / days_on_sale).alias("missed_days"),
+            "days_sold",
+        )
+        .where((F.col("days_sold") >= min_history) & (F.col("missed_days") >= min_missed))
+        .drop("days_sold")
+    )
+
+
 def stock_code_families(lines: DataFrame) -> DataFrame:
     """Unite products that are chained together by shared descriptions, and total their revenue."""
     names = materialize(

@@ -17,6 +17,7 @@ from tillroll.functions.lines import (
 )
 from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
 from tillroll.operators.marts import order_totals
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
 
 # 52 weeks: the same weekday a year earlier.
@@ -53,6 +54,31 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     )
 
 
+def monthly_kpis(lines: DataFrame) -> DataFrame:
+    """The headline figures of each month, with the growth on the month and the year before."""
+    amount, is_sale = F.col("amount"), ~is_correction()
+    gross = sum_or_zero(F.when(is_sale, amount))
+    of_guests = sum_or_zero(F.when(is_sale & ~is_known("customer_id"), amount))
+    orders = F.count_distinct(F.when(is_sale, F.col("invoice_no")))
+    months = materialize(
+        order_totals(lines.where(is_dated()))
+        .groupBy(F.trunc("invoice_date", "month").alias("month"))
+        .agg(
+            orders.alias("orders_count"),
+            sum_or_zero(amount).cast("double").alias("net_revenue"),
+            ratio(gross, orders).alias("avg_order_value"),
+            ratio(sum_or_zero(F.when(~is_sale, -amount)), gross).alias("refund_share"),
+            ratio(of_guests, gross).alias("guest_share"),
+        )
+    )
+    report, then = months, F.col("then")
+    for name, distance in {"growth_on_month": 1, "growth_on_year": 12}.items():
+        earlier = months.select(F.add_months("month", distance), "net_revenue").toDF("month", "then")
+        growth = ratio(F.col("net_revenue") - then, F.abs(then))
+        report = report.join(earlier, "month", "left").withColumn(name, growth).drop("then")
+    return report.withColumn("month", sale_month("month")).withColumnRenamed("month", "sale_month")
+
+
 def daily_revenue(lines: DataFrame) -> DataFrame:
     """Exact net revenue of each country on every day from its first to its last, 0 on quiet ones."""
     day, revenue = F.col("sale_date"), F.col("revenue")

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import sale_month
+from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
+from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import HEADER_COLUMNS, LINE_COLUMNS
 
 REPLACE, VOID = "replace", "void"
@@ -37,3 +40,26 @@ def restated_lines(winners: DataFrame) -> DataFrame:
         .select("*", "line.*")
         .select(*LINE_COLUMNS, "revision_id")
     )
+
+
+def revision_impact(booked: DataFrame, revisions: DataFrame) -> DataFrame:
+    """What the revisions would do to each month that they touch: a dry run that stores nothing."""
+    winners = winning_revisions(revisions.where(rejection_reason().isNull()))
+    marked = lookup_join(booked, winners.select("invoice_no", "revision_id"), ["invoice_no"])
+    added = restated_lines(winners).withColumn("is_added", F.lit(True))
+    is_added, is_revised = F.col("is_added"), F.isnotnull("revision_id")
+    is_removed = is_revised & ~is_added
+    before, after = F.col("revenue_before"), F.col("revenue_after")
+    return money_as_double(
+        marked.withColumn("is_added", F.lit(False))
+        .unionByName(added)
+        .groupBy(sale_month().alias("sale_month"))
+        .agg(
+            F.count_if(is_removed).alias("lines_removed"),
+            F.count_if(is_added).alias("lines_added"),
+            sum_or_zero(F.when(~is_added, line_amount())).alias("revenue_before"),
+            sum_or_zero(F.when(~is_removed, line_amount())).alias("revenue_after"),
+        )
+        .where(F.col("lines_removed") + F.col("lines_added") > 0)
+        .withColumn("relative_change", ratio(after - before, F.abs(before)))
+    )

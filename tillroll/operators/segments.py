@@ -1,14 +1,15 @@
 """Reports on the strict customer segments: by country and over time."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import dated_before, is_dated, is_known
-from tillroll.functions.money import money_as_double, ratio, sum_or_zero
+from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
 from tillroll.operators import rfm
+from tillroll.operators.retention import known_purchases
 from tillroll.sources.scratch import materialize
 
 NEW_CUSTOMER = "New"
@@ -38,6 +39,32 @@ def segment_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def segment_outlook(lines: DataFrame, cutoff: date, days: int = 92) -> DataFrame:
+    """What the customers of each segment, as scored at ``cutoff``, bought in the days after it.
+
+    It shows whether the segments earn their names, before a campaign is built on them.
+    """
+    is_past = dated_before(cutoff.isoformat())
+    later = (
+        known_purchases(lines)
+        .where(~is_past & dated_before((cutoff + timedelta(days)).isoformat()))
+        .groupBy("customer_id")
+        .agg(F.sum(line_amount()).alias("spend"))
+    )
+    customers, revenue = F.count("*"), sum_or_zero("spend").cast("double")
+    return (
+        rfm.rfm_segments_strict(lines.where(is_past))
+        .join(later, "customer_id", "left")
+        .groupBy("rfm_segment")
+        .agg(
+            customers.alias("customers"),
+            (F.count("spend") / customers).alias("repurchase_rate"),
+            revenue.alias("later_revenue"),
+            (revenue / customers).alias("revenue_per_customer"),
+        )
+    )
+
+
 def _snapshots(lines: DataFrame, period: Column, periods: Sequence[int]) -> DataFrame:
     """Strict segments as of the end of each numbered period, from a single pass over the lines.
 

@@ -1,10 +1,12 @@
 """Cleaning the whole raw history and storing the outcome."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import money_as_double
+from tillroll.functions.text import REMARK_KEYWORDS
 from tillroll.operators.cleaning import Cleaning, clean_lines
 from tillroll.operators.features import add_sales_features
 from tillroll.operators.rfm import rfm_segments
@@ -26,10 +28,10 @@ class LostLinesError(RuntimeError):
     """Cleaned and quarantined lines do not add up to the input."""
 
 
-def store_cleaned(raw: DataFrame, path: str) -> DataFrame:
+def store_cleaned(raw: DataFrame, path: str, keywords: Sequence[str] = REMARK_KEYWORDS) -> DataFrame:
     """Replace a folder by the cleaned lines with their features, and give them as read back."""
     with discarding_steps(raw.sparkSession):
-        return store(clean_lines(raw), path)
+        return store(clean_lines(raw, keywords), path)
 
 
 def store_segments(cleaned: DataFrame, path: str) -> DataFrame:
@@ -38,20 +40,37 @@ def store_segments(cleaned: DataFrame, path: str) -> DataFrame:
         return store(money_as_double(rfm_segments(cleaned)), path)
 
 
-def run_setup(spark: SparkSession, source: Source, cleaned_path: str, rfm_path: str) -> SetupReport:
+def run_setup(
+    spark: SparkSession,
+    source: Source,
+    cleaned_path: str,
+    rfm_path: str,
+    keywords: Sequence[str] = REMARK_KEYWORDS,
+    quarantine_path: str | None = None,
+) -> SetupReport:
     """Clean the raw lines and segment their customers, replacing both output folders.
 
     The segments come from the stored lines, so cleaning runs once and the folders always agree.
+    With a ``quarantine_path``, the cleaning is the strict one.
     """
     raw = source.read(spark, RAW_LINES)
-    store_segments(store_cleaned(raw, cleaned_path), rfm_path)
+    if quarantine_path:
+        cleaned = run_strict_cleaning(raw, cleaned_path, quarantine_path, keywords)
+    else:
+        cleaned = store_cleaned(raw, cleaned_path, keywords)
+    store_segments(cleaned, rfm_path)
     return SetupReport(raw.count(), cleaned_path, rfm_path)
 
 
-def run_strict_cleaning(raw: DataFrame, cleaned_path: str, quarantine_path: str) -> DataFrame:
+def run_strict_cleaning(
+    raw: DataFrame,
+    cleaned_path: str,
+    quarantine_path: str,
+    keywords: Sequence[str] = REMARK_KEYWORDS,
+) -> DataFrame:
     """Clean without multiplying lines, quarantine the dropped ones, and account for every row."""
     with discarding_steps(raw.sparkSession):
-        cleaning = Cleaning(raw, strict=True)
+        cleaning = Cleaning(raw, keywords, strict=True)
         cleaned = store(add_sales_features(cleaning.lines()), cleaned_path)
         quarantined = store(cleaning.dropped(), quarantine_path)
     read, kept, dropped = raw.count(), cleaned.count(), quarantined.count()

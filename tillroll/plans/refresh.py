@@ -15,15 +15,15 @@ class Refresh:
     """Setup, warehouse load, models and tests in order, with all outputs under ``folder``.
 
     A stage is recorded only once it has finished, and the next starts only then, so no stage reads
-    a half-written output.
+    a half-written output. Further keyword arguments go to ``run_setup``.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, folder: str, database: str):
+    def __init__(self, spark: SparkSession, source: Source, folder: str, database: str, **setup):
         self.warehouse = Warehouse(spark, database, f"{folder}/warehouse")
         self._progress = CommitLog(spark, f"{folder}/progress")
         cleaned, rfm = f"{folder}/{CLEANED}", f"{folder}/{RFM}"
         self._actions = {
-            "setup": lambda: run_setup(spark, source, cleaned, rfm),
+            "setup": lambda: run_setup(spark, source, cleaned, rfm, **setup),
             "load": lambda: self.warehouse.load([(cleaned, CLEANED), (rfm, RFM)]),
             "models": lambda: build_models(self.warehouse),
             "tests": lambda: check_models(self.warehouse),

@@ -82,6 +82,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cleaning(read_table(spark, data_dir, "raw_lines")).audit()
 
 
+def coinciding_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times and customers whose lines cleaning would multiply, and by how many rows."""
+    return Cleaning(read_table(spark, data_dir, "raw_lines")).coincidences()
+
+
 def saved_stages_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the cleaning and feature stages, load them again, and apply them to the feed."""
     feed = read_table(spark, data_dir, "feed_lines")

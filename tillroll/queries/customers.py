@@ -1,5 +1,7 @@
 """Customer segments, retention and look-alikes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import money_as_double
@@ -46,6 +48,13 @@ def rfm_segment_migration(
     return segments.segment_migration(read_table(spark, data_dir, "ledger_lines"), start, end)
 
 
+def rfm_segment_outlook(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)
+) -> DataFrame:
+    """How many of each segment's customers bought again in the quarter after they were scored."""
+    return segments.segment_outlook(read_table(spark, data_dir, "ledger_lines"), cutoff)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and revenue of customers by the month of their first purchase."""
     return retention.cohort_retention(read_table(spark, data_dir, "ledger_lines"))

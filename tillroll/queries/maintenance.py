@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import timestamp
+from tillroll.operators import revisions
 from tillroll.plans.exports import ExportLoader
 from tillroll.plans.incremental import IncrementalCleaning, extract, next_mark
 from tillroll.plans.restatement import MonthlyMart, RevisedLedger
@@ -48,6 +49,12 @@ def ingest_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.records()
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and revenue that the revisions would change in each month, before they are merged."""
+    booked = read_table(spark, data_dir, "ledger_lines")
+    return revisions.revision_impact(booked, read_table(spark, data_dir, "invoice_revisions"))
+
+
 def _booked_ledger(spark: SparkSession, data_dir: str) -> RevisedLedger:
     ledger = RevisedLedger(spark, scratch_path(spark, "ledger"))
     ledger.book(read_table(spark, data_dir, "ledger_lines"))

@@ -1,4 +1,7 @@
-"""Models trained on the ledger up to a cutoff and judged on what came after."""
+"""Models trained on the ledger up to a cutoff and judged on what came after.
+
+Each keeps its model, its rows and its report under ``folder``, by default in the scratch space.
+"""
 
 from datetime import date
 
@@ -17,52 +20,58 @@ from tillroll.sources.tables import read_table
 LAST_QUARTER = date(2024, 10, 1)
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_clusters(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Five customer groups learnt from recency, frequency and spend."""
     lines = read_table(spark, data_dir, "ledger_lines")
-    return cluster_customers(lines, scratch_path(spark, "clusters"))
+    return cluster_customers(lines, folder or scratch_path(spark, "clusters"))
 
 
-def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER) -> DataFrame:
+def churn_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER, folder: str = ""
+) -> DataFrame:
     """The probability that each customer buys nothing in the quarter from the cutoff."""
     lines = read_table(spark, data_dir, "ledger_lines")
-    return predict_churn(lines, cutoff, scratch_path(spark, "churn")).rows
+    return predict_churn(lines, cutoff, folder or scratch_path(spark, "churn")).rows
 
 
 def customer_spend_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER, folder: str = ""
 ) -> DataFrame:
     """Each customer's predicted and actual spending in the quarter from the cutoff."""
     lines = read_table(spark, data_dir, "ledger_lines")
-    return forecast_spend(lines, cutoff, scratch_path(spark, "spend")).rows
+    return forecast_spend(lines, cutoff, folder or scratch_path(spark, "spend")).rows
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER, folder: str = ""
 ) -> DataFrame:
     """Ten products for each customer that they had not bought by the cutoff."""
     lines = read_table(spark, data_dir, "ledger_lines")
-    return recommend(lines, cutoff, scratch_path(spark, "recommendations")).rows
+    return recommend(lines, cutoff, folder or scratch_path(spark, "recommendations")).rows
 
 
 def product_demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 11, 4)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 11, 4), folder: str = ""
 ) -> DataFrame:
     """Each product's forecast and actual units in the four weeks from the cutoff."""
     lines = read_table(spark, data_dir, "ledger_lines")
-    return forecast_demand(lines, cutoff, scratch_path(spark, "demand")).rows
+    return forecast_demand(lines, cutoff, folder or scratch_path(spark, "demand")).rows
 
 
 def invoice_return_risk(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER, end: date = date(2024, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = LAST_QUARTER,
+    end: date = date(2024, 12, 1),
+    folder: str = "",
 ) -> DataFrame:
     """For each order from the cutoff until before ``end``, the risk of a return within 30 days."""
     staged = stg_invoices(spark, data_dir)
-    return predict_returns(staged, cutoff, end, scratch_path(spark, "return-risk")).rows
+    return predict_returns(staged, cutoff, end, folder or scratch_path(spark, "return-risk")).rows
 
 
-def remark_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def remark_classifier(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Every description scored as staff remark or product name by a model of labelled ones."""
     verdicts = read_table(spark, data_dir, "description_labels")
     lines = read_table(spark, data_dir, "raw_lines")
-    return classify_remarks(verdicts, lines, scratch_path(spark, "remarks")).rows
+    return classify_remarks(verdicts, lines, folder or scratch_path(spark, "remarks")).rows

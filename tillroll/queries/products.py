@@ -31,6 +31,11 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.return_rates(read_table(spark, data_dir, "ledger_lines"))
 
 
+def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a product that sold steadily sold nothing: likely stock-outs."""
+    return products.sales_gaps(read_table(spark, data_dir, "ledger_lines"))
+
+
 def stock_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renamed and recoded products united into families, so their sales can be read together."""
     return products.stock_code_families(read_table(spark, data_dir, "ledger_lines"))

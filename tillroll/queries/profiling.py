@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import descriptions, feed, profiling, remarks, sketches
+from tillroll.functions.text import REMARK_KEYWORDS
+from tillroll.operators import descriptions, drift, feed, profiling, remarks, sketches
 from tillroll.plans.feed_gate import feed_tests, run_gate
 from tillroll.queries.cleaning import coerce_types
 from tillroll.sources.scratch import scratch_path
@@ -29,9 +30,11 @@ def fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.fill_accuracy(coerce_types(spark, data_dir))
 
 
-def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_losses(
+    spark: SparkSession, data_dir: str, keywords: tuple[str, ...] = REMARK_KEYWORDS
+) -> DataFrame:
     """The priced lines and the revenue that each product loses to the remark keywords."""
-    return descriptions.repair_losses(coerce_types(spark, data_dir))
+    return descriptions.repair_losses(coerce_types(spark, data_dir), keywords)
 
 
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +42,11 @@ def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(read_table(spark, data_dir, "raw_lines"))
 
 
-def problem_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def problem_descriptions(
+    spark: SparkSession, data_dir: str, keywords: tuple[str, ...] = REMARK_KEYWORDS
+) -> DataFrame:
     """Descriptions that are staff remarks or bare codes, and the stock code that each may name."""
-    return descriptions.problem_descriptions(read_table(spark, data_dir, "raw_lines"))
+    return descriptions.problem_descriptions(read_table(spark, data_dir, "raw_lines"), keywords)
 
 
 def canonical_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +76,9 @@ def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long lines took to reach the feed, and how many were late or sent again."""
     return feed.feed_latency(read_table(spark, data_dir, "feed_lines"))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how far the feed's countries, hours, quantities and prices are from the ledger's."""
+    lines = read_table(spark, data_dir, "feed_lines").distinct()
+    return drift.weekly_drift(lines, read_table(spark, data_dir, "ledger_lines"))

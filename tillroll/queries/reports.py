@@ -12,6 +12,11 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_cube(read_table(spark, data_dir, "ledger_lines"))
 
 
+def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, order value, refund and guest shares of each month, with growth on month and year."""
+    return reports.monthly_kpis(read_table(spark, data_dir, "ledger_lines"))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily revenue per country, with moving average, year to date and last year's."""
     return reports.daily_revenue_trend(read_table(spark, data_dir, "ledger_lines"))
