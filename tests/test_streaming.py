@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, fail_once, messages, raw_lines, typed_lines
 from tests.comparison import rows_of
+from tillroll.streaming.job import fold_copies
 from tillroll.streaming.landing import HistoryFill, LineLanding, TypedIngest
 from tillroll.streaming.matching import ReturnMatching
 from tillroll.streaming.sessions import OrderSessions
@@ -44,6 +45,13 @@ def test_copies_are_discarded_however_late_they_come(spark, tmp_path, deliver):
     assert job.discarded_copies(inbox) == 2
 
 
+def test_a_message_sent_in_a_loop_is_folded_before_the_shuffle(spark):
+    flood = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS line_id")
+    folded = fold_copies(flood.selectExpr("line_id", "-line_id AS payload"))
+    others = [(line, -line) for line in range(9000) if line % 3]
+    assert sorted(rows_of(folded)) == [(0, 0)] * 3 + others
+
+
 def test_a_stop_between_the_two_outputs_loses_and_doubles_nothing(
     spark, tmp_path, deliver, monkeypatch
 ):

@@ -1,7 +1,9 @@
 """What all streaming jobs share: the inbox, the checkpoint and exactly-once storage."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+from pyarrow import RecordBatch, compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,20 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 
+def fold_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies of a message that lie close together, without a shuffle.
+
+    Unlike the batch one, Spark's streaming deduplication does not do this first, so one task would
+    receive every copy of a message that a sender repeats in a loop.
+    """
+
+    def first_copies(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        for batch in batches:
+            yield batch.take(compute.index_in(batch["line_id"].unique(), batch["line_id"]))
+
+    return messages.mapInArrow(first_copies, messages.schema)
+
+
 class StreamJob(ABC):
     """Reads the Parquet files that land in an inbox, and keeps tables under ``folder`` current.
 
@@ -46,7 +62,7 @@ class StreamJob(ABC):
         A resend may come any time later and no line may be dropped for being late, so there is no
         watermark. The state is one id per line, held on disk by RocksDB.
         """
-        return messages.dropDuplicates(["line_id"])
+        return fold_copies(messages).dropDuplicates(["line_id"])
 
     @abstractmethod
     def store(self, label: str, batch: DataFrame) -> None:
