@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,7 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -34,10 +36,6 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        """Delete a folder with its content. Only for folders that this run made for itself."""
-        self._system.delete(self._path(folder), True)
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -52,3 +50,18 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Files):
+    """A folder of a new name under ``parent``. It goes when the application ends, or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/step-{uuid4().hex}"
+        self._folder = self._path(self.path)
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)

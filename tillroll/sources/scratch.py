@@ -1,7 +1,8 @@
 """Scratch space in the cluster's shared checkpoint folder.
 
 Intermediate results, the steps, are written there instead of cached, so they outlive any executor
-and the optimizer knows their true size. Everything of one application lies in one subfolder.
+and the optimizer knows their true size. Everything of one application lies in one subfolder, and
+its steps are removed when it ends at the latest.
 """
 
 import tempfile
@@ -12,9 +13,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.files import Files
+from tillroll.sources.files import TemporaryFolder
 
-_steps_of_job: ContextVar[list[str] | None] = ContextVar("steps_of_job", default=None)
+_steps_of_job: ContextVar[list[TemporaryFolder] | None] = ContextVar("steps_of_job", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -28,10 +29,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/tillroll-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/tillroll-{application}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def scratch_name() -> str:
@@ -42,11 +46,11 @@ def scratch_name() -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and return it as read back, with its lineage cut."""
     spark = frame.sparkSession
-    path = scratch_path(spark, "step")
-    frame.write.parquet(path)
+    step = TemporaryFolder(spark, _application_folder(spark))
     if (steps := _steps_of_job.get()) is not None:
-        steps.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+        steps.append(step)
+    frame.write.mode("append").parquet(step.path)
+    return spark.read.schema(frame.schema).parquet(step.path)
 
 
 @contextmanager
@@ -55,11 +59,11 @@ def discarding_steps(spark: SparkSession) -> Iterator[None]:
 
     For jobs that store their results elsewhere. Without it, a stream would fill the shared folder.
     """
-    steps: list[str] = []
+    steps: list[TemporaryFolder] = []
     token = _steps_of_job.set(steps)
     try:
         yield
     finally:
         _steps_of_job.reset(token)
-        for path in steps:
-            Files(spark, path).remove(path)
+        for step in steps:
+            step.remove()
