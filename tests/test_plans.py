@@ -6,12 +6,13 @@ import pytest
 
 from tests.builders import fail_once, messages, raw_lines, revisions, typed_lines
 from tests.comparison import assert_same_rows, rows_of
+from tests.conftest import session_with
 from tillroll.functions.money import money_as_double
 from tillroll.operators import marts
 from tillroll.operators.exports import HEADER
 from tillroll.operators.quality import ACCEPTED_VALUES, DataTest, run_tests
 from tillroll.plans import refresh
-from tillroll.plans.exports import ExportLoader
+from tillroll.plans.exports import ExportLoader, read_export_files
 from tillroll.plans.feed_gate import feed_tests, run_gate
 from tillroll.plans.incremental import IncrementalCleaning, extract, next_mark
 from tillroll.plans.models import DataTestError, build_models, check_models
@@ -133,6 +134,17 @@ def test_export_files_load_once_despite_a_stop(spark, tmp_path, monkeypatch):
     assert rows_of(loader.quarantine.read()) == [("a", 3, "1,2,3")]
 
 
+def test_export_files_are_numbered_line_by_line_across_splits(spark, tmp_path):
+    files = {"long.csv": [HEADER, "", *map(str, range(3000)), "", "0"], "short.csv": ["a,b"]}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("\r\n".join(texts))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
+    found = rows_of(read_export_files(session, str(tmp_path)))
+    assert sorted((Path(path).name, *record) for path, *record in found) == [
+        (name, *record) for name, texts in files.items() for record in enumerate(texts, start=1)
+    ]
+
+
 @pytest.fixture
 def ledger(spark, tmp_path):
     """Invoices 1, 2 and 3, booked in January, February and March."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import fail_once, raw_lines, typed_lines
 from tests.comparison import assert_same_rows, rows_of
+from tillroll.operators.features import coerce_types
 from tillroll.schemas import RAW_LINES
 from tillroll.sources import growing
 from tillroll.sources.files import Files
@@ -39,6 +40,15 @@ def test_typed_files_can_be_the_raw_source(spark, tmp_path):
     assert_same_rows(Source(str(tmp_path / "typed")).read(spark, RAW_LINES), raw_lines(spark, {}))
 
 
+def test_large_doubles_and_plain_dates_survive_the_way_through_text(spark):
+    odd = {"customer_id": 123456789, "unit_price": 12345678.91, "invoice_date": "2024-03-01"}
+    lines = typed_lines(spark, odd, odd | {"unit_price": 1e-7}, odd | {"unit_price": 1e300})
+    kinds = {"customer_id": "double", "invoice_date": "date"}
+    loose = lines.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+    loose.createOrReplaceTempView("loose_source")
+    assert_same_rows(coerce_types(Source("loose_source", "table").read(spark, RAW_LINES)), lines)
+
+
 def test_options_reach_the_reader(spark, tmp_path):
     raw, path = raw_lines(spark, {"description": "A, B"}), str(tmp_path / "raw")
     raw.write.csv(path, sep=";", header=True)

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tillroll import queries, schemas
 from tillroll.functions.text import REMARK_KEYWORDS
 from tillroll.plans import inspection
-from tillroll.plans.exports import ExportLoader
+from tillroll.plans.exports import ExportLoader, read_export_files
 from tillroll.plans.feed_gate import feed_tests, run_gate
 from tillroll.plans.history import run_setup
 from tillroll.plans.incremental import IncrementalCleaning
@@ -24,7 +24,7 @@ from tillroll.plans.refresh import STAGES, Refresh
 from tillroll.plans.restatement import MonthlyMart, RevisedLedger
 from tillroll.plans.upserts import CustomerTotals, DailyMart, FeedUpserts
 from tillroll.session import build_session
-from tillroll.sources.scratch import discarding_steps
+from tillroll.sources.scratch import discarding_steps, materialize
 from tillroll.sources.tables import Source
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import landing, matching, sessions, totals
@@ -117,13 +117,17 @@ def increment(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean and append the raw lines that are newer than the stored mark."""
     raw = _raw_source(args).read(spark, schemas.RAW_LINES)
     job = IncrementalCleaning(spark, args.folder)
-    job.set_aside_undated(raw)
+    if args.undated:
+        job.set_aside_undated(raw)
     return {"appended": job.run(raw, args.run_no, args.limit), "mark": job.mark}
 
 
 def exports(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Load the export files that have not been loaded yet."""
-    records = Source(args.records).read(spark, schemas.EXPORT_RECORDS)
+    if args.text:
+        records = materialize(read_export_files(spark, args.records))
+    else:
+        records = Source(args.records).read(spark, schemas.EXPORT_RECORDS)
     counts = ExportLoader(spark, args.folder).load(records).groupBy().sum("accepted", "rejected")
     return counts.toDF("accepted", "rejected").fillna(0).first().asDict()
 
@@ -221,7 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     options = command(increment, "source", "folder")
     options.add_argument("run_no", type=int)
     options.add_argument("--limit", help="the latest date to take, as 'yyyy-MM-dd HH:mm:ss'")
-    command(exports, "records", "folder")
+    options.add_argument(
+        "--undated", action="store_true", help="also set aside undated rows; reads the whole source"
+    )
+    command(exports, "records", "folder").add_argument(
+        "--text", action="store_true", help="read the CSV files themselves, not a table of records"
+    )
     command(restate, "ledger", "revisions", "folder")
     command(gate, "ledger", "batch", "failures")
     command(upsert, "ledger", "batch", "folder", mart=UPSERTED_MARTS)

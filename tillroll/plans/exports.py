@@ -5,10 +5,23 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.exports import POSITION, malformed_records, well_formed_records
 from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.running import BLOCK, running_sum
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.growing import BatchTable
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as export records. A large file is numbered split by split."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias(BLOCK),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("record_text"),
+    )
+    numbered = running_sum(lines, ["file_name"], ["place"], record_no=F.lit(1))
+    return numbered.select(*POSITION, "record_text")
+
+
 class ExportLoader:
     """A raw table, its quarantine, and a register of the files loaded with their counts.
 

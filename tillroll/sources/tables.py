@@ -4,10 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tillroll.schemas import TABLES
 from tillroll.session import prepare
@@ -25,6 +25,18 @@ def _spelling(name: str) -> str:
     return name.replace("_", "").lower()
 
 
+def _converted(own: StructField, declared: StructField) -> Column:
+    """A column under its declared name and type. Typed values become text that parses again."""
+    value, kind = F.col(own.name), own.dataType.typeName()
+    if declared.dataType == StringType() and kind in ("date", "timestamp", "timestamp_ntz"):
+        value = F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+    elif declared.dataType == StringType() and kind in ("float", "double"):
+        # From ten million up Spark writes an exponent, which a customer's number may not have.
+        plain = F.when(F.abs(value) >= 1e7, value.try_cast("decimal(38, 10)"))
+        value = F.coalesce(plain.cast("string"), value.cast("string"))
+    return value.cast(declared.dataType).alias(declared.name)
+
+
 @dataclass(frozen=True)
 class Source:
     """Where rows come from: files, a connector's table, or with format 'table' the catalog.
@@ -42,7 +54,8 @@ class Source:
         Spark reads an absent column as nulls, which cleaning would quietly turn into stand-in
         values, so the source's own columns are checked first.
         """
-        reader = prepare(spark).read.options(**_TEXT_FORMATS.get(self.format, {}) | {**self.options})
+        options = {**_TEXT_FORMATS.get(self.format, {}), **self.options}
+        reader = prepare(spark).read.options(**options)
         if self.format == "table":
             rows = reader.table(self.location)
         else:
@@ -51,9 +64,7 @@ class Source:
         scanned = StructType([self._scanned(own, declared.get(own.name)) for own in rows.schema])
         if scanned != rows.schema:
             rows = reader.schema(scanned).load(self.location)
-        return rows.select(
-            *[F.col(own).cast(each.dataType).alias(each.name) for own, each in declared.items()]
-        )
+        return rows.select(*[_converted(rows.schema[own], each) for own, each in declared.items()])
 
     def _own_names(self, found: Sequence[str], schema: StructType) -> list[str]:
         """How the source spells each declared column."""

@@ -98,7 +98,8 @@ class VersionedTable:
         folders = {label: f"data/{uuid4().hex}" for label in added}
         for label, rows in added.items():
             rows.write.parquet(f"{self.folder}/{folders[label]}")
-        self._commit(base, dropped, folders, rows.schema, notes)
+        *_, newest = added.values()
+        self._commit(base, dropped, folders, newest.schema, notes)
 
     def put(self, label: str, rows: DataFrame, **notes) -> DataFrame:
         """Add the rows as a part, in place of any with that label. Gives them as read back."""
