@@ -28,8 +28,12 @@ REMARKS = [
 COUNTRIES = ["Aldermoor", "aldermoor", "Aldermoor ", "", "Unknown", "Fjellrøy"]
 QUANTITIES = [None, 0, 1, 1, 1, 2, 2, 3, 6, -1, 2**31 - 1]
 PRICES = [0.0, 0.1, 0.3, 0.3, 1.5, 1.5, 1.5, 3.0, 3.0, 0.1234, 150.0, -1.5]
-BAD_WHOLE = ["", " 7 ", "+7", "7.9", "-6.5", "1e2", "1,000", "NaN", "+-8", "７", "9" * 20, "3000000000"]
-BAD_PRICES = ["", "tbc", "1,25", " 1.5\t", ".5", "5.", "15E-1", "1e999", "NaN", "Infinity", "1d", "-0"]
+BAD_WHOLE = [
+    "", " 7 ", "+7", "7.9", "-6.5", "1e2", "1,000", "NaN", "+-8", "７", "9" * 20, "3000000000",
+]
+BAD_PRICES = [
+    "", "tbc", "1,25", " 1.5\t", ".5", "5.", "15E-1", "1e999", "NaN", "Infinity", "1d", "-0",
+]
 BAD_DATES = [
     "", "2023-02-29 10:00:00", "2024-01-01", "2024-01-01T10:00:00", "2024-01-01 24:00:00",
     " 2024-01-01 10:00:00", "2024-1-1 10:00:00", "01/02/2025 10:00", "2025-01-01 10:00:00.5",

@@ -32,7 +32,8 @@ def allowed_values(values, share):
 
 
 def assert_tiers_follow_allowed_cuts(segments):
-    for metric, band in {"recency": "5 - r_tier", "frequency": "f_tier", "monetary": "m_tier"}.items():
+    bands = {"recency": "5 - r_tier", "frequency": "f_tier", "monetary": "m_tier"}
+    for metric, band in bands.items():
         rows = rows_of(segments.selectExpr(metric, band))
         assert all(found == 4 for value, found in rows if value is None)
         known = [(value, found) for value, found in rows if value is not None]
@@ -127,10 +128,12 @@ def test_invoice_quantiles(spark, data_dir, duck):
 def test_heavy_hitters(spark, data_dir, duck):
     found = rows_of(profiling.heavy_hitter_keys(spark, data_dir))
     for column in ("invoice_no", "stock_code", "description", "customer_id"):
-        exact = dict(duck.sql(f"SELECT {column}, count({column}) FROM raw_lines GROUP BY 1").fetchall())
+        counts = duck.sql(f"SELECT {column}, count({column}) FROM raw_lines GROUP BY 1")
+        exact = dict(counts.fetchall())
         total = sum(exact.values())
         reported = {value: (count, rows) for name, value, count, rows in found if name == column}
-        assert {value for value, count in exact.items() if count >= 0.002 * total} <= reported.keys()
+        heavy = {value for value, count in exact.items() if count >= 0.002 * total}
+        assert heavy <= reported.keys()
         for value, (count, rows) in reported.items():
             assert rows == total
             assert exact[value] >= 0.001 * total

@@ -38,7 +38,8 @@ def test_a_query_takes_parameters(run, spark, small_data, tmp_path):
 
 
 def test_a_setup_can_be_strict_and_use_its_own_keywords(run, spark, tmp_path):
-    raw, cleaned, rfm, dropped = (str(tmp_path / name) for name in ("raw", "lines", "rfm", "dropped"))
+    names = "raw", "cleaned", "rfm", "dropped"
+    raw, cleaned, rfm, dropped = (str(tmp_path / name) for name in names)
     sets = [{"invoice_no": number, "description": "TEA SET"} for number in "12"]
     raw_lines(spark, *sets, {}).write.parquet(raw)
     report = run("setup", raw, cleaned, rfm, "--strict", dropped, "--keywords", "mug")

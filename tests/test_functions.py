@@ -81,7 +81,9 @@ def test_amounts_take_halves_away_from_zero_and_hold_huge_values(spark):
 def test_money_equals_the_plain_cast_at_every_magnitude(spark):
     digits, exponent = F.hash("id") % 1_000_000, F.pmod("id", 25) - 9
     values = spark.range(200_000).select(
-        F.explode(F.array(digits * F.pow(10, exponent), F.xxhash64("id") * F.pow(10, exponent - 15)))
+        F.explode(
+            F.array(digits * F.pow(10, exponent), F.xxhash64("id") * F.pow(10, exponent - 15))
+        )
     )
     assert values.select(money(F.col("col"))).schema[0].dataType == MONEY
     assert values.where(money(F.col("col")) != F.col("col").cast(MONEY)).isEmpty()

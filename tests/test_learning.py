@@ -96,7 +96,8 @@ def test_clusters(ledger, duck, is_learnable, tmp_path):
     found = cluster_customers(ledger, str(tmp_path))
     expected = """
         SELECT customer_id,
-               ((max(max(invoice_date)) OVER ())::DATE - max(invoice_date)::DATE)::INTEGER AS recency,
+               ((max(max(invoice_date)) OVER ())::DATE - max(invoice_date)::DATE)::INTEGER
+                   AS recency,
                count(DISTINCT invoice_no) AS frequency, sum(amount)::DOUBLE AS monetary
         FROM purchases WHERE customer_id <> -1 GROUP BY 1"""
     rows = checked_rows(found, duck.sql(expected))

@@ -11,7 +11,7 @@ from tillroll.operators.revisions import revision_impact
 
 
 def test_prices_sent_in_cents_show_as_drift_of_prices_alone(spark):
-    new = typed_lines(spark, {"unit_price": 3.9}, *[{"unit_price": 200.0}] * 3, {"unit_price": None})
+    new = typed_lines(spark, *[{"unit_price": p} for p in (3.9, 200.0, 200.0, 200.0, None)])
     found = weekly_drift(new, typed_lines(spark, {})).drop("week_start")
     assert sorted(rows_of(found)) == [
         ("country", 5, 0.0, 0.0),

@@ -18,7 +18,8 @@ def allocate_with_queues(lines):
     """The allocation done the slow way: one queue of outstanding units per customer and product."""
     columns = "invoice_date", "is_correction", "invoice_no", "customer_id", "stock_code", "quantity"
     outstanding, allocated = defaultdict(deque), Counter()
-    for date, is_return, invoice, *key, quantity in sorted(rows_of(lines.select(*columns).dropna())):
+    in_order = sorted(rows_of(lines.select(*columns).dropna()))
+    for date, is_return, invoice, *key, quantity in in_order:
         queue = outstanding[tuple(key)]
         if date.year >= 2227:
             continue
@@ -51,7 +52,8 @@ def test_net_sales_take_off_what_the_queues_allocate(spark, odd_data):
     lines = marts.stg_invoices(spark, odd_data)
     sold, returned = Counter(), Counter()
     sales = lines.where("NOT is_correction AND quantity > 0 AND year(invoice_date) < 2227").dropna()
-    for *item, units in rows_of(sales.select("invoice_no", "customer_id", "stock_code", "quantity")):
+    items = sales.select("invoice_no", "customer_id", "stock_code", "quantity")
+    for *item, units in rows_of(items):
         sold[tuple(item)] += units
     for customer, code, _, invoice, units in allocate_with_queues(lines):
         returned[invoice, customer, code] += units
@@ -70,7 +72,8 @@ def test_returns_count_in_the_month_of_their_sale(spark):
         ("C5", -9, "03-02"), ("C6", -99, "12-01"), ("7", 5, "12-02"),
     ]
     lines = staged(
-        spark, *[{"invoice_no": no, "quantity": n, "invoice_date": f"2024-{d}"} for no, n, d in moves]
+        spark,
+        *[{"invoice_no": no, "quantity": n, "invoice_date": f"2024-{d}"} for no, n, d in moves],
     )
     assert sorted(rows_of(netting.returns_by_sale_month(lines))) == [
         ("2024-01", 10, 1, 3, 10, 10, 1.0),
@@ -89,7 +92,9 @@ def test_later_sales_never_cover_an_early_return(spark):
         ],
     )
     found = {row[2:] for row in rows_of(allocation.allocate_returns(lines))}
-    assert found == {("C1", None, 2), ("C4", "2", 3), ("C4", "3", 1), ("C4", None, 1), ("C6", "5", 1)}
+    assert found == {
+        ("C1", None, 2), ("C4", "2", 3), ("C4", "3", 1), ("C4", None, 1), ("C6", "5", 1),
+    }
 
 
 @pytest.fixture

@@ -105,7 +105,8 @@ def test_one_row_is_repeated_across_tasks(spark):
     times = {"none": 0, "null": None, "once": 1, "edge": expansion.CHUNK + 1, "hot": 500_000}
     rows = small_frame(spark, times.items(), "name string, times bigint")
     repeated = expansion.repeat_rows(rows, "times")
-    found = repeated.groupBy("name").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
+    measures = F.count("*"), F.count_distinct("copy_no"), F.max("copy_no")
+    found = repeated.groupBy("name").agg(*measures)
     assert set(rows_of(found)) == {(name, n, n, n) for name, n in times.items() if n}
     assert largest_share(repeated) < 1 / 4
 
@@ -135,7 +136,8 @@ def test_exact_quantiles_are_the_values_at_their_ranks(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     shares = {"low": Fraction(1, 4), "middle": Fraction(1, 2), "top": Fraction(1)}
-    found = exact_quantiles(small_frame(spark, rows, "name string, x double"), ["name"], "x", shares)
+    frame = small_frame(spark, rows, "name string, x double")
+    found = exact_quantiles(frame, ["name"], "x", shares)
     assert set(rows_of(found)) == {
         (name, len(xs), *[sorted(xs)[math.ceil(q * len(xs)) - 1] for q in shares.values()])
         for name, xs in groups.items()

@@ -24,8 +24,9 @@ def compare(spark, name, data_dir):
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """The selected cases, started side by side: on tables this small, one leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    """The selected cases, started side by side: on such small tables one leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(

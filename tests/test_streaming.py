@@ -118,7 +118,8 @@ def test_a_return_may_arrive_before_its_sale(spark, tmp_path, deliver):
     deliver(job, messages(spark, *refunds))
     deliver(job, messages(spark, {}, refund | {"line_id": 5}), twice=True)
     deliver(job, messages(spark, {}))
-    assert sorted(rows_of(job.result().select("sale_line_id", "return_line_id"))) == [(1, 2), (1, 5)]
+    pairs = job.result().select("sale_line_id", "return_line_id")
+    assert sorted(rows_of(pairs)) == [(1, 2), (1, 5)]
 
 
 def test_a_late_line_joins_two_sessions(spark, tmp_path, deliver):

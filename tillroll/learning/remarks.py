@@ -44,7 +44,7 @@ def _descriptions(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
 def classify_remarks(verdicts: DataFrame, lines: DataFrame, folder: str) -> Outcome:
     """Score every description of the lines and the verdicts with a logistic model of its text.
 
-    A fifth of the labelled texts, drawn by hash, is held out to compare the model with the keywords.
+    A fifth of the labelled texts, drawn by hash, is held out to compare model and keywords.
     """
     texts = materialize(_descriptions(verdicts, lines))
     is_labelled, lot = F.isnotnull("verdict"), F.hash("description")

@@ -30,7 +30,8 @@ def _track_record(lines: DataFrame, key: str, name: str) -> DataFrame:
         .select(
             key,
             "month",
-            *[F.sum(count).over(earlier).alias(f"{name}_{count}") for count in ("sold", "returned")],
+            F.sum("sold").over(earlier).alias(f"{name}_sold"),
+            F.sum("returned").over(earlier).alias(f"{name}_returned"),
         )
     )
 

@@ -96,5 +96,10 @@ def _covered_events(staged: DataFrame, key: list[str]) -> DataFrame:
     start = F.when(is_return, F.col("returned") - F.col("lost_before")).otherwise(F.col("sold"))
     end = F.when(is_return, F.col("returned") - F.col("lost")).otherwise(F.col("sold"))
     return tracked.select(
-        *key, "invoice_no", "is_correction", "units", (start - units).alias("start"), end.alias("end")
+        *key,
+        "invoice_no",
+        "is_correction",
+        "units",
+        (start - units).alias("start"),
+        end.alias("end"),
     )

@@ -97,7 +97,8 @@ def repair_losses(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -
             F.sum(F.when(is_priced, line_amount())).alias("amount"),
         )
     ).withColumn("keyed", F.struct("stock_code", "description"))
-    is_dropped, priced, name = F.isnotnull("drop_reason"), F.col("priced"), F.col("keyed.description")
+    priced, name = F.col("priced"), F.col("keyed.description")
+    is_dropped = F.isnotnull("drop_reason")
     by_lines = F.when(is_dropped & name.isNotNull(), F.struct(-priced, name))
     return money_as_double(
         trace_repair(names, keywords)

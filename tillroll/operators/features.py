@@ -9,7 +9,7 @@ from tillroll.schemas import LINE_TYPES
 
 
 def coerce_types(lines: DataFrame) -> DataFrame:
-    """Parse the number and date columns, with null for bad text. Typed columns keep their values."""
+    """Parse the number and date columns, with null for bad text. Typed ones keep their values."""
     found = dict(lines.dtypes)
     typed = {
         name: parse(F.col(name)) if found[name] == "string" else F.col(name).cast(LINE_TYPES[name])

@@ -55,7 +55,8 @@ def feed_latency(feed: DataFrame) -> DataFrame:
     counts = delays.groupBy("sent_date").agg(
         F.count("*").alias("line_count"),
         F.sum("resends").alias("resends"),
-        *[F.count_if(F.col("timeliness") == kind).alias(f"{kind}_lines") for kind in (LATE, UNDATED)],
+        F.count_if(F.col("timeliness") == LATE).alias("late_lines"),
+        F.count_if(F.col("timeliness") == UNDATED).alias("undated_lines"),
     )
     quantiles = exact_quantiles(delays, ["sent_date"], "delay", DELAY_QUANTILES).drop("n")
     return counts.join(quantiles, "sent_date", "left")

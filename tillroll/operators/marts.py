@@ -88,7 +88,7 @@ def customers_mart(orders: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def invoices_mart(orders: DataFrame) -> DataFrame:
-    """``order_totals`` as a report. ``unique_items`` counts lines with a code, not distinct codes."""
+    """``order_totals`` as a report. ``unique_items`` counts coded lines, not distinct codes."""
     names = {"coded_lines": "unique_items", "units": "total_items", "amount": "invoice_total"}
     return money_as_double(orders.withColumnsRenamed(names))
 

@@ -35,7 +35,7 @@ _LINE = (*LINE_COLUMNS, "sales_amount", "is_correction", "value")
 
 
 def _open_days(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key and side, the days on which a partner is left, and the ``earlier`` lines of that side."""
+    """Per key and side, the days on which a partner is left, with that side's ``earlier`` lines."""
     count, is_return = F.col("count"), F.col("is_correction")
     returned = lines.where(is_return).select(*key).distinct()
     both_sides = Window.partitionBy(*key)

@@ -120,7 +120,7 @@ def sales_gaps(lines: DataFrame, min_missed: float = 7.0, min_history: int = 10)
     """The silences that are too long for a product's pace: likely stock-outs and delistings.
 
     Only days on which the shop sold something count. ``missed_days`` is on how many of the silent
-    ones the product would have sold at its pace so far; 7 or more come by chance once in a thousand.
+    ones the product would have sold at its pace so far. Chance alone gives 7 once in a thousand.
     A silence that still lasts has no ``next_sold``.
     """
     day, day_no = F.col("day"), F.col("day_no")

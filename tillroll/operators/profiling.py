@@ -18,7 +18,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
     Values are counted first, so each distinct text is parsed and measured only once.
     """
     name, value, count = F.col("column_name"), F.col("value"), F.col("count")
-    counts = raw.unpivot([], list(LINE_COLUMNS), "column_name", "value").groupBy(name, value).count()
+    cells = raw.unpivot([], list(LINE_COLUMNS), "column_name", "value")
+    counts = cells.groupBy(name, value).count()
     # An empty entry for each column keeps it in the report even if there are no lines.
     entries = [(column, None, 0) for column in LINE_COLUMNS]
     counts = counts.unionByName(

@@ -77,13 +77,12 @@ def run_tests(rows: DataFrame, tests: Sequence[DataTest], by: Sequence[str] = ()
 
 def failing_rows(rows: DataFrame, tests: Sequence[DataTest], by: Sequence[str] = ()) -> DataFrame:
     """Every row once for each test that it fails, with that test's column and kind."""
-    failing = [
-        lookup_join(rows, _offending_values(rows, test, by), [*by, test.column], "left_semi").select(
-            *rows.columns, *test.labels()
-        )
-        for test in tests
-        if test.kind != NOT_NULL
-    ]
+
+    def offenders(test: DataTest) -> DataFrame:
+        values, on = _offending_values(rows, test, by), [*by, test.column]
+        return lookup_join(rows, values, on, "left_semi").select(*rows.columns, *test.labels())
+
+    failing = [offenders(test) for test in tests if test.kind != NOT_NULL]
     gaps = [
         F.when(F.isnull(test.column), F.struct(*test.labels()))
         for test in tests

@@ -73,14 +73,15 @@ def monthly_kpis(lines: DataFrame) -> DataFrame:
     )
     report, then = months, F.col("then")
     for name, distance in {"growth_on_month": 1, "growth_on_year": 12}.items():
-        earlier = months.select(F.add_months("month", distance), "net_revenue").toDF("month", "then")
+        shifted = F.add_months("month", distance).alias("month")
+        earlier = months.select(shifted, F.col("net_revenue").alias("then"))
         growth = ratio(F.col("net_revenue") - then, F.abs(then))
         report = report.join(earlier, "month", "left").withColumn(name, growth).drop("then")
     return report.withColumn("month", sale_month("month")).withColumnRenamed("month", "sale_month")
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
-    """Exact net revenue of each country on every day from its first to its last, 0 on quiet ones."""
+    """Exact net revenue of each country on every day from its first to its last; 0 if quiet."""
     day, revenue = F.col("sale_date"), F.col("revenue")
     next_day = F.lead(day).over(Window.partitionBy("country").orderBy(day))
     return (

@@ -125,7 +125,7 @@ def _band(metric: str, cuts: Cuts) -> Column:
 def score(metrics: DataFrame, cuts: Cuts) -> DataFrame:
     """Add the three tiers (4 is best), the score that joins them, and the segment."""
     segment_of_score = F.create_map(
-        *[F.lit(text) for name, codes in SEGMENTS.items() for code in codes for text in (code, name)]
+        *[F.lit(text) for name in SEGMENTS for code in SEGMENTS[name] for text in (code, name)]
     )
     tiers = {
         "r_tier": 5 - _band("recency", cuts),

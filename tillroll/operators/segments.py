@@ -100,7 +100,8 @@ def _snapshots(lines: DataFrame, period: Column, periods: Sequence[int]) -> Data
     )
     held = F.explode(F.sequence("period", F.col("next_change") - 1))
     metrics = states.withColumn("period", held).where(F.col("period").isin(list(periods)))
-    cuts = rfm.exact_cuts(metrics, ["period"]).select("period", F.struct(*rfm.METRICS).alias("cuts"))
+    cuts = rfm.exact_cuts(metrics, ["period"])
+    cuts = cuts.select("period", F.struct(*rfm.METRICS).alias("cuts"))
     own_cuts = {
         name: [F.col(f"cuts.{name}")[index] for index in range(len(rfm.QUARTILES))]
         for name in rfm.METRICS

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_known
 from tillroll.operators.products import product_purchases
-from tillroll.scaling.expansion import spread
+from tillroll.scaling.expansion import spread, spread_groups
 from tillroll.scaling.joins import lookup_join
 from tillroll.scaling.pairs import co_occurrences
 from tillroll.sources.scratch import materialize
@@ -22,8 +22,6 @@ CHANCE_SIMILARITY = 0.05
 MIN_HASHES_PER_BAND = 4
 # Bands that are computed side by side, since finding a group costs more than a few hashes.
 BANDS_PER_SHEET = 8
-# Hashing keeps a customer in one task, but cuts a large account into pieces of this many products.
-PRODUCTS_PER_PIECE = 1000
 
 
 def band_layout(customers: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -50,7 +48,6 @@ def _assortments(bought: DataFrame, min_products: int) -> DataFrame:
 
 def _candidates(bought: DataFrame, bands: int, hashes: int, threshold: float) -> DataFrame:
     """The distinct pairs that agree in a band, as ``a`` with the fewer products and ``b``."""
-    piece = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("size") / PRODUCTS_PER_PIECE))
     sheets = F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_SHEET)))
     minima = [
         F.min(F.xxhash64(F.col("draw").bitwiseXOR(index)))
@@ -58,12 +55,13 @@ def _candidates(bought: DataFrame, bands: int, hashes: int, threshold: float) ->
     ]
     keys = [F.xxhash64(*minima[band::BANDS_PER_SHEET]) for band in range(BANDS_PER_SHEET)]
     buckets = materialize(
-        spread(bought, "customer_id", piece)
+        spread_groups(bought, "customer_id", "stock_code", "size")
         .withColumn("sheet", F.explode(sheets))
         .withColumn("draw", F.xxhash64("stock_code", "sheet"))
         .groupBy("size", "customer_id", "sheet")
         .agg(F.array(*keys).alias("keys"))
-        .select(F.explode("keys").alias("bucket"), F.struct("size", "customer_id").alias("customer"))
+        .select(F.explode("keys"), F.struct("size", "customer_id"))
+        .toDF("bucket", "customer")
     )
     # Nearly every bucket holds one customer only, and is left out before the pairing.
     shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
@@ -76,7 +74,7 @@ def _candidates(bought: DataFrame, bands: int, hashes: int, threshold: float) ->
 
 
 def _compared(candidates: DataFrame, bought: DataFrame) -> DataFrame:
-    """The exact figures of the candidates, by looking up the smaller one's products in the other's."""
+    """Exact figures of the candidates: the smaller one's products are looked up in the other's."""
     by_smaller = materialize(candidates.withColumn("customer_id", F.col("a.customer_id")))
     shared = F.count("*")
     return (

@@ -28,7 +28,9 @@ class LostLinesError(RuntimeError):
     """Cleaned and quarantined lines do not add up to the input."""
 
 
-def store_cleaned(raw: DataFrame, path: str, keywords: Sequence[str] = REMARK_KEYWORDS) -> DataFrame:
+def store_cleaned(
+    raw: DataFrame, path: str, keywords: Sequence[str] = REMARK_KEYWORDS
+) -> DataFrame:
     """Replace a folder by the cleaned lines with their features, and give them as read back."""
     with discarding_steps(raw.sparkSession):
         return store(clean_lines(raw, keywords), path)

@@ -50,7 +50,7 @@ def ingest_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and revenue that the revisions would change in each month, before they are merged."""
+    """The lines and revenue that the revisions would change in each month, without merging them."""
     booked = read_table(spark, data_dir, "ledger_lines")
     return revisions.revision_impact(booked, read_table(spark, data_dir, "invoice_revisions"))
 

@@ -61,7 +61,7 @@ def remark_term_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock losses and finds in the remark lines that cleaning discards, by product and reason."""
+    """Stock losses and finds in the remark lines that cleaning discards, by product and reason."""
     terms = read_table(spark, data_dir, "remark_terms")
     return remarks.stock_write_offs(coerce_types(spark, data_dir), terms)
 
@@ -79,6 +79,6 @@ def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week, how far the feed's countries, hours, quantities and prices are from the ledger's."""
+    """Per week, how far the feed's countries, hours, quantities and prices are from the usual."""
     lines = read_table(spark, data_dir, "feed_lines").distinct()
     return drift.weekly_drift(lines, read_table(spark, data_dir, "ledger_lines"))

@@ -13,7 +13,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, order value, refund and guest shares of each month, with growth on month and year."""
+    """Each month's revenue, order value, refund and guest shares, and growth on month and year."""
     return reports.monthly_kpis(read_table(spark, data_dir, "ledger_lines"))
 
 

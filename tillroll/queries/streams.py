@@ -34,7 +34,7 @@ def stream_dedup_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed with missing customers, countries, descriptions and prices filled from the ledger."""
+    """The feed with missing customers, countries, names and prices filled from the ledger."""
     job = HistoryFill(spark, scratch_path(spark, "fill"))
     job.book(read_table(spark, data_dir, "ledger_lines"))
     return _final_table(job, data_dir)

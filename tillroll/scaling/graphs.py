@@ -51,7 +51,7 @@ def connected_components(members: DataFrame, node: str, group: str) -> DataFrame
 
 
 def _directed_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Both directions of each link between node ids, with the ``share`` of score that it carries."""
+    """Both directions of each link between node ids, with the ``share`` of score it carries."""
     tally = sampled_tally(links)
     for end in "ab":
         known = nodes.select("node", F.struct("id", "pieces", "strength")).toDF(end, f"at_{end}")

@@ -23,7 +23,8 @@ _STATE_SETTINGS = {
 # On a local disk, Hadoop's default way of renaming starts several processes per checkpoint file.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     )
 }
 
