@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,8 @@ def run(spark, capsys):
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in ready_made_queries().values())
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- `(\w+)`", guide, re.MULTILINE)) == set(ready_made_queries())
 
 
 def test_a_query_is_written_to_a_folder(run, small_data, tmp_path):
