@@ -75,3 +75,8 @@ def test_exports_are_loaded_once(run, odd_data, tmp_path):
 def test_a_stream_that_starts_from_history_asks_for_it(run, tmp_path):
     with pytest.raises(SystemExit, match="--ledger"):
         run("stream", "customer-rfm", tmp_path / "inbox", tmp_path / "job")
+
+
+def test_the_landing_stream_reports_its_discarded_copies(run, spark, tmp_path):
+    messages(spark, {}, {}, {}, {"line_id": 2}).write.parquet(str(tmp_path / "inbox"))
+    assert run("stream", "landing", tmp_path / "inbox", tmp_path / "job")["discarded_copies"] == 2

@@ -18,7 +18,7 @@ from tillroll.plans.incremental import IncrementalCleaning, extract, next_mark
 from tillroll.plans.models import DataTestError, build_models, check_models
 from tillroll.plans.restatement import MonthlyMart, RevisedLedger
 from tillroll.plans.upserts import CustomerTotals, DailyMart, FeedUpserts
-from tillroll.schemas import EXPORT_RECORDS
+from tillroll.schemas import EXPORT_RECORDS, RAW_LINES
 from tillroll.sources.files import Files
 from tillroll.sources.growing import KeyedTable
 from tillroll.sources.scratch import scratch_name
@@ -94,6 +94,17 @@ def test_the_mark_reaches_the_file_scan(spark, small_data, capsys):
     assert "GreaterThan(invoice_date,2025-01-01 00:00:00)" in capsys.readouterr().out
 
 
+def test_the_mark_reaches_a_typed_source_and_keeps_its_fraction(spark, tmp_path, capsys):
+    dates = ["2024-01-01 10:00:00.250", "2024-01-01 10:00:00.500", None]
+    typed_lines(spark, *[{"invoice_date": d} for d in dates]).write.parquet(str(tmp_path / "typed"))
+    raw = Source(str(tmp_path / "typed")).read(spark, RAW_LINES, keep_times=True)
+    extracted = extract(raw, after=dates[0])
+    extracted.explain("formatted")
+    assert "GreaterThan(invoice_date," in capsys.readouterr().out
+    assert (extracted.count(), next_mark(extracted)) == (1, "2024-01-01 10:00:00.5")
+    assert extract(raw, after=next_mark(extracted)).isEmpty()
+
+
 def test_an_extract_starts_strictly_after_its_mark(spark):
     dates = ["2024-01-01 10:00:00", "2024-01-01 10:00:01", "2024-02-30 10:00:00", "soon", None]
     extracted = extract(raw_lines(spark, *[{"invoice_date": d} for d in dates]), after=dates[0])

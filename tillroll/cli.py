@@ -115,7 +115,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def increment(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean and append the raw lines that are newer than the stored mark."""
-    raw = _raw_source(args).read(spark, schemas.RAW_LINES)
+    raw = _raw_source(args).read(spark, schemas.RAW_LINES, keep_times=True)
     job = IncrementalCleaning(spark, args.folder)
     if args.undated:
         job.set_aside_undated(raw)
@@ -169,7 +169,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
         job.book(Source(args.ledger).read(spark, schemas.LEDGER_LINES))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(args.inbox, args.files_per_batch, **trigger).awaitTermination()
-    return {"folder": args.folder}
+    report = {"folder": args.folder}
+    if isinstance(job, landing.LineLanding):
+        report["discarded_copies"] = job.discarded_copies(args.inbox)
+    return report
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> dict:

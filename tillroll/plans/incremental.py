@@ -1,11 +1,11 @@
 """Extracting and cleaning only the raw lines that are newer than a mark.
 
-Marks are UTC times written as 'yyyy-MM-dd HH:mm:ss'.
+Marks are UTC times written as 'yyyy-MM-dd HH:mm:ss', with a fraction if a typed source has one.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_timestamp
@@ -18,25 +18,32 @@ from tillroll.sources.versioned import VersionedTable
 
 
 def _checked(mark: str) -> str:
-    return datetime.strptime(mark, "%Y-%m-%d %H:%M:%S").isoformat(sep=" ")
+    pattern = "%Y-%m-%d %H:%M:%S.%f" if "." in mark else "%Y-%m-%d %H:%M:%S"
+    return datetime.strptime(mark, pattern).isoformat(sep=" ")
+
+
+def _has_date(raw: DataFrame) -> Column:
+    date = F.col("invoice_date")
+    is_text = dict(raw.dtypes)["invoice_date"] == "string"
+    return (parse_timestamp(date) if is_text else date).isNotNull()
 
 
 def extract(raw: DataFrame, after: str | None, through: str | None = None) -> DataFrame:
     """The raw rows with a well-formed date after one mark and up to another; None means no bound.
 
-    Such dates sort as text, so the bounds are compared as text and reach the file scan.
+    Such dates sort as text just as they do as times, so in either type the bounds reach the scan.
     """
     date = F.col("invoice_date")
     if after is not None:
         raw = raw.where(date > _checked(after))
     if through is not None:
         raw = raw.where(date <= _checked(through))
-    return raw.where(parse_timestamp(date).isNotNull())
+    return raw.where(_has_date(raw))
 
 
 def next_mark(extracted: DataFrame) -> str | None:
     """The latest date of an extract; None if it is empty."""
-    return extracted.agg(F.max("invoice_date")).first()[0]
+    return extracted.agg(F.max("invoice_date").cast("string")).first()[0]
 
 
 class IncrementalCleaning:
@@ -69,7 +76,7 @@ class IncrementalCleaning:
 
     def set_aside_undated(self, raw: DataFrame) -> None:
         """Store the rows that belong to no batch. Unlike a run, this reads all of ``raw``."""
-        self.undated.put("all", raw.where(parse_timestamp(F.col("invoice_date")).isNull()))
+        self.undated.put("all", raw.where(~_has_date(raw)))
 
     def lines(self) -> DataFrame:
         """The cleaned lines so far, each with the ``run_no`` that added it."""

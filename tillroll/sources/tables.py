@@ -15,6 +15,7 @@ from tillroll.sources.files import Files
 
 # Formats without types of their own, and the options that make them read standard files.
 _TEXT_FORMATS = {"csv": {"header": "true", "escape": '"', "enforceSchema": "false"}, "json": {}}
+_TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 
 class MissingColumnsError(ValueError):
@@ -28,7 +29,7 @@ def _spelling(name: str) -> str:
 def _converted(own: StructField, declared: StructField) -> Column:
     """A column under its declared name and type. Typed values become text that parses again."""
     value, kind = F.col(own.name), own.dataType.typeName()
-    if declared.dataType == StringType() and kind in ("date", "timestamp", "timestamp_ntz"):
+    if declared.dataType == StringType() and kind in _TIME_TYPES:
         value = F.date_format(value, "yyyy-MM-dd HH:mm:ss")
     elif declared.dataType == StringType() and kind in ("float", "double"):
         # From ten million up Spark writes an exponent, which a customer's number may not have.
@@ -48,11 +49,12 @@ class Source:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType, keep_times: bool = False) -> DataFrame:
         """The declared columns with their declared types. ``InvoiceNo`` passes for ``invoice_no``.
 
         Spark reads an absent column as nulls, which cleaning would quietly turn into stand-in
-        values, so the source's own columns are checked first.
+        values, so the source's own columns are checked first. With ``keep_times``, a column that is
+        a time in the source stays one, so that a filter on it can reach the source.
         """
         options = {**_TEXT_FORMATS.get(self.format, {}), **self.options}
         reader = prepare(spark).read.options(**options)
@@ -61,6 +63,9 @@ class Source:
         else:
             rows = reader.format(self.format).load(self.location)
         declared = dict(zip(self._own_names(rows.columns, schema), schema))
+        for own, each in declared.items():
+            if keep_times and rows.schema[own].dataType.typeName() in _TIME_TYPES:
+                declared[own] = StructField(each.name, TimestampType())
         scanned = StructType([self._scanned(own, declared.get(own.name)) for own in rows.schema])
         if scanned != rows.schema:
             rows = reader.schema(scanned).load(self.location)

@@ -62,7 +62,7 @@ class LineLanding(StreamJob):
     def discarded_copies(self, inbox: str) -> int:
         """How many messages of a drained inbox were resends, over all runs of the job."""
         received = self.spark.read.schema(self.schema).parquet(inbox, recursiveFileLookup=True)
-        return received.count() - self.result().count()
+        return received.count() - self.result().count() if self._lines.version else 0
 
 
 class HistoryFill(StreamJob):
