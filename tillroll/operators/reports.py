@@ -3,7 +3,7 @@
 Lines are aggregated before any window, so a window holds at most one row per calendar day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import (
@@ -25,32 +25,43 @@ DAYS_TO_YEAR_AGO = 364
 
 
 def sales_cube(lines: DataFrame) -> DataFrame:
-    """Orders, customers, sales and returns by country and month, with all subtotals."""
-    amount = F.col("amount")
-    customer = F.when(is_known("customer_id"), F.col("customer_id"))
-    measures = {
-        "orders_count": F.count_distinct(F.when(~is_correction(), F.col("invoice_no"))),
-        "unique_customers": F.count_distinct(customer),
-        "gross_revenue": F.sum(F.when(~is_correction(), amount)),
-        "return_amount": F.sum(F.when(is_correction(), amount)),
-        "net_revenue": F.sum(amount),
-    }
+    """Orders, customers, sales and returns by country and month, with all subtotals.
+
+    Orders and customers get a cube each: both distinct counts in one would make Spark expand every
+    order twelvefold instead of fourfold.
+    """
+    amount, customer = F.col("amount"), F.col("customer_id")
     grains = F.array(*map(F.lit, ("country_month", "country", "month", "total")))
-    cells = (
-        order_totals(lines.where(is_dated()))
-        .withColumn("sale_month", sale_month())
-        .cube("country", "sale_month")
-        .agg(
+
+    def cube(rows: DataFrame, **measures: Column) -> DataFrame:
+        return rows.cube("country", "sale_month").agg(
             grains[F.grouping_id().cast("int")].alias("grain"),
             *[measure.alias(name) for name, measure in measures.items()],
         )
+
+    dated = lines.where(is_dated())
+    sales = cube(
+        order_totals(dated).withColumn("sale_month", sale_month()),
+        orders_count=F.count_distinct(F.when(~is_correction(), F.col("invoice_no"))),
+        gross_revenue=F.sum(F.when(~is_correction(), amount)),
+        return_amount=F.sum(F.when(is_correction(), amount)),
+    )
+    buyers = cube(
+        dated.where(is_known("customer_id"))
+        .select("country", F.trunc("invoice_date", "month").alias("month"), customer)
+        .distinct()
+        .withColumn("sale_month", sale_month("month")),
+        unique_customers=F.count_distinct(customer),
     )
     # Spark's cube has no total row if there are no lines.
     empty_total = small_frame(lines.sparkSession, [("total",)], "grain string")
+    measures = ("orders_count", "unique_customers", "gross_revenue", "return_amount")
     return money_as_double(
-        cells.unionByName(empty_total, allowMissingColumns=True)
+        sales.unionByName(buyers, allowMissingColumns=True)
+        .unionByName(empty_total, allowMissingColumns=True)
         .groupBy("grain", "country", "sale_month")
         .agg(*[sum_or_zero(name).alias(name) for name in measures])
+        .withColumn("net_revenue", F.col("gross_revenue") + F.col("return_amount"))
     )
 
 

@@ -53,9 +53,10 @@ def weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
             return frame, True
         frame = materialize(frame)
     size = planned_size(frame)
-    return frame, size <= limit and (
-        size < MIN_TASK_BYTES or decoded_size(frame) <= limit * MAX_EXPANSION
-    )
+    if MIN_TASK_BYTES <= size <= limit and decoded_size(frame) > limit * MAX_EXPANSION:
+        # Without the hint, Spark would go by the size on disk and broadcast it all the same.
+        return frame.hint("merge"), False
+    return frame, size <= limit
 
 
 def fan_out(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Defaults that a session may overrule. With this one, a shuffle join skips sorting its large side
+# whenever every partition of the other side turns out to be small.
+PREFERRED_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
 # Savings on planning and code generation that can only be chosen when a session starts.
 START_SETTINGS = {
     # Recording the Python call site of every column costs several calls into the JVM.
@@ -29,12 +32,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the library's settings to a session that was started elsewhere."""
+    for name, value in (_not_chosen(spark, PREFERRED_SETTINGS) | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
+def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a wide stage: the session's shuffle partitions if set, else the cluster's cores."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -44,9 +51,9 @@ def task_count(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    unset = _not_chosen(spark, settings)
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
