@@ -106,6 +106,16 @@ def test_a_change_that_stops_before_its_commit_is_invisible(spark, tmp_path, mon
     assert rows_of(table.read()) == [("a", 9)]
 
 
+def test_only_replaced_folders_are_reported_as_unused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.put_partitions(F.col("key"), pairs(spark, ("a", 1), ("b", 2)), replacing=[])
+    table.put("c", pairs(spark, ("c", 3)))
+    earlier = table.parts()
+    assert table.unused_folders() == []
+    table.replace(["c"], {"a": pairs(spark, ("a", 4))})
+    assert table.unused_folders() == sorted(f"{tmp_path}/{earlier[label]}" for label in "ac")
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     log.add({"by": "first"}, after=0)

@@ -6,6 +6,7 @@ is rewritten or removed in place. One job at a time may write to a table.
 """
 
 import json
+import posixpath
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 from uuid import uuid4
@@ -77,6 +78,18 @@ class VersionedTable:
         differences = self.parts(version).items() ^ self.parts().items()
         return sorted({label for label, _ in differences})
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced, or never published. Ask while no job writes the table.
+
+        They are not removed here, because a running query may still read an earlier version.
+        """
+        files, used = Files(self.spark, self.folder), set(self.parts().values())
+        partly_used = {posixpath.dirname(part) for part in used}
+        found = {f"data/{name}" for name in files.names(f"{self.folder}/data")}
+        for part in found & partly_used:
+            found |= {f"{part}/{name}" for name in files.names(f"{self.folder}/{part}")}
+        return [f"{self.folder}/{part}" for part in sorted(found - used - partly_used)]
+
     def read(self, labels: Collection[str] | None = None, without: str | None = None) -> DataFrame:
         """The current rows, optionally only those of some labels, or without those of one."""
         record = self._log.read()
