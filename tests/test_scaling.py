@@ -16,7 +16,7 @@ from tillroll.scaling import expansion, graphs, pairs, running, sizes
 from tillroll.scaling.joins import lookup_join, salted_join, split_by_match
 from tillroll.scaling.quantiles import exact_quantiles
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import read_table, small_frame
+from tillroll.sources.tables import small_frame
 
 
 def skewed(spark, size=6000):
@@ -65,20 +65,16 @@ def test_a_tally_names_the_hot_keys_in_place_of_a_scan(shuffling_spark):
     assert largest_share(joined) < 1 / 4
 
 
-def test_only_an_input_of_middling_size_is_fanned_out(spark, small_data, large_data, monkeypatch):
-    tiny, middling = (read_table(spark, data, "ledger_lines") for data in (small_data, large_data))
-    assert sizes.fan_out(tiny) is tiny
-    assert largest_share(sizes.fan_out(middling)) < 1 / 4
-    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", sizes.planned_size(middling))
-    assert sizes.fan_out(middling) is middling
-
-
-def test_a_lookup_that_is_small_on_disk_only_is_not_broadcast(spark, capsys):
-    keys = spark.range(100_000).select(F.xxhash64("id").alias("key"))
-    slim, bulky = (materialize(keys.withColumn("text", F.lit("x" * n))) for n in (1, 5000))
-    assert sizes.planned_size(bulky) < 2 * sizes.planned_size(slim)
+@pytest.mark.parametrize("is_filtered", [False, True])
+@pytest.mark.parametrize("rows, width", [(100_000, 5000), (1000, 500_000)])
+def test_a_lookup_that_is_small_on_disk_only_is_not_broadcast(
+    spark, capsys, rows, width, is_filtered
+):
+    keys = spark.range(rows, numPartitions=2).select(F.xxhash64("id").alias("key"))
+    slim, bulky = (materialize(keys.withColumn("text", F.lit("x" * n))) for n in (1, width))
+    assert sizes.planned_size(bulky) < sizes.planned_size(slim) + 200_000
     for lookup, join in [(slim, "BroadcastHashJoin"), (bulky, "SortMergeJoin")]:
-        lookup_join(keys, lookup, ["key"]).explain()
+        lookup_join(keys, lookup.where("key <> 0") if is_filtered else lookup, ["key"]).explain()
         assert join in capsys.readouterr().out
 
 

@@ -23,7 +23,6 @@ from tillroll.operators import fills
 from tillroll.operators.descriptions import NO_DESCRIPTION, trace_repair
 from tillroll.operators.features import add_sales_features, coerce_types
 from tillroll.scaling.joins import lookup_join
-from tillroll.scaling.sizes import fan_out
 from tillroll.schemas import HEADER_COLUMNS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
@@ -86,7 +85,7 @@ class Cleaning:
 
     def lines(self) -> DataFrame:
         """The cleaned lines with both flags. Columns beyond the line columns pass through."""
-        typed = coerce_types(fan_out(self._raw)).withColumn("is_special_code", is_special_code())
+        typed = coerce_types(self._raw).withColumn("is_special_code", is_special_code())
         repaired = (
             self._with_verdicts(typed)
             .where(F.isnull("drop_reason"))

@@ -1,19 +1,18 @@
-"""How large a frame is, and what follows from that."""
+"""How large a frame is, and whether it can be broadcast."""
 
-from pyspark.sql import Column, DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillroll.session import task_count
 from tillroll.sources.scratch import materialize
 
-# Spark gives a task at least 4 MB of input, so an input below this size leaves most cores idle.
-SMALL_INPUT_BYTES = 12 * 2**20
-# Less compressed input than this is not worth a task of its own, nor a job to weigh it.
-MIN_TASK_BYTES = 2**18
 # In memory, a broadcast may take this many times the size that is allowed on disk.
 MAX_EXPANSION = 16
 
+_decoded_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def planned_size(frame: DataFrame) -> int:
     """The optimizer's estimate in bytes: the size on disk for stored rows, else a high guess."""
@@ -30,42 +29,37 @@ def _is_stored(frame: DataFrame) -> bool:
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
-    if isinstance(kind, (StringType, ArrayType)):
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
         return F.zeroifnull(F.octet_length(value.cast("string"))) + 16
     return F.lit(8)
 
 
-def decoded_size(frame: DataFrame) -> int:
-    """The bytes that the rows take in memory, counted by a job."""
-    return frame.agg(F.sum(_bytes_of(F.struct("*"), frame.schema))).first()[0] or 0
+def _measured(frame: DataFrame, is_stored: bool) -> DataFrame:
+    """The stored frame, with the bytes that its rows take in memory counted on the way."""
+    counter = Observation()
+    counted = frame.observe(counter, F.sum(_bytes_of(F.struct("*"), frame.schema)).alias("bytes"))
+    if is_stored:
+        counted.write.format("noop").mode("append").save()
+    else:
+        frame = materialize(counted)
+    _decoded_sizes[frame] = counter.get["bytes"] or 0
+    return frame
 
 
 def weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
     """The frame, written out if need be, and whether it is small enough to broadcast.
 
-    A summary is assumed to be as large as the files it comes from. Unless even that is within the
-    session's ``autoBroadcastJoinThreshold``, it is written out, which reveals its size on disk.
-    Parquet packs repeated text into almost nothing, so the size in memory is then checked too.
+    Its files must be within the session's ``autoBroadcastJoinThreshold``. Parquet packs repeated
+    text into almost nothing, so its size in memory is always measured too. No estimate is trusted.
     """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if not _is_stored(frame):
-        if planned_size(frame) <= limit:
-            return frame, True
-        frame = materialize(frame)
-    size = planned_size(frame)
-    if MIN_TASK_BYTES <= size <= limit and decoded_size(frame) > limit * MAX_EXPANSION:
+        frame = _measured(frame, is_stored=False)
+    if planned_size(frame) > limit:
+        return frame, False
+    if frame not in _decoded_sizes:
+        _measured(frame, is_stored=True)
+    if _decoded_sizes[frame] > limit * MAX_EXPANSION:
         # Without the hint, Spark would go by the size on disk and broadcast it all the same.
         return frame.hint("merge"), False
-    return frame, size <= limit
-
-
-def fan_out(lines: DataFrame) -> DataFrame:
-    """Share a small input, such as a day's batch, between the cores ahead of costly row work.
-
-    Large inputs come in many splits and pass unchanged. Invoices stay together, so that the lines
-    compress and pre-aggregate as well as before.
-    """
-    size = planned_size(lines)
-    tasks = min(task_count(lines.sparkSession), size // MIN_TASK_BYTES)
-    is_worthwhile = tasks > 1 and size < SMALL_INPUT_BYTES
-    return lines.repartition(tasks, "invoice_no") if is_worthwhile else lines
+    return frame, True
