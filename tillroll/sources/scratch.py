@@ -6,15 +6,19 @@ its steps are removed when it ends at the latest.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import default_settings
 from tillroll.sources.files import TemporaryFolder
 
+# A step is read from its files, so the shuffles that made it need not stay on the executors' disks.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _steps_of_job: ContextVar[list[TemporaryFolder] | None] = ContextVar("steps_of_job", default=None)
 
 
@@ -45,12 +49,27 @@ def scratch_name() -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and return it as read back, with its lineage cut."""
-    spark = frame.sparkSession
+    return _write_step(frame, _new_step(frame.sparkSession))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what the job returns, and remove the steps that it took on the way."""
+    result = _new_step(spark)
+    with discarding_steps(spark):
+        return _write_step(job(), result)
+
+
+def _new_step(spark: SparkSession) -> TemporaryFolder:
     step = TemporaryFolder(spark, _application_folder(spark))
     if (steps := _steps_of_job.get()) is not None:
         steps.append(step)
-    frame.write.mode("append").parquet(step.path)
-    return spark.read.schema(frame.schema).parquet(step.path)
+    return step
+
+
+def _write_step(frame: DataFrame, step: TemporaryFolder) -> DataFrame:
+    with default_settings(frame.sparkSession, _STEP_SETTINGS):
+        frame.write.mode("append").parquet(step.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(step.path)
 
 
 @contextmanager
