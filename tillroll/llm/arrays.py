@@ -1,5 +1,6 @@
 """Texts as flat numpy arrays, so that a task handles many of them in one vector operation."""
 
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,15 @@ import pyarrow as pa
 # text is a chunk of its own.
 CHUNK_BYTES = 2**18
 
+SPACE = ord(" ")
+
+_FOLDED = np.array(
+    [
+        ord(each.lower()[0]) if unicodedata.category(each)[0] in "LMN" else SPACE
+        for each in map(chr, range(2**16))
+    ],
+    np.uint16,
+)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
@@ -64,6 +74,11 @@ def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
+def folded(code_points: np.ndarray) -> np.ndarray:
+    """Letters in lower case and digits, and a space for all else. Rare planes stay as they are."""
+    return np.where(code_points < len(_FOLDED), _FOLDED.take(code_points, mode="clip"), code_points)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -82,6 +97,12 @@ def is_first(ordered: np.ndarray) -> np.ndarray:
     return first
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. For integers this is several times as fast as ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[is_first(ordered)]
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest stretches of true values that stay within one text."""
     joined = np.zeros(len(inside) + 1, bool)
@@ -90,6 +111,14 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
+def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word, in order. Words end at ASCII white space."""
+    values = texts.values
+    starts, ends = runs((values != SPACE) & ((values < 9) | (values > 13)), texts.offsets)
+    counts = np.diff(np.searchsorted(starts, texts.offsets))
+    return np.repeat(np.arange(len(counts)), counts), span_hashes(values, starts, ends)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64-bit hashes, by the output function of SplitMix64."""
     bits = values.astype(np.uint64) + _GOLDEN
