@@ -33,13 +33,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def one_text_per_id(docs: DataFrame) -> DataFrame:
     """As ``texts_of``, for operators that tell documents apart by their id.
 
-    Rows without an id are left out, and of rows that share one the greatest text stays. The ids
-    are checked on their own first, which spares a table with sound ids a shuffle of its texts.
+    Rows without an id are left out, and of rows that share one the greatest text stays.
     """
-    texts = texts_of(docs).where(F.isnotnull("doc_id"))
-    if texts.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
-        return texts
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return greatest_per_id(texts_of(docs), "text")
+
+
+def greatest_per_id(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null ``doc_id`` with the greatest value of a wide column.
+
+    The ids are checked on their own first, which spares a table with sound ids the shuffle.
+    """
+    rows = rows.select("doc_id", column).where(F.isnotnull("doc_id"))
+    if rows.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
+        return rows
+    return rows.groupBy("doc_id").agg(F.max(column).alias(column))
 
 
 def join_by_id(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str) -> DataFrame:
