@@ -2,14 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe
 from tillroll.llm.boilerplate import drop_site_boilerplate
+from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.inner_products import top_inner_products
+from tillroll.llm.labelled import in_fold
+from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.pii import bootstrap_tagger
+from tillroll.llm.pii_patterns import PATTERN_KINDS
+from tillroll.llm.quality import train_quality
 from tillroll.llm.repeats import remove_repeats
 from tillroll.llm.tables import read_table
+from tillroll.llm.toxicity import ToxicityModel, train_toxicity
 from tillroll.llm.url_rules import ALLOW, BLOCK, judge_urls
 from tillroll.sources.tables import small_frame
 
@@ -21,6 +28,52 @@ URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.7
+# Which fold, of how many, each classifier never learns from.
+TOXICITY_HELD_OUT = (0, 5)
+QUALITY_HELD_OUT = (2, 4)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the matches of each pattern, a digest of their spans, and all spans as text."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(parts, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_table(spark, data_dir, "documents")
+    counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS]
+    digest = F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256")
+    tagged = bootstrap_tagger(docs).tag(docs)
+    return tagged.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier of a data folder, fitted on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HELD_OUT))
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, the verdict, and whether its label was held out."""
+    docs, score = read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir).score()
+    return _verdicts(docs, score, TOXIC_FROM, TOXICITY_HELD_OUT)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, the verdict, and whether its label was held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_quality(docs, labels.where(~in_fold(*QUALITY_HELD_OUT)))
+    return _verdicts(docs, model.score(), GOOD_FROM, QUALITY_HELD_OUT)
+
+
+def _verdicts(docs: DataFrame, score: Column, threshold: float, fold: tuple[int, int]) -> DataFrame:
+    scored = docs.select("doc_id", in_fold(*fold).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +99,22 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark passages, of how many items, and the fewest edits."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.array_size("leaks") > 0).alias("contaminated"),
+        F.array_size("leaks").cast("bigint").alias("n_items"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by pairs of words that overlap by 80% or more."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=2, percent=80)
+
+
 def standard_vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
     """The 50,256 byte-level ranks in ``folder``, by default the one that TOKENIZER_DIR names."""
     return byte_bpe.Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
