@@ -11,6 +11,7 @@ shuffled.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ KINDS = (*PATTERN_KINDS, *LEARNED_KINDS)
 MIN_CHANCE = 0.7
 # Shorter tokens recur by chance, and get no skip edges.
 MIN_MENTION_CHARS = 3
+# A feature that mentions of a word have in common is shared out among up to so many of them.
+SHARING_MENTIONS = 12
 # Tokens of one span have at most so many characters between them, and no line break.
 MAX_GAP = 2
 
@@ -64,7 +67,7 @@ class PersonalDataTagger:
 
 
 def train_tagger(
-    examples: Iterable[Example], epochs: int = 70, rate: float = 0.3, penalty: float = 0.2
+    examples: Iterable[Example], epochs: int = 90, rate: float = 0.6, penalty: float = 0.7
 ) -> PersonalDataTagger:
     """Fit on texts and their spans, which must fit in memory. Only ``LEARNED_KINDS`` are read."""
     texts, annotations = zip(*examples)
@@ -136,13 +139,16 @@ def _nodes(strings: Sequence[str], matches: Sequence[Sequence[Span]]) -> _Nodes:
     is_node = ((opening | rest) & (_CAPITAL | _DIGIT) > 0) | is_matched
 
     tokens = _Tokens(texts, starts, ends, arrays.span_hashes(plain, starts, ends), is_node)
-    shape = (opening << 3 | rest)[is_node]
-    skips = _next_mentions(tokens.mentions[is_node], (ends - starts)[is_node] >= MIN_MENTION_CHARS)
+    is_long = (ends - starts)[is_node] >= MIN_MENTION_CHARS
+    mentions = np.where(is_long, tokens.mentions[is_node], mix(tokens.nodes))
+    skips = _next_mentions(mentions)
     is_joined = tokens.is_joined_to_next()
     skips[is_joined & (skips == np.arange(len(skips)) + 1)] = -1
     chain = np.where(is_joined, np.arange(len(skips)) + 1, -1)
     allowed = (np.arange(len(_LABELS)) == len(_LABELS) - 1) == is_matched[is_node, None]
-    graph = skip_chain.Graph(_features(tokens, shape, skips), allowed, np.stack([chain, skips]))
+    features = _features(tokens, opening << 3 | rest)
+    shares = _shares(features, mentions)
+    graph = skip_chain.Graph(features, shares, allowed, np.stack([chain, skips]))
     return _Nodes(texts, starts[is_node], ends[is_node], graph)
 
 
@@ -168,9 +174,13 @@ class _Tokens:
         at = np.clip(self.nodes + distance, 0, len(self.words) - 1)
         return at, (at == self.nodes + distance) & (self.rows[at] == self.rows[self.nodes])
 
-    def word(self, distance: int) -> np.ndarray:
+    def nearby(self, values: np.ndarray, distance: int) -> np.ndarray:
+        """Of one value per token, those at this distance from the nodes; 0 beyond the text."""
         at, exists = self._neighbours(distance)
-        return self.words[at] * exists
+        return values[at].astype(np.uint64) * exists
+
+    def word(self, distance: int) -> np.ndarray:
+        return self.nearby(self.words, distance)
 
     def gap(self, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Towards the token before (-1) or after (1): the first and last character and the width."""
@@ -190,22 +200,23 @@ def _both(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left) + right.astype(np.uint64)
 
 
-def _next_mentions(mentions: np.ndarray, is_long: np.ndarray) -> np.ndarray:
+def _next_mentions(mentions: np.ndarray) -> np.ndarray:
     """For each node, the next one in its text that is the same word but for case, or -1."""
-    order = np.flatnonzero(is_long)[np.argsort(mentions[is_long], kind="stable")]
+    order = np.argsort(mentions, kind="stable")
     recurs = mentions[order[1:]] == mentions[order[:-1]]
     successors = np.full(len(mentions), -1)
     successors[order[:-1][recurs]] = order[1:][recurs]
     return successors
 
 
-def _features(tokens: _Tokens, shape: np.ndarray, skips: np.ndarray) -> np.ndarray:
-    """One row per template. ``shape`` tells the classes of the first and the other characters."""
-    before, after = (_both(_both(a, b), width) for a, b, width in map(tokens.gap, (-1, 1)))
+def _features(tokens: _Tokens, shapes: np.ndarray) -> np.ndarray:
+    """One row per template. A token's shape tells the classes of its first and other characters."""
+    shape = tokens.nearby(shapes, 0)
+    before = reduce(_both, tokens.gap(-1))
     of_context = (
         *map(tokens.word, (-2, -1, 1, 2)),
+        tokens.nearby(shapes, -1),
         before,
-        after,
         _both(tokens.word(-1), before),
         _both(tokens.word(-1), tokens.word(-2)),
     )
@@ -218,7 +229,12 @@ def _features(tokens: _Tokens, shape: np.ndarray, skips: np.ndarray) -> np.ndarr
         _both(shape, length),
         _both(shape, ordinary[np.searchsorted(ordinary, own)] == own),
     )
-    # What all mentions of a word have in common is one piece of evidence, and counts at the last.
-    templates = [*of_context, *(mix(each) * (skips < 0) for each in of_word)]
+    templates = of_context + of_word
     salts = mix(np.arange(len(templates)))
     return np.stack([each + salt for each, salt in zip(templates, salts)])
+
+
+def _shares(features: np.ndarray, mentions: np.ndarray) -> np.ndarray:
+    """The value of each feature. Meeting the same evidence again makes it no stronger."""
+    _, which, counts = np.unique(features + mix(mentions), return_inverse=True, return_counts=True)
+    return (1 / np.minimum(counts, SHARING_MENTIONS)).astype("f")[which].reshape(features.shape)

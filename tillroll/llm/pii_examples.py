@@ -9,7 +9,7 @@ tagger what the ordinary text of this corpus looks like.
 import random
 import re
 from collections.abc import Iterator, Sequence
-from string import ascii_letters, ascii_uppercase, digits
+from string import ascii_letters, ascii_uppercase, digits, punctuation
 
 from tillroll.llm.pii_patterns import Span
 
@@ -57,6 +57,11 @@ _STORIES = (
         ("{thing}", "{thing},", "\n{thing}", "{thing}'s", "{thing}.", "{loud}"),
     ),
     (("{headline}", "\n{headline}\n"), ("{thing}", "{thing} {other}", "{loud}", "\n{thing}.")),
+    (("{signs}{loud}{signs}",), ("{signs} <{thing}|{loud}>{signs}", "{loud}{signs} {headline}")),
+    (
+        ("<by|to|at|is> {plain}<.|,|.|>< |\n>{thing}", "{plain},\n{thing} <{other}|{plain}>"),
+        ("{plain}.< |\n>{thing} {plain}",),
+    ),
     (("<in|page|about|order|ISBN|version|at> {figure}<,|.|>", "{count} {thing}"), ("{figure}",)),
     (("<commit|checksum|sha1:|build> {checksum}", '<id|etag> = "{checksum}"'), ("{checksum}",)),
 )
@@ -74,7 +79,7 @@ def seeded_examples(passages: Sequence[str], count: int) -> Iterator[Example]:
     for number in range(count):
         words = passages[number % len(passages)].split(" ") + [_word(draw).lower() for _ in range(8)]
         pieces = [[(word, None)] for word in words]
-        for openings, mentions in draw.sample(_STORIES, 3):
+        for openings, mentions in draw.sample(_STORIES, 4):
             slots = _slots(draw)
             for template in [draw.choice(openings), *draw.choices(mentions, k=draw.randint(0, 4))]:
                 pieces.insert(draw.randint(0, len(pieces)), _filled(template, slots, draw))
@@ -127,8 +132,10 @@ def _slots(draw: random.Random) -> dict[str, str]:
         "secret": draw.choice(secrets),
         "thing": thing,
         "loud": thing.upper(),
+        "plain": _word(draw).lower(),
         "other": street,
         "headline": draw.choice([headline, headline.upper()]),
+        "signs": drawn(punctuation.replace("_", ""), 2, 3),
         "count": str(draw.randint(1, 999)),
         "figure": _number(draw, "0000", "000", "0000-0000", "0.00", "0000000000", "0" * 16),
         "checksum": drawn("abcdef" + digits, 8, 32, 40, 64),

@@ -7,6 +7,7 @@ loopy message passing. The graphs of many documents are handled at once, and do
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +23,14 @@ _RULED_OUT = np.float32(-1e4)
 
 
 class Graph(NamedTuple):
-    """Nodes with their hashed ``features`` and the labels ``allowed`` for them.
+    """Nodes with their hashed ``features``, the ``values`` of those, and the labels ``allowed``.
 
     ``successors`` has a row for chain edges and one for skip edges. It names the node that each
     node's edge leads to, or -1. No two edges of a row lead to the same node.
     """
 
     features: np.ndarray
+    values: np.ndarray
     allowed: np.ndarray
     successors: np.ndarray
 
@@ -61,8 +63,8 @@ class SkipChainCrf:
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """Log beliefs, and per edge kind the messages that nodes got from before and from after."""
         beliefs = _RULED_OUT * ~graph.allowed
-        for features in graph.features:
-            beliefs += self.unary.take(features, axis=0)
+        for features, values in zip(graph.features, graph.values):
+            beliefs += self.unary.take(features, axis=0) * values[:, None]
         received = np.zeros((2, 2, *beliefs.shape), np.float32)
         routes = []
         for kind, table in enumerate(np.exp(self.pairwise)):
@@ -78,11 +80,12 @@ class SkipChainCrf:
             for neighbours, table, onward, back in routes:
                 senders = active[neighbours[active] >= 0]
                 receivers = neighbours[senders]
-                messages = np.log(_softmax(beliefs[senders] - back[senders]) @ table)
-                change = messages - onward[receivers]
+                cavities = _softmax(beliefs.take(senders, 0) - back.take(senders, 0))
+                messages = np.log(cavities @ table)
+                change = messages - onward.take(receivers, 0)
                 onward[receivers] = messages
-                beliefs[receivers] += change
-                is_stirred[receivers[np.abs(change).max(axis=1) > TOLERANCE]] = True
+                beliefs[receivers] = beliefs.take(receivers, 0) + change
+                is_stirred[receivers[_row_maxima(np.abs(change)) > TOLERANCE]] = True
             active = np.flatnonzero(is_stirred)
             if not len(active):
                 break
@@ -93,7 +96,7 @@ class SkipChainCrf:
         beliefs, received = self._propagate(graph)
         errors = _softmax(beliefs)
         errors[np.arange(len(labels)), labels] -= 1
-        spread = np.tile(errors.T, len(graph.features))
+        spread = np.tile(errors.T, len(graph.features)) * graph.values.ravel()
         unary = [np.bincount(graph.features.ravel(), row, len(self.unary)) for row in spread]
 
         pairwise = np.exp(self.pairwise)
@@ -107,7 +110,10 @@ class SkipChainCrf:
 
 
 def fit(graph: Graph, labels: np.ndarray, epochs: int, rate: float, penalty: float) -> SkipChainCrf:
-    """Maximise the penalised likelihood of the labels by full-batch Adam with a falling rate."""
+    """Maximise the likelihood of the labels by full-batch Adam with a falling rate.
+
+    The ``penalty`` is on absolute weights. It keeps those of chance neighbours at zero.
+    """
     seen, counts = np.unique(graph.features, return_counts=True)
     features, width = seen[counts >= MIN_FEATURE_COUNT], graph.allowed.shape[1]
     shapes = (len(features) + 1, width), (2, width, width)
@@ -118,14 +124,22 @@ def fit(graph: Graph, labels: np.ndarray, epochs: int, rate: float, penalty: flo
     for epoch in range(1, epochs + 1):
         stride = rate * (1 - epoch / (epochs + 1)) * np.sqrt(1 - 0.99**epoch) / (1 - 0.9**epoch)
         for own, gradient, (mean, square) in zip(weights, field._gradients(graph, labels), moments):
-            gradient = gradient + penalty * own
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            own -= stride * mean / (np.sqrt(square) + 1)
+            step = stride / (np.sqrt(square) + 1)
+            own -= step * mean
+            own -= np.clip(own, -step * penalty, step * penalty)
         field.unary[-1] = 0
+        # A reward for agreeing would give any word a label, if only it recurred often enough.
+        field.pairwise[:, range(width), range(width)] = 0
     return field
 
 
+def _row_maxima(values: np.ndarray) -> np.ndarray:
+    """For a few columns, this is far faster than numpy's own reduction along rows."""
+    return reduce(np.maximum, values.T)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    weights = np.exp(np.maximum(logits - logits.max(axis=1, keepdims=True), -60))
-    return weights / weights.sum(axis=1, keepdims=True)
+    weights = np.exp(np.maximum(logits - _row_maxima(logits)[:, None], -60))
+    return weights / reduce(np.add, weights.T)[:, None]
