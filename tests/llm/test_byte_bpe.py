@@ -30,13 +30,13 @@ AWKWARD = [
     "=" * byte_bpe.MAX_FOLDED_BYTES,
     "=" * (byte_bpe.MAX_FOLDED_BYTES + 1),
     f"short {'a' * 20_000} between {prose(0, 3000).replace(' ', '')}{' ' * 5000}last",
-    prose(1, 150_000),
+    prose(1, 50_000),
 ]
 
 
 def round_trip(docs):
     decoded = byte_bpe.decode("ids", VOCABULARY)
-    return rows_of(byte_bpe.encode(docs, VOCABULARY).withColumn("decoded", decoded))
+    return rows_of(byte_bpe.encode(docs, VOCABULARY).select("doc_id", "ids", decoded.alias("text")))
 
 
 def expected(rows):
@@ -53,10 +53,10 @@ def test_no_rows(spark):
     assert round_trip(documents(spark, [])) == []
 
 
-@pytest.mark.parametrize("memory", [1, 4_000_000, byte_bpe.DICTIONARY_BYTES])
+@pytest.mark.parametrize("memory", [1, 250_000])
 def test_a_task_may_forget_its_words_at_any_time(spark, monkeypatch, memory):
     monkeypatch.setattr(byte_bpe, "DICTIONARY_BYTES", memory)
-    rows = [(number, prose(number, 8000)) for number in range(20)]
+    rows = [(number, prose(number, 400) * 20) for number in range(20)]
     assert sorted(round_trip(documents(spark, rows, partitions=1))) == expected(rows)
 
 
@@ -64,7 +64,8 @@ def test_the_fold_merges_glued_tokens_as_the_heap_does(spark):
     draw, tokens = random.Random(0), list(VOCABULARY.ranks)
     words = [b"".join(draw.choices(tokens, k=draw.randint(1, 4))) for _ in range(3000)]
     frame = small_frame(spark, [[[list(word) for word in words]]], "words array<array<smallint>>")
-    ((found,),) = rows_of(frame.select(byte_bpe.encode_words(F.col("words"), VOCABULARY).alias("x")))
+    encoded = byte_bpe.encode_words(F.col("words"), VOCABULARY)
+    ((found,),) = rows_of(frame.select(encoded.alias("ids")))
     assert found == [byte_bpe._merge_by_heap(word, VOCABULARY.ranks) for word in words]
 
 

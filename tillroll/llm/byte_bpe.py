@@ -32,7 +32,13 @@ MAX_FOLDED_BYTES = 256
 # A task forgets its words when they take about this much memory.
 DICTIONARY_BYTES = 2**26
 
-_ENTRY_BYTES = 150
+# A pair of neighbouring parts is one integer: from the top, its rank, its place in the word and its
+# two ids. So the smallest is the one to merge. The highest id stands for no part or no rank.
+_ID_BITS = 18
+_RANK_SHIFT = 8 + 2 * _ID_BITS
+_NONE = 2**_ID_BITS - 1
+_BUCKETS = 30_011
+_ENTRY_BYTES = 110
 _NUMBERED = (
     "doc_ids array<bigint>, word_ends binary, numbers binary, known bigint, "
     "new_words array<array<smallint>>, long_words array<binary>"
@@ -49,6 +55,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if self.size > _NONE:
+            raise ValueError(f"ranks must stay below {_NONE}")
 
     @classmethod
     def load(cls, path: str, pattern: str = WORD_PATTERN) -> "Vocabulary":
@@ -65,6 +73,7 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of the whole ``text``, for every row of ``docs``.
 
+    ``packed`` holds the same ids as little-endian 32-bit integers, the form that trainers read.
     Within a word the pair with the lowest rank merges first, and of equal pairs the leftmost. There
     are no special tokens. A null or empty text has no ids. Repeated rows and null ids pass.
     """
@@ -73,77 +82,77 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         texts_of(docs)
         .mapInArrow(partial(_number_words, vocabulary.pattern, DICTIONARY_BYTES), _NUMBERED)
         .withColumn("new_words", encode_words(F.col("new_words"), vocabulary))
-        .mapInArrow(partial(_lay_out, ranks), "doc_id bigint, ids array<int>")
+        .mapInArrow(partial(_lay_out, ranks), "doc_id bigint, ids array<int>, packed binary")
     )
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null and unknown ids add none; null stays null."""
-    pieces = [b""] * vocabulary.size
+    table = [""] * vocabulary.size
     for piece, rank in vocabulary.ranks.items():
-        pieces[rank] = piece
-    return _concatenated(ids, pieces)
-
-
-def packed(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
-    return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(vocabulary.size)])
+        table[rank] = b64encode(piece).decode()
+    pieces = F.transform(ids, lambda each: F.get(_literal(table, "array<binary>"), each))
+    # Only strings can be joined, and a cast between binary and string leaves the bytes alone.
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     """The ids of each word in an array of words, which are arrays of byte values."""
-    ranks, size = vocabulary.ranks, vocabulary.size
+    ranks = vocabulary.ranks
     # Spark searches a map entry by entry, so the rank map is dealt into many tiny ones.
-    buckets = [{} for _ in range(size // 3 * 2 + 1)]
-    stride = size + len(buckets) * 5 // 13
+    buckets = [{} for _ in range(_BUCKETS)]
     for token, rank in ranks.items():
         for left, right in ((token[:cut], token[cut:]) for cut in range(1, len(token))):
             if left in ranks and right in ranks:
-                pair = ranks[left] * stride + ranks[right]
-                buckets[pair % len(buckets)][pair] = rank
-    rank_map = _literal(buckets, "array<map<string,int>>").cast("array<map<bigint,int>>")
-    byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<int>")
+                ids = ranks[left] << _ID_BITS | ranks[right]
+                buckets[ids % _BUCKETS][ids] = rank << _RANK_SHIFT
+    rank_map = _literal(buckets, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
+    byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<bigint>")
 
     def encoded(table: Column) -> Column:
-        def rank_of(left: Column, right: Column) -> Column:
-            pair = left.cast("bigint") * stride + right
-            return table[pair % len(buckets)][pair]
+        def ranked(pair: Column) -> Column:
+            ids = pair.bitwiseAND(2 ** (2 * _ID_BITS) - 1)
+            return pair + F.coalesce(table[ids % _BUCKETS][ids], F.lit(_NONE << _RANK_SHIFT))
 
         parts = F.transform(words, lambda word: F.transform(word, lambda value: byte_ids[value]))
-        return F.transform(parts, lambda word: _merged(word, rank_of))
+        return F.transform(parts, lambda word: _merged(word, ranked))
 
     return _let(rank_map, encoded)
 
 
-def _merged(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
-    """Fold the merges over a word's ids. ``ranks[i]`` is that of the pair that ends in part i."""
+def _merged(word: Column, ranked: Callable[[Column], Column]) -> Column:
+    """Fold the merges over a word's ids. The state holds the pair that ends in each part."""
 
-    def splice(values: Column, at: Column, width: int, *new: Column) -> Column:
-        after = F.slice(values, at + width + 1, F.array_size(values))
-        return F.concat(F.slice(values, 1, at), F.array(*new), after)
+    def first_pair(part: Column, at: Column) -> Column:
+        left = F.coalesce(F.get(word, at - 1), F.lit(_NONE))
+        return _let(F.shiftleft(F.shiftleft(at, _ID_BITS) + left, _ID_BITS) + part, ranked)
 
-    def merge(state: Column, token: Column, at: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
-        around = rank_of(F.get(parts, at - 1), token), rank_of(token, F.get(parts, at + 2))
-        return F.struct(
-            splice(parts, at, 2, token).alias("parts"), splice(ranks, at, 3, *around).alias("ranks")
-        )
+    def merge(pairs: Column, best: Column) -> Column:
+        def holding_token(pair: Column, shift: int) -> Column:
+            token = F.shiftleft(F.shiftright(best, _RANK_SHIFT), shift)
+            return _let(pair.bitwiseAND(2**_RANK_SHIFT - 1 - (_NONE << shift)) + token, ranked)
 
-    def merge_best(state: Column, best: Column) -> Column:
-        at = (F.array_position(state["ranks"], best) - 2).cast("int")
-        return F.when(best.isNull(), state).otherwise(_let(at, partial(merge, state, best)))
+        def updated(pair: Column, at: Column) -> Column:
+            return (
+                F.when(F.get(pairs, at + 1) == best, holding_token(pair, 0))
+                .when(F.get(pairs, at - 1) == best, holding_token(pair, _ID_BITS))
+                .otherwise(pair)
+            )
 
-    def step(state: Column, _: Column) -> Column:
-        return _let(F.array_min(state["ranks"]), partial(merge_best, state))
+        shorter = F.array_remove(F.transform(pairs, updated), best)
+        return F.when(best < _NONE << _RANK_SHIFT, shorter).otherwise(pairs)
 
-    ranks = F.transform(word, lambda part, at: rank_of(F.get(word, at - 1), part))
-    start = F.struct(word.alias("parts"), ranks.alias("ranks"))
-    return F.aggregate(word, start, step, lambda state: state["parts"])
+    return F.aggregate(
+        word,
+        F.transform(word, first_pair),
+        lambda pairs, _: _let(F.array_min(pairs), partial(merge, pairs)),
+        lambda pairs: F.transform(pairs, lambda pair: pair.bitwiseAND(_NONE).cast("int")),
+    )
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """Evaluate ``value`` once, however often ``body`` uses it, as a fold over no elements."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def _literal(value: Sequence, kind: str) -> Column:
@@ -151,13 +160,6 @@ def _literal(value: Sequence, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    """Only strings can be joined, and a cast between binary and string leaves the bytes alone."""
-    table = _literal([b64encode(piece).decode() for piece in pieces], "array<binary>")
-    table = table.cast("array<string>")
-    return F.array_join(F.transform(ids, lambda each: F.get(table, each)), "").cast("binary")
-
-
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
@@ -172,11 +174,11 @@ def _number_words(
         if used >= memory:
             dictionary, used = defaultdict(count().__next__), 0
         known = len(dictionary)
-        words = [split(text) for text in decoded(chunk["text"])]
+        words = [split(text, concurrent=False) for text in decoded(chunk["text"])]
         numbers = np.fromiter(map(dictionary.__getitem__, chain.from_iterable(words)), np.int32)
         new = [word.encode() for word in islice(reversed(dictionary), len(dictionary) - known)]
         new.reverse()
-        used += 5 * sum(map(len, new)) + _ENTRY_BYTES * len(new)
+        used += 3 * sum(map(len, new)) + _ENTRY_BYTES * len(new)
         short = [word if len(word) <= MAX_FOLDED_BYTES else b"" for word in new]
         values = np.frombuffer(b"".join(short), np.uint8).astype(np.int16)
         byte_arrays = _lists(values, offsets_of([len(word) for word in short]))
@@ -209,8 +211,11 @@ def _lay_out(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             starts = offsets[numbers]
             counts = offsets[numbers + 1] - starts
             ends = offsets_of(counts)[np.frombuffer(row["word_ends"].as_buffer(), np.int64)]
-            laid_out = _lists(ids[ranges(starts, counts)], ends)
-            yield pa.record_batch({"doc_id": row["doc_ids"].values, "ids": laid_out})
+            laid_out = ids[ranges(starts, counts)].astype("<i4")
+            packed = [each.tobytes() for each in np.split(laid_out, ends[1:-1])]
+            yield pa.record_batch(
+                {"doc_id": row["doc_ids"].values, "ids": _lists(laid_out, ends), "packed": packed}
+            )
 
 
 def _new_ids(row: pa.StructScalar, ranks: Broadcast) -> tuple[np.ndarray, np.ndarray]:

@@ -100,7 +100,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it holds benchmark passages, of how many items, and the fewest edits."""
+    """Per document, whether it holds benchmark passages, of how many items, and how closely."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_leaks(docs, benchmark).select(
         "doc_id",
@@ -128,7 +128,7 @@ def token_round_trip(
     return byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.packed("ids", vocabulary), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
