@@ -23,7 +23,8 @@ def fewest_edits(passage, text):
     letters, steps = np.array(list(text)), np.arange(len(text) + 1)
     costs = np.zeros(len(text) + 1, int)
     for letter in passage:
-        costs[1:], costs[0] = np.minimum(costs[:-1] + (letters != letter), costs[1:] + 1), costs[0] + 1
+        costs[1:] = np.minimum(costs[:-1] + (letters != letter), costs[1:] + 1)
+        costs[0] += 1
         costs = np.minimum.accumulate(costs - steps) + steps
     return costs.min()
 
@@ -101,7 +102,7 @@ def test_odd_rows_over_several_blocks(spark, monkeypatch):
 
 @pytest.mark.parametrize("items", [[], [(1, "tiny")]])
 def test_no_rows_and_no_passages(spark, items):
-    assert drop_contaminated(documents(spark, ["a tiny text"]), benchmark(spark, items)).count() == 1
+    assert drop_contaminated(documents(spark, ["tiny text"]), benchmark(spark, items)).count() == 1
     assert find_leaks(documents(spark, []), benchmark(spark, items)).collect() == []
 
 

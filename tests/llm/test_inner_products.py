@@ -83,4 +83,5 @@ def test_odd_rows(spark, k):
 
 def test_no_vectors_no_queries_and_a_lone_vector(spark):
     one = [(0, [1.0])]
-    assert search(spark, [], one, 3) == search(spark, one, [], 3) == search(spark, one, one, 3) == []
+    assert search(spark, [], one, 3) == search(spark, one, [], 3) == []
+    assert search(spark, one, one, 3) == []

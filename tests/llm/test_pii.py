@@ -17,15 +17,15 @@ from tillroll.llm.pii_examples import seeded_examples
 from tillroll.llm.pii_patterns import pattern_spans
 
 
-def passes_luhn(digits):
+def is_card(digits):
     doubled = "".join(str(int(digit) << at % 2) for at, digit in enumerate(digits[::-1]))
-    return sum(map(int, doubled)) % 10 == 0
+    return 14 <= len(digits) <= 19 and sum(map(int, doubled)) % 10 == 0
 
 
 PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match, digits: max(map(int, match.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 14 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda match, digits: is_card(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match, digits: 10 <= len(digits) <= 15),
 }
 

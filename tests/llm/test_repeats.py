@@ -94,7 +94,8 @@ def test_patchwork_texts_agree_with_brute_force(spark, monkeypatch, length):
 def test_a_phrase_in_ever_new_surroundings_is_spread_and_still_exact(spark, monkeypatch):
     monkeypatch.setattr(repeats, "SAMPLED_ONE_IN", 1)
     phrase, sampling = prose(-1, 30), Sampling(100)
-    rows = [(n, f"{prose(n % 150 + 2, 12)}{n % 150} {phrase} {n}{prose(n, 12)}") for n in range(300)]
+    texts = [f"{prose(n % 150 + 2, 12)}{n % 150} {phrase} {n}{prose(n, 12)}" for n in range(300)]
+    rows = list(enumerate(texts))
     docs = documents(spark, rows)
     _, hot = repeats._plan_buckets(texts_of(docs), sampling)
 

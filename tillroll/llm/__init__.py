@@ -5,9 +5,6 @@ further columns do no harm whatever they are called. Nothing else in the library
 package.
 """
 
-import sys
+from tillroll.llm.shipping import ship_code
 
-from pyspark import cloudpickle
-
-# Task functions travel with their jobs, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_code()

@@ -23,7 +23,7 @@ FINGERPRINT_BITS = 48
 
 
 class Anchors(NamedTuple):
-    """Per anchor: its text, its number there, its position and the windows' first and last start."""
+    """Per anchor: its text, number there and position, and its windows' first and last start."""
 
     owner: np.ndarray
     number: np.ndarray
@@ -38,7 +38,8 @@ class Sampling:
 
     An anchor's context is a triple. ``suffix`` runs from the anchor to the end of its last window,
     ``before`` backwards to the start of its first, and ``reach`` says how long the core is. The
-    window that starts n bytes before the anchor is made of n bytes of one and the rest of the other.
+    window that starts n bytes before the anchor is made of n bytes of one and the rest of the
+    other.
     """
 
     length: int

@@ -1,7 +1,7 @@
 """Finding benchmark passages in documents, also when they were lightly edited.
 
-By the q-gram lemma, a passage of m characters shares at least m + 1 - q(k + 1) q-grams with any text
-within k edits of it, and those lie on k + 1 neighbouring diagonals of the alignment matrix. So
+By the q-gram lemma, a passage of m characters shares at least m + 1 - q(k + 1) q-grams with any
+text within k edits of it, and those lie on k + 1 neighbouring diagonals of the alignment matrix. So
 shared q-grams are counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006), and
 only a band that reaches the count is aligned. The filter loses no match.
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.arrays import SPACE, Texts
+from tillroll.llm.shipping import broadcast
 from tillroll.llm.tables import utf8
 from tillroll.sources.scratch import materialize
 
@@ -45,8 +46,9 @@ def find_leaks(
     short even for an exact match to mean anything, under 2q characters, and null ones are ignored.
 
     Each leak has the item_id, the fewest ``edits`` of a passage, and a ``start`` and ``end`` in
-    characters that enclose all its matches. Leaks are sorted by start. Every row stays, with all its
-    columns but an earlier ``leaks``. Null and empty texts have none. Items that share an id are one.
+    characters that enclose all its matches. Leaks are sorted by start. Every row stays, with all
+    its columns but an earlier ``leaks``. Null and empty texts have none. Items that share an id are
+    one.
     """
     if not 0 <= max_edits <= passage_chars - 2:
         raise ValueError("max_edits must lie between 0 and passage_chars - 2")
@@ -57,7 +59,7 @@ def find_leaks(
     for number in range(block_count):
         block = items.where(F.pmod(F.xxhash64("item_id"), block_count) == number).toArrow()
         index = _Index(block["item_id"].to_pylist(), block["text"], passage_chars, max_edits)
-        more = _leaks(docs.sparkSession.sparkContext.broadcast(index))
+        more = _leaks(broadcast(docs.sparkSession, index))
         # Storing the rows between blocks keeps a task from holding two indexes.
         found = materialize(found) if number else found
         found = found.withColumn("leaks", F.array_sort(F.concat("leaks", more), _by_start))
@@ -84,7 +86,7 @@ def _leaks(index: Broadcast) -> Column:
 
 
 def _normalized(texts: pa.Array) -> tuple[Texts, np.ndarray]:
-    """The texts as they are compared, between spaces, and where each character stood in its text."""
+    """The texts as they are compared, between spaces, and where each character stood before."""
     flat = Texts.of_characters([f" {text} " for text in arrays.decoded(texts)])
     values = arrays.folded(flat.values)
     stays = values != SPACE
@@ -177,7 +179,7 @@ class _Index:
         counts = np.maximum(np.searchsorted(self.starts, place, "right") - first, 0)
         diagonal = band * width - phase
         position = diagonal + hits[dense] % width + place
-        return arrays.ranges(first, counts), np.repeat(diagonal, counts), np.repeat(position, counts)
+        return arrays.ranges(first, counts), diagonal.repeat(counts), position.repeat(counts)
 
     def _align(
         self, docs: Texts, passage: np.ndarray, diagonal: np.ndarray, doc: np.ndarray

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, pruned by lengths and partial sums (after Li et al., 2017).
 
-Each task walks its share of the vectors from the longest to the shortest. By Cauchy-Schwarz, a query
-is done once its length times the next vector's falls below its k-th best score. For the others, the
-inner product is first summed over the leading axes of an SVD basis, where most of it lies, and the
-same inequality bounds the rest. Only pairs that pass both bounds are scored, in exact integers.
+Each task walks its share of the vectors from the longest to the shortest. By Cauchy-Schwarz, a
+query is done once its length times the next vector's falls below its k-th best score. For the
+others, the inner product is first summed over the leading axes of an SVD basis, where most of it
+lies, and the same inequality bounds the rest. Only pairs that pass both bounds are scored, in exact
+integers.
 
 Queries are broadcast in blocks of a fixed size, each of which costs one scan of the stored vectors.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import ranges
+from tillroll.llm.shipping import broadcast
 from tillroll.scaling.expansion import spread
 from tillroll.sources.scratch import materialize
 
@@ -69,7 +71,7 @@ def top_inner_products(
     found = []
     for number in range(block_count):
         block = _load(queries.where(F.pmod(F.xxhash64("vec_id"), block_count) == number), width)
-        shared = vectors.sparkSession.sparkContext.broadcast((basis, block, longest))
+        shared = broadcast(vectors.sparkSession, (basis, block, longest))
         ranked = (
             index.mapInArrow(partial(_search, shared, k), _SCORES)
             .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")

@@ -3,9 +3,9 @@
 1. Documents with the same set of shingles go on as one.
 2. Sets that agree in a band of their signatures share a bucket. Instead of all its pairs, a bucket
    proposes a star: every member against the one with the smallest id.
-3. A ray that fails says nothing about its member and the others. So each member that is left outside
-   its bucket's main group becomes the centre of a star of its own. Bitmaps cut the rays that cannot
-   hold, and one ray per group is tried before any other.
+3. A ray that fails says nothing about its member and the others. So each member that is left
+   outside its bucket's main group becomes the centre of a star of its own. Bitmaps cut the rays
+   that cannot hold, and one ray per group is tried before any other.
 
 Every link is confirmed on the full sets, and the groups are those that trying all pairs of every
 bucket would give. Only texts that share a bucket are stored and compared.
@@ -30,6 +30,9 @@ from tillroll.sources.scratch import materialize, materialize_job
 # A bucket is searched in tiles of about so many centres by so many members.
 TILE = 128
 
+_SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+_CANDIDATES = "doc_id bigint, text binary, size bigint, bits binary"
+
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles overlap by ``percent`` or more.
@@ -49,13 +52,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """The documents that ``near_duplicates`` keeps, one row each, with their columns unchanged."""
     copies = near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id")
     by_text = F.struct("text", F.struct("*").alias("row")).alias("by_text")
-    rows = greatest_per_id(docs.select("doc_id", by_text), "by_text").select("doc_id", "by_text.row")
-    return join_by_id(rows, copies, "doc_id", "left_anti").select("row.*")
+    rows = greatest_per_id(docs.select("doc_id", by_text), "by_text")
+    return join_by_id(rows, copies, "doc_id", "left_anti").select("by_text.row.*")
 
 
 def _groups(texts: DataFrame, shingling: Shingling) -> DataFrame:
-    schema = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
-    sketches = materialize(texts.mapInArrow(partial(_sketch, shingling), schema))
+    sketches = materialize(texts.mapInArrow(partial(_sketch, shingling), _SKETCHES))
     sets = materialize(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
@@ -63,11 +65,8 @@ def _groups(texts: DataFrame, shingling: Shingling) -> DataFrame:
     )
     rays = _stars(sets.select("doc_id", F.explode("buckets").alias("bucket")))
     involved = rays.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
-    candidates = materialize(
-        join_by_id(texts, involved, "doc_id", "left_semi").mapInArrow(
-            partial(_with_bitmaps, shingling), "doc_id bigint, text binary, size bigint, bits binary"
-        )
-    )
+    candidates = join_by_id(texts, involved, "doc_id", "left_semi")
+    candidates = materialize(candidates.mapInArrow(partial(_with_bitmaps, shingling), _CANDIDATES))
     confirm = partial(_confirmed, candidates.select("doc_id", "text"), shingling)
     groups = smallest_reachable(confirm(rays))
 

@@ -1,18 +1,16 @@
 """Finding personal data by patterns and with a skip-chain conditional random field.
 
-Patterns find what has a fixed form. The field adds names, street addresses, phone or account numbers
-in local form, and secrets, which only their context gives away. Once 'Dr. Vega' or '+1 212 555-0147'
-is known, its skip edges also find a bare 'VEGA' or '555-0147' anywhere in the document.
+Patterns find what has a fixed form. The field adds names, street addresses, phone or account
+numbers in local form, and secrets, which only their context gives away. Once 'Dr. Vega' or '+1 212
+555-0147' is known, its skip edges also find a bare 'VEGA' or '555-0147' anywhere in the document.
 
-The field's nodes are the tokens that have a capital or a digit or lie in a pattern's match. All other
-tokens are fixed as harmless, and count only as context. A document needs no other, so nothing is
-shuffled.
+The field's nodes are the tokens that have a capital or a digit or lie in a pattern's match. All
+other tokens are fixed as harmless, and count only as context. A document needs no other, so nothing
+is shuffled.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,31 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays, skip_chain
-from tillroll.llm.arrays import SPACE, Texts, mix
 from tillroll.llm.pii_examples import Example, seeded_examples
 from tillroll.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from tillroll.llm.shipping import broadcast
 from tillroll.llm.tables import utf8
+from tillroll.llm.token_graph import TokenGraph
 
 LEARNED_KINDS = ("name", "address", "number", "secret")
 KINDS = (*PATTERN_KINDS, *LEARNED_KINDS)
 # A token counts as harmless unless the field is this sure of another label.
 MIN_CHANCE = 0.7
-# Shorter tokens recur by chance, and get no skip edges.
-MIN_MENTION_CHARS = 3
-# A feature that mentions of a word have in common is shared out among up to so many of them.
-SHARING_MENTIONS = 12
-# Tokens of one span have at most so many characters between them, and no line break.
-MAX_GAP = 2
 
 # Tokens in a pattern's match have the last label, and no others have.
 _LABELS = ("harmless", *LEARNED_KINDS, "matched")
+_HARMLESS, _MATCHED = 0, len(_LABELS) - 1
 _SPANS = "array<struct<kind string, start bigint, end bigint>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-_LOWER, _CAPITAL, _DIGIT = 1, 2, 4
 
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
+    """The patterns together with a fitted random field."""
+
     field: skip_chain.SkipChainCrf
 
     def tag(self, docs: DataFrame) -> DataFrame:
@@ -55,12 +50,12 @@ class PersonalDataTagger:
         them. Every row stays, with all its columns but an earlier ``spans``. Null and empty texts
         have none.
         """
-        tagger = docs.sparkSession.sparkContext.broadcast(self.field)
+        field = broadcast(docs.sparkSession, self.field)
 
         @F.arrow_udf(_SPANS)
         def spans(texts: pa.Array) -> pa.Array:
             parts = (arrays.decoded(texts[part]) for part in arrays.slices_of(texts))
-            rows = [row for part in parts for row in _spans(tagger.value, part)]
+            rows = [row for part in parts for row in _spans(field.value, part)]
             return pa.array(rows, pa.list_(_SPAN))
 
         return docs.withColumn("spans", spans(utf8()))
@@ -71,10 +66,10 @@ def train_tagger(
 ) -> PersonalDataTagger:
     """Fit on texts and their spans, which must fit in memory. Only ``LEARNED_KINDS`` are read."""
     texts, annotations = zip(*examples)
-    nodes = _nodes(texts, [pattern_spans(text) for text in texts])
-    painted = _painted(nodes.texts, annotations, dict(zip(LEARNED_KINDS, range(1, len(_LABELS)))))
-    labels = np.where(nodes.graph.allowed[:, -1], len(_LABELS) - 1, painted[nodes.starts])
-    return PersonalDataTagger(skip_chain.fit(nodes.graph, labels, epochs, rate, penalty))
+    tokens = TokenGraph(texts, [pattern_spans(text) for text in texts])
+    labels = tokens.codes_of(annotations, {kind: _LABELS.index(kind) for kind in LEARNED_KINDS})
+    labels[tokens.is_matched] = _MATCHED
+    return PersonalDataTagger(skip_chain.fit(_graph(tokens), labels, epochs, rate, penalty))
 
 
 def bootstrap_tagger(
@@ -92,149 +87,21 @@ def bootstrap_tagger(
     return train_tagger(seeded_examples(passages, examples))
 
 
-class _Nodes(NamedTuple):
-    """The field's graph over some texts, and where its nodes stand in them."""
-
-    texts: Texts
-    starts: np.ndarray
-    ends: np.ndarray
-    graph: skip_chain.Graph
+def _graph(tokens: TokenGraph) -> skip_chain.Graph:
+    return tokens.graph(allowed=(np.arange(len(_LABELS)) == _MATCHED) == tokens.is_matched[:, None])
 
 
 def _spans(field: skip_chain.SkipChainCrf, texts: Sequence[str]) -> list[list[Span]]:
+    """Per text, its matches and the chains of nodes that have the same learned label."""
     found = [pattern_spans(text) for text in texts]
-    nodes = _nodes(texts, found)
-    chances = field.marginals(nodes.graph)
-    labels = chances.argmax(axis=1) * (chances.max(axis=1) >= MIN_CHANCE)
-    opens = arrays.is_first(labels) | (np.roll(nodes.graph.successors[0], 1) < 0)
-    is_learned = (labels > 0) & (labels < len(_LABELS) - 1)
-    for first, last in zip(*(np.flatnonzero(is_learned & at) for at in (opens, np.roll(opens, -1)))):
-        row = nodes.texts.owners(nodes.starts[first])
-        places = np.array([nodes.starts[first], nodes.ends[last]]) - nodes.texts.offsets[row]
-        found[row].append(Span(_LABELS[labels[first]], *places.tolist()))
+    tokens = TokenGraph(texts, found)
+    graph = _graph(tokens)
+    chances = field.marginals(graph)
+    labels = np.where(chances.max(axis=1) >= MIN_CHANCE, chances.argmax(axis=1), _HARMLESS)
+    opens = arrays.is_first(labels) | (np.roll(graph.successors[0], 1) < 0)
+    is_learned = (labels != _HARMLESS) & (labels != _MATCHED)
+    first, last = is_learned & opens, is_learned & np.roll(opens, -1)
+    chains = np.stack([tokens.rows[first], labels[first], tokens.starts[first], tokens.ends[last]])
+    for row, label, start, end in chains.T.tolist():
+        found[row].append(Span(_LABELS[label], start, end))
     return [sorted(row, key=lambda span: (span.start, KINDS.index(span.kind))) for row in found]
-
-
-def _painted(texts: Texts, spans: Sequence[Sequence[Span]], codes: dict[str, int]) -> np.ndarray:
-    """For every character, the code of the kind of span that it lies in, or 0."""
-    painted = np.zeros(len(texts.values), np.uint8)
-    for origin, row in zip(texts.offsets.tolist(), spans):
-        for kind, start, end in row:
-            painted[origin + start : origin + end] = codes.get(kind, 0)
-    return painted
-
-
-def _nodes(strings: Sequence[str], matches: Sequence[Sequence[Span]]) -> _Nodes:
-    texts = Texts.of_characters([f"{text}\n" for text in strings])
-    values, plain = texts.values, arrays.folded(texts.values)
-    in_token = (plain != SPACE) | (values == ord("_"))
-    starts, ends = arrays.runs(in_token, texts.offsets)
-    is_digit = values - ord("0") < 10
-    classes = in_token.view(np.uint8) << (plain != values) << 2 * is_digit.view(np.uint8)
-    opening = classes[starts]
-    classes[starts] = 0
-    rest = np.bitwise_or.reduceat(classes, starts)
-    in_match = _painted(texts, matches, dict.fromkeys(PATTERN_KINDS, 1)) & in_token
-    is_matched = np.bitwise_or.reduceat(in_match, starts) > 0
-    is_node = ((opening | rest) & (_CAPITAL | _DIGIT) > 0) | is_matched
-
-    tokens = _Tokens(texts, starts, ends, arrays.span_hashes(plain, starts, ends), is_node)
-    is_long = (ends - starts)[is_node] >= MIN_MENTION_CHARS
-    mentions = np.where(is_long, tokens.mentions[is_node], mix(tokens.nodes))
-    skips = _next_mentions(mentions)
-    is_joined = tokens.is_joined_to_next()
-    skips[is_joined & (skips == np.arange(len(skips)) + 1)] = -1
-    chain = np.where(is_joined, np.arange(len(skips)) + 1, -1)
-    allowed = (np.arange(len(_LABELS)) == len(_LABELS) - 1) == is_matched[is_node, None]
-    features = _features(tokens, opening << 3 | rest)
-    shares = _shares(features, mentions)
-    graph = skip_chain.Graph(features, shares, allowed, np.stack([chain, skips]))
-    return _Nodes(texts, starts[is_node], ends[is_node], graph)
-
-
-class _Tokens:
-    """All tokens of some texts, and what surrounds those that are nodes."""
-
-    def __init__(
-        self,
-        texts: Texts,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        words: np.ndarray,
-        is_node: np.ndarray,
-    ):
-        self.values, self.starts, self.ends, self.words = texts.values, starts, ends, words
-        self.is_node, self.nodes = is_node, np.flatnonzero(is_node)
-        counts = np.diff(np.searchsorted(starts, texts.offsets))
-        self.rows = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-        self.mentions = words + self.rows
-
-    def _neighbours(self, distance: int) -> tuple[np.ndarray, np.ndarray]:
-        """The token at this distance from each node, and whether its text has one there."""
-        at = np.clip(self.nodes + distance, 0, len(self.words) - 1)
-        return at, (at == self.nodes + distance) & (self.rows[at] == self.rows[self.nodes])
-
-    def nearby(self, values: np.ndarray, distance: int) -> np.ndarray:
-        """Of one value per token, those at this distance from the nodes; 0 beyond the text."""
-        at, exists = self._neighbours(distance)
-        return values[at].astype(np.uint64) * exists
-
-    def word(self, distance: int) -> np.ndarray:
-        return self.nearby(self.words, distance)
-
-    def gap(self, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Towards the token before (-1) or after (1): the first and last character and the width."""
-        at, exists = self._neighbours(side)
-        start = self.ends[np.minimum(at, self.nodes)]
-        end = self.starts[np.maximum(at, self.nodes)]
-        first, last = (np.where(exists, self.values[each], ord("\n")) for each in (start, end - 1))
-        return first, last, np.where(exists, np.minimum(end - start, 4), 1)
-
-    def is_joined_to_next(self) -> np.ndarray:
-        first, last, width = self.gap(1)
-        on_one_line = (first != ord("\n")) & (last != ord("\n"))
-        return self.is_node[self._neighbours(1)[0]] & on_one_line & (width <= MAX_GAP)
-
-
-def _both(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(left) + right.astype(np.uint64)
-
-
-def _next_mentions(mentions: np.ndarray) -> np.ndarray:
-    """For each node, the next one in its text that is the same word but for case, or -1."""
-    order = np.argsort(mentions, kind="stable")
-    recurs = mentions[order[1:]] == mentions[order[:-1]]
-    successors = np.full(len(mentions), -1)
-    successors[order[:-1][recurs]] = order[1:][recurs]
-    return successors
-
-
-def _features(tokens: _Tokens, shapes: np.ndarray) -> np.ndarray:
-    """One row per template. A token's shape tells the classes of its first and other characters."""
-    shape = tokens.nearby(shapes, 0)
-    before = reduce(_both, tokens.gap(-1))
-    of_context = (
-        *map(tokens.word, (-2, -1, 1, 2)),
-        tokens.nearby(shapes, -1),
-        before,
-        _both(tokens.word(-1), before),
-        _both(tokens.word(-1), tokens.word(-2)),
-    )
-    ordinary = np.sort(np.append(tokens.mentions[~tokens.is_node], np.uint64(2**64 - 1)))
-    own = tokens.mentions[tokens.nodes]
-    length = np.digitize((tokens.ends - tokens.starts)[tokens.nodes], [3, 5, 10, 20, 32])
-    of_word = (
-        tokens.word(0),
-        shape,
-        _both(shape, length),
-        _both(shape, ordinary[np.searchsorted(ordinary, own)] == own),
-    )
-    templates = of_context + of_word
-    salts = mix(np.arange(len(templates)))
-    return np.stack([each + salt for each, salt in zip(templates, salts)])
-
-
-def _shares(features: np.ndarray, mentions: np.ndarray) -> np.ndarray:
-    """The value of each feature. Meeting the same evidence again makes it no stronger."""
-    _, which, counts = np.unique(features + mix(mentions), return_inverse=True, return_counts=True)
-    return (1 / np.minimum(counts, SHARING_MENTIONS)).astype("f")[which].reshape(features.shape)

@@ -1,8 +1,8 @@
 """Annotated training texts for a corpus that has no annotations.
 
 Made-up people, addresses, numbers and secrets are written into passages of the corpus: once in a
-context that gives them away, and then bare. Harmless look-alikes are written in the same way, so that
-only the context and the tie between mentions tell them apart. The passages themselves show the
+context that gives them away, and then bare. Harmless look-alikes are written in the same way, so
+that only the context and the tie between mentions tell them apart. The passages themselves show the
 tagger what the ordinary text of this corpus looks like.
 """
 
@@ -53,7 +53,11 @@ _STORIES = (
         ("{secret}", '"{secret}"'),
     ),
     (
-        ("<in|to|near|the|from|by|is|and> {thing}<,|.|>", "{thing} {other}", "Dear <Sir|Customer>,"),
+        (
+            "<in|to|near|the|from|by|is|and> {thing}<,|.|>",
+            "{thing} {other}",
+            "Dear <Sir|Customer>,",
+        ),
         ("{thing}", "{thing},", "\n{thing}", "{thing}'s", "{thing}.", "{loud}"),
     ),
     (("{headline}", "\n{headline}\n"), ("{thing}", "{thing} {other}", "{loud}", "\n{thing}.")),
@@ -77,7 +81,8 @@ def seeded_examples(passages: Sequence[str], count: int) -> Iterator[Example]:
     draw = random.Random(0)
     passages = [passage for passage in passages if not _CUE.search(passage)] or [""]
     for number in range(count):
-        words = passages[number % len(passages)].split(" ") + [_word(draw).lower() for _ in range(8)]
+        words = passages[number % len(passages)].split(" ")
+        words += [_word(draw).lower() for _ in range(8)]
         pieces = [[(word, None)] for word in words]
         for openings, mentions in draw.sample(_STORIES, 4):
             slots = _slots(draw)

@@ -1,9 +1,9 @@
 """A sort-merge range join of keys with the prefixes that they start with.
 
 In byte order, the keys that start with a prefix form an interval, and two such intervals are either
-nested or apart. Both sides are cut into the same key ranges and sorted together. One sweep per range
-then keeps the open intervals on a stack, so a task holds no more than one chain of nested prefixes,
-and neither side is broadcast.
+nested or apart. Both sides are cut into the same key ranges and sorted together. One sweep per
+range then keeps the open intervals on a stack, so a task holds no more than one chain of nested
+prefixes, and neither side is broadcast.
 """
 
 from bisect import bisect_left, bisect_right

@@ -1,8 +1,8 @@
 """Scoring quality with supervised subword embeddings (Joulin et al., 2017).
 
-Words, pairs of words and character n-grams are hashed to rows of a table of learned vectors. A
-text is the mean of its vectors, and a softmax layer turns that into the chances of the two labels.
-Case and punctuation stay as they are, since shouting and strings of symbols are signs of junk. So is
+Words, pairs of words and character n-grams are hashed to rows of a table of learned vectors. A text
+is the mean of its vectors, and a softmax layer turns that into the chances of the two labels. Case
+and punctuation stay as they are, since shouting and strings of symbols are signs of junk. So is
 stuttering, and all pairs of a word with itself therefore share one vector.
 """
 
@@ -36,7 +36,8 @@ class QualityModel:
     def score(self, column: str = "text") -> Column:
         """The probability of label 1 for a whole text. Null counts as empty.
 
-        The output layer is linear, so it is applied to the table once, and tasks average the results.
+        The output layer is linear, so it is applied to the table once, and tasks average the
+        results.
         """
         effects = self.vectors @ (self.output[:, 1] - self.output[:, 0])
         bias = float(self.bias[1] - self.bias[0])

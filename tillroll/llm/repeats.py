@@ -170,7 +170,7 @@ def _sorted_runs(
     run_size: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Of equal contexts only the earliest is sent. The others are ``settled`` as repeats at once."""
+    """Of equal contexts only the earliest is sent. The others are ``settled`` as repeats."""
     earliest, settled, hot_cores = {}, [], hot.value
     for chunk in chunks(batches):
         texts = Texts.of_bytes(chunk["text"])

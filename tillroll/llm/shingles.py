@@ -1,7 +1,6 @@
 """Sets of word shingles: their exact comparison, their MinHash bands and their bitmaps."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +68,10 @@ class Shingling:
         for skip in range(1, self.words):
             hashes = mix(hashes)
             hashes[:-skip] += words[skip:] * (rows[skip:] == rows[:-skip])
-        cuts = np.searchsorted(rows, np.arange(1, len(texts)))
-        return [
-            distinct(own[: max(len(own) - self.words + 1, 1)]) for own in np.split(mix(hashes), cuts)
-        ]
+        by_text = np.split(mix(hashes), np.searchsorted(rows, np.arange(1, len(texts))))
+        return [distinct(own[: max(len(own) - self.words + 1, 1)]) for own in by_text]
 
-    @cached_property
+    @property
     def band_length(self) -> int:
         def miss_rate(length: int) -> float:
             return (1 - (self.percent / 100) ** length) ** (BINS // length)

@@ -3,7 +3,8 @@
 Besides the edges between neighbouring tokens, skip edges join the mentions of one word however far
 apart they are. All skip edges share one table of potentials, through which a mention in a telling
 context passes its label on to those in a bare one. The edges form loops, so beliefs are found by
-loopy message passing. The graphs of many documents are handled at once, and do not affect each other.
+loopy message passing. The graphs of many documents are handled at once, and do not affect each
+other.
 """
 
 from dataclasses import dataclass
@@ -92,7 +93,7 @@ class SkipChainCrf:
         return beliefs, received
 
     def _gradients(self, graph: Graph, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the negative log likelihood: expected minus observed counts, as the beliefs give them."""
+        """Of the negative log likelihood: the counts by the beliefs minus the observed ones."""
         beliefs, received = self._propagate(graph)
         errors = _softmax(beliefs)
         errors[np.arange(len(labels)), labels] -= 1

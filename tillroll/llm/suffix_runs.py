@@ -1,9 +1,9 @@
 """Sorted runs of byte strings: front coding for the exchange, and a merge that reuses prefixes.
 
 A run stores each string as the length of the prefix that it shares with the one before, and the
-rest. The loser tree (Bingmann, Eberle and Sanders, 2017) keeps such a length for every string in it.
-Two strings with different lengths are ordered without looking at them, and two with the same are
-compared only from there on.
+rest. The loser tree (Bingmann, Eberle and Sanders, 2017) keeps such a length for every string in
+it. Two strings with different lengths are ordered without looking at them, and two with the same
+are compared only from there on.
 """
 
 from collections.abc import Iterator, Sequence

@@ -30,7 +30,7 @@ TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed ``grams`` with their log-count ``ratios``, and the classifier on the scaled features."""
+    """Hashed ``grams`` with their log-count ``ratios``, and the linear model on top."""
 
     grams: np.ndarray
     ratios: np.ndarray
