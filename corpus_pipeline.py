@@ -1,10 +1,14 @@
 """From a raw corpus to the tokens that a language model is trained on, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder with the
-labels and the benchmark. Its result is written as Parquet before the next stage starts, so a lost
-executor costs no more than its running tasks.
+Each stage takes a session, the documents that the stage before it kept, and the data folder with
+the labels and the benchmark. Its result is written as Parquet before the next stage starts, so a
+lost executor costs no more than its running tasks.
+
+    spark-submit corpus_pipeline.py <data folder> <new output folder>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +18,12 @@ from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.queries import TOXIC_FROM, standard_vocabulary, toxicity_model
 from tillroll.llm.tables import read_table
+from tillroll.session import build_session
 from tillroll.sources.scratch import materialize, materialize_job
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier finds toxic. Null and empty texts score as its bias."""
+    """Drop what the classifier finds toxic. Null and empty texts score as its bias."""
     return docs.where(toxicity_model(spark, sf_dir).score() < TOXIC_FROM)
 
 
@@ -75,3 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return docs
 
     return materialize_job(spark, stages)
+
+
+if __name__ == "__main__":
+    data_dir, output = sys.argv[1:]
+    run(build_session("corpus pipeline"), data_dir).write.parquet(output)
