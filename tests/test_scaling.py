@@ -151,6 +151,14 @@ def test_tiled_groups_give_every_co_occurrence_once(spark, monkeypatch):
     assert largest_share(found) < 1 / 3
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_shared_between_tasks(spark):
+    keyed = spark.range(20_000).selectExpr("if(id < 600, 0, nullif(id, 700)) AS key", "id")
+    left, right = keyed.toDF("key", "a"), keyed.where("id < 5000").toDF("key", "b")
+    joined = pairs.pair_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    assert largest_share(joined) < 3 / 8
+
+
 def test_components_follow_long_chains_and_large_groups(spark):
     chain = [(node + step, node) for node in range(60) for step in (0, 1)]
     crowd = [(node, -1) for node in range(1000, 3000)]

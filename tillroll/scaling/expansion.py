@@ -7,8 +7,6 @@ from tillroll.session import task_count
 
 # Most copies that one row is expanded to in one go.
 CHUNK = 4096
-# A group with more members than this is shared between tasks.
-MEMBERS_PER_PIECE = 1000
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -19,15 +17,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread_groups(rows: DataFrame, group: str, member: str, size: str) -> DataFrame:
-    """Share groups between all tasks: small ones whole, large ones in pieces.
-
-    Members are distinct, and each row holds the ``size`` of its group.
-    """
-    piece = F.pmod(F.xxhash64(member), F.ceil(F.col(size) / MEMBERS_PER_PIECE))
-    return spread(rows, group, piece)
-
-
 def repeat_rows(rows: DataFrame, times: str, number: str = "copy_no") -> DataFrame:
     """Repeat every row as often as its column ``times`` says, numbering the copies from 1."""
     count = F.col(times).cast("bigint")

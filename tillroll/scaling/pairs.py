@@ -1,4 +1,6 @@
-"""Co-occurrence of items in groups of very uneven size."""
+"""Pairing the members of groups of very uneven size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from tillroll.sources.scratch import materialize
 
 # Items per tile. One unit of work is two tiles, whatever the size of the group.
 TILE = 512
+# Rows per tile of a join. Its pairs are written out, so it is smaller.
+JOIN_TILE = 128
 
 
 def co_occurrences(members: DataFrame, group: str, item: str, sizes: DataFrame) -> DataFrame:
@@ -46,3 +50,32 @@ def co_occurrences(members: DataFrame, group: str, item: str, sizes: DataFrame)
         .select("host", F.explode(partners).alias("partner"))
         .select(F.least("host", "partner").alias("a"), F.greatest("host", "partner").alias("b"))
     )
+
+
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that is shared between tasks by the size of its output.
+
+    A key with a thousand rows on each side is no hot key, yet gives a million. So each side of a
+    key is hashed into tiles, and every two tiles meet in a task of their own. The rows of a side
+    must be distinct, and cheap to read twice.
+    """
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    tile_counts = [
+        F.ceil(F.count_if(is_own) / JOIN_TILE).alias(name)
+        for name, is_own in (("_left_tiles", F.col("is_left")), ("_right_tiles", ~F.col("is_left")))
+    ]
+    grids = materialize(
+        sides.groupBy(*on).agg(*tile_counts).where("_left_tiles > 0 AND _right_tiles > 0")
+    )
+    meeting = [*on, "_left", "_right"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup_join(rows, grids, on, "inner").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_tiles")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(other),
+        )
+        return spread(placed, *meeting).hint("merge")
+
+    pairs = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), meeting)
+    return pairs.drop("_left", "_right")
