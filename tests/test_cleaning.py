@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -97,3 +98,19 @@ def test_saved_stages_keep_their_settings_and_pass_other_columns_through(spark,
     replayed = PipelineModel.load(str(tmp_path / "stages")).transform(raw)
     assert values(replayed, "description", "till", "sales_amount") == {("TEA SET", 4, 2.0): 1}
     assert_same_rows(replayed, stages.transform(raw))
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_crowd_of_undated_guest_invoices_is_multiplied_on_all_tasks(request, session):
+    spark, guests = request.getfixturevalue(session), 600
+    undated_guest = {"customer_id": None, "invoice_date": None}
+    ordinary = [{"invoice_no": f"A{number}", "customer_id": number} for number in range(5000)]
+    crowd = [undated_guest | {"invoice_no": number} for number in [*range(guests), None, None]]
+    cleaning = Cleaning(raw_lines(spark, *ordinary, *crowd))
+
+    lines = cleaning.lines()
+    loads = [count for _, count in rows_of(lines.groupBy(F.spark_partition_id()).count())]
+    assert len(loads) >= 8 and max(loads) < 3 * sum(loads) / 8
+    copies = lines.groupBy("invoice_no").count().groupBy("count").agg(F.count("*"))
+    assert sorted(rows_of(copies)) == [(1, 5000), (guests + 2, guests)]
+    assert rows_of(cleaning.audit())[-1][2:] == (5602, sum(loads), 2 * guests, 0)

@@ -42,14 +42,18 @@ def _distinct_headers(lines: DataFrame, *measures: Column) -> DataFrame:
     return materialize(counted).withColumn("header", _header())
 
 
-def _apply_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _apply_headers(lines: DataFrame, numbering: fills.Numbering) -> DataFrame:
     """Give each line the filled header, or headers, that came out of its own."""
+    headers = numbering.traced
     is_changed = (_header() != F.col("header")) | F.col("donor_invoice_no").isNotNull()
-    changes = materialize(headers.where(is_changed).select("header", _header().alias("filled")))
-    return (
+    changes = headers.where(is_changed).select(
+        "header", _header().alias("filled"), "copies", "invoice_no_source"
+    )
+    filled = {name: F.coalesce(f"filled.{name}", name) for name in HEADER_COLUMNS}
+    return numbering.expand(
         lookup_join(lines.withColumn("header", _header()), changes, ["header"], tally=headers)
-        .withColumns({name: F.coalesce(f"filled.{name}", name) for name in HEADER_COLUMNS})
-        .select(*lines.columns)
+        .withColumns(filled | {"copies": F.coalesce("copies", F.lit(1))})
+        .select(*lines.columns, "copies", "invoice_no_source")
     )
 
 
@@ -66,7 +70,7 @@ def _fill_counts(column: str, lines: Column) -> Column:
 def identify_invoices(lines: DataFrame) -> DataFrame:
     """Fill the customer, the date and then the invoice number of typed lines, and nothing else."""
     headers = fills.trace_fill(_distinct_headers(lines), fills.CUSTOMER_FILL, fills.DATE_FILL)
-    return _apply_headers(lines, fills.trace_invoice_no(materialize(headers)))
+    return _apply_headers(lines, fills.InvoiceNumbering(materialize(headers)))
 
 
 class Cleaning:
@@ -100,7 +104,7 @@ class Cleaning:
         )
         if self._strict:
             repaired = repaired.withColumn("is_special_code", is_special_code())
-        cleaned = _apply_headers(repaired, self._numbered_headers)
+        cleaned = _apply_headers(repaired, self._numbering)
         return cleaned.withColumn("is_correction", is_correction())
 
     def dropped(self) -> DataFrame:
@@ -123,8 +127,8 @@ class Cleaning:
             _fill_counts("description", kept_lines),
             sum_or_zero(F.when(F.col("is_repaired"), lines)),
         ).first()
-        (invoice,) = self._numbered_headers.agg(
-            _fill_counts("invoice_no", F.col("kept_lines"))
+        (invoice,) = self._numbering.traced.agg(
+            _fill_counts("invoice_no", F.col("kept_lines") * F.col("copies"))
         ).first()
         read, kept = customer.rows_out, description.rows_out
         steps = [
@@ -201,9 +205,9 @@ class Cleaning:
         return materialize(fills.trace_fill(by_invoice, fills.COUNTRY_FILL))
 
     @cached_property
-    def _numbered_headers(self) -> DataFrame:
-        """The headers that still have lines, with invoice numbers filled."""
-        number = fills.trace_invoice_no_strict if self._strict else fills.trace_invoice_no
+    def _numbering(self) -> fills.Numbering:
+        """The invoice numbers of the headers that still have lines."""
+        number = fills.StrictInvoiceNumbering if self._strict else fills.InvoiceNumbering
         return number(self._filled_headers.where(F.col("kept_lines") > 0))
 
 

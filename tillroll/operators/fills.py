@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_known, stand_in
 from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.pairs import pair_join
 from tillroll.scaling.running import BLOCK, running_max
 from tillroll.sources.scratch import materialize
 
 OWN, DONOR, DEFAULT = "own", "donor", "default"
 
 MOMENT = ("invoice_date", "customer_id")
+# Where up to so many invoices coincide, a line is multiplied in the task that holds it.
+MAX_LOCAL_COPIES = 8
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ def _has_gap(fills: Sequence[Fill]) -> Column:
     return reduce(operator.or_, [F.isnull(each.column) for each in fills])
 
 
-def _donors(lines: DataFrame, key: str, fills: Sequence[Fill]) -> DataFrame:
+def smallest_values(lines: DataFrame, key: str, fills: Sequence[Fill]) -> DataFrame:
     """For the keys that have both a gap and a value, the smallest values as ``donor_<column>``."""
     columns = [each.column for each in fills]
     values = lines.select(key, *columns)
@@ -74,7 +77,7 @@ def _donors(lines: DataFrame, key: str, fills: Sequence[Fill]) -> DataFrame:
 def trace_fill(lines: DataFrame, *fills: Fill) -> DataFrame:
     """Apply fills that share a key with one lookup. Lines without a gap are never shuffled."""
     (key,) = {each.key for each in fills}
-    filled = lookup_join(lines, _donors(lines, key, fills), [key], only=_has_gap(fills))
+    filled = lookup_join(lines, smallest_values(lines, key, fills), [key], only=_has_gap(fills))
     for each in fills:
         donor = f"donor_{each.column}"
         filled = filled.withColumns(_take_donor(each.column, donor)).drop(donor)
@@ -96,21 +99,50 @@ def invoice_anchors(lines: DataFrame) -> DataFrame:
     )
 
 
-def trace_invoice_no(lines: DataFrame) -> DataFrame:
-    """As ``fill_invoice_no``. ``donor_invoice_no`` is set on all numbered or multiplied rows."""
-    anchors = invoice_anchors(lines).withColumnRenamed("invoice_no", "donor_invoice_no")
-    unnumbered = lines.where(F.col("invoice_no").isNull())
-    # A lone anchor whose lines all have a number changes nothing, and nearly all are like that.
-    contested = (
-        anchors.select(*MOMENT)
-        .unionByName(unnumbered.select(*MOMENT))
-        .groupBy(*MOMENT)
-        .count()
-        .where(F.col("count") > 1)
-    )
-    donors = lookup_join(anchors, contested, MOMENT, "left_semi")
-    matched = lookup_join(lines, donors, MOMENT)
-    return matched.withColumns(_take_donor("invoice_no", "donor_invoice_no"))
+class InvoiceNumbering:
+    """``fill_invoice_no`` in two steps, so that summaries of lines can be numbered cheaply.
+
+    A moment at which many invoices are anchored is a crowd, whose rows grow with their square. In
+    ``traced``, a row of a crowd stands once, with the number of its ``copies``; for all other rows
+    that is 1. ``donor_invoice_no`` is set on all numbered or multiplied rows.
+    """
+
+    def __init__(self, lines: DataFrame):
+        anchors = invoice_anchors(lines).withColumnRenamed("invoice_no", "donor_invoice_no")
+        unnumbered = lines.where(F.isnull("invoice_no")).select(*MOMENT)
+        donor, invoices = F.col("donor_invoice_no"), F.count("donor_invoice_no")
+        copies = F.when(invoices > MAX_LOCAL_COPIES, invoices).otherwise(1)
+        # A lone anchor whose lines all have a number changes nothing, and nearly all are like that.
+        contested = (
+            anchors.unionByName(unnumbered, allowMissingColumns=True)
+            .groupBy(*MOMENT)
+            .agg(F.count("*").alias("rows"), copies.alias("copies"), F.min(donor).alias("first"))
+            .where(F.col("rows") > 1)
+        )
+        donors = lookup_join(anchors, contested, MOMENT, "inner")
+        donors = materialize(donors.withColumn("first", donor == F.col("first")).drop("rows"))
+        self._crowds = donors.where(F.col("copies") > 1).select(*MOMENT, donor)
+        lookup = donors.where((F.col("copies") == 1) | F.col("first")).drop("first")
+        self.traced = lookup_join(lines, lookup, MOMENT).withColumns(
+            _take_donor("invoice_no", "donor_invoice_no")
+            | {"copies": F.coalesce("copies", F.lit(1))}
+        )
+
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """Multiply the rows of crowds, evenly over all tasks.
+
+        The rows need ``copies`` and ``invoice_no_source`` from ``traced``, and lose both.
+        """
+        columns = rows.drop("copies", "invoice_no_source").columns
+        if self._crowds.isEmpty():
+            return rows.select(*columns)
+        in_crowd = F.col("copies") > 1
+        crowded = rows.where(in_crowd).withColumn("_line", F.monotonically_increasing_id())
+        own_number = F.when(F.col("invoice_no_source") == OWN, F.col("invoice_no"))
+        multiplied = pair_join(materialize(crowded), self._crowds, MOMENT).withColumn(
+            "invoice_no", F.coalesce(own_number, "donor_invoice_no")
+        )
+        return rows.where(~in_crowd).select(*columns).union(multiplied.select(*columns))
 
 
 def fill_invoice_no(lines: DataFrame) -> DataFrame:
@@ -119,23 +151,33 @@ def fill_invoice_no(lines: DataFrame) -> DataFrame:
     A line gives one row for every such invoice, even if it has a number of its own, so lines
     multiply where invoices coincide. Dates and customers must be filled already.
     """
-    return trace_invoice_no(lines).select(*lines.columns)
+    numbering = InvoiceNumbering(lines)
+    return numbering.expand(numbering.traced.select(*lines.columns, "copies", "invoice_no_source"))
+
+
+class StrictInvoiceNumbering:
+    """Numbers lines after the smallest invoice of their real time and customer; none multiplies."""
+
+    def __init__(self, lines: DataFrame):
+        donors = (
+            lines.where(is_known("invoice_date"))
+            .groupBy(*MOMENT)
+            .agg(
+                F.min("invoice_no").alias("donor_invoice_no"),
+                F.bool_or(F.isnull("invoice_no")).alias("has_gap"),
+            )
+            .where("has_gap")
+            .drop("has_gap")
+        )
+        self.traced = lookup_join(lines, donors, MOMENT, only=F.isnull("invoice_no")).withColumns(
+            _take_donor("invoice_no", "donor_invoice_no") | {"copies": F.lit(1)}
+        )
 
+    def expand(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("copies", "invoice_no_source")
 
-def trace_invoice_no_strict(lines: DataFrame) -> DataFrame:
-    """Number lines after the smallest invoice of their real time and customer; none multiplies."""
-    donors = (
-        lines.where(is_known("invoice_date"))
-        .groupBy(*MOMENT)
-        .agg(
-            F.min("invoice_no").alias("donor_invoice_no"),
-            F.bool_or(F.isnull("invoice_no")).alias("has_gap"),
-        )
-        .where("has_gap")
-        .drop("has_gap")
-    )
-    matched = lookup_join(lines, donors, MOMENT, only=F.isnull("invoice_no"))
-    return matched.withColumns(_take_donor("invoice_no", "donor_invoice_no"))
+
+Numbering = InvoiceNumbering | StrictInvoiceNumbering
 
 
 def fill_price_as_of(lines: DataFrame) -> DataFrame:
