@@ -14,7 +14,8 @@ from tillroll.sources.tables import small_frame
 PARSED = {
     parsing.parse_int: {
         "17.0": 17, "-6.5": -6, " +3\t": 3, "007": 7, "-2147483648": -(2**31), "2147483648": None,
-        "1e2": None, "1,000": None, "+-8": None, ".5": None, "７": None, "\x017": None, "": None,
+        "1e2": None, "1,000": None, "+-8": None, "-": None, "７": None, "\x017": None, "": None,
+        "5.": 5, ".5": 0, " -.5": 0, ".": 0, "..": None,
     },
     parsing.parse_long: {"3000000000.9": 3_000_000_000, "9" * 20: None, "NaN": None, None: None},
     parsing.parse_double: {

@@ -7,13 +7,15 @@ what is well formed and the cast only converts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = r"^\s*+[+-]?[0-9]++(?:\.[0-9]*+)?\s*+\z"
+_WHOLE_NUMBER = r"^\s*+[+-]?(?=[0-9.])[0-9]*+(?:\.[0-9]*+)?\s*+\z"
 _DECIMAL_NUMBER = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _parse_whole(text: Column, kind: str) -> Column:
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
+    whole = F.substring_index(text, ".", 1)
+    value = F.coalesce(whole.try_cast(kind), F.when(~whole.rlike("[0-9]"), 0))
+    return F.when(text.rlike(_WHOLE_NUMBER), value)
 
 
 def parse_int(text: Column) -> Column:

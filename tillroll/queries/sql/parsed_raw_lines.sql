@@ -8,14 +8,16 @@ WITH trimmed AS (
     FROM raw_lines r
 )
 SELECT raw.invoice_no, raw.stock_code, raw.description,
-       CASE WHEN regexp_full_match(q, '[+-]?[0-9]+(\.[0-9]*)?')
+       CASE WHEN regexp_full_match(q, '[+-]?\.[0-9]*') THEN 0
+            WHEN regexp_full_match(q, '[+-]?[0-9]+(\.[0-9]*)?')
             THEN try_cast(split_part(q, '.', 1) AS INTEGER) END AS quantity,
        CASE WHEN strftime(d, '%Y-%m-%d %H:%M:%S') = raw.invoice_date AND year(d) BETWEEN 1 AND 9999
             THEN d END AS invoice_date,
        CASE WHEN regexp_full_match(p, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                  AND isfinite(try_cast(p AS DOUBLE))
             THEN try_cast(p AS DOUBLE) END AS unit_price,
-       CASE WHEN regexp_full_match(c, '[+-]?[0-9]+(\.[0-9]*)?')
+       CASE WHEN regexp_full_match(c, '[+-]?\.[0-9]*') THEN 0
+            WHEN regexp_full_match(c, '[+-]?[0-9]+(\.[0-9]*)?')
             THEN try_cast(split_part(c, '.', 1) AS BIGINT) END AS customer_id,
        raw.country, raw
 FROM trimmed
