@@ -51,7 +51,7 @@ def test_allocation_equals_a_queue_when_groups_span_blocks(shuffling_spark, odd_
 def test_net_sales_take_off_what_the_queues_allocate(spark, odd_data):
     lines = marts.stg_invoices(spark, odd_data)
     sold, returned = Counter(), Counter()
-    sales = lines.where("NOT is_correction AND quantity > 0 AND year(invoice_date) < 2227").dropna()
+    sales = lines.where("NOT is_correction AND quantity > 0").dropna()
     items = sales.select("invoice_no", "customer_id", "stock_code", "quantity")
     for *item, units in rows_of(items):
         sold[tuple(item)] += units

@@ -13,10 +13,10 @@ UNITS_PER_BLOCK = 65536
 
 
 def unit_moves(staged: DataFrame) -> DataFrame:
-    """The dated lines on which units of a product were sold, or came back on a credit note."""
+    """The lines on which units of a product were sold, or came back on a credit note."""
     quantity = F.col("quantity")
     moves_units = F.when(F.col("is_correction"), quantity < 0).otherwise(quantity > 0)
-    return staged.where(is_dated() & F.isnotnull("stock_code") & moves_units)
+    return staged.where(F.isnotnull("stock_code") & moves_units)
 
 
 def allocate_returns(staged: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def _covered_events(staged: DataFrame, key: list[str]) -> DataFrame:
     is_return = F.col("is_correction")
     order = ["invoice_date", "is_correction", "invoice_no"]
     events = (
-        _within_reach(unit_moves(staged).select(*key, *order, "quantity"), key)
+        _within_reach(unit_moves(staged.where(is_dated())).select(*key, *order, "quantity"), key)
         .groupBy(*key, *order)
         .agg(F.abs(F.sum("quantity")).alias("units"))
     )

@@ -37,7 +37,7 @@ def _keyed_names(lines: DataFrame) -> DataFrame:
     return named.groupBy("stock_code", "description").agg(F.count("*").alias("lines"))
 
 
-def _valid_descriptions(lines: DataFrame) -> DataFrame:
+def valid_descriptions(lines: DataFrame) -> DataFrame:
     """Each stock code's smallest description that is not digits only."""
     usable = F.when(F.col("lines") > 0, ~is_digits_only(F.col("description")))
     return (
@@ -53,10 +53,15 @@ def trace_repair(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) ->
 
     Lines with a ``drop_reason`` lose their description, so they donate none afterwards.
     """
-    description = F.col("description")
     problems = problem_descriptions(lines, keywords).drop("line_count")
-    verdicts = lookup_join(problems, _valid_descriptions(lines), ["extracted_code"])
-    judged = lookup_join(lines, verdicts, ["description"])
+    verdicts = lookup_join(problems, valid_descriptions(lines), ["extracted_code"])
+    judged = apply_verdicts(lookup_join(lines, verdicts, ["description"]))
+    return judged.select(*lines.columns, "is_repaired", "drop_reason")
+
+
+def apply_verdicts(judged: DataFrame) -> DataFrame:
+    """Repair lines that were joined to ``problem_descriptions`` and ``valid_descriptions``."""
+    description = F.col("description")
     is_problem = F.col("extracted_code").isNotNull()
     is_repaired = F.col("valid_description").isNotNull()
     return judged.withColumns(
@@ -72,7 +77,7 @@ def trace_repair(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) ->
                 is_problem & ~is_repaired, UNRESOLVED_REMARK
             ),
         }
-    ).select(*lines.columns, "is_repaired", "drop_reason")
+    )
 
 
 def repair_descriptions(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -> DataFrame:
@@ -89,6 +94,7 @@ def repair_losses(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -
     """Per stock code, the priced lines that the repair drops, and the revenue that goes with them.
 
     Keywords also match real names such as 'PICNIC SET', and can wipe a product out of all reports.
+    Kept lines count for the code that they have after the repair.
     """
     is_priced = F.col("unit_price") > 0
     names = materialize(
@@ -96,22 +102,22 @@ def repair_losses(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -
             F.count_if(is_priced).alias("priced"),
             F.sum(F.when(is_priced, line_amount())).alias("amount"),
         )
-    ).withColumn("keyed", F.struct("stock_code", "description"))
-    priced, name = F.col("priced"), F.col("keyed.description")
+    ).withColumn("keyed_as", F.col("description"))
+    priced, name = F.col("priced"), F.col("keyed_as")
     is_dropped = F.isnotnull("drop_reason")
-    by_lines = F.when(is_dropped & name.isNotNull(), F.struct(-priced, name))
+    by_lines = F.when(is_dropped & name.isNotNull() & (priced > 0), F.struct(-priced, name))
     return money_as_double(
         trace_repair(names, keywords)
-        .where(F.isnotnull("keyed.stock_code") & (priced > 0))
-        .groupBy(F.col("keyed.stock_code").alias("stock_code"))
+        .where(F.isnotnull("stock_code"))
+        .groupBy("stock_code")
         .agg(
             sum_or_zero(F.when(~is_dropped, priced)).alias("kept_lines"),
             sum_or_zero(F.when(is_dropped, priced)).alias("dropped_lines"),
             sum_or_zero(F.when(is_dropped, F.col("amount"))).alias("dropped_revenue"),
             F.min_by(name, by_lines).alias("commonest_dropped"),
+            F.bool_and(is_dropped).alias("is_wiped_out"),
         )
         .where(F.col("dropped_lines") > 0)
-        .withColumn("is_wiped_out", F.col("kept_lines") == 0)
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import sale_month
+from tillroll.functions.lines import is_dated, sale_month
 from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
 from tillroll.operators.allocation import allocate_returns, unit_moves
 
@@ -35,7 +35,8 @@ def net_sales(staged: DataFrame) -> DataFrame:
     """Per order and product, the units and revenue that remain after all later returns.
 
     Returned units, partial returns included, are valued at what they were sold for. Both sides of
-    the join have one row per order and product, so it has no hot key.
+    the join have one row per order and product, so it has no hot key. Sales with the stand-in date
+    count in full, since no return can be known to follow them.
     """
     returned = _allocated(staged).groupBy(*_ORDER_ITEM).agg(F.sum("units").alias("units_returned"))
     kept_share = ratio(F.col("units_sold") - F.col("units_returned"), F.col("units_sold"))
@@ -51,8 +52,9 @@ def returns_by_sale_month(staged: DataFrame, spans: Sequence[int] = (7, 30, 90))
     """Of the units sold in each month, those that came back within each span of days, and ever.
 
     Set against the returns booked in a month, sales of different months get mixed up. This shows
-    how far a month's returns are still to rise.
+    how far a month's returns are still to rise. Lines with the stand-in date belong to no month.
     """
+    staged = staged.where(is_dated())
     sold = _sold_items(staged).select(*_ORDER_ITEM, "sale_date", "units_sold")
     credited = (
         unit_moves(staged)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio, sum_or_zero
 from tillroll.functions.parsing import PARSERS
-from tillroll.operators.fills import FILLS, Fill
+from tillroll.operators.fills import COUNTRY_FILL, CUSTOMER_FILL, FILLS, Fill, trace_fill
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.tables import small_frame
 
@@ -111,6 +111,8 @@ def fill_accuracy(lines: DataFrame) -> DataFrame:
     """How often each fill would restore a known value if just that one were missing.
 
     ``best_possible`` is the share of those lines that hold their key's commonest value. No choice
-    of one value per key can do better, so it tells a poor rule from a poor key.
+    of one value per key can do better, so it tells a poor rule from a poor key. Countries are tried
+    as they are filled: after the customers, with all guests as one.
     """
-    return reduce(DataFrame.unionByName, [_trial(lines, fill) for fill in FILLS])
+    inputs = {COUNTRY_FILL: trace_fill(lines, CUSTOMER_FILL)}
+    return reduce(DataFrame.unionByName, [_trial(inputs.get(fill, lines), fill) for fill in FILLS])

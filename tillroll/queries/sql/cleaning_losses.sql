@@ -1,23 +1,23 @@
 WITH lines AS MATERIALIZED (
     SELECT *, row_number() OVER () AS line_no FROM @with_amount(@coerce_types)
 ),
-priced AS (
-    SELECT *, line_no NOT IN (SELECT line_no FROM @with_repairs(lines)) AS is_dropped
-    FROM lines
+repaired AS MATERIALIZED @with_repairs(lines),
+dropped AS (
+    SELECT * FROM lines ANTI JOIN repaired USING (line_no)
     WHERE stock_code IS NOT NULL AND unit_price > 0
 ),
+survivors AS (
+    SELECT stock_code, count(*) FILTER (unit_price > 0) AS priced FROM repaired GROUP BY stock_code
+),
 commonest AS (
     SELECT stock_code, description AS commonest_dropped
-    FROM priced
-    WHERE is_dropped AND description IS NOT NULL
+    FROM dropped
+    WHERE description IS NOT NULL
     GROUP BY stock_code, description
     QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, description) = 1
 )
-SELECT stock_code,
-       count(*) FILTER (NOT is_dropped) AS kept_lines,
-       count(*) FILTER (is_dropped) AS dropped_lines,
-       coalesce(sum(amount) FILTER (is_dropped), 0)::DOUBLE AS dropped_revenue,
-       commonest_dropped, kept_lines = 0 AS is_wiped_out
-FROM priced LEFT JOIN commonest USING (stock_code)
-GROUP BY stock_code, commonest_dropped
-HAVING dropped_lines > 0
+SELECT stock_code, coalesce(priced, 0) AS kept_lines, count(*) AS dropped_lines,
+       coalesce(sum(amount), 0)::DOUBLE AS dropped_revenue,
+       commonest_dropped, priced IS NULL AS is_wiped_out
+FROM dropped LEFT JOIN commonest USING (stock_code) LEFT JOIN survivors USING (stock_code)
+GROUP BY stock_code, priced, commonest_dropped

@@ -1,6 +1,6 @@
 WITH lines AS MATERIALIZED @coerce_types,
 customers (key, value) AS (SELECT invoice_no, customer_id FROM lines),
-countries (key, value) AS (SELECT customer_id, country FROM lines),
+countries (key, value) AS (SELECT customer_id, country FROM @fill_customer_id),
 dates (key, value) AS (SELECT invoice_no, invoice_date FROM lines),
 prices (key, value) AS (SELECT description, unit_price FROM lines),
 names (key, value) AS (SELECT stock_code, description FROM lines)
