@@ -7,8 +7,8 @@ import pytest
 
 from tests.builders import typed_lines
 from tests.comparison import assert_same_rows, open_tables, rows_of
-from tillroll.operators import rfm
-from tillroll.operators.similarity import band_layout, similar_customers
+from tillroll.operators import rfm, similarity
+from tillroll.operators.similarity import similar_customers
 from tillroll.queries import customers, marts, profiling, reports, sql, warehouse
 from tillroll.sources.tables import small_frame
 
@@ -141,11 +141,9 @@ def test_heavy_hitters(spark, data_dir, duck):
 
 
 def test_similar_customers(spark, data_dir, duck):
-    exact = set(duck.sql(sql.statement("all_similar_customers")).fetchall())
-    found = rows_of(customers.similar_customers(spark, data_dir))
-    assert len(set(found)) == len(found)
-    assert set(found) <= exact
-    assert len(found) >= 0.9 * len(exact) > 0
+    exact = duck.sql(sql.statement("similar_customers")).fetchall()
+    assert exact
+    assert sorted(rows_of(customers.similar_customers(spark, data_dir))) == sorted(exact)
 
 
 def test_twins_are_paired_with_each_other_and_with_their_look_alikes(spark):
@@ -160,7 +158,19 @@ def test_twins_are_paired_with_each_other_and_with_their_look_alikes(spark):
     assert sorted(rows_of(similar_customers(typed_lines(spark, *lines)))) == expected
 
 
-@pytest.mark.parametrize("customer_count", [0, 10**3, 10**6, 10**9])
-def test_band_layout_keeps_its_recall_at_any_size(customer_count):
-    bands, hashes = band_layout(customer_count, threshold=0.4, recall=0.98)
-    assert 1 - (1 - 0.4**hashes) ** bands >= 0.98
+def test_shared_bestsellers_do_not_make_everyone_a_candidate(spark, monkeypatch):
+    pair_up, pairs = similarity.co_occurrences, []
+
+    def counted(*arguments):
+        found = pair_up(*arguments)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(similarity, "co_occurrences", counted)
+    for count in (2000, 8000):
+        product = f"if(id % 10 < 3, -1 - id % 10, pmod(hash(id), {count}) * 10 + id % 10)"
+        bought = spark.range(10 * count).selectExpr(
+            "id div 10 AS customer_id", f"{product} AS stock_code", "10 AS size"
+        )
+        assert similarity._candidates(bought, 0.4).count() < count
+    assert pairs[1] < 4.2 * pairs[0]

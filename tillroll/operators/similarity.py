@@ -1,39 +1,25 @@
 """Customers who buy largely the same products.
 
-Comparing everyone who shares a product is quadratic in the buyers of every bestseller. Instead,
-MinHash bands propose the pairs that are likely to be similar, and only those are compared exactly.
-Customers with the very same products, twins, are compared as one.
+Comparing everyone who shares a product is quadratic in the buyers of every bestseller. But with all
+products in one order, the rarest first, two similar customers must share one near the front of both
+their lists (Xiao et al., 2008). So only those prefixes are joined, in which bestsellers hardly
+occur, and no pair is lost. Customers with the very same products, twins, are compared as one.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_known
 from tillroll.operators.products import product_purchases
-from tillroll.scaling.expansion import spread, spread_groups
+from tillroll.scaling.expansion import spread
 from tillroll.scaling.joins import lookup_join
 from tillroll.scaling.pairs import co_occurrences
 from tillroll.sources.scratch import materialize
 
-# The similarity that two unrelated customers are assumed to have through the bestsellers.
-CHANCE_SIMILARITY = 0.05
-MIN_HASHES_PER_BAND = 4
-# Bands that are computed side by side, since finding a group costs more than a few hashes.
-BANDS_PER_SHEET = 8
-
 
-def band_layout(customers: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Bands and hashes per band that find a pair at the threshold with probability ``recall``.
-
-    Bands lengthen with the number of customers, so that chance collisions per customer stay level.
-    """
-    needed = math.log(max(customers, 1)) / -math.log(CHANCE_SIMILARITY)
-    hashes = max(MIN_HASHES_PER_BAND, math.ceil(needed))
-    if threshold >= 1:
-        return 1, hashes
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes)), hashes
+def _at_least(count: Column) -> Column:
+    """A count rounded up, unless only rounding has lifted it over a whole number."""
+    return F.ceil(count - 1e-6)
 
 
 def _assortments(bought: DataFrame, min_products: int) -> DataFrame:
@@ -46,45 +32,46 @@ def _assortments(bought: DataFrame, min_products: int) -> DataFrame:
     )
 
 
-def _candidates(bought: DataFrame, bands: int, hashes: int, threshold: float) -> DataFrame:
-    """The distinct pairs that agree in a band, as ``a`` with the fewer products and ``b``."""
-    sheets = F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_SHEET)))
-    minima = [
-        F.min(F.xxhash64(F.col("draw").bitwiseXOR(index)))
-        for index in range(BANDS_PER_SHEET * hashes)
-    ]
-    keys = [F.xxhash64(*minima[band::BANDS_PER_SHEET]) for band in range(BANDS_PER_SHEET)]
-    buckets = materialize(
-        spread_groups(bought, "customer_id", "stock_code", "size")
-        .withColumn("sheet", F.explode(sheets))
-        .withColumn("draw", F.xxhash64("stock_code", "sheet"))
-        .groupBy("size", "customer_id", "sheet")
-        .agg(F.array(*keys).alias("keys"))
-        .select(F.explode("keys"), F.struct("size", "customer_id"))
-        .toDF("bucket", "customer")
+def _candidates(bought: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose prefixes leave room for enough shared products; ``one`` has the fewer."""
+
+    def beyond_prefix(size: str) -> Column:
+        return _at_least(threshold * F.col(size)) - 1
+
+    buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+    rarest_first = Window.partitionBy("customer_id").orderBy("buyers", "stock_code")
+    prefixes = materialize(
+        lookup_join(bought, buyers, ["stock_code"], "inner")
+        .withColumn("later", F.col("size") - F.row_number().over(rarest_first))
+        .where((F.col("later") >= beyond_prefix("size")) & (F.col("buyers") > 1))
+        .select("stock_code", F.struct("size", "customer_id", "later").alias("customer"))
     )
-    # Nearly every bucket holds one customer only, and is left out before the pairing.
-    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
-    members = lookup_join(buckets, shared, ["bucket"], "left_semi")
+    sizes = prefixes.groupBy("stock_code").count()
+    pair = {"one": "a.customer_id", "other": "b.customer_id", "fewer": "a.size", "more": "b.size"}
+    # Further shared products follow the last one found, and lie beyond one of the two prefixes.
+    room = F.least(F.min("a.later"), F.min("b.later"), beyond_prefix("more"))
+    needed = _at_least(threshold / (1 + threshold) * (F.col("fewer") + F.col("more")))
     return (
-        co_occurrences(members, "bucket", "customer", shared)
-        .where(F.col("a.size") / F.col("b.size") >= threshold)
-        .distinct()
+        co_occurrences(prefixes, "stock_code", "customer", sizes)
+        .withColumns({name: F.col(field) for name, field in pair.items()})
+        .where(F.col("fewer") / F.col("more") >= threshold)
+        .groupBy(*pair)
+        .agg((F.count("*") + room).alias("possible"))
+        .where(F.col("possible") >= needed)
+        .select(*pair)
     )
 
 
 def _compared(candidates: DataFrame, bought: DataFrame) -> DataFrame:
     """Exact figures of the candidates: the smaller one's products are looked up in the other's."""
-    by_smaller = materialize(candidates.withColumn("customer_id", F.col("a.customer_id")))
     shared = F.count("*")
     return (
-        lookup_join(bought, by_smaller, ["customer_id"], "inner")
-        .withColumn("customer_id", F.col("b.customer_id"))
-        .join(bought, ["customer_id", "stock_code"], "left_semi")
-        .groupBy(F.col("a.customer_id").alias("one"), F.col("b.customer_id").alias("other"))
+        lookup_join(bought.toDF("one", "stock_code"), candidates, ["one"], "inner")
+        .join(bought.toDF("other", "stock_code"), ["other", "stock_code"], "left_semi")
+        .groupBy("one", "other")
         .agg(
             shared.alias("shared_products"),
-            (shared / (F.max(F.col("a.size") + F.col("b.size")) - shared)).alias("similarity"),
+            (shared / (F.max(F.col("fewer") + F.col("more")) - shared)).alias("similarity"),
         )
     )
 
@@ -108,13 +95,9 @@ def _with_twins(pairs: DataFrame, assortments: DataFrame, sets_of_twins: DataFra
 
 
 def similar_customers(
-    lines: DataFrame, threshold: float = 0.4, min_products: int = 10, recall: float = 0.98
+    lines: DataFrame, threshold: float = 0.4, min_products: int = 10
 ) -> DataFrame:
-    """Pairs of customers whose product sets have a Jaccard similarity of at least ``threshold``.
-
-    Reported figures are exact. A pair right at the threshold is found with probability ``recall``,
-    and more similar ones more surely.
-    """
+    """All pairs of customers whose product sets have a Jaccard similarity from ``threshold`` up."""
     purchases = product_purchases(lines).where(is_known("customer_id"))
     bought = materialize(purchases.select("customer_id", "stock_code").distinct())
     assortments = _assortments(bought, min_products)
@@ -123,14 +106,12 @@ def similar_customers(
             F.min("customer_id").alias("customer_id"), F.count("*").alias("count")
         )
     )
-    has_twins = F.col("count") > 1
-    distinct_sets, sets_of_twins = sets.agg(F.count("*"), F.count_if(has_twins)).first()
-
     of_leaders = lookup_join(bought, sets.select("customer_id", "size"), ["customer_id"], "inner")
-    candidates = _candidates(of_leaders, *band_layout(distinct_sets, threshold, recall), threshold)
+    candidates = _candidates(materialize(of_leaders), threshold)
     pairs = _compared(candidates, bought).where(F.col("similarity") >= threshold)
-    if sets_of_twins:
-        pairs = _with_twins(pairs, assortments, sets.where(has_twins))
+    sets_of_twins = sets.where(F.col("count") > 1)
+    if not sets_of_twins.isEmpty():
+        pairs = _with_twins(pairs, assortments, sets_of_twins)
     return pairs.select(
         F.least("one", "other").alias("customer_a"),
         F.greatest("one", "other").alias("customer_b"),
