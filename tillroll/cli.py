@@ -163,6 +163,7 @@ def upsert(spark: SparkSession, args: argparse.Namespace) -> dict:
 def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run a streaming job on the Parquet files that land in a folder."""
     job = STREAM_JOBS[args.job](spark, args.folder)
+    job.is_flooded = args.flooded
     if hasattr(job, "book"):
         if not args.ledger:
             raise SystemExit(f"{args.job} starts from the booked lines: give --ledger")
@@ -241,6 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--ledger", help="the booked lines, for jobs that start from them")
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     options.add_argument("--files-per-batch", type=int)
+    options.add_argument(
+        "--flooded", action="store_true", help="fold the copies of messages that are sent in a loop"
+    )
     options = command(query, "data_dir", "output", name=ready_made_queries())
     _add_pairs(options, "--set", "a parameter of the query, such as its cutoff")
     return parser

@@ -1,15 +1,22 @@
-"""Money arithmetic. Sums are decimal, so they do not depend on row order or partitioning."""
+"""Money arithmetic. Sums are decimal, so they do not depend on row order or partitioning.
+
+A mistyped price can give an amount that no decimal holds. The stored tables must not stop for that,
+so they add up wide totals: a struct of the ``exact`` sum and, as a double, the sum of such
+``excess``.
+"""
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 MONEY = DecimalType(28, 4)
 TICKS_PER_UNIT = 10**MONEY.scale
 # Below this many ticks, a double is exact to a few hundredths of one.
 _EXACT_TICKS = 1e14
+_EXCESS_FROM = 10.0 ** (MONEY.precision - MONEY.scale - 1)
+_WIDE = ("exact", "excess")
 
 
 def _nearest_tick(value: Column) -> tuple[Column, Column]:
@@ -41,6 +48,38 @@ def line_amount() -> Column:
     return money(F.col("quantity") * F.col("unit_price"))
 
 
+def wide_total(value: Column) -> Column:
+    """Aggregate doubles, each rounded as money, to a wide total."""
+    is_excess = F.abs(value) >= _EXCESS_FROM
+    parts = F.when(~is_excess, money(value)), F.when(is_excess, value)
+    return F.struct(*[F.sum(part).alias(name) for name, part in zip(_WIDE, parts)])
+
+
+def line_total() -> Column:
+    """Aggregate the amounts of lines to a wide total."""
+    return wide_total(F.col("quantity") * F.col("unit_price"))
+
+
+def _parts(total: Column | str) -> dict[str, Column]:
+    return {name: (F.col(total) if isinstance(total, str) else total)[name] for name in _WIDE}
+
+
+def add_up(totals: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate wide totals to one, in a group or over a window."""
+    sums = [F.sum(part).over(over) if over else F.sum(part) for part in _parts(totals).values()]
+    return F.struct(*[each.alias(name) for name, each in zip(_WIDE, sums)])
+
+
+def negated(total: Column | str) -> Column:
+    return F.struct(*[(-part).alias(name) for name, part in _parts(total).items()])
+
+
+def as_double(total: Column | str) -> Column:
+    """A wide total as one number; null if nothing was added."""
+    exact, excess = _parts(total).values()
+    return F.coalesce(exact.cast("double") + F.zeroifnull(excess), excess)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 instead of null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
@@ -51,7 +90,13 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def number(frame: DataFrame, name: str) -> Column:
+    """A numeric column or a wide total as a double."""
+    is_wide = isinstance(frame.schema[name].dataType, StructType)
+    return (as_double(name) if is_wide else F.col(name).cast("double")).alias(name)
+
+
 def money_as_double(frame: DataFrame) -> DataFrame:
-    """Present every decimal column as a double, once all adding is done."""
-    decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
-    return frame.withColumns({name: F.col(name).cast("double") for name in decimals})
+    """Present every decimal column and wide total as a double, once all adding is done."""
+    names = [name for name, kind in frame.dtypes if kind.startswith(("decimal", "struct<exact:"))]
+    return frame.withColumns({name: number(frame, name) for name in names})

@@ -5,7 +5,8 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.learning.training import fit_and_save
+from tillroll.functions.money import as_double
+from tillroll.learning.training import UNLIMITED, fit_and_save
 from tillroll.operators.marts import customer_totals, order_totals
 from tillroll.operators.retention import known_purchases
 from tillroll.operators.rfm import METRICS
@@ -20,7 +21,7 @@ def purchase_metrics(lines: DataFrame) -> DataFrame:
         "customer_id",
         F.datediff(today, "last_purchase_date").alias("recency"),
         F.col("total_orders").alias("frequency"),
-        F.col("total_spent").cast("double").alias("monetary"),
+        as_double("total_spent").alias("monetary"),
     )
 
 
@@ -37,7 +38,7 @@ def cluster_customers(lines: DataFrame, folder: str, clusters: int = 5) -> DataF
         SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
         VectorAssembler(inputCols=[f"log_{name}" for name in METRICS], outputCol="logarithms"),
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=0, tol=0.01, predictionCol="cluster"),
+        KMeans(k=clusters, seed=0, maxIter=UNLIMITED, predictionCol="cluster"),
     ]
     model = fit_and_save(stages, metrics, folder)
     return model.transform(metrics).select(*metrics.columns, "cluster")

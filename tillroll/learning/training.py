@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 PRIOR_WEIGHT = 0.01
 REGULARISATION = 0.001
+# As a number of iterations, this leaves it to the tolerance alone to end the training.
+UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,7 @@ def fit_linear(
     """
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        GeneralizedLinearRegression(
-            family=family, regParam=REGULARISATION, weightCol="weight", tol=1e-3
-        ),
+        GeneralizedLinearRegression(family=family, regParam=REGULARISATION, weightCol="weight"),
     ]
     return fit_and_save(stages, with_prior(examples, dict.fromkeys(features, 0.0)), folder)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_date, sale_month
-from tillroll.functions.money import line_amount, money_as_double
+from tillroll.functions.money import add_up, as_double, line_amount, line_total, money_as_double
 from tillroll.schemas import HEADER_COLUMNS, LINE_COLUMNS, STAND_INS
 
 STAGED_COLUMNS = (
@@ -35,8 +35,7 @@ def product_revenue(lines: DataFrame) -> DataFrame:
 
 def product_sales(lines: DataFrame) -> DataFrame:
     """Net revenue per stock code, for reports."""
-    revenue = product_revenue(lines)
-    return money_as_double(revenue.withColumnRenamed("revenue", "total_product_sales"))
+    return lines.groupBy("stock_code").agg(as_double(line_total()).alias("total_product_sales"))
 
 
 def products_mart(lines: DataFrame) -> DataFrame:
@@ -48,13 +47,13 @@ def products_mart(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("invoice_no").alias("total_orders"),
             F.sum("quantity").alias("total_quantity_sold"),
-            F.sum(line_amount()).alias("total_revenue"),
+            line_total().alias("total_revenue"),
         )
     )
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """Lines with a code, units and exact amount per invoice header.
+    """Lines with a code, units and wide total per invoice header.
 
     The customer, invoice and calendar marts all follow from this much smaller summary. Their two
     distinct counts make Spark triple its input, which would be costly on the lines themselves.
@@ -62,7 +61,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*HEADER_COLUMNS).agg(
         F.count("stock_code").alias("coded_lines"),
         F.sum("quantity").alias("units"),
-        F.sum(line_amount()).alias("amount"),
+        line_total().alias("amount"),
     )
 
 
@@ -74,7 +73,7 @@ def customer_totals(orders: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("invoice_no").alias("total_orders"),
             F.sum("units").alias("total_items_purchased"),
-            F.sum("amount").alias("total_spent"),
+            add_up("amount").alias("total_spent"),
             F.min("invoice_date").alias("first_purchase_date"),
             F.max("invoice_date").alias("last_purchase_date"),
         )
@@ -99,7 +98,7 @@ def period_sales(orders: DataFrame, *by: Column | str, revenue: str) -> DataFram
         F.count_distinct("invoice_no").alias("orders_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("units").alias("items_sold"),
-        F.sum("amount").cast("double").alias(revenue),
+        as_double(add_up("amount")).alias(revenue),
     )
 
 

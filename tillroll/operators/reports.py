@@ -15,7 +15,15 @@ from tillroll.functions.lines import (
     sale_date,
     sale_month,
 )
-from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
+from tillroll.functions.money import (
+    add_up,
+    as_double,
+    line_amount,
+    line_total,
+    money_as_double,
+    ratio,
+    sum_or_zero,
+)
 from tillroll.operators.marts import order_totals
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
@@ -24,13 +32,18 @@ from tillroll.sources.tables import small_frame
 DAYS_TO_YEAR_AGO = 364
 
 
+def _amount_of(orders: Column) -> Column:
+    """Aggregate the amounts of those ``order_totals`` that meet a condition; 0 without any."""
+    return F.zeroifnull(as_double(add_up(F.when(orders, F.col("amount")))))
+
+
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Orders, customers, sales and returns by country and month, with all subtotals.
 
     Orders and customers get a cube each: both distinct counts in one would make Spark expand every
     order twelvefold instead of fourfold.
     """
-    amount, customer = F.col("amount"), F.col("customer_id")
+    customer = F.col("customer_id")
     grains = F.array(*map(F.lit, ("country_month", "country", "month", "total")))
 
     def cube(rows: DataFrame, **measures: Column) -> DataFrame:
@@ -43,8 +56,9 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     sales = cube(
         order_totals(dated).withColumn("sale_month", sale_month()),
         orders_count=F.count_distinct(F.when(~is_correction(), F.col("invoice_no"))),
-        gross_revenue=F.sum(F.when(~is_correction(), amount)),
-        return_amount=F.sum(F.when(is_correction(), amount)),
+        gross_revenue=_amount_of(~is_correction()),
+        return_amount=_amount_of(is_correction()),
+        net_revenue=_amount_of(F.lit(True)),
     )
     buyers = cube(
         dated.where(is_known("customer_id"))
@@ -55,30 +69,28 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     )
     # Spark's cube has no total row if there are no lines.
     empty_total = small_frame(lines.sparkSession, [("total",)], "grain string")
-    measures = ("orders_count", "unique_customers", "gross_revenue", "return_amount")
-    return money_as_double(
+    measures = ("orders_count", "unique_customers", "gross_revenue", "return_amount", "net_revenue")
+    return (
         sales.unionByName(buyers, allowMissingColumns=True)
         .unionByName(empty_total, allowMissingColumns=True)
         .groupBy("grain", "country", "sale_month")
         .agg(*[sum_or_zero(name).alias(name) for name in measures])
-        .withColumn("net_revenue", F.col("gross_revenue") + F.col("return_amount"))
     )
 
 
 def monthly_kpis(lines: DataFrame) -> DataFrame:
     """The headline figures of each month, with the growth on the month and the year before."""
-    amount, is_sale = F.col("amount"), ~is_correction()
-    gross = sum_or_zero(F.when(is_sale, amount))
-    of_guests = sum_or_zero(F.when(is_sale & ~is_known("customer_id"), amount))
+    is_sale = ~is_correction()
+    gross, of_guests = _amount_of(is_sale), _amount_of(is_sale & ~is_known("customer_id"))
     orders = F.count_distinct(F.when(is_sale, F.col("invoice_no")))
     months = materialize(
         order_totals(lines.where(is_dated()))
         .groupBy(F.trunc("invoice_date", "month").alias("month"))
         .agg(
             orders.alias("orders_count"),
-            sum_or_zero(amount).cast("double").alias("net_revenue"),
+            _amount_of(F.lit(True)).alias("net_revenue"),
             ratio(gross, orders).alias("avg_order_value"),
-            ratio(sum_or_zero(F.when(~is_sale, -amount)), gross).alias("refund_share"),
+            ratio(0 - _amount_of(~is_sale), gross).alias("refund_share"),
             ratio(of_guests, gross).alias("guest_share"),
         )
     )
@@ -132,7 +144,7 @@ def weekday_hour_sales(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("invoice_no").alias("orders_count"),
             F.sum("quantity").alias("items_sold"),
-            F.sum(line_amount()).cast("double").alias("revenue"),
+            as_double(line_total()).alias("revenue"),
         )
     )
     week = lines.sparkSession.range(7 * 24, numPartitions=1)

@@ -1,6 +1,6 @@
 """Recency, frequency and monetary value of customers, and the segments that follow from them.
 
-``monetary`` stays a decimal here so that reports can add it up exactly.
+``monetary`` stays a wide total here so that reports can add it up exactly.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_correction, is_dated, is_known
-from tillroll.functions.money import line_amount
+from tillroll.functions.money import add_up, as_double, line_total, number
 from tillroll.scaling.quantiles import exact_quantiles
 from tillroll.sources.scratch import materialize
 
@@ -33,13 +33,13 @@ Cuts = Mapping[str, Sequence[Column | float | None]]
 
 def counts_as_order(net: Column) -> Column:
     """Whether an invoice with this net amount adds to its customer's frequency."""
-    return F.coalesce(net > 0, F.lit(False)) & ~is_correction()
+    return F.coalesce(as_double(net) > 0, F.lit(False)) & ~is_correction()
 
 
 def invoice_nets(lines: DataFrame, *by: Column, amount: str | None = None) -> DataFrame:
     """Per known customer and invoice: its date, the date of its latest line and its net amount.
 
-    ``amount`` names the column of money, where lines have been summed per header already.
+    ``amount`` names the column of totals, where lines have been summed per header already.
     """
     return (
         lines.where(is_known("customer_id"))
@@ -47,7 +47,7 @@ def invoice_nets(lines: DataFrame, *by: Column, amount: str | None = None) -> Da
         .agg(
             F.min("invoice_date").alias("invoice_date"),
             F.max("invoice_date").alias("latest_line"),
-            F.sum(amount or line_amount()).alias("net"),
+            (add_up(amount) if amount else line_total()).alias("net"),
         )
     )
 
@@ -58,7 +58,7 @@ def customer_activity(invoices: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
         F.count_if(counts_as_order(F.col("net"))).alias("frequency"),
-        F.sum("net").alias("monetary"),
+        add_up("net").alias("monetary"),
         F.max("latest_line").alias("latest_line"),
     )
 
@@ -81,7 +81,7 @@ def _sketched_cuts(metrics: DataFrame) -> DataFrame:
     shares = [float(share) for share in QUARTILES.values()]
     return metrics.agg(
         *[
-            F.percentile_approx(F.col(name).cast("double"), shares, SKETCH_ACCURACY).alias(name)
+            F.percentile_approx(number(metrics, name), shares, SKETCH_ACCURACY).alias(name)
             for name in METRICS
         ]
     )
@@ -103,7 +103,7 @@ def approximate_quartiles(metrics: DataFrame) -> DataFrame:
 
 def exact_cuts(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per value of ``by``, one array of three exact quartiles for each metric."""
-    doubles = metrics.select(*by, *[F.col(name).cast("double") for name in METRICS])
+    doubles = metrics.select(*by, *[number(metrics, name) for name in METRICS])
     values = doubles.unpivot(list(by), list(METRICS), "metric", "value")
     return (
         exact_quantiles(values, [*by, "metric"], "value", QUARTILES)
@@ -117,9 +117,9 @@ def exact_cuts(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _band(metric: str, cuts: Cuts) -> Column:
+def _band(value: Column, cuts: Sequence[Column | float | None]) -> Column:
     """1 plus the number of cut points that the value exceeds; a null exceeds them all."""
-    return sum((F.when(F.col(metric) <= cut, 0).otherwise(1) for cut in cuts[metric]), F.lit(1))
+    return sum((F.when(value <= cut, 0).otherwise(1) for cut in cuts), F.lit(1))
 
 
 def score(metrics: DataFrame, cuts: Cuts) -> DataFrame:
@@ -127,11 +127,8 @@ def score(metrics: DataFrame, cuts: Cuts) -> DataFrame:
     segment_of_score = F.create_map(
         *[F.lit(text) for name in SEGMENTS for code in SEGMENTS[name] for text in (code, name)]
     )
-    tiers = {
-        "r_tier": 5 - _band("recency", cuts),
-        "f_tier": _band("frequency", cuts),
-        "m_tier": _band("monetary", cuts),
-    }
+    recency, frequency, monetary = (_band(number(metrics, name), cuts[name]) for name in METRICS)
+    tiers = {"r_tier": 5 - recency, "f_tier": frequency, "m_tier": monetary}
     segment = F.coalesce(F.try_element_at(segment_of_score, "rfm_score"), F.lit(OTHER_SEGMENT))
     return (
         metrics.withColumns(tiers)

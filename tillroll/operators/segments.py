@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import dated_before, is_dated, is_known
-from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
+from tillroll.functions.money import add_up, as_double, line_total, negated, ratio
 from tillroll.operators import rfm
 from tillroll.operators.retention import known_purchases
 from tillroll.sources.scratch import materialize
@@ -15,6 +15,10 @@ from tillroll.sources.scratch import materialize
 NEW_CUSTOMER = "New"
 
 
+def _total(amounts: Column | str) -> Column:
+    return F.zeroifnull(as_double(add_up(amounts)))
+
+
 def segment_summary(lines: DataFrame) -> DataFrame:
     """Size, activity and revenue share of each segment, by the country of the latest line."""
     segments = rfm.rfm_segments_strict(lines)
@@ -25,15 +29,15 @@ def segment_summary(lines: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.min_by("country", F.struct(-F.col("latest"), "country")).alias("country"))
     )
-    all_revenue = segments.agg(F.sum("monetary")).scalar()
-    return money_as_double(
+    all_revenue = segments.agg(_total("monetary")).scalar()
+    return (
         segments.join(homes, "customer_id")
         .groupBy("country", "rfm_segment")
         .agg(
             F.count("*").alias("customers"),
             F.avg("recency").alias("avg_recency"),
             F.avg("frequency").alias("avg_frequency"),
-            sum_or_zero("monetary").alias("total_monetary"),
+            _total("monetary").alias("total_monetary"),
         )
         .withColumn("revenue_share", ratio(F.col("total_monetary"), all_revenue))
     )
@@ -49,9 +53,9 @@ def segment_outlook(lines: DataFrame, cutoff: date, days: int = 92) -> DataFrame
         known_purchases(lines)
         .where(~is_past & dated_before((cutoff + timedelta(days)).isoformat()))
         .groupBy("customer_id")
-        .agg(F.sum(line_amount()).alias("spend"))
+        .agg(line_total().alias("spend"))
     )
-    customers, revenue = F.count("*"), sum_or_zero("spend").cast("double")
+    customers, revenue = F.count("*"), _total("spend")
     return (
         rfm.rfm_segments_strict(lines.where(is_past))
         .join(later, "customer_id", "left")
@@ -72,7 +76,7 @@ def _snapshots(lines: DataFrame, period: Column, periods: Sequence[int]) -> Data
     accumulated. No window holds more rows than there are periods.
     """
     invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("period")
-    is_order = rfm.counts_as_order(F.sum("net").over(invoice)).cast("int")
+    is_order = rfm.counts_as_order(add_up("net", invoice)).cast("int")
     changes = (
         rfm.invoice_nets(lines, period.alias("period"))
         .withColumns({"is_order": is_order, "invoice_date": F.min("invoice_date").over(invoice)})
@@ -81,7 +85,7 @@ def _snapshots(lines: DataFrame, period: Column, periods: Sequence[int]) -> Data
         .agg(
             F.max("invoice_date").alias("invoice_date"),
             F.sum("gained").alias("gained"),
-            F.sum("net").alias("net"),
+            add_up("net").alias("net"),
         )
     )
     customer = Window.partitionBy("customer_id").orderBy("period")
@@ -93,7 +97,7 @@ def _snapshots(lines: DataFrame, period: Column, periods: Sequence[int]) -> Data
             "customer_id",
             recency.alias("recency"),
             F.sum("gained").over(customer).alias("frequency"),
-            F.sum("net").over(customer).alias("monetary"),
+            add_up("net", customer).alias("monetary"),
             "period",
             next_change.alias("next_change"),
         )
@@ -144,12 +148,12 @@ def segment_migration(lines: DataFrame, start: str, end: str) -> DataFrame:
     moves = snapshots.groupBy("customer_id").agg(
         F.coalesce(F.max(at(0, "rfm_segment")), F.lit(NEW_CUSTOMER)).alias("from_segment"),
         F.max(at(1, "rfm_segment")).alias("to_segment"),
-        (sum_or_zero(at(1, "monetary")) - sum_or_zero(at(0, "monetary"))).alias("change"),
+        add_up(at(1, "monetary").otherwise(negated("monetary"))).alias("change"),
     )
     leavers = F.sum("customers").over(Window.partitionBy("from_segment"))
-    return money_as_double(
+    return (
         moves.groupBy("from_segment", "to_segment")
-        .agg(F.count("*").alias("customers"), F.sum("change").alias("monetary_change"))
+        .agg(F.count("*").alias("customers"), _total("change").alias("monetary_change"))
         .select(
             "from_segment",
             "to_segment",

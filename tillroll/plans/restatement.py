@@ -1,6 +1,6 @@
 """Applying invoice revisions to a stored line table and its monthly mart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_month
@@ -8,7 +8,7 @@ from tillroll.operators.marts import monthly_sales, order_totals
 from tillroll.operators.revisions import rejection_reason, restated_lines, winning_revisions
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import LINE_COLUMNS
-from tillroll.sources.growing import Journal, KeyedTable
+from tillroll.sources.growing import BatchTable, Journal, KeyedTable, near_keys_of
 from tillroll.sources.scratch import discarding_steps, materialize
 from tillroll.sources.tables import small_frame
 from tillroll.sources.versioned import VersionedTable
@@ -19,18 +19,21 @@ class RevisedLedger:
 
     Winners are chosen from the whole journal, so an old revision that arrives late cannot undo a
     newer one. The affected months are swapped in one step, together with a note of how much of the
-    journal they reflect.
+    journal they reflect. An index of the months that each invoice has ever been in spares a merge
+    from reading the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.lines = VersionedTable(spark, f"{folder}/lines")
         self.quarantine = Journal(spark, f"{folder}/quarantine", "revision_id")
-        self._journal = Journal(spark, f"{folder}/journal", "revision_id")
+        self._journal = Journal(spark, f"{folder}/journal", "revision_id", "invoice_no")
+        self._index = BatchTable(spark, f"{folder}/index", DataFrame.distinct, order=["invoice_no"])
 
     def book(self, lines: DataFrame) -> None:
         """Store the lines that revisions will apply to, unless that has been done."""
         if not self.lines.version:
             unrevised = lines.select(*LINE_COLUMNS, F.lit(None).cast("bigint").alias("revision_id"))
+            self._index.put("booked", _months_of_invoices(lines))
             self.lines.put_partitions(sale_month(), _by_month(unrevised), [], journal_version=0)
 
     def merge(self, revisions: DataFrame) -> list[str]:
@@ -44,17 +47,23 @@ class RevisedLedger:
             return []
         invoices = arrived.select("invoice_no").distinct()
         with discarding_steps(self.lines.spark):
-            contenders = lookup_join(self._journal.read(), invoices, ["invoice_no"], "left_semi")
+            is_nearby = near_keys_of(arrived, "invoice_no")
+            nearby = self._journal.read().where(is_nearby)
+            contenders = lookup_join(nearby, invoices, ["invoice_no"], "left_semi")
             winners = winning_revisions(contenders).join(arrived, "revision_id", "left_semi")
-            return self._apply(materialize(winners))
+            return self._apply(materialize(winners), self._index.read().where(is_nearby))
 
-    def _apply(self, winners: DataFrame) -> list[str]:
+    def _apply(self, winners: DataFrame, index: DataFrame) -> list[str]:
         invoices, added = winners.select("invoice_no"), restated_lines(winners)
-        month = F.trunc("invoice_date", "month").alias("month")
-        booked = self.lines.read().select("invoice_no", month)
-        touched = lookup_join(booked, invoices, ["invoice_no"], "left_semi").select("month")
-        affected = touched.union(added.select(month)).distinct().select(sale_month("month"))
-        months = sorted(row[0] for row in affected.collect())
+
+        def months_of(entries: DataFrame) -> list[str]:
+            own = lookup_join(entries, invoices, ["invoice_no"], "left_semi").select("month")
+            return sorted(row[0] for row in own.distinct().select(sale_month("month")).collect())
+
+        booked = self.lines.read(months_of(index)).select("invoice_no", _month())
+        # The index is written first, since an entry too many does no harm if the job stops here.
+        entered = self._index.append(f"after-{self.lines.version}", _months_of_invoices(added))
+        months = months_of(booked.union(entered))
 
         # The kept lines lie together by month already, so only the added ones are shuffled.
         kept = lookup_join(self.lines.read(months), invoices, ["invoice_no"], "left_anti")
@@ -67,10 +76,17 @@ class RevisedLedger:
         return months
 
 
+def _month() -> Column:
+    return F.trunc("invoice_date", "month").alias("month")
+
+
+def _months_of_invoices(lines: DataFrame) -> DataFrame:
+    return lines.select("invoice_no", _month()).distinct()
+
+
 def _by_month(lines: DataFrame) -> DataFrame:
     """Gather the lines of each month into files of a good size; a busy month takes many tasks."""
-    marked = lines.withColumn("month", F.trunc("invoice_date", "month"))
-    return marked.hint("rebalance", "month").drop("month")
+    return lines.withColumn("month", _month()).hint("rebalance", "month").drop("month")
 
 
 class MonthlyMart:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_date
-from tillroll.functions.money import money_as_double
+from tillroll.functions.money import add_up, money_as_double
 from tillroll.operators.feed import bookable_lines
 from tillroll.operators.marts import customer_totals, order_totals, period_sales
-from tillroll.sources.growing import BatchTable, Journal, KeyedTable
+from tillroll.sources.growing import BatchTable, Journal, KeyedTable, near_keys_of
 
 BOOKED = "booked"
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
@@ -19,7 +19,7 @@ UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 class Mart(Protocol):
     """A stored aggregate that starts from the booked lines and takes in batches of new ones."""
 
-    table: KeyedTable
+    table: KeyedTable | BatchTable
 
     def book(self, lines: DataFrame) -> None:
         """Store the aggregate of the booked lines."""
@@ -37,7 +37,7 @@ class DailyMart:
 
     def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ()):
         self._by = by
-        self._orders = BatchTable(spark, f"{folder}/orders")
+        self._orders = BatchTable(spark, f"{folder}/orders", order=["sale_date"])
         self.table = KeyedTable(spark, f"{folder}/mart", key=["sale_date", *by])
 
     def book(self, lines: DataFrame) -> None:
@@ -53,9 +53,7 @@ class DailyMart:
 
     @staticmethod
     def _orders_by_day(lines: DataFrame) -> DataFrame:
-        """Sorted, so that a batch's filter on its days can skip the pages of all others."""
-        orders = order_totals(lines).withColumn("sale_date", sale_date())
-        return orders.sortWithinPartitions("sale_date")
+        return order_totals(lines).withColumn("sale_date", sale_date())
 
     def _count(self, orders: DataFrame, **notes) -> None:
         days = period_sales(orders, "sale_date", *self._by, revenue="daily_revenue")
@@ -72,7 +70,7 @@ class CustomerTotals:
     _ORDER = ["customer_id", "invoice_no"]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._orders = BatchTable(spark, f"{folder}/orders")
+        self._orders = BatchTable(spark, f"{folder}/orders", order=["invoice_no"])
         self.table = KeyedTable(spark, f"{folder}/totals", key=["customer_id"])
 
     def book(self, lines: DataFrame) -> None:
@@ -83,14 +81,13 @@ class CustomerTotals:
         orders = self._orders.append(label, order_totals(lines))
         counted_before = (
             self._orders.read(without=label)
+            .where(near_keys_of(orders, "invoice_no"))
             .select(*self._ORDER)
             .join(orders.select(*self._ORDER).distinct(), self._ORDER, "left_semi")
             .distinct()
             .select("customer_id", F.lit(-1).alias("total_orders"))
         )
-        stored = self.table.read().join(
-            orders.select("customer_id").distinct(), "customer_id", "left_semi"
-        )
+        stored = self.table.rows_of(orders)
         was_booked = F.count_if(F.col("row_state") != INSERTED) > 0
         merged = (
             stored.unionByName(customer_totals(orders), allowMissingColumns=True)
@@ -99,7 +96,7 @@ class CustomerTotals:
             .agg(
                 F.sum("total_orders").alias("total_orders"),
                 F.sum("total_items_purchased").alias("total_items_purchased"),
-                F.sum("total_spent").alias("total_spent"),
+                add_up("total_spent").alias("total_spent"),
                 F.min("first_purchase_date").alias("first_purchase_date"),
                 F.max("last_purchase_date").alias("last_purchase_date"),
                 F.when(was_booked, UPDATED).otherwise(INSERTED).alias("row_state"),

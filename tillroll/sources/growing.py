@@ -1,15 +1,31 @@
 """Versioned tables that take in batch after batch: plain rows, messages, or upserts."""
 
+import operator
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.versioned import VersionedTable
 
 # This many parts of one generation are merged into one part of the next.
 PARTS_PER_MERGE = 16
+# A filter names up to so many keys one by one.
+NAMED_KEYS = 100
+
+
+def near_keys_of(batch: DataFrame, key: str) -> Column:
+    """A filter that all keys of a stored batch pass, and that skips other pages of sorted parts.
+
+    It names the keys or, if they are many, their range: for invoice numbers, the recent ones.
+    """
+    value = F.col(key)
+    keys = [row[0] for row in batch.select(value).distinct().take(NAMED_KEYS + 1)]
+    if len(keys) <= NAMED_KEYS:
+        return reduce(operator.or_, map(value.eqNullSafe, keys), F.lit(False))
+    return value.between(*batch.agg(F.min(value), F.max(value)).first()) | value.isNull()
 
 
 class BatchTable(VersionedTable):
@@ -17,7 +33,7 @@ class BatchTable(VersionedTable):
 
     A year of batches by the minute leaves under a hundred parts, and has rewritten a row at most
     four times. ``condense`` may drop rows that a merge has made needless. Parts that were stored
-    with ``put``, such as a booked history, are never merged.
+    with ``put``, such as a booked history, are never merged. Files are sorted by ``order``.
     """
 
     def __init__(
@@ -25,9 +41,16 @@ class BatchTable(VersionedTable):
         spark: SparkSession,
         folder: str,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        order: Sequence[str] = (),
     ):
         super().__init__(spark, folder)
         self._condense = condense
+        self._order = order
+
+    def replace(self, dropped: Collection[str], added: Mapping[str, DataFrame], **notes) -> None:
+        if self._order:
+            added = {name: rows.sortWithinPartitions(*self._order) for name, rows in added.items()}
+        super().replace(dropped, added, **notes)
 
     def append(self, label: str, rows: DataFrame, **notes) -> DataFrame:
         """Add a batch and give it as read back. Appending the latest label again replaces it."""
@@ -52,8 +75,8 @@ def _with_version(rows: DataFrame, table: VersionedTable) -> DataFrame:
 class Journal:
     """Every message once, told apart by ``identifier``, with the version at which it came in."""
 
-    def __init__(self, spark: SparkSession, folder: str, identifier: str):
-        self._entries = BatchTable(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, identifier: str, *order: str):
+        self._entries = BatchTable(spark, folder, order=order)
         self._identifier = identifier
 
     @property
@@ -85,7 +108,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
-        self._changes = BatchTable(spark, folder, condense=self._latest)
+        self._changes = BatchTable(spark, folder, condense=self._latest, order=key)
         self._key = list(key)
 
     @property
@@ -101,6 +124,11 @@ class KeyedTable:
         rows = self._latest(changes) if len(self._changes.parts()) > 1 else changes
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """The rows with the keys of a stored batch, without reading far beyond them."""
+        nearby = self.read().where(near_keys_of(batch, self._key[0]))
+        return nearby.join(batch.select(*self._key).distinct(), self._key, "left_semi")
+
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **notes) -> None:
         """Delete the keys of ``delete``, then insert or replace the rows, in one step."""
         change = rows.withColumn("_deleted", F.lit(False))

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from tillroll.sources.files import Files
 from tillroll.sources.tables import small_frame
 
+# A filter on the column that a part is sorted by reads whole pages, by default of 20,000 rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class CommitLog:
     """Numbered JSON records in a folder, each published by a rename."""
@@ -110,7 +113,7 @@ class VersionedTable:
         base = self.version
         folders = {label: f"data/{uuid4().hex}" for label in added}
         for label, rows in added.items():
-            rows.write.parquet(f"{self.folder}/{folders[label]}")
+            rows.write.options(**_SMALL_PAGES).parquet(f"{self.folder}/{folders[label]}")
         *_, newest = added.values()
         self._commit(base, dropped, folders, newest.schema, notes)
 

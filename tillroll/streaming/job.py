@@ -50,7 +50,8 @@ class StreamJob(ABC):
     """
 
     schema = FEED_LINES
-    output_mode = "append"
+    # For feeds whose senders repeat a message in a loop: see ``fold_copies``.
+    is_flooded = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
@@ -62,7 +63,7 @@ class StreamJob(ABC):
         A resend may come any time later and no line may be dropped for being late, so there is no
         watermark. The state is one id per line, held on disk by RocksDB.
         """
-        return fold_copies(messages).dropDuplicates(["line_id"])
+        return (fold_copies(messages) if self.is_flooded else messages).dropDuplicates(["line_id"])
 
     @abstractmethod
     def store(self, label: str, batch: DataFrame) -> None:
@@ -79,8 +80,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
             self.plan(reader.parquet(inbox, recursiveFileLookup=True))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_batch)
         )
         settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_correction, is_known, is_product
 from tillroll.functions.money import line_amount
-from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.pairs import pair_join
 from tillroll.sources.growing import BatchTable
 from tillroll.streaming.job import StreamJob
 
@@ -15,20 +15,27 @@ _PERIOD_MICROS = RETURN_PERIOD_HOURS * 3600 * 1_000_000
 _KEY = ("customer_id", "stock_code", "country", "amount")
 
 
-def _match(sale_pool: DataFrame, return_pool: DataFrame) -> DataFrame:
-    """The pairs between the sales of one pool and the returns of another.
+def _new_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The pairs of a sale and a return of which at least one is new.
 
     Time is cut into return periods. A return meets only the sales of its own and the previous one.
+    All sales meet the new returns, and only new sales the old ones.
     """
     period = F.expr(f"(micros - pmod(micros, {_PERIOD_MICROS})) div {_PERIOD_MICROS}")
-    sales = sale_pool.where(~F.col("is_return")).withColumn("period", period)
-    returns = return_pool.where("is_return").select(
+
+    def pool(for_new_returns: DataFrame, for_old_returns: DataFrame) -> DataFrame:
+        marked = for_new_returns.withColumn("is_new_return", F.lit(True))
+        return marked.union(for_old_returns.withColumn("is_new_return", F.lit(False)))
+
+    sales = pool(old.union(new), new).where(~F.col("is_return")).withColumn("period", period)
+    returns = pool(new, old).where("is_return").select(
         *_KEY,
+        "is_new_return",
         F.explode(F.array(period, period - 1)).alias("period"),
         F.struct("line_id", "invoice_no", "micros").alias("refund"),
     )
     return (
-        lookup_join(sales, returns, [*_KEY, "period"], "inner")
+        pair_join(sales, returns, [*_KEY, "period", "is_new_return"])
         .where((F.col("refund.micros") - F.col("micros")).between(0, _PERIOD_MICROS))
         .select(
             F.col("line_id").alias("sale_line_id"),
@@ -51,7 +58,7 @@ class ReturnMatching(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = BatchTable(spark, f"{folder}/lines")
+        self._lines = BatchTable(spark, f"{folder}/lines", order=["micros"])
         self._pairs = BatchTable(spark, f"{folder}/pairs")
 
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ class ReturnMatching(StreamJob):
         ).first()
         old = self._lines.read(without=label).where(F.col("micros").between(earliest, latest))
         # A pair belongs to the batch in which the second of its lines arrives.
-        self._pairs.append(label, _match(old.union(new), new).union(_match(new, old)))
+        self._pairs.append(label, _new_pairs(old, new))
 
     def result(self) -> DataFrame:
         return self._pairs.read()

@@ -6,46 +6,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_correction, is_dated, is_product, sale_date, stand_in
-from tillroll.functions.money import line_amount, money_as_double
+from tillroll.functions.money import add_up, line_total, money_as_double
 from tillroll.operators import rfm
 from tillroll.operators.feed import bookable_lines
 from tillroll.plans.upserts import BOOKED, DailyMart
 from tillroll.scaling.joins import lookup_join
-from tillroll.sources.growing import BatchTable, KeyedTable
+from tillroll.sources.growing import BatchTable, KeyedTable, near_keys_of
+from tillroll.sources.scratch import materialize
 from tillroll.streaming.job import StreamJob
 
 
 class InvoiceTotals(StreamJob):
-    """Assembles invoices from lines that arrive apart, taking each header value from any line."""
+    """Assembles invoices from lines that arrive apart, taking each header value from any line.
 
-    output_mode = "update"
+    A batch's totals are added to the stored ones, in one step with a note that it is done.
+    """
+
+    _HEADER = ("invoice_date", "customer_id", "country")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._invoices = KeyedTable(spark, f"{folder}/invoices", key=["invoice_no"])
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        header = [
-            F.coalesce(F.min(name), stand_in(name)).alias(name)
-            for name in ("invoice_date", "customer_id", "country")
-        ]
-        return (
-            super()
-            .plan(messages.where(F.isnotnull("invoice_no")))
-            .groupBy("invoice_no")
-            .agg(
+        return super().plan(messages.where(F.isnotnull("invoice_no")))
+
+    def store(self, label: str, batch: DataFrame) -> None:
+        header = [F.min(name).alias(name) for name in self._HEADER]
+        totals = materialize(
+            batch.groupBy("invoice_no").agg(
                 *header,
                 F.count("*").alias("line_count"),
                 F.sum("quantity").alias("total_items"),
-                F.sum(line_amount()).cast("double").alias("invoice_total"),
+                line_total().alias("invoice_total"),
             )
         )
-
-    def store(self, label: str, batch: DataFrame) -> None:
-        self._invoices.upsert(batch)
+        if self._invoices.notes.get("batch") == label:
+            return
+        if self._invoices.version:
+            sums = [F.sum(name).alias(name) for name in ("line_count", "total_items")]
+            both = totals.unionByName(self._invoices.rows_of(totals)).groupBy("invoice_no")
+            totals = both.agg(*header, *sums, add_up("invoice_total").alias("invoice_total"))
+        self._invoices.upsert(totals, batch=label)
 
     def result(self) -> DataFrame:
-        return self._invoices.read()
+        filled = {name: F.coalesce(name, stand_in(name)) for name in self._HEADER}
+        return money_as_double(self._invoices.read().withColumns(filled))
 
 
 class DailySales(StreamJob):
@@ -65,14 +71,17 @@ class DailySales(StreamJob):
 class CustomerRfm(StreamJob):
     """Recency, frequency and monetary value of every known customer.
 
-    A late line can lower an invoice's net or date, so invoice summaries are kept and the customers
-    of a batch are rolled up again from them. Recency moves for everybody with every batch; it is
-    added on reading, which leaves the rows of idle customers untouched.
+    A late line can lower an invoice's net or date, so invoice summaries are kept. A batch looks up
+    its own invoices and applies their changes to the stored rows. A customer's other invoices are
+    read only if their last purchase is backdated. Recency moves for everybody with every batch; it
+    is added on reading, which leaves the rows of idle customers untouched.
     """
 
+    _INVOICE = ("customer_id", "invoice_no")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._invoices = BatchTable(spark, f"{folder}/invoices")
+        self._invoices = BatchTable(spark, f"{folder}/invoices", order=["invoice_no"])
         self._customers = KeyedTable(spark, f"{folder}/customers", key=["customer_id"])
 
     def book(self, history: DataFrame) -> None:
@@ -83,17 +92,62 @@ class CustomerRfm(StreamJob):
 
     def store(self, label: str, batch: DataFrame) -> None:
         added = self._invoices.append(label, rfm.invoice_nets(bookable_lines(batch)))
-        changed = added.select("customer_id").distinct()
-        invoices = (
-            lookup_join(self._invoices.read(), changed, ["customer_id"], "left_semi")
-            .groupBy("customer_id", "invoice_no")
+        if self._customers.notes.get("batch") == label:
+            return
+        changes = self._changes(added, self._invoices.read(without=label))
+        if self._customers.version:
+            stored = self._customers.rows_of(added)
+            changes = changes.unionByName(stored, allowMissingColumns=True)
+        last = F.max("last_purchase")
+        was_last = F.max("earlier_date").eqNullSafe(last)
+        merged = materialize(
+            changes.groupBy("customer_id").agg(
+                F.min("first_purchase").alias("first_purchase"),
+                F.when(~was_last | (F.max("new_date") == last), last).alias("last_purchase"),
+                F.sum("frequency").alias("frequency"),
+                add_up("monetary").alias("monetary"),
+                F.max("latest_line").alias("latest_line"),
+            )
+        )
+        self._customers.upsert(self._with_last_purchases(merged), batch=label)
+
+    def _changes(self, added: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What each invoice of a batch adds to its customer, with its date before and after."""
+        nearby = earlier.where(near_keys_of(added, "invoice_no"))
+        before = nearby.join(added, list(self._INVOICE), "left_semi")
+        is_new, net, date = F.col("is_new"), F.col("net"), F.col("invoice_date")
+        was_order, is_order = (
+            rfm.counts_as_order(add_up(part)).cast("bigint") for part in (F.when(~is_new, net), net)
+        )
+        dates = map(F.min(date).alias, ("first_purchase", "last_purchase", "new_date"))
+        return (
+            added.withColumn("is_new", F.lit(True))
+            .unionByName(before.withColumn("is_new", F.lit(False)))
+            .groupBy(*self._INVOICE)
             .agg(
-                F.min("invoice_date").alias("invoice_date"),
+                *dates,
+                F.min(F.when(~is_new, date)).alias("earlier_date"),
+                (is_order - was_order).alias("frequency"),
+                add_up(F.when(is_new, net)).alias("monetary"),
                 F.max("latest_line").alias("latest_line"),
-                F.sum("net").alias("net"),
             )
         )
-        self._customers.upsert(rfm.customer_activity(invoices))
+
+    def _with_last_purchases(self, customers: DataFrame) -> DataFrame:
+        """Find the last purchases that backdating has left null among all invoices."""
+        backdated = customers.where(F.isnull("last_purchase")).select("customer_id")
+        if backdated.isEmpty():
+            return customers
+        found = (
+            lookup_join(self._invoices.read(), backdated, ["customer_id"], "left_semi")
+            .groupBy(*self._INVOICE)
+            .agg(F.min("invoice_date").alias("invoice_date"))
+            .groupBy("customer_id")
+            .agg(F.max("invoice_date").alias("found"))
+        )
+        completed = customers.join(found, "customer_id", "left")
+        last = F.coalesce("last_purchase", "found")
+        return completed.withColumn("last_purchase", last).drop("found")
 
     def result(self) -> DataFrame:
         return money_as_double(rfm.with_recency(self._customers.read()))
@@ -111,7 +165,7 @@ class TrendingProducts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = BatchTable(spark, f"{folder}/days")
+        self._days = BatchTable(spark, f"{folder}/days", order=["day"])
         self._ranking = KeyedTable(spark, f"{folder}/ranking", ["window_start", "product_rank"])
 
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -122,7 +176,7 @@ class TrendingProducts(StreamJob):
         summary = batch.groupBy(sale_date().alias("day"), "stock_code").agg(
             F.sum("quantity").alias("units"), F.count("*").alias("line_count")
         )
-        added = self._days.append(label, summary.sortWithinPartitions("day"))
+        added = self._days.append(label, summary)
         offsets = [timedelta(days) for days in range(self.WINDOW_DAYS)]
         touched = [row.day for row in added.select("day").distinct().collect()]
         starts = {day - offset for day in touched for offset in offsets}
