@@ -14,9 +14,11 @@ from tillroll.functions.lines import dated_before
 from tillroll.learning.clusters import cluster_customers
 from tillroll.learning.customers import forecast_spend, predict_churn
 from tillroll.learning.demand import forecast_demand
-from tillroll.learning.recommendations import recommend
+from tillroll.learning.recommendations import OPENING_CONFIDENCE, POPULARITY_WEIGHT, recommend
 from tillroll.learning.remarks import classify_remarks
 from tillroll.learning.return_risk import predict_returns
+from tillroll.operators.baskets import basket_pairs
+from tillroll.operators.products import product_purchases
 from tillroll.queries import sql
 from tillroll.queries.marts import stg_invoices
 from tillroll.sources.tables import read_table
@@ -221,3 +223,29 @@ def test_a_shop_without_a_past_quarter_gets_even_odds(spark, tmp_path):
     lines = typed_lines(spark, {"invoice_date": "2024-09-30"})
     scores = predict_churn(lines, CUTOFF, str(tmp_path)).rows
     assert rows_of(scores.select(F.col("churn_probability"))) == [(pytest.approx(0.5),)]
+
+
+def test_recommendations_equal_a_scoring_of_every_product_with_all_rules(
+    spark, medium_data, tmp_path
+):
+    lines = read_table(spark, medium_data, "ledger_lines")
+    history = product_purchases(lines).where(dated_before(str(CUTOFF)) & (lines.customer_id != -1))
+    owned, confidence = defaultdict(set), defaultdict(float)
+    for customer, code in rows_of(history.select("customer_id", "stock_code")):
+        owned[customer].add(code)
+    for a, b, *_, a_to_b, b_to_a, _ in rows_of(basket_pairs(history)):
+        confidence[a, b], confidence[b, a] = a_to_b, b_to_a
+    assert min(confidence.values()) < OPENING_CONFIDENCE / 4
+    buyers = Counter(code for codes in owned.values() for code in codes)
+    places = list(enumerate(sorted(buyers, key=lambda code: (-buyers[code], code)), start=1))
+
+    expected = []
+    for customer, codes in sorted(owned.items()):
+        scores = {
+            code: sum(confidence[own, code] for own in codes) + POPULARITY_WEIGHT / place
+            for place, code in places
+            if code not in codes
+        }
+        best = enumerate(sorted(scores, key=scores.get, reverse=True)[:10], start=1)
+        expected += [(customer, rank, code, pytest.approx(scores[code])) for rank, code in best]
+    assert sorted(rows_of(recommend(lines, CUTOFF, str(tmp_path)).rows)) == expected

@@ -1,12 +1,13 @@
 """Products to suggest to each customer, from what other baskets held together.
 
 Factor models must score every customer against every product to find a top ten. Association rules
-reach the same end through equi-joins.
+reach the same end through equi-joins. A bestseller has a weak rule to nearly every product, so weak
+rules propose nothing: they are looked up only for products that could still make a customer's list.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import dated_before, is_known
@@ -16,12 +17,15 @@ from tillroll.operators.baskets import basket_pairs
 from tillroll.operators.products import product_purchases
 from tillroll.scaling.expansion import repeat_rows, spread
 from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.pairs import pair_join
 from tillroll.scaling.running import running_sum, with_range_blocks
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import store
 
-# A product's rules are at most its mean basket size divided by this, however large the catalogue.
-MIN_CONFIDENCE = 0.1
+# Rules this strong propose a first list. It only sets the score that other products have to reach.
+OPENING_CONFIDENCE = 0.125
+# Sums of confidences are compared with this much room for rounding.
+ROUNDING = 1e-9
 # Far below any rule, so that popularity only settles ties and fills up short lists.
 POPULARITY_WEIGHT = 0.001
 
@@ -45,48 +49,92 @@ def _rules(history: DataFrame) -> DataFrame:
         )
         for one, other in ("ab", "ba")
     ]
-    rules = basket_pairs(history).select(F.inline(F.array(*directions)))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return materialize(basket_pairs(history).select(F.inline(F.array(*directions))))
 
 
-def _best_new(votes: DataFrame, bought: DataFrame, top: int) -> DataFrame:
-    """Total the votes, and rank for each customer the products that they have not bought."""
+def _best(scored: DataFrame, top: int) -> DataFrame:
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    score = sum_or_zero("confidence") + POPULARITY_WEIGHT / F.max("place")
-    return (
-        votes.unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_PURCHASE)
-        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
-        .where(F.col("owned") == 0)
-        .withColumn("recommendation_rank", F.row_number().over(by_score))
-        .where(F.col("recommendation_rank") <= top)
-        .select("customer_id", "recommendation_rank", "stock_code", "score")
+    ranked = scored.withColumn("recommendation_rank", F.row_number().over(by_score))
+    return ranked.where(F.col("recommendation_rank") <= top)
+
+
+def _grade(confidence: Column) -> Column:
+    """How often 1 must be divided by eight to get below the confidence, up to four times."""
+    return F.floor(-F.log2(F.greatest(confidence, F.lit(8.0**-4))) / 3)
+
+
+class _Scoring:
+    """Scores the products that customers have not bought."""
+
+    def __init__(self, history: DataFrame, top: int):
+        self._bought = materialize(history.select(*_PURCHASE).distinct())
+        self._owned = self._bought.withColumnRenamed("stock_code", "owned")
+        self._popularity, self._rules = _popularity(self._bought), _rules(history)
+        self.sizes = self._bought.groupBy("customer_id").agg(F.count("*").alias("size"))
+        # Whoever owns n products has their best ruleless ones among the n + top most popular.
+        places = repeat_rows(self.sizes.withColumn("depth", F.col("size") + top), "depth", "place")
+        popular = lookup_join(places, self._popularity, ["place"], "inner")
+        unowned = popular.join(self._bought, _PURCHASE, "left_anti")
+        most_bought = _best(unowned.withColumn("score", -F.col("place")), top)
+        self.most_bought = materialize(most_bought.select(*_PURCHASE))
+
+    def votes(self, floors: DataFrame) -> DataFrame:
+        """The ``votes`` and their ``score`` from the rules that reach each customer's ``floor``."""
+        grades = F.explode(F.sequence(F.lit(0), _grade(F.col("floor"))))
+        owned = lookup_join(self._owned, floors, ["customer_id"], "inner")
+        asking = materialize(spread(owned, "customer_id", "owned")).withColumn("grade", grades)
+        rules = self._rules.withColumn("grade", _grade(F.col("confidence")))
+        return (
+            lookup_join(asking, rules, ["owned", "grade"], "inner")
+            .where(F.col("confidence") >= F.col("floor"))
+            .groupBy("stock_code", *floors.columns)
+            .agg(F.sum("confidence").alias("score"), F.count("*").alias("votes"))
+            .join(self._bought, _PURCHASE, "left_anti")
+        )
+
+    def exact(self, candidates: DataFrame) -> DataFrame:
+        """The full ``score`` of the candidates and of each customer's most bought new products."""
+        candidates = candidates.select(*_PURCHASE).union(self.most_bought).distinct()
+        placed = materialize(lookup_join(candidates, self._popularity, ["stock_code"], "inner"))
+        pairs = pair_join(self._owned, placed, ["customer_id"])
+        score = sum_or_zero("confidence") + POPULARITY_WEIGHT / F.max("place")
+        voted = lookup_join(pairs, self._rules, ["owned", "stock_code"])
+        return voted.groupBy(*_PURCHASE).agg(score.alias("score"))
+
+
+def _top_products(scoring: _Scoring, top: int) -> DataFrame:
+    """The exact ranking, by three phases with a uniform threshold (Cao and Wang, 2004).
+
+    The last of a first list sets the ``bar``. Rules under a ``floor`` of half the bar per owned
+    product add up to less than half of it, so only products with other votes can reach it.
+    """
+    opening = scoring.votes(scoring.sizes.withColumn("floor", F.lit(OPENING_CONFIDENCE)))
+    first_list = _best(scoring.exact(_best(opening, top)), top)
+    bar = F.min("score") - POPULARITY_WEIGHT - ROUNDING
+    floors = (
+        first_list.groupBy("customer_id")
+        .agg(F.greatest(bar, F.lit(0.0)).alias("bar"))
+        .join(scoring.sizes, "customer_id")
+        .withColumn("floor", F.col("bar") / (2 * F.col("size")))
     )
+    ceiling = F.col("score") + (F.col("size") - F.col("votes")) * F.col("floor")
+    return _best(scoring.exact(scoring.votes(floors).where(ceiling >= F.col("bar"))), top)
 
 
 def recommend(lines: DataFrame, cutoff: date, folder: str, top: int = 10) -> Outcome:
     """The best ``top`` new products for every customer, learnt from purchases before ``cutoff``.
 
     A product scores the confidences of all rules that lead to it from the customer's own products,
-    plus a trace of its popularity. Whoever owns n products has their best ruleless ones among the
-    n + ``top`` most popular, so the ranking is exact without scoring the whole catalogue.
+    plus a trace of its popularity. The ranking is exact, without scoring the whole catalogue.
     """
     purchases = product_purchases(lines).where(is_known("customer_id"))
     is_past = dated_before(cutoff.isoformat())
-    history = purchases.where(is_past)
-    bought = materialize(history.select(*_PURCHASE).distinct())
-    popularity = _popularity(bought)
-
-    depths = bought.groupBy("customer_id").agg((F.count("*") + top).alias("depth"))
-    popular = lookup_join(repeat_rows(depths, "depth", "place"), popularity, ["place"], "inner")
-    popular = popular.select(*_PURCHASE, "place", F.lit(0.0).alias("confidence"))
-    rules = lookup_join(materialize(_rules(history)), popularity, ["stock_code"], "inner")
-    owned = spread(bought, *_PURCHASE).withColumnRenamed("stock_code", "owned")
-    related = lookup_join(owned, rules, ["owned"], "inner").select(*popular.columns)
-    picks = store(_best_new(related.union(popular), bought, top), f"{folder}/recommendations")
+    scoring = _Scoring(purchases.where(is_past), top)
+    columns = "customer_id", "recommendation_rank", "stock_code", "score"
+    picks = store(_top_products(scoring, top).select(*columns), f"{folder}/recommendations")
 
     later = purchases.where(~is_past).select(*_PURCHASE).distinct()
-    contenders = {"hits": picks, "hits_of_most_bought": _best_new(popular, bought, top)}
+    contenders = {"hits": picks, "hits_of_most_bought": scoring.most_bought}
     report = {
         name: rows.join(later, _PURCHASE, "left_semi").count() for name, rows in contenders.items()
     }

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.text import is_problematic
-from tillroll.learning.training import Outcome, fit_and_save, reported, with_prior
+from tillroll.learning.training import UNLIMITED, Outcome, fit_and_save, reported, with_prior
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import store
 
 HELD_OUT_SHARE = 0.2
 HASHED_FEATURES = 2**16
+# Training stops when the gradient, or the gain of the last steps, is this small against the loss.
+TOLERANCE = 1e-4
 
 # Every run of four characters of the whole text, which survives typos and cut-off words. Case,
 # spacing and the values of digits are evened out first.
@@ -57,7 +59,7 @@ def classify_remarks(verdicts: DataFrame, lines: DataFrame, folder: str) -> Outc
         HashingTF(
             inputCol="shingles", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
         ),
-        LogisticRegression(weightCol="weight", regParam=0.05, maxIter=15),
+        LogisticRegression(weightCol="weight", regParam=0.05, tol=TOLERANCE, maxIter=UNLIMITED),
     ]
     model = fit_and_save(
         stages,
@@ -85,4 +87,6 @@ def classify_remarks(verdicts: DataFrame, lines: DataFrame, folder: str) -> Outc
     accuracies = [
         F.avg((guess == F.col("label")).cast("int")).alias(name) for name, guess in guesses.items()
     ]
-    return reported(scores, scores.where("held_out").agg(*accuracies).first().asDict(), folder)
+    report = scores.where("held_out").agg(*accuracies).first().asDict()
+    report["iterations"] = model.stages[-1].summary.totalIterations
+    return reported(scores, report, folder)

@@ -128,8 +128,10 @@ def frequent_itemsets(
         if extensions.isEmpty():
             break
         extendable = growing.where(F.size("rest") > 1)
-        growing = lookup_join(extendable, extensions, ["prefix"], "inner").select(
-            "prefix", F.array_intersect("rest", "products").alias("rest")
+        growing = materialize(
+            lookup_join(extendable, extensions, ["prefix"], "inner")
+            .select("prefix", F.array_intersect("rest", "products").alias("rest"))
+            .where(F.size("rest") > 1)
         )
 
     itemset = F.array_append("prefix", F.col("product"))
