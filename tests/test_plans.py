@@ -14,7 +14,7 @@ from tillroll.operators.quality import ACCEPTED_VALUES, DataTest, run_tests
 from tillroll.plans import refresh
 from tillroll.plans.exports import ExportLoader, read_export_files
 from tillroll.plans.feed_gate import feed_tests, run_gate
-from tillroll.plans.incremental import IncrementalCleaning, extract, next_mark
+from tillroll.plans.incremental import IncrementalCleaning, RunawayMarkWarning, extract, next_mark
 from tillroll.plans.models import DataTestError, build_models, check_models
 from tillroll.plans.restatement import MonthlyMart, RevisedLedger
 from tillroll.plans.upserts import CustomerTotals, DailyMart, FeedUpserts
@@ -49,7 +49,7 @@ def test_a_refresh_resumes_in_a_new_catalog_and_its_tests_bite(
     warehouse, before = job().warehouse, data_files(tmp_path / "warehouse")
     assert build_models(warehouse, ["analytics"]) == ["invoices_mart"]
     changed = before ^ data_files(tmp_path / "warehouse")
-    assert {path.parent.name for path in changed} == {"invoices_mart"}
+    assert {path.parents[2].name for path in changed} == {"invoices_mart"}
 
     countries = small_frame(spark, zip(["A", "A", "A", "a", None, None]), "country string")
     warehouse.write("sales_region", countries)
@@ -216,3 +216,23 @@ def test_upserts_equal_a_rebuild_despite_stops_and_resends(
     orders = marts.order_totals(typed_lines(spark, *booked, *first, *second))
     expected = money_as_double(rebuild(orders))
     assert_same_rows(mart.read().drop("row_state"), expected)
+
+
+def test_an_absurd_price_stops_no_refresh_and_spoils_no_other_total(spark, tmp_path):
+    absurd = {"invoice_no": "2", "customer_id": 8, "unit_price": "1e30"}
+    raw_lines(spark, {"unit_price": "0.1"}, {"unit_price": "0.2"}, absurd).write.parquet(
+        str(tmp_path / "raw")
+    )
+    job = refresh.Refresh(spark, Source(str(tmp_path / "raw")), str(tmp_path), scratch_name())
+    job.run("monday")
+    mart = job.warehouse.table("customers_mart")
+    found = sorted(rows_of(mart.select("customer_id", "total_spent", "monetary", "frequency")))
+    assert found == [(7, 0.3, 0.3, 1), (8, 1e30, 1e30, 1)]
+
+
+def test_a_mark_at_the_stand_in_date_is_reported_on_every_run(spark, tmp_path):
+    job = IncrementalCleaning(spark, str(tmp_path))
+    raw = raw_lines(spark, {}, {"invoice_date": "2227-01-01 00:00:00"})
+    for run_no, finds_lines in enumerate([True, False], start=1):
+        with pytest.warns(RunawayMarkWarning):
+            assert job.run(raw, run_no) == finds_lines

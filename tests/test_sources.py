@@ -178,3 +178,37 @@ def test_a_new_catalog_finds_the_finished_tables_only(spark, tmp_path):
 def test_warehouse_names_must_be_plain(spark, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, "two words", str(tmp_path))
+
+
+def failing_midway(spark):
+    """Rows of which the first are written before the job fails."""
+    stop = "if(id < 500, id, raise_error('stopped for the test')) AS id"
+    return spark.range(1000, numPartitions=4).selectExpr(stop)
+
+
+def test_a_failed_output_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "out")
+    store(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped for the test"):
+        store(failing_midway(spark), path)
+    fail_once(monkeypatch, Files, "rename", on_call=2)
+    with pytest.raises(InterruptedError):
+        store(spark.range(4), path)
+    assert spark.read.parquet(path).count() == 3
+    assert store(spark.read.parquet(path).where("id > 0"), path).count() == 2
+
+
+def test_a_failed_write_leaves_the_earlier_table_also_for_a_new_catalog(spark, tmp_path):
+    warehouse = Warehouse(spark, scratch_name(), str(tmp_path))
+    warehouse.write("numbers", spark.range(3), "The shop's numbers.")
+    running_query = warehouse.table("numbers")
+    with pytest.raises(Exception, match="stopped for the test"):
+        warehouse.write("numbers", failing_midway(spark))
+    for opened in (warehouse, Warehouse(spark.newSession(), scratch_name(), str(tmp_path))):
+        assert opened.table("numbers").count() == 3
+        assert opened.description("numbers") == "The shop's numbers."
+
+    warehouse.write("numbers", spark.range(5), "More numbers.")
+    assert (warehouse.table("numbers").count(), running_query.count()) == (5, 3)
+    assert warehouse.description("numbers") == "More numbers."
+    assert len(warehouse.unused_folders()) == 2

@@ -3,6 +3,7 @@
 Marks are UTC times written as 'yyyy-MM-dd HH:mm:ss', with a fraction if a typed source has one.
 """
 
+import warnings
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import parse_timestamp
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.features import coerce_types, line_features
-from tillroll.schemas import RAW_LINES
+from tillroll.schemas import RAW_LINES, STAND_INS
 from tillroll.sources.scratch import discarding_steps
 from tillroll.sources.tables import small_frame
 from tillroll.sources.versioned import VersionedTable
 
 
+class RunawayMarkWarning(UserWarning):
+    """A mark lies at or beyond the stand-in date, so no real line will ever be newer."""
+
+
 def _checked(mark: str) -> str:
     pattern = "%Y-%m-%d %H:%M:%S.%f" if "." in mark else "%Y-%m-%d %H:%M:%S"
     return datetime.strptime(mark, pattern).isoformat(sep=" ")
@@ -43,7 +48,14 @@ def extract(raw: DataFrame, after: str | None, through: str | None = None) -> Da
 
 def next_mark(extracted: DataFrame) -> str | None:
     """The latest date of an extract; None if it is empty."""
-    return extracted.agg(F.max("invoice_date").cast("string")).first()[0]
+    return _watched(extracted.agg(F.max("invoice_date").cast("string")).first()[0])
+
+
+def _watched(mark: str | None) -> str | None:
+    if mark is not None and mark >= STAND_INS["invoice_date"]:
+        advice = "later runs will find nothing; give runs a limit to keep such dates out"
+        warnings.warn(f"the mark is {mark}: {advice}", RunawayMarkWarning, stacklevel=3)
+    return mark
 
 
 class IncrementalCleaning:
@@ -66,7 +78,7 @@ class IncrementalCleaning:
 
         Donors come from the batch alone.
         """
-        mark = next_mark(extract(raw, self.mark, limit))
+        mark = next_mark(extract(raw, _watched(self.mark), limit))
         if mark is None:
             return False
         with discarding_steps(raw.sparkSession):

@@ -35,6 +35,7 @@ class Model:
     """
 
     name: str
+    description: str
     tag: str
     reads: tuple[str, ...]
     definition: Callable[..., DataFrame] | str
@@ -52,7 +53,7 @@ class Model:
             return
         inputs = [orders if name == ORDERS else warehouse.table(name) for name in self.reads]
         with discarding_steps(warehouse.spark):
-            warehouse.write(self.name, with_comments(self.definition(*inputs)))
+            warehouse.write(self.name, with_comments(self.definition(*inputs)), self.description)
 
 
 def _key(column: str) -> tuple[DataTest, ...]:
@@ -67,6 +68,7 @@ def _clean_sales(staged: DataFrame, analysis: DataFrame) -> DataFrame:
 MODELS = (
     Model(
         "stg_invoices",
+        "The cleaned lines of known customers, without carriage and rebates.",
         tag="clean",
         reads=(CLEANED,),
         definition=(
@@ -76,6 +78,7 @@ MODELS = (
     ),
     Model(
         "returns_analysis",
+        "Sales and returns side by side, paired where goods, value and customer agree.",
         tag="core",
         reads=("stg_invoices",),
         definition=returns.returns_analysis,
@@ -84,6 +87,7 @@ MODELS = (
     ),
     Model(
         "products_mart",
+        "Orders, units and revenue of each stock code under each of its names.",
         tag="core",
         reads=(CLEANED,),
         definition=marts.products_mart,
@@ -92,6 +96,7 @@ MODELS = (
     ),
     Model(
         "customers_mart",
+        "What each customer has ordered and spent so far, with their segment.",
         tag="core",
         reads=(ORDERS, RFM),
         definition=marts.customers_mart,
@@ -100,6 +105,7 @@ MODELS = (
     ),
     Model(
         "invoices_mart",
+        "Lines, units and total of each invoice.",
         tag="analytics",
         reads=(ORDERS,),
         definition=marts.invoices_mart,
@@ -108,6 +114,7 @@ MODELS = (
     ),
     Model(
         "daily_sales",
+        "Orders, customers, units and revenue of each day.",
         tag="core",
         reads=(ORDERS,),
         definition=marts.daily_sales,
@@ -116,6 +123,7 @@ MODELS = (
     ),
     Model(
         "monthly_sales",
+        "Orders, customers, units and revenue of each month.",
         tag="core",
         reads=(ORDERS,),
         definition=marts.monthly_sales,
@@ -124,6 +132,7 @@ MODELS = (
     ),
     Model(
         "clean_sales",
+        "The sale lines of invoices with a matched return, once for each match.",
         tag="core",
         reads=("stg_invoices", "returns_analysis"),
         definition=_clean_sales,
@@ -132,6 +141,7 @@ MODELS = (
     ),
     Model(
         "sales_region",
+        "How many rows of clean_sales each country has.",
         tag="core",
         reads=("clean_sales",),
         definition=returns.sales_region,
@@ -150,6 +160,14 @@ class DataTestError(RuntimeError):
         self.report = report
 
 
+def with_views(warehouse: Warehouse) -> Warehouse:
+    """Restore the views that the catalog lacks. Unlike tables, they leave no files to find."""
+    for model in MODELS:
+        if model.materialized == "view" and not warehouse.has(model.name):
+            model.build(warehouse)
+    return warehouse
+
+
 def build_models(warehouse: Warehouse, tags: Collection[str] = TAGS, threads: int = 4) -> list[str]:
     """Rebuild the models that carry one of the tags, independent ones side by side.
 
@@ -157,9 +175,7 @@ def build_models(warehouse: Warehouse, tags: Collection[str] = TAGS, threads: in
     """
     if unknown := set(tags) - TAGS:
         raise ValueError(f"unknown tags {sorted(unknown)}; choose from {sorted(TAGS)}")
-    for model in MODELS:
-        if model.materialized == "view" and model.tag not in tags and not warehouse.has(model.name):
-            model.build(warehouse)
+    with_views(warehouse)
 
     def build(model: Model, inputs: list[Future], orders: DataFrame | None) -> None:
         for pending in inputs:

@@ -1,7 +1,9 @@
 """Reading tables against a declared schema, and writing plain Parquet folders."""
 
+import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,12 +103,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Make the frame the whole content of a Parquet folder and return it as read back.
 
-    Only an earlier output of Spark is replaced, so that a mistyped path cannot cost other files.
+    The rows are written to a hidden folder ``.<name>.versions`` beside it and then renamed, so a
+    failed write loses nothing. The earlier output is kept in that hidden folder until someone
+    expires it. Only an output of Spark is replaced, so that a mistyped path cannot displace other
+    files.
     """
-    found = Files(frame.sparkSession, path).names(path)
-    if others := [name for name in found if not name.startswith("part-")]:
+    files = Files(frame.sparkSession, path)
+    if others := [name for name in files.names(path) if not name.startswith("part-")]:
         raise FileExistsError(f"{path} is not an output folder: it holds {others[0]}")
-    frame.write.mode("overwrite").parquet(path)
+    parent, name = posixpath.split(files.qualified(path))
+    version = f"{parent}/.{name}.versions/{uuid4().hex}"
+    frame.write.parquet(f"{version}-new")
+    if files.exists(path):
+        files.rename(path, f"{version}-replaced")
+    try:
+        files.rename(f"{version}-new", path)
+    except Exception:
+        if files.exists(f"{version}-replaced"):
+            files.rename(f"{version}-replaced", path)
+        raise
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -2,10 +2,12 @@
 
 import re
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.files import Files
+from tillroll.sources.versioned import CommitLog
 
 
 def _checked(name: str) -> str:
@@ -17,20 +19,21 @@ def _checked(name: str) -> str:
 class Warehouse:
     """The database ``name``, whose tables are Parquet folders under ``location``.
 
-    Without a persistent metastore, Spark forgets tables when the session ends. Opening a warehouse
-    therefore registers again every folder that was written to the end.
+    A table is replaced by writing a new folder, recording it in the table's log and then pointing
+    the catalog to it. So a failed write loses nothing, and running queries finish on the old
+    folder. Opening a warehouse brings the catalog in line with the logs, also if it has forgotten
+    them.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
-        files = Files(spark, location)
+        self._files = Files(spark, location)
         self.spark = spark
         self.name = _checked(name)
-        self.location = files.qualified(location)
+        self.location = self._files.qualified(location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :path", {"path": self.location})
-        for table in files.names(location):
-            folder = f"{self.location}/{table}"
-            if files.exists(f"{folder}/_SUCCESS") and not self.has(table):
-                spark.catalog.createTable(self.qualified(table), folder, "parquet")
+        for table in self._files.names(location):
+            if self._log(table).version:
+                self._register(table)
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{_checked(table)}"
@@ -41,10 +44,64 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Create the table or replace its whole content and schema."""
-        path = f"{self.location}/{_checked(table)}"
-        rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", path=path)
+    def description(self, table: str) -> str | None:
+        return self.spark.catalog.getTable(self.qualified(table)).description
+
+    def write(self, table: str, rows: DataFrame, description: str = "") -> None:
+        """Create the table or replace its whole content and schema, all at once."""
+        part = uuid4().hex
+        self._commit(_checked(table), rows, part, part=part, incoming=None, description=description)
+
+    def append(self, table: str, rows: DataFrame, label: str) -> None:
+        """Add rows to a table without rewriting it, and note the label as its ``last_appended``.
+
+        The files are moved in once both are recorded. After a stop, opening moves in the rest.
+        """
+        incoming = uuid4().hex
+        rows = rows.to(self.table(table).schema)
+        self._commit(table, rows, incoming, incoming=incoming, appended=label)
+
+    def last_appended(self, table: str) -> str | None:
+        return self._log(table).read().get("appended")
+
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced or never finished, for expiry once no query reads them."""
+        return [
+            self._folder(table, part)
+            for table in self._files.names(self.location)
+            for part in self._files.names(self._folder(table, ""))
+            if part != self._log(table).read().get("part")
+        ]
+
+    def _log(self, table: str) -> CommitLog:
+        return CommitLog(self.spark, f"{self.location}/{table}/commits")
+
+    def _folder(self, table: str, part: str) -> str:
+        return f"{self.location}/{table}/data/{part}"
+
+    def _commit(self, table: str, rows: DataFrame, folder: str, **changes) -> None:
+        log = self._log(table)
+        base = log.version
+        rows.write.parquet(self._folder(table, folder))
+        log.add(log.read(base) | changes, after=base)
+        self._register(table)
+
+    def _register(self, table: str) -> None:
+        """Only a table whose columns change leaves the catalog, and only for a moment."""
+        name, record, catalog = self.qualified(table), self._log(table).read(), self.spark.catalog
+        folder, description = self._folder(table, record["part"]), record["description"]
+        if record["incoming"]:
+            incoming = self._folder(table, record["incoming"])
+            for file in self._files.names(incoming):
+                self._files.rename(f"{incoming}/{file}", f"{folder}/{file}")
+        schema = self.spark.read.parquet(folder).schema
+        if self.has(table):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folder})
+            if self.table(table).schema == schema:
+                self.spark.sql(f"COMMENT ON TABLE {name} IS :text", {"text": description})
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        catalog.createTable(name, folder, "parquet", schema, description)
 
     def create_view(self, view: str, query: str) -> None:
         """Create or replace a view, which follows its tables whenever they are replaced."""
