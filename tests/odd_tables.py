@@ -144,4 +144,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "description_labels": [(number, *label) for number, label in enumerate(labels)],
         "remark_terms": TERMS,
     }
+    # The order desk has entered every other order again under a number of its own.
+    retyped = [line for line in tables["ledger_lines"] if line[0][-1:] in "02468"]
+    tables["desk_lines"] = [[f"{invoice}D", *rest] for invoice, *rest in retyped]
     return write_tables(folder, tables)

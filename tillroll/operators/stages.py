@@ -10,23 +10,35 @@ from pyspark.sql import DataFrame
 from tillroll.functions.text import REMARK_KEYWORDS
 from tillroll.operators.cleaning import Cleaning
 from tillroll.operators.features import add_sales_features
+from tillroll.operators.lazy_cleaning import lazily_cleaned
 
 
 class CleaningStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Types, fills, repairs and flags lines. It holds settings only; donors come from its input."""
+    """Types, fills, repairs and flags lines. It holds settings only; donors come from its input.
+
+    By default it works out its lookups when it is applied. A ``lazy`` one reads nothing until its
+    result is read, and cannot be strict.
+    """
 
     keywords = Param(
         Params._dummy(), "keywords", "text that marks a staff remark", TypeConverters.toListString
     )
     strict = Param(Params._dummy(), "strict", "never multiply lines", TypeConverters.toBoolean)
+    lazy = Param(Params._dummy(), "lazy", "only declare the work", TypeConverters.toBoolean)
 
-    def __init__(self, keywords: Sequence[str] = REMARK_KEYWORDS, strict: bool = False):
+    def __init__(
+        self, keywords: Sequence[str] = REMARK_KEYWORDS, strict: bool = False, lazy: bool = False
+    ):
         super().__init__()
-        self._set(keywords=list(keywords), strict=strict)
+        self._set(keywords=list(keywords), strict=strict, lazy=lazy)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         keywords, strict = self.getOrDefault(self.keywords), self.getOrDefault(self.strict)
-        return Cleaning(dataset, keywords, strict).lines()
+        if not self.getOrDefault(self.lazy):
+            return Cleaning(dataset, keywords, strict).lines()
+        if strict:
+            raise ValueError("a lazy cleaning cannot be strict")
+        return lazily_cleaned(dataset, keywords)
 
 
 class FeatureStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -36,6 +48,8 @@ class FeatureStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return add_sales_features(dataset)
 
 
-def preparation_stages(keywords: Sequence[str] = REMARK_KEYWORDS, strict: bool = False) -> Pipeline:
+def preparation_stages(
+    keywords: Sequence[str] = REMARK_KEYWORDS, strict: bool = False, lazy: bool = False
+) -> Pipeline:
     """Cleaning followed by features, as one unit."""
-    return Pipeline(stages=[CleaningStage(keywords, strict), FeatureStage()])
+    return Pipeline(stages=[CleaningStage(keywords, strict, lazy), FeatureStage()])

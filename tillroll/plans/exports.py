@@ -34,6 +34,11 @@ class ExportLoader:
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
         self.register = BatchTable(spark, f"{folder}/register")
 
+    @property
+    def latest_load(self) -> str | None:
+        """The label of the last finished load in ``raw``."""
+        return f"load-{self.register.version}" if self.register.version else None
+
     def load(self, records: DataFrame) -> DataFrame:
         """Load the files not seen before. Gives the ``accepted`` and ``rejected`` count of each."""
         if self.register.version:

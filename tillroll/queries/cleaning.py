@@ -1,14 +1,20 @@
 """Cleaning raw lines: every rule on its own, and all of them together."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.lines import is_known, sale_month, timestamp
+from tillroll.functions.money import as_double, line_total
+from tillroll.functions.parsing import parse_timestamp
 from tillroll.operators import descriptions, features, fills
 from tillroll.operators.cleaning import Cleaning, identify_invoices
+from tillroll.operators.duplicates import changed_lines
 from tillroll.operators.stages import preparation_stages
 from tillroll.plans.history import run_strict_cleaning, store_cleaned
-from tillroll.sources.scratch import materialize, scratch_path
+from tillroll.sources.scratch import materialize, scratch_name, scratch_path
 from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import Warehouse
 
 
 def _typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +100,38 @@ def saved_stages_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "stages")
     preparation_stages().fit(lines).save(path)
     return PipelineModel.load(path).transform(lines)
+
+
+def _is_earlier(cutoff: str) -> Column:
+    """Whether a raw line is dated before the cutoff, or not at all."""
+    return F.coalesce(parse_timestamp(F.col("invoice_date")) < timestamp(cutoff), F.lit(True))
+
+
+def reload_changes(spark: SparkSession, data_dir: str, cutoff: str = "2025-02-01") -> DataFrame:
+    """The cleaned lines that a full reload adds, removes or recounts since a load at the cutoff."""
+    raw, folder = read_table(spark, data_dir, "raw_lines"), scratch_path(spark, "reload")
+    old = store_cleaned(raw.where(_is_earlier(cutoff)), f"{folder}/old")
+    return changed_lines(old, store_cleaned(raw, f"{folder}/new"))
+
+
+def live_cleaned_view(spark: SparkSession, data_dir: str, cutoff: str = "2025-02-01") -> DataFrame:
+    """Monthly figures through a cleaning view, before and after later lines reach its raw table."""
+    raw, view = read_table(spark, data_dir, "raw_lines"), scratch_name()
+    warehouse = Warehouse(spark, scratch_name(), scratch_path(spark, "raw"))
+    warehouse.write("raw_lines", raw.where(_is_earlier(cutoff)))
+    table = warehouse.table("raw_lines")
+    preparation_stages(lazy=True).fit(table).transform(table).createTempView(view)
+
+    def read(number: int) -> DataFrame:
+        spark.catalog.refreshTable(view)
+        months = spark.table(view).groupBy(sale_month().alias("sale_month"))
+        figures = months.agg(
+            F.count("*").alias("line_count"),
+            F.count_if(~is_known("customer_id")).alias("guest_lines"),
+            as_double(line_total()).alias("revenue"),
+        )
+        return materialize(figures.select(F.lit(number).alias("read_no"), "*"))
+
+    first = read(1)
+    warehouse.append("raw_lines", raw.where(~_is_earlier(cutoff)), cutoff)
+    return first.union(read(2))

@@ -10,6 +10,7 @@ from tillroll.operators import revisions
 from tillroll.plans.exports import ExportLoader
 from tillroll.plans.incremental import IncrementalCleaning, extract, next_mark
 from tillroll.plans.restatement import MonthlyMart, RevisedLedger
+from tillroll.plans.star import StarSchema
 from tillroll.plans.upserts import CustomerTotals, DailyMart, FeedUpserts, Mart
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import read_table
@@ -100,3 +101,13 @@ def upsert_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = CustomerTotals(spark, scratch_path(spark, "customers"))
     _apply_feed(spark, data_dir, mart)
     return mart.read()
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger and the feed as facts, with customer and product keys that never change."""
+    star = StarSchema(spark, scratch_path(spark, "star"))
+    loads = FeedUpserts(spark, scratch_path(spark, "feed"), star)
+    loads.book(read_table(spark, data_dir, "ledger_lines"))
+    for _ in range(2):
+        loads.apply(read_table(spark, data_dir, "feed_lines"))
+    return star.read()

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.text import REMARK_KEYWORDS
-from tillroll.operators import descriptions, drift, feed, profiling, remarks, sketches
+from tillroll.operators import (
+    descriptions,
+    drift,
+    duplicates,
+    feed,
+    profiling,
+    remarks,
+    sketches,
+    spelling,
+)
 from tillroll.plans.feed_gate import feed_tests, run_gate
 from tillroll.queries.cleaning import coerce_types
 from tillroll.sources.scratch import scratch_path
@@ -82,3 +91,14 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, how far the feed's countries, hours, quantities and prices are from the usual."""
     lines = read_table(spark, data_dir, "feed_lines").distinct()
     return drift.weekly_drift(lines, read_table(spark, data_dir, "ledger_lines"))
+
+
+def duplicate_invoices(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Orders of the ledger and the order desk that were entered again under another number."""
+    booked, keyed = (read_table(spark, data_dir, name) for name in ("ledger_lines", "desk_lines"))
+    return duplicates.duplicate_invoices(booked.union(keyed), hours)
+
+
+def match_product_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Each description's nearest standard name, and its lines without or with other codes."""
+    return spelling.match_product_names(coerce_types(spark, data_dir), max_edits)

@@ -2,24 +2,32 @@
 
 import logging
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import dated_before
-from tillroll.functions.money import money, money_as_double
+from tillroll.functions.money import as_double, money_as_double, wide_total
 from tillroll.operators.features import line_features
 from tillroll.operators.rfm import rfm_segments
+from tillroll.plans.deliveries import take_delivery
 from tillroll.plans.history import run_setup, store_segments
 from tillroll.plans.inspection import column_catalog, control_totals, reconcile
-from tillroll.plans.models import CLEANED, MODELS, RFM, build_models, check_models
+from tillroll.plans.models import CLEANED, MODELS, RFM, build_models, check_models, with_views
 from tillroll.plans.refresh import Refresh
-from tillroll.sources.scratch import scratch_name, scratch_path
+from tillroll.session import prepare
+from tillroll.sources.scratch import materialize, scratch_name, scratch_path
 from tillroll.sources.tables import Source, read_table, small_frame, store, table_path
 from tillroll.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_DRILL = "a fault put in by the failure drill"
+_DRILL_SCHEMA = (
+    "phase string, table_name string, num_rows bigint, control_total bigint, description string"
+)
 _MODEL_CONTROLS = {model.name: model.control for model in MODELS}
+_TABLE_CONTROLS = {CLEANED: "quantity", RFM: "frequency"} | _MODEL_CONTROLS
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -71,7 +79,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(table).alias("table_name"),
             F.count("*").alias("num_rows"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum(money(F.col(amount))).cast("double").alias("total_amount"),
+            as_double(wide_total(F.col(amount))).alias("total_amount"),
         )
 
     return measure(CLEANED, "sales_amount").union(measure(RFM, "monetary"))
@@ -124,5 +132,44 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Refresh(spark, source, folder, database).run("first", through="load")
     resumed = Refresh(spark, source, folder, database)
     resumed.run("first")
-    controls = {CLEANED: "quantity", RFM: "frequency"} | _MODEL_CONTROLS
-    return control_totals(resumed.warehouse, controls)
+    return control_totals(resumed.warehouse, _TABLE_CONTROLS)
+
+
+def recurring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the CSV exports into a built warehouse, twice. Measures each table before and after."""
+    warehouse = _built_warehouse(read_table(spark, data_dir, "ledger_lines"))
+    counted = control_totals(warehouse, _TABLE_CONTROLS)
+    before = materialize(counted.select("table_name", F.col("num_rows").alias("rows_before")))
+    records, folder = read_table(spark, data_dir, "export_records"), scratch_path(spark, "exports")
+    for _ in range(2):
+        take_delivery(records, warehouse, folder)
+    return before.join(control_totals(warehouse, _TABLE_CONTROLS), "table_name")
+
+
+def _seen_afresh(warehouse: Warehouse, phase: str) -> list[tuple]:
+    """The figures and the description of each table, as a new session and catalog find them."""
+    opened = Warehouse(prepare(warehouse.spark.newSession()), scratch_name(), warehouse.location)
+    totals = control_totals(with_views(opened), _TABLE_CONTROLS).collect()
+    return [(phase, *row, opened.description(row.table_name)) for row in totals]
+
+
+def atomic_warehouse_refresh(
+    spark: SparkSession, data_dir: str, first_build_before: str = "2024-12-01"
+) -> DataFrame:
+    """A failure drill: measure all tables after every replacement has failed, and after a retry."""
+    lines = read_table(spark, data_dir, "ledger_lines")
+    warehouse = _built_warehouse(lines.where(dated_before(first_build_before)))
+    wanted = _built_warehouse(lines)
+    for table in [CLEANED, RFM, *(model.name for model in MODELS if model.materialized == "table")]:
+        rows = wanted.table(table)
+        fault = [F.raise_error(_DRILL).cast(field.dataType) for field in rows.schema]
+        try:
+            warehouse.write(table, rows.union(spark.range(1).select(*fault)))
+        except PySparkException as error:
+            if _DRILL not in str(error):
+                raise
+            log.warning("the write of %s failed, as the drill intends", table)
+    figures = _seen_afresh(warehouse, "failed")
+    _register_sources(warehouse, lines)
+    build_models(warehouse)
+    return small_frame(spark, figures + _seen_afresh(warehouse, "retried"), _DRILL_SCHEMA)

@@ -70,6 +70,7 @@ REMARK_TERMS = _struct(term=StringType(), reason=StringType())
 TABLES = {
     "raw_lines": RAW_LINES,
     "ledger_lines": LEDGER_LINES,
+    "desk_lines": LEDGER_LINES,
     "feed_lines": FEED_LINES,
     "invoice_revisions": INVOICE_REVISIONS,
     "export_records": EXPORT_RECORDS,
