@@ -2,7 +2,7 @@
 
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -34,16 +34,12 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
-def _measured(frame: DataFrame, is_stored: bool) -> DataFrame:
-    """The stored frame, with the bytes that its rows take in memory counted on the way."""
-    counter = Observation()
-    counted = frame.observe(counter, F.sum(_bytes_of(F.struct("*"), frame.schema)).alias("bytes"))
-    if is_stored:
-        counted.write.format("noop").mode("append").save()
-    else:
-        frame = materialize(counted)
-    _decoded_sizes[frame] = counter.get["bytes"] or 0
-    return frame
+def decoded_size(frame: DataFrame) -> int:
+    """The bytes that the rows of a few small files take in memory, counted once by one task."""
+    if frame not in _decoded_sizes:
+        total = frame.coalesce(1).agg(F.sum(_bytes_of(F.struct("*"), frame.schema)))
+        _decoded_sizes[frame] = total.collect()[0][0] or 0
+    return _decoded_sizes[frame]
 
 
 def weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
@@ -54,12 +50,10 @@ def weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
     """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if not _is_stored(frame):
-        frame = _measured(frame, is_stored=False)
+        frame = materialize(frame)
     if planned_size(frame) > limit:
         return frame, False
-    if frame not in _decoded_sizes:
-        _measured(frame, is_stored=True)
-    if _decoded_sizes[frame] > limit * MAX_EXPANSION:
+    if decoded_size(frame) > limit * MAX_EXPANSION:
         # Without the hint, Spark would go by the size on disk and broadcast it all the same.
         return frame.hint("merge"), False
     return frame, True
