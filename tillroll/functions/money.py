@@ -1,8 +1,7 @@
 """Money arithmetic. Sums are decimal, so they do not depend on row order or partitioning.
 
-A mistyped price can give an amount that no decimal holds. The stored tables must not stop for that,
-so they add up wide totals: a struct of the ``exact`` sum and, as a double, the sum of such
-``excess``.
+A mistyped price can give an amount that no decimal holds. Jobs must not stop for that, so they add
+up wide totals: a struct of the ``exact`` sum and, as a double, the sum of such ``excess``.
 """
 
 from decimal import Decimal
@@ -31,10 +30,14 @@ def _nearest_tick(value: Column) -> tuple[Column, Column]:
 
 
 def money(value: Column) -> Column:
-    """A double rounded to four decimals, halves away from zero, as a decimal."""
+    """A double under 1e23 as a decimal, rounded to four places with halves away from zero."""
     ticks, is_clear = _nearest_tick(value)
     tick = F.lit(Decimal(1) / TICKS_PER_UNIT)
-    return F.when(is_clear, ticks.cast("bigint") * tick).otherwise(value.cast(MONEY))
+    return (
+        F.when(is_clear, ticks.cast("bigint") * tick)
+        .when(F.abs(value) >= _EXCESS_FROM, F.raise_error("an amount is too large to add exactly"))
+        .otherwise(value.cast(MONEY))
+    )
 
 
 def rounded(value: Column) -> Column:
@@ -55,9 +58,10 @@ def wide_total(value: Column) -> Column:
     return F.struct(*[F.sum(part).alias(name) for name, part in zip(_WIDE, parts)])
 
 
-def line_total() -> Column:
-    """Aggregate the amounts of lines to a wide total."""
-    return wide_total(F.col("quantity") * F.col("unit_price"))
+def line_total(where: Column | None = None) -> Column:
+    """Aggregate the amounts of lines, or of those that meet a condition, to a wide total."""
+    amount = F.col("quantity") * F.col("unit_price")
+    return wide_total(amount if where is None else F.when(where, amount))
 
 
 def _parts(total: Column | str) -> dict[str, Column]:
@@ -80,6 +84,11 @@ def as_double(total: Column | str) -> Column:
     return F.coalesce(exact.cast("double") + F.zeroifnull(excess), excess)
 
 
+def or_zero(total: Column | str) -> Column:
+    """A wide total as one number; 0 if nothing was added."""
+    return F.zeroifnull(as_double(total))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 instead of null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

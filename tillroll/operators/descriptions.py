@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_amount, money_as_double, sum_or_zero
+from tillroll.functions.money import add_up, line_total, or_zero, sum_or_zero
 from tillroll.functions.text import (
     REMARK_KEYWORDS,
     digits_of,
@@ -100,20 +100,20 @@ def repair_losses(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -
     names = materialize(
         lines.groupBy("stock_code", "description").agg(
             F.count_if(is_priced).alias("priced"),
-            F.sum(F.when(is_priced, line_amount())).alias("amount"),
+            line_total(is_priced).alias("amount"),
         )
     ).withColumn("keyed_as", F.col("description"))
     priced, name = F.col("priced"), F.col("keyed_as")
     is_dropped = F.isnotnull("drop_reason")
     by_lines = F.when(is_dropped & name.isNotNull() & (priced > 0), F.struct(-priced, name))
-    return money_as_double(
+    return (
         trace_repair(names, keywords)
         .where(F.isnotnull("stock_code"))
         .groupBy("stock_code")
         .agg(
             sum_or_zero(F.when(~is_dropped, priced)).alias("kept_lines"),
             sum_or_zero(F.when(is_dropped, priced)).alias("dropped_lines"),
-            sum_or_zero(F.when(is_dropped, F.col("amount"))).alias("dropped_revenue"),
+            or_zero(add_up(F.when(is_dropped, F.col("amount")))).alias("dropped_revenue"),
             F.min_by(name, by_lines).alias("commonest_dropped"),
             F.bool_and(is_dropped).alias("is_wiped_out"),
         )

@@ -4,7 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_month
-from tillroll.functions.money import MONEY, line_amount, money, money_as_double, ratio, sum_or_zero
+from tillroll.functions.money import (
+    MONEY,
+    add_up,
+    line_amount,
+    line_total,
+    money,
+    money_as_double,
+    or_zero,
+    ratio,
+    sum_or_zero,
+)
 from tillroll.functions.series import median_of
 from tillroll.operators.products import product_purchases
 from tillroll.operators.reports import daily_revenue
@@ -35,9 +45,9 @@ def customer_growth(lines: DataFrame) -> DataFrame:
         F.struct(following.alias("month"), F.col("departure").alias("state")),
     )
     in_state = {state: F.col("state") == state for state in (NEW, RETAINED, REGAINED, LAPSED)}
-    return money_as_double(
+    return (
         purchases.groupBy("customer_id", F.trunc("invoice_date", "month").alias("month"))
-        .agg(F.sum(line_amount()).alias("amount"))
+        .agg(line_total().alias("amount"))
         .withColumns({"arrival": arrival, "departure": departure})
         .select("amount", F.inline(moves))
         .where(F.isnotnull("state") & (month <= last_purchase))
@@ -45,7 +55,7 @@ def customer_growth(lines: DataFrame) -> DataFrame:
         .agg(
             *[F.count_if(test).alias(f"{state}_customers") for state, test in in_state.items()],
             *[
-                sum_or_zero(F.when(test, F.col("amount"))).alias(f"{state}_revenue")
+                or_zero(add_up(F.when(test, F.col("amount")))).alias(f"{state}_revenue")
                 for state, test in in_state.items()
             ],
         )
@@ -98,7 +108,8 @@ def revenue_anomalies(lines: DataFrame, weeks: int = 8, tolerance: float = 6.0)
     revenue, usual = F.col("revenue"), F.col("usual_revenue")
     spread = median_of(F.transform("past", lambda past: F.abs(past - usual)), weeks)
     return (
-        money_as_double(daily_revenue(lines))
+        daily_revenue(lines)
+        .drop("total")
         .withColumn("past", F.collect_list(revenue).over(same_weekday.rowsBetween(-weeks, -1)))
         .where(F.size("past") == weeks)
         .withColumn("usual_revenue", median_of(F.col("past"), weeks))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_dated, sale_month
-from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
+from tillroll.functions.money import line_total, money_as_double, ratio, sum_or_zero
 from tillroll.operators.allocation import allocate_returns, unit_moves
 
 _ORDER_ITEM = ["invoice_no", "customer_id", "stock_code"]
@@ -20,7 +20,7 @@ def _sold_items(staged: DataFrame) -> DataFrame:
         .agg(
             F.min("sales_date").alias("sale_date"),
             F.sum("quantity").alias("units_sold"),
-            F.sum(line_amount()).alias("gross_revenue"),
+            line_total().alias("gross_revenue"),
         )
     )
 

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_correction, is_known, is_product, is_purchase, sale_date
-from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
+from tillroll.functions.money import (
+    add_up,
+    as_double,
+    line_total,
+    money_as_double,
+    or_zero,
+    ratio,
+    sum_or_zero,
+)
 from tillroll.operators.marts import product_revenue
 from tillroll.operators.periods import validity_periods
 from tillroll.scaling.graphs import connected_components
@@ -102,14 +110,14 @@ def return_rates(lines: DataFrame) -> DataFrame:
     quantity = F.col("quantity")
     is_sale, is_return = ~is_correction() & (quantity > 0), is_correction() & (quantity < 0)
     returner = F.when(is_return & is_known("customer_id"), F.col("customer_id"))
-    return money_as_double(
+    return (
         lines.where(is_product() & (is_sale | is_return))
         .groupBy("stock_code")
         .agg(
             sum_or_zero(F.when(is_sale, quantity)).alias("units_sold"),
-            sum_or_zero(F.when(is_sale, line_amount())).alias("gross_revenue"),
+            or_zero(line_total(is_sale)).alias("gross_revenue"),
             (-sum_or_zero(F.when(is_return, quantity))).alias("units_returned"),
-            (-sum_or_zero(F.when(is_return, line_amount()))).alias("refunded"),
+            (0 - or_zero(line_total(is_return))).alias("refunded"),
             F.count_distinct(returner).alias("returning_customers"),
         )
         .withColumn("return_rate", ratio(F.col("units_returned"), F.col("units_sold")))
@@ -155,18 +163,18 @@ def stock_code_families(lines: DataFrame) -> DataFrame:
     names = materialize(
         lines.where(is_product())
         .groupBy("stock_code", "description")
-        .agg(F.sum(line_amount()).alias("revenue"))
+        .agg(line_total().alias("revenue"))
     )
     telling = names.where(is_known("description") & (F.trim("description") != ""))
     products = materialize(
         names.groupBy("stock_code")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(add_up("revenue").alias("revenue"))
         .join(connected_components(telling, "stock_code", "description"), "stock_code", "left")
         .withColumn("component", F.coalesce("component", "stock_code"))
     )
     families = products.groupBy("component").agg(
         F.min("stock_code").alias("family_code"),
         F.count("*").alias("family_size"),
-        F.sum("revenue").cast("double").alias("family_revenue"),
+        as_double(add_up("revenue")).alias("family_revenue"),
     )
     return lookup_join(products.drop("revenue"), families, ["component"], "inner").drop("component")

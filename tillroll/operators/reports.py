@@ -15,15 +15,7 @@ from tillroll.functions.lines import (
     sale_date,
     sale_month,
 )
-from tillroll.functions.money import (
-    add_up,
-    as_double,
-    line_amount,
-    line_total,
-    money_as_double,
-    ratio,
-    sum_or_zero,
-)
+from tillroll.functions.money import add_up, as_double, line_total, or_zero, ratio, sum_or_zero
 from tillroll.operators.marts import order_totals
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
@@ -34,7 +26,7 @@ DAYS_TO_YEAR_AGO = 364
 
 def _amount_of(orders: Column) -> Column:
     """Aggregate the amounts of those ``order_totals`` that meet a condition; 0 without any."""
-    return F.zeroifnull(as_double(add_up(F.when(orders, F.col("amount")))))
+    return or_zero(add_up(F.when(orders, F.col("amount"))))
 
 
 def sales_cube(lines: DataFrame) -> DataFrame:
@@ -104,34 +96,33 @@ def monthly_kpis(lines: DataFrame) -> DataFrame:
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
-    """Exact net revenue of each country on every day from its first to its last; 0 if quiet."""
+    """Net ``revenue`` and its wide ``total`` per country and day, from its first to its last."""
     day, revenue = F.col("sale_date"), F.col("revenue")
     next_day = F.lead(day).over(Window.partitionBy("country").orderBy(day))
     return (
         lines.where(is_dated())
         .groupBy("country", sale_date().alias("sale_date"))
-        .agg(sum_or_zero(line_amount()).alias("revenue"))
+        .agg(line_total().alias("revenue"))
         .withColumn("days", F.sequence(day, F.coalesce(F.date_sub(next_day, 1), day)))
         .select("country", revenue, F.posexplode("days").alias("offset", "sale_date"))
-        .select("country", day, F.when(F.col("offset") == 0, revenue).otherwise(0).alias("revenue"))
+        .select("country", day, F.when(F.col("offset") == 0, revenue).alias("total"))
+        .withColumn("revenue", or_zero("total"))
     )
 
 
 def daily_revenue_trend(lines: DataFrame) -> DataFrame:
     """A gap-free daily series per country: revenue, 7-day mean, year to date and a year ago."""
-    day, revenue = F.col("sale_date"), F.col("revenue")
+    day = F.col("sale_date")
     country = Window.partitionBy("country").orderBy(day)
     week = country.rowsBetween(-6, 0)
     year = Window.partitionBy("country", F.year(day)).orderBy(day)
-    return money_as_double(
-        daily_revenue(lines).select(
-            "country",
-            day,
-            revenue,
-            ratio(F.sum(revenue).over(week), F.count("*").over(week)).alias("avg_7_days"),
-            F.sum(revenue).over(year).alias("year_to_date"),
-            F.lag(revenue, DAYS_TO_YEAR_AGO).over(country).alias("revenue_year_ago"),
-        )
+    return daily_revenue(lines).select(
+        "country",
+        day,
+        "revenue",
+        (or_zero(add_up("total", week)) / F.count("*").over(week)).alias("avg_7_days"),
+        or_zero(add_up("total", year)).alias("year_to_date"),
+        F.lag("revenue", DAYS_TO_YEAR_AGO).over(country).alias("revenue_year_ago"),
     )
 
 
@@ -166,11 +157,11 @@ def top_products_by_country_month(lines: DataFrame, top: int = 10) -> DataFrame:
     by_revenue = Window.partitionBy(*group).orderBy(
         F.desc("revenue"), F.asc_nulls_first("stock_code")
     )
-    return money_as_double(
+    return (
         lines.where(is_purchase() & is_product())
-        .withColumns({"month": F.trunc("invoice_date", "month"), "amount": line_amount()})
+        .withColumn("month", F.trunc("invoice_date", "month"))
         .groupingSets([[*group, "stock_code"], group], *group, "stock_code")
-        .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), as_double(line_total()).alias("revenue"))
         .withColumn("position", F.row_number().over(by_revenue))
         .where(F.col("position") <= top + 1)
         .select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_dated, is_known, is_purchase, sale_date, sale_month
-from tillroll.functions.money import line_amount, money_as_double, sum_or_zero
+from tillroll.functions.money import add_up, line_total, money_as_double, sum_or_zero
 from tillroll.operators.periods import validity_periods
 
 
@@ -38,10 +38,10 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     return money_as_double(
         known_purchases(lines)
         .groupBy("customer_id", F.trunc("invoice_date", "month").alias("month"))
-        .agg(F.sum(line_amount()).alias("amount"))
+        .agg(line_total().alias("amount"))
         .withColumn("cohort", first_month)
         .groupBy("cohort", "month")
-        .agg(F.count("*").alias("active_customers"), F.sum("amount").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), add_up("amount").alias("revenue"))
         .select(
             sale_month("cohort").alias("cohort_month"),
             F.months_between("month", "cohort").cast("int").alias("months_since"),
@@ -49,7 +49,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
             active,
             (active / cohort_size).alias("retention"),
             "revenue",
-            F.sum("revenue").over(cohort).alias("cumulative_revenue"),
+            add_up("revenue", cohort).alias("cumulative_revenue"),
         )
     )
 

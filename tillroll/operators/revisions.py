@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_month
-from tillroll.functions.money import line_amount, money_as_double, ratio, sum_or_zero
+from tillroll.functions.money import line_total, or_zero, ratio
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import HEADER_COLUMNS, LINE_COLUMNS
 
@@ -50,15 +50,15 @@ def revision_impact(booked: DataFrame, revisions: DataFrame) -> DataFrame:
     is_added, is_revised = F.col("is_added"), F.isnotnull("revision_id")
     is_removed = is_revised & ~is_added
     before, after = F.col("revenue_before"), F.col("revenue_after")
-    return money_as_double(
+    return (
         marked.withColumn("is_added", F.lit(False))
         .unionByName(added)
         .groupBy(sale_month().alias("sale_month"))
         .agg(
             F.count_if(is_removed).alias("lines_removed"),
             F.count_if(is_added).alias("lines_added"),
-            sum_or_zero(F.when(~is_added, line_amount())).alias("revenue_before"),
-            sum_or_zero(F.when(~is_removed, line_amount())).alias("revenue_after"),
+            or_zero(line_total(~is_added)).alias("revenue_before"),
+            or_zero(line_total(~is_removed)).alias("revenue_after"),
         )
         .where(F.col("lines_removed") + F.col("lines_added") > 0)
         .withColumn("relative_change", ratio(after - before, F.abs(before)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import dated_before, is_dated, is_known
-from tillroll.functions.money import add_up, as_double, line_total, negated, ratio
+from tillroll.functions.money import add_up, line_total, negated, or_zero, ratio
 from tillroll.operators import rfm
 from tillroll.operators.retention import known_purchases
 from tillroll.sources.scratch import materialize
@@ -16,7 +16,7 @@ NEW_CUSTOMER = "New"
 
 
 def _total(amounts: Column | str) -> Column:
-    return F.zeroifnull(as_double(add_up(amounts)))
+    return or_zero(add_up(amounts))
 
 
 def segment_summary(lines: DataFrame) -> DataFrame:

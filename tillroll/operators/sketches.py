@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_purchase, sale_date, sale_month
-from tillroll.functions.money import line_amount
+from tillroll.functions.money import as_double, line_total
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -60,7 +60,7 @@ def invoice_quantiles(lines: DataFrame, percents: Sequence[int] = (25, 50, 75, 9
     return (
         lines.where(is_purchase())
         .groupBy("country", F.trunc("invoice_date", "month").alias("month"), "invoice_no")
-        .agg(F.sum(line_amount()).cast("double").alias("value"))
+        .agg(as_double(line_total()).alias("value"))
         .groupBy("country", sale_month("month").alias("sale_month"))
         .agg(
             F.count("*").alias("orders_count"),

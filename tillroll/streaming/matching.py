@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_correction, is_known, is_product
-from tillroll.functions.money import line_amount
+from tillroll.functions.money import rounded
 from tillroll.scaling.pairs import pair_join
 from tillroll.sources.growing import BatchTable
 from tillroll.streaming.job import StreamJob
@@ -44,7 +44,7 @@ def _new_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
             F.col("refund.invoice_no").alias("return_invoice"),
             "customer_id",
             "stock_code",
-            F.col("amount").cast("double"),
+            "amount",
         )
     )
 
@@ -64,7 +64,9 @@ class ReturnMatching(StreamJob):
     def plan(self, messages: DataFrame) -> DataFrame:
         needed = ["invoice_no", "invoice_date", "country", "quantity", "unit_price"]
         matchable = messages.dropna(subset=needed).where(is_known("customer_id") & is_product())
-        amount = F.when(is_correction(), F.abs(line_amount())).otherwise(line_amount())
+        signed = rounded(F.col("quantity") * F.col("unit_price"))
+        # Adding zero turns -0.0 into 0.0.
+        amount = F.when(is_correction(), F.abs(signed)).otherwise(signed + 0.0)
         return super().plan(
             matchable.withColumn("amount", amount).select(
                 "line_id",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_correction, is_known
-from tillroll.functions.money import line_amount
+from tillroll.functions.money import add_up, as_double, line_total
 from tillroll.scaling.joins import lookup_join
 from tillroll.sources.growing import BatchTable, KeyedTable
 from tillroll.sources.scratch import materialize
@@ -24,7 +24,7 @@ def visits(lines: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("first_line"),
         F.max("invoice_date").alias("last_line"),
         F.count("*").alias("lines"),
-        F.sum(line_amount()).alias("amount"),
+        line_total().alias("amount"),
     )
 
 
@@ -46,7 +46,7 @@ def sessions(visit_rows: DataFrame) -> DataFrame:
             F.max("last_line").alias("session_end"),
             F.count_distinct("invoice_no").alias("orders_count"),
             F.sum("lines").alias("line_count"),
-            F.sum("amount").cast("double").alias("revenue"),
+            as_double(add_up("amount")).alias("revenue"),
         )
     )
 
