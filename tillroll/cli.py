@@ -10,11 +10,12 @@ from dataclasses import asdict
 from datetime import date
 from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import queries, schemas
 from tillroll.functions.text import REMARK_KEYWORDS
 from tillroll.plans import inspection
+from tillroll.plans.deliveries import take_delivery
 from tillroll.plans.exports import ExportLoader, read_export_files
 from tillroll.plans.feed_gate import feed_tests, run_gate
 from tillroll.plans.history import run_setup
@@ -122,12 +123,21 @@ def increment(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"appended": job.run(raw, args.run_no, args.limit), "mark": job.mark}
 
 
+def _export_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.text:
+        return materialize(read_export_files(spark, args.records))
+    return Source(args.records).read(spark, schemas.EXPORT_RECORDS)
+
+
+def deliver(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Clean new export files into the warehouse, then rescore customers and refresh the models."""
+    warehouse = Warehouse(spark, args.database, args.location)
+    return {"refreshed": take_delivery(_export_records(spark, args), warehouse, args.folder)}
+
+
 def exports(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Load the export files that have not been loaded yet."""
-    if args.text:
-        records = materialize(read_export_files(spark, args.records))
-    else:
-        records = Source(args.records).read(spark, schemas.EXPORT_RECORDS)
+    records = _export_records(spark, args)
     counts = ExportLoader(spark, args.folder).load(records).groupBy().sum("accepted", "rejected")
     return counts.toDF("accepted", "rejected").fillna(0).first().asDict()
 
@@ -232,9 +242,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument(
         "--undated", action="store_true", help="also set aside undated rows; reads the whole source"
     )
-    command(exports, "records", "folder").add_argument(
-        "--text", action="store_true", help="read the CSV files themselves, not a table of records"
-    )
+    for run, warehouse in ((exports, ()), (deliver, ("database", "location"))):
+        command(run, "records", "folder", *warehouse).add_argument(
+            "--text", action="store_true", help="read CSV files, not a table of their records"
+        )
     command(restate, "ledger", "revisions", "folder")
     command(gate, "ledger", "batch", "failures")
     command(upsert, "ledger", "batch", "folder", mart=UPSERTED_MARTS)
