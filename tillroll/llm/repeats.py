@@ -66,7 +66,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     hot = docs.sparkSession.sparkContext.broadcast(hot)
 
     marked = join_by_id(texts, _unique_anchors(texts, sampling), "doc_id", "left")
-    sent = marked.mapInArrow(partial(_sorted_runs, sampling, buckets, hot, RUN_SIZE), _RUNS)
+    # What folds and which bucket carries it depends on the order. A task that is run again after
+    # a loss must deal out the same, since other buckets may have its first output already.
+    in_order = marked.sortWithinPartitions("doc_id")
+    sent = in_order.mapInArrow(partial(_sorted_runs, sampling, buckets, hot, RUN_SIZE), _RUNS)
     repeats = (
         spread(sent, "bucket")
         .groupBy("bucket")
