@@ -7,8 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Text that a task works on at a time. Its arrays take up to sixty times as much memory. A longer
-# text is a chunk of its own.
+# Text that a task works on at a time. Its arrays take up to a hundred times as much memory. A
+# longer text is a chunk of its own.
 CHUNK_BYTES = 2**18
 
 SPACE = ord(" ")

@@ -186,7 +186,7 @@ def _sorted_runs(
                 known = earliest.setdefault(context, place)
                 if known is not place:
                     earliest[context], (later_id, at) = sorted((known, place))
-                    settled.append((later_id, at - len(context[1]), at + len(context[0])))
+                    _add_span(settled, later_id, at - len(context[1]), at + len(context[0]))
         if len(earliest) + len(settled) >= run_size:
             yield _send(sampling, buckets, earliest, settled)
             earliest, settled = {}, []
@@ -194,6 +194,14 @@ def _sorted_runs(
         yield _send(sampling, buckets, earliest, settled)
 
 
+def _add_span(spans: list[list[int]], doc_id: int, start: int, end: int) -> None:
+    """Extend the latest span where possible, so that a copied passage of any length makes one."""
+    if spans and spans[-1][0] == doc_id and spans[-1][1] <= start <= spans[-1][2]:
+        spans[-1][2] = max(spans[-1][2], end)
+    else:
+        spans.append([doc_id, start, end])
+
+
 def _send(sampling: Sampling, buckets: int, earliest: dict, settled: list) -> pa.RecordBatch:
     """One sorted run per bucket. The settled spans ride along, a share with each."""
     entries = defaultdict(list)
