@@ -46,5 +46,5 @@ def test_a_lookup_that_is_shuffled_does_not_make_the_rows_sort(shuffling_spark,
 
 
 def test_a_session_keeps_its_own_choice_of_a_preferred_setting(spark):
-    session = prepare(session_with(spark, dict.fromkeys(PREFERRED_SETTINGS, "0")))
-    assert {session.conf.get(name) for name in PREFERRED_SETTINGS} == {"0"}
+    session = prepare(session_with(spark, dict.fromkeys(PREFERRED_SETTINGS, "1")))
+    assert {session.conf.get(name) for name in PREFERRED_SETTINGS} == {"1"}

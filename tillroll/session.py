@@ -11,9 +11,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# Defaults that a session may overrule. With this one, a shuffle join skips sorting its large side
-# whenever every partition of the other side turns out to be small.
-PREFERRED_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
+# Defaults that a session may overrule.
+PREFERRED_SETTINGS = {
+    # A shuffle join skips sorting its large side if every partition of the other side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Both the executor and its Python workers hold on to several times their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2MB",
+}
 # Savings on planning and code generation that can only be chosen when a session starts.
 START_SETTINGS = {
     # Recording the Python call site of every column costs several calls into the JVM.
