@@ -27,6 +27,8 @@ MIN_EVIDENCE = 6.0
 # Fitting stops once the gradient has shrunk to this share of its first length.
 TOLERANCE = 1e-4
 
+_COUNTS_PER_BATCH = 2**18
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -114,8 +116,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         rows, grams = _once_per_text(list(_grams(chunk["text"])))
         np.add.at(counts.ravel(), 2 * grams + chunk["label"].to_numpy()[rows], np.int32(1))
-    seen = np.flatnonzero(counts[1:, 0] | counts[1:, 1]) + 1
-    yield pa.record_batch({"gram": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
+    for start in range(1, len(counts), _COUNTS_PER_BATCH):
+        seen = start + np.flatnonzero(np.bitwise_or(*counts[start : start + _COUNTS_PER_BATCH].T))
+        yield pa.record_batch({"gram": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
 
 
 def _telling_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
