@@ -7,7 +7,8 @@ Run one after the other on the lines, they would shuffle the full history seven
 rule looks either at the item of a line (code, description, price) or at its header (invoice, date,
 customer, country). So the rules run on the distinct items and the distinct headers, which are far
 fewer, and only those that changed are joined back to the lines. That makes three scans in all, and
-no shuffle of lines for as long as the changes fit a broadcast.
+no shuffle of lines for as long as the changes fit a broadcast. A fourth scan fetches the lines of
+crowded moments, if there are any, to multiply them on all tasks.
 """
 
 from collections.abc import Sequence
@@ -38,8 +39,13 @@ def _header() -> Column:
 
 
 def _distinct_headers(lines: DataFrame, *measures: Column) -> DataFrame:
-    counted = lines.groupBy(*HEADER_COLUMNS).agg(F.count("*").alias("lines"), *measures)
-    return materialize(counted).withColumn("header", _header())
+    return materialize(lines.groupBy(*HEADER_COLUMNS).agg(F.count("*").alias("lines"), *measures))
+
+
+def _filled_by_invoice(headers: DataFrame) -> DataFrame:
+    """Distinct headers with customer and date filled, and as they were keyed in ``header``."""
+    keyed = headers.withColumn("header", _header())
+    return fills.trace_fill(keyed, fills.CUSTOMER_FILL, fills.DATE_FILL, within=headers)
 
 
 def _apply_headers(lines: DataFrame, numbering: fills.Numbering) -> DataFrame:
@@ -69,8 +75,8 @@ def _fill_counts(column: str, lines: Column) -> Column:
 
 def identify_invoices(lines: DataFrame) -> DataFrame:
     """Fill the customer, the date and then the invoice number of typed lines, and nothing else."""
-    headers = fills.trace_fill(_distinct_headers(lines), fills.CUSTOMER_FILL, fills.DATE_FILL)
-    return _apply_headers(lines, fills.InvoiceNumbering(materialize(headers)))
+    headers = materialize(_filled_by_invoice(_distinct_headers(lines)))
+    return _apply_headers(lines, fills.InvoiceNumbering(headers, within=headers))
 
 
 class Cleaning:
@@ -171,9 +177,11 @@ class Cleaning:
     @cached_property
     def _items(self) -> DataFrame:
         """The distinct items, each with the outcome of the three item rules."""
-        items = self._keyed_items.withColumn("keyed_as", F.col("description"))
-        repaired = trace_repair(fills.trace_fill(items, fills.PRICE_FILL), self._keywords)
-        return fills.trace_fill(materialize(repaired), fills.DESCRIPTION_FILL)
+        keyed = self._keyed_items
+        items = keyed.withColumn("keyed_as", F.col("description"))
+        priced = fills.trace_fill(items, fills.PRICE_FILL, within=keyed)
+        repaired = trace_repair(priced, self._keywords, within=keyed)
+        return fills.trace_fill(repaired, fills.DESCRIPTION_FILL, within=keyed)
 
     @cached_property
     def _verdicts(self) -> DataFrame:
@@ -201,14 +209,16 @@ class Cleaning:
         """The distinct headers with customer, date and country filled. Dropped lines donate too."""
         kept_lines = F.count_if(F.isnull("drop_reason")).alias("kept_lines")
         headers = _distinct_headers(self._with_verdicts(coerce_types(self._raw)), kept_lines)
-        by_invoice = fills.trace_fill(headers, fills.CUSTOMER_FILL, fills.DATE_FILL)
-        return materialize(fills.trace_fill(by_invoice, fills.COUNTRY_FILL))
+        by_invoice = _filled_by_invoice(headers)
+        return materialize(fills.trace_fill(by_invoice, fills.COUNTRY_FILL, within=headers))
 
     @cached_property
     def _numbering(self) -> fills.Numbering:
         """The invoice numbers of the headers that still have lines."""
-        number = fills.StrictInvoiceNumbering if self._strict else fills.InvoiceNumbering
-        return number(self._filled_headers.where(F.col("kept_lines") > 0))
+        headers = self._filled_headers.where(F.col("kept_lines") > 0)
+        if self._strict:
+            return fills.StrictInvoiceNumbering(headers)
+        return fills.InvoiceNumbering(headers, within=self._filled_headers)
 
 
 def clean_lines(raw: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -> DataFrame:

@@ -48,13 +48,16 @@ def valid_descriptions(lines: DataFrame) -> DataFrame:
     )
 
 
-def trace_repair(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -> DataFrame:
+def trace_repair(
+    lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS, within: DataFrame | None = None
+) -> DataFrame:
     """As ``repair_descriptions``, but keep all lines and add ``is_repaired`` and ``drop_reason``.
 
-    Lines with a ``drop_reason`` lose their description, so they donate none afterwards.
+    Lines with a ``drop_reason`` lose their description, so they donate none afterwards. ``within``
+    may name the stored frame that the lines take their codes and descriptions from.
     """
     problems = problem_descriptions(lines, keywords).drop("line_count")
-    verdicts = lookup_join(problems, valid_descriptions(lines), ["extracted_code"])
+    verdicts = lookup_join(problems, valid_descriptions(lines), ["extracted_code"], within=within)
     judged = apply_verdicts(lookup_join(lines, verdicts, ["description"]))
     return judged.select(*lines.columns, "is_repaired", "drop_reason")
 

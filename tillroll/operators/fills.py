@@ -74,10 +74,14 @@ def smallest_values(lines: DataFrame, key: str, fills: Sequence[Fill]) -> DataFr
     )
 
 
-def trace_fill(lines: DataFrame, *fills: Fill) -> DataFrame:
-    """Apply fills that share a key with one lookup. Lines without a gap are never shuffled."""
+def trace_fill(lines: DataFrame, *fills: Fill, within: DataFrame | None = None) -> DataFrame:
+    """Apply fills that share a key with one lookup. Lines without a gap are never shuffled.
+
+    ``within`` may name the stored frame that the lines take their keys and values from.
+    """
     (key,) = {each.key for each in fills}
-    filled = lookup_join(lines, smallest_values(lines, key, fills), [key], only=_has_gap(fills))
+    donors = smallest_values(lines, key, fills)
+    filled = lookup_join(lines, donors, [key], only=_has_gap(fills), within=within)
     for each in fills:
         donor = f"donor_{each.column}"
         filled = filled.withColumns(_take_donor(each.column, donor)).drop(donor)
@@ -104,10 +108,11 @@ class InvoiceNumbering:
 
     A moment at which many invoices are anchored is a crowd, whose rows grow with their square. In
     ``traced``, a row of a crowd stands once, with the number of its ``copies``; for all other rows
-    that is 1. ``donor_invoice_no`` is set on all numbered or multiplied rows.
+    that is 1. ``donor_invoice_no`` is set on all numbered or multiplied rows. ``within`` is as
+    in ``trace_fill``.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, within: DataFrame | None = None):
         anchors = invoice_anchors(lines).withColumnRenamed("invoice_no", "donor_invoice_no")
         unnumbered = lines.where(F.isnull("invoice_no")).select(*MOMENT)
         donor, invoices = F.col("donor_invoice_no"), F.count("donor_invoice_no")
@@ -119,11 +124,11 @@ class InvoiceNumbering:
             .agg(F.count("*").alias("rows"), copies.alias("copies"), F.min(donor).alias("first"))
             .where(F.col("rows") > 1)
         )
-        donors = lookup_join(anchors, contested, MOMENT, "inner")
+        donors = lookup_join(anchors, contested, MOMENT, "inner", within=within)
         donors = materialize(donors.withColumn("first", donor == F.col("first")).drop("rows"))
         self._crowds = donors.where(F.col("copies") > 1).select(*MOMENT, donor)
         lookup = donors.where((F.col("copies") == 1) | F.col("first")).drop("first")
-        self.traced = lookup_join(lines, lookup, MOMENT).withColumns(
+        self.traced = lookup_join(lines, lookup, MOMENT, within=donors).withColumns(
             _take_donor("invoice_no", "donor_invoice_no")
             | {"copies": F.coalesce("copies", F.lit(1))}
         )

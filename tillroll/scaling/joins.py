@@ -26,14 +26,19 @@ def lookup_join(
     how: str = "left",
     only: Column | None = None,
     tally: DataFrame | None = None,
+    within: DataFrame | None = None,
 ) -> DataFrame:
     """Join by broadcast if the lookup is small enough, else by a shuffle with hot keys salted.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. For a left join, ``only`` may name the
     rows that have any use for the lookup; the others then bypass the shuffle. A ``tally`` is a
-    summary that already counts the ``lines`` of each key, and spares a scan for the hot ones.
+    summary that already counts the ``lines`` of each key, and spares a scan for the hot ones. If
+    the lookup only picks values from the rows of a stored frame, ``within`` may name that frame.
+    Its measured size then bounds the lookup's, and spares storing a small one.
     """
-    lookup, is_small = weigh(lookup)
+    is_small = within is not None and weigh(within)[1]
+    if not is_small:
+        lookup, is_small = weigh(lookup)
     if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
     if only is None:
