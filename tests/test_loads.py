@@ -1,4 +1,4 @@
-"""Deliveries, failure drills, the star schema and the cleaning view lose and double nothing."""
+"""Deliveries, erasures, failure drills, the star schema and the view lose and double nothing."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from tests.comparison import assert_same_rows, open_tables, rows_of
 from tillroll.operators.exports import HEADER
 from tillroll.operators.features import line_features
 from tillroll.operators.stages import preparation_stages
+from tillroll.plans import erasure
 from tillroll.plans.deliveries import take_delivery
 from tillroll.plans.star import BrokenKeyError, StarSchema
 from tillroll.plans.upserts import FeedUpserts
@@ -42,6 +43,24 @@ def test_a_delivery_is_appended_once_wherever_its_run_stops(spark, tmp_path, mon
     assert rows_of(last.table("sales_region")) == [("Aldermoor", 1)]
 
 
+def test_a_repeated_erasure_completes_a_stopped_one(spark, tmp_path, monkeypatch):
+    dates = {1: "2023-12-31 23:59:59", 2: "2024-01-01", 3: "2227-01-01"}
+    rows = [{"customer_id": who, "invoice_date": date} for who, date in dates.items()]
+    lines = line_features(typed_lines(spark, *rows, rows[2] | {"customer_id": 1}))
+    Warehouse(spark, scratch_name(), str(tmp_path)).write("cleaned", lines)
+    (of_earlier_run,) = (tmp_path / "cleaned" / "data").iterdir()
+
+    opened = Warehouse(spark, scratch_name(), str(tmp_path))
+    opened.write("rfm", lines)
+    fail_once(monkeypatch, erasure, "rescore")
+    with pytest.raises(InterruptedError):
+        erasure.erase_lapsed(opened, "2024-01-01")
+    report = erasure.erase_lapsed(opened, "2024-01-01")
+    assert report.folders_to_expire == [f"file:{of_earlier_run}"] and of_earlier_run.exists()
+    for table, ids in {"cleaned": [-1, -1, 2, 3], "customers_mart": [-1, 2, 3]}.items():
+        assert sorted(row.customer_id for row in opened.table(table).collect()) == ids
+
+
 def test_the_drill_finds_the_earlier_tables_and_then_the_new_ones(spark, small_data):
     found = warehouse.atomic_warehouse_refresh(spark, small_data)
     models = found.where("table_name NOT IN ('cleaned', 'rfm')")

@@ -16,6 +16,7 @@ from tillroll import queries, schemas
 from tillroll.functions.text import REMARK_KEYWORDS
 from tillroll.plans import inspection
 from tillroll.plans.deliveries import take_delivery
+from tillroll.plans.erasure import erase_lapsed
 from tillroll.plans.exports import ExportLoader, read_export_files
 from tillroll.plans.feed_gate import feed_tests, run_gate
 from tillroll.plans.history import run_setup
@@ -135,6 +136,11 @@ def deliver(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"refreshed": take_delivery(_export_records(spark, args), warehouse, args.folder)}
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Turn the customers without a line since the cutoff into guests, in the whole warehouse."""
+    return asdict(erase_lapsed(Warehouse(spark, args.database, args.location), args.cutoff))
+
+
 def exports(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Load the export files that have not been loaded yet."""
     records = _export_records(spark, args)
@@ -246,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "records", "folder", *warehouse).add_argument(
             "--text", action="store_true", help="read CSV files, not a table of their records"
         )
+    command(erase, "database", "location", "cutoff")
     command(restate, "ledger", "revisions", "folder")
     command(gate, "ledger", "batch", "failures")
     command(upsert, "ledger", "batch", "folder", mart=UPSERTED_MARTS)

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.money import money_as_double
 from tillroll.operators.cleaning import clean_lines
-from tillroll.operators.rfm import rfm_segments
 from tillroll.plans.exports import ExportLoader
-from tillroll.plans.models import CLEANED, RFM, build_models, check_models
+from tillroll.plans.models import CLEANED, build_models, check_models, rescore
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.scratch import discarding_steps
 from tillroll.sources.versioned import CommitLog
@@ -27,8 +25,7 @@ def take_delivery(records: DataFrame, warehouse: Warehouse, folder: str) -> bool
     state = {"appended": warehouse.last_appended(CLEANED)}
     if refreshed.read() == state:
         return False
-    with discarding_steps(warehouse.spark):
-        warehouse.write(RFM, money_as_double(rfm_segments(warehouse.table(CLEANED))))
+    rescore(warehouse)
     build_models(warehouse)
     check_models(warehouse)
     refreshed.add(state, after=refreshed.version)

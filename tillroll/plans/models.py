@@ -9,9 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import money_as_double
 from tillroll.glossary import with_comments
 from tillroll.operators import marts, returns
 from tillroll.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, DataTest, run_tests
+from tillroll.operators.rfm import rfm_segments
 from tillroll.sources.scratch import discarding_steps, materialize
 from tillroll.sources.tables import small_frame
 from tillroll.sources.warehouse import Warehouse
@@ -196,6 +198,12 @@ def build_models(warehouse: Warehouse, tags: Collection[str] = TAGS, threads: in
     return list(builds)
 
 
+def rescore(warehouse: Warehouse) -> None:
+    """Replace the segments by those of the cleaned table as it stands."""
+    with discarding_steps(warehouse.spark):
+        warehouse.write(RFM, money_as_double(rfm_segments(warehouse.table(CLEANED))))
+
+
 def check_models(warehouse: Warehouse, names: Collection[str] | None = None) -> DataFrame:
     """Run the declared tests of the named models, by default all, and give the report.
 

@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import dated_before
-from tillroll.functions.money import as_double, money_as_double, wide_total
+from tillroll.functions.money import as_double, wide_total
 from tillroll.operators.features import line_features
-from tillroll.operators.rfm import rfm_segments
 from tillroll.plans.deliveries import take_delivery
+from tillroll.plans.erasure import erase_lapsed
 from tillroll.plans.history import run_setup, store_segments
 from tillroll.plans.inspection import column_catalog, control_totals, reconcile
-from tillroll.plans.models import CLEANED, MODELS, RFM, build_models, check_models, with_views
+from tillroll.plans.models import (
+    CLEANED,
+    MODELS,
+    RFM,
+    build_models,
+    check_models,
+    rescore,
+    with_views,
+)
 from tillroll.plans.refresh import Refresh
 from tillroll.session import prepare
 from tillroll.sources.scratch import materialize, scratch_name, scratch_path
@@ -36,7 +44,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def _register_sources(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.write(CLEANED, line_features(lines))
-    warehouse.write(RFM, money_as_double(rfm_segments(warehouse.table(CLEANED))))
+    rescore(warehouse)
 
 
 def _built_warehouse(lines: DataFrame) -> Warehouse:
@@ -146,6 +154,15 @@ def recurring_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(control_totals(warehouse, _TABLE_CONTROLS), "table_name")
 
 
+def erase_lapsed_customers(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01"
+) -> DataFrame:
+    """Turn the customers who are inactive since the cutoff into guests, and return their mart."""
+    warehouse = _built_warehouse(read_table(spark, data_dir, "ledger_lines"))
+    log.info("%s", erase_lapsed(warehouse, cutoff))
+    return warehouse.table("customers_mart").drop("rfm_segment")
+
+
 def _seen_afresh(warehouse: Warehouse, phase: str) -> list[tuple]:
     """The figures and the description of each table, as a new session and catalog find them."""
     opened = Warehouse(prepare(warehouse.spark.newSession()), scratch_name(), warehouse.location)

@@ -52,16 +52,27 @@ class Files:
             stream.close()
 
 
-class TemporaryFolder(Files):
-    """A folder of a new name under ``parent``. It goes when the application ends, or on request."""
+class NewFolder(Files):
+    """A folder of a new name under ``parent``. The library removes no other kind."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
         super().__init__(spark, parent)
-        self.path = f"{parent}/step-{uuid4().hex}"
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._folder = self._path(self.path)
         self._system.mkdirs(self._folder)
-        self._system.deleteOnExit(self._folder)
 
     def remove(self) -> None:
         self._system.delete(self._folder, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A folder of a new name under ``parent``. It goes when the application ends, or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "step-")
+        self._system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._folder)

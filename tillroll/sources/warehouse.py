@@ -2,11 +2,10 @@
 
 import re
 from collections.abc import Iterable
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.files import Files
+from tillroll.sources.files import Files, NewFolder
 from tillroll.sources.versioned import CommitLog
 
 
@@ -27,6 +26,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self._files = Files(spark, location)
+        self._written: list[NewFolder] = []
         self.spark = spark
         self.name = _checked(name)
         self.location = self._files.qualified(location)
@@ -49,17 +49,14 @@ class Warehouse:
 
     def write(self, table: str, rows: DataFrame, description: str = "") -> None:
         """Create the table or replace its whole content and schema, all at once."""
-        part = uuid4().hex
-        self._commit(_checked(table), rows, part, part=part, incoming=None, description=description)
+        self._commit(_checked(table), rows, "part", incoming=None, description=description)
 
     def append(self, table: str, rows: DataFrame, label: str) -> None:
         """Add rows to a table without rewriting it, and note the label as its ``last_appended``.
 
         The files are moved in once both are recorded. After a stop, opening moves in the rest.
         """
-        incoming = uuid4().hex
-        rows = rows.to(self.table(table).schema)
-        self._commit(table, rows, incoming, incoming=incoming, appended=label)
+        self._commit(table, rows.to(self.table(table).schema), "incoming", appended=label)
 
     def last_appended(self, table: str) -> str | None:
         return self._log(table).read().get("appended")
@@ -73,17 +70,26 @@ class Warehouse:
             if part != self._log(table).read().get("part")
         ]
 
+    def remove_own_unused_folders(self) -> None:
+        """Remove those ``unused_folders`` that were written through this object."""
+        unused = set(self.unused_folders())
+        for folder in self._written:
+            if folder.path in unused:
+                folder.remove()
+
     def _log(self, table: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.location}/{table}/commits")
 
     def _folder(self, table: str, part: str) -> str:
         return f"{self.location}/{table}/data/{part}"
 
-    def _commit(self, table: str, rows: DataFrame, folder: str, **changes) -> None:
+    def _commit(self, table: str, rows: DataFrame, role: str, **changes) -> None:
+        """Write the rows to a new folder, and record its name under ``role``."""
         log = self._log(table)
         base = log.version
-        rows.write.parquet(self._folder(table, folder))
-        log.add(log.read(base) | changes, after=base)
+        self._written.append(folder := NewFolder(self.spark, f"{self.location}/{table}/data"))
+        rows.write.mode("append").parquet(folder.path)
+        log.add(log.read(base) | changes | {role: folder.name}, after=base)
         self._register(table)
 
     def _register(self, table: str) -> None:
