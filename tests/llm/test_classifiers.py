@@ -4,12 +4,14 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.builders import documents, prose, table_rows, with_extras
 from tillroll.llm import queries, toxicity
 from tillroll.llm.labelled import labelled_sample, sigmoid
 from tillroll.llm.quality import train_quality
+from tillroll.llm.tables import draw
 from tillroll.llm.toxicity import train_toxicity
 from tillroll.sources.tables import small_frame
 
@@ -69,6 +71,12 @@ def test_no_rows_and_labels_of_one_kind(spark, name):
     assert all(score > 0.5 for (score,) in rows_of(docs.select(one_sided)))
 
 
+def test_a_draw_takes_the_lowest_hashes_of_the_distinct_rows(spark):
+    rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    lowest = rows.distinct().orderBy(F.xxhash64("id")).limit(200)
+    assert rows_of(draw(rows, 200)) == rows_of(lowest)
+
+
 def test_the_sample_keeps_to_both_bounds(spark):
     docs = documents(spark, [f"{n:010}" for n in range(100)])
     labels = marks(spark, [(n, n % 2) for n in range(1000)])
@@ -77,9 +85,9 @@ def test_the_sample_keeps_to_both_bounds(spark):
 
 
 def test_logistic_regression_reaches_its_optimum():
-    draw = np.random.default_rng(0)
-    present, scales = draw.random((300, 20)) < 0.3, draw.normal(size=20) * 3
-    labels = (present[:, 0] ^ (draw.random(300) < 0.1)).astype(int)
+    random = np.random.default_rng(0)
+    present, scales = random.random((300, 20)) < 0.3, random.normal(size=20) * 3
+    labels = (present[:, 0] ^ (random.random(300) < 0.1)).astype(int)
     weights = toxicity._fit(*np.nonzero(present), scales, labels, penalty=2.0)
     matrix = np.column_stack([present * scales, np.ones(300)])
     assert np.abs(matrix.T @ (sigmoid(matrix @ weights) - labels) + 2 * weights).max() < 0.05

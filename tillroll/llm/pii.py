@@ -21,7 +21,7 @@ from tillroll.llm import arrays, skip_chain
 from tillroll.llm.pii_examples import Example, seeded_examples
 from tillroll.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tillroll.llm.shipping import broadcast
-from tillroll.llm.tables import utf8
+from tillroll.llm.tables import draw, utf8
 from tillroll.llm.token_graph import TokenGraph
 
 LEARNED_KINDS = ("name", "address", "number", "secret")
@@ -79,11 +79,11 @@ def bootstrap_tagger(
 
     One passage of ``passage_chars`` is drawn from each of at most ``examples`` documents.
     """
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1
-    passage = F.substring("text", start.cast("int"), F.lit(passage_chars)).alias("text")
-    drawn = docs.select("text").dropna().orderBy(draw).limit(examples).select(passage)
-    passages = sorted(set(arrays.decoded(drawn.select(utf8()).toArrow()["text"])))
+    room = F.greatest(F.length("text") - passage_chars, F.lit(1))
+    start = (F.pmod(F.xxhash64("text"), room) + 1).cast("int")
+    passage = F.substring("text", start, F.lit(passage_chars)).alias("text")
+    drawn = draw(docs.select("text"), examples).select(passage).select(utf8())
+    passages = sorted(arrays.decoded(drawn.toArrow()["text"]))
     return train_tagger(seeded_examples(passages, examples))
 
 

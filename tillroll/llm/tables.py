@@ -49,6 +49,17 @@ def greatest_per_id(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max(column).alias(column))
 
 
+def draw(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` distinct rows with the lowest hash: a sample that does not depend on row order.
+
+    A limit alone would gather that many rows from every task in one. So the rows are counted, and
+    only about twice as many as needed in all are let through to it.
+    """
+    lot = F.xxhash64(*rows.columns)
+    share = min((2 * size + 100) / max(rows.count(), 1), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).distinct().orderBy(lot).limit(size)
+
+
 def join_by_id(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join short facts to wide rows such as texts, without sorting the wide side.
 
