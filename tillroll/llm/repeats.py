@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     buckets, hot = _plan_buckets(texts, sampling)
     hot = docs.sparkSession.sparkContext.broadcast(hot)
 
-    marked = join_by_id(texts, _unique_anchors(texts, sampling), "doc_id", "left")
+    marked = join_by_id(texts, materialize(_unique_anchors(texts, sampling)), "doc_id", "left")
     # What folds and which bucket carries it depends on the order. A task that is run again after
     # a loss must deal out the same, since other buckets may have its first output already.
     in_order = marked.sortWithinPartitions("doc_id")
