@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import draw
 from tillroll.session import task_count
 
 # Sampled keys per range. They only place the borders of the ranges.
@@ -51,9 +52,8 @@ def prefix_join(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _borders(probes: DataFrame, count: int) -> list[bytes]:
     """Keys that cut the rows into ``count`` even ranges. A hot key is a border several times."""
-    sample = probes.orderBy("salt").limit(count * SAMPLES_PER_RANGE)
-    heads = sample.select(F.substring("key", 1, BORDER_BYTES))
-    keys = sorted(bytes(key) for (key,) in heads.collect())
+    heads = probes.select(F.substring("key", 1, BORDER_BYTES).alias("head"), "salt")
+    keys = sorted(bytes(row.head) for row in draw(heads, count * SAMPLES_PER_RANGE).collect())
     return [keys[len(keys) * cut // count] for cut in range(1, count) if keys]
 
 
