@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import ranges
 from tillroll.llm.shipping import broadcast
+from tillroll.llm.tables import draw
 from tillroll.scaling.expansion import spread
 from tillroll.sources.scratch import materialize
 
 QUERY_BLOCK_BYTES = 2**24
-# Vectors that the basis is fitted on, and longest vectors that give every query a first threshold.
-# Both only decide how much is pruned.
+# Vectors that the basis is fitted on. It only decides how much is pruned.
 SAMPLE_SIZE = 1024
 # The share of the sample's squared length that the leading axes must hold.
 LEADING_SHARE = 0.9
@@ -56,22 +56,19 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    by_length = F.desc("length"), "vec_id"
-    index = materialize(
-        _quantized(vectors, scale).withColumn("length", length).sortWithinPartitions(*by_length)
-    )
+    index = _quantized(vectors, scale).withColumn("length", length)
+    index = materialize(index.sortWithinPartitions(F.desc("length"), "vec_id").drop("length"))
     queries = materialize(_quantized(queries, scale))
     query_count, query_width = _shape(queries)
     width = max(_shape(index)[1], query_width)
 
-    basis = _Basis.fit(_load(index.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_SIZE), width)[1])
-    longest = _load(index.orderBy(*by_length).limit(SAMPLE_SIZE), width)
+    basis = _Basis.fit(_load(draw(index, SAMPLE_SIZE), width)[1])
     block_count = max(math.ceil(query_count * width * 8 / QUERY_BLOCK_BYTES), 1)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = []
     for number in range(block_count):
         block = _load(queries.where(F.pmod(F.xxhash64("vec_id"), block_count) == number), width)
-        shared = broadcast(vectors.sparkSession, (basis, block, longest))
+        shared = broadcast(vectors.sparkSession, (basis, block))
         ranked = (
             index.mapInArrow(partial(_search, shared, k), _SCORES)
             .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
@@ -148,10 +145,6 @@ class _Leaders:
     def __init__(self, queries: _Rotated, k: int):
         self.queries, self.k = queries, k
         self.threshold = np.full(len(queries.ids), _LONG.min)
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the vectors but keep the thresholds that they have set."""
         self.entries = np.empty((3, 0), np.int64)
 
     def offer(self, tile: _Rotated) -> None:
@@ -198,18 +191,12 @@ def _exact_scores(
 def _search(
     shared: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    basis, block, longest = shared.value
+    basis, block = shared.value
     boards = [_Leaders(queries, k) for queries in basis.tiles(*block)]
-
-    def offer(ids: np.ndarray, matrix: np.ndarray) -> None:
-        for tile in basis.tiles(ids, matrix):
+    for batch in batches:
+        vectors = _matrix(batch["vector"], len(basis.axes))
+        for tile in basis.tiles(batch["vec_id"].to_numpy(), vectors):
             for board in boards:
                 board.offer(tile)
-
-    offer(*longest)
-    for board in boards:
-        board.forget()
-    for batch in batches:
-        offer(batch["vec_id"].to_numpy(), _matrix(batch["vector"], len(basis.axes)))
     for board in boards:
         yield board.batch()
