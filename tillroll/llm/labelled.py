@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import texts_of
+from tillroll.llm.tables import draw, texts_of
 from tillroll.sources.scratch import materialize
 
 
@@ -22,17 +22,15 @@ def labelled_sample(
     Only the drawn labels are broadcast, and no other text is shuffled. Labels other than 0 and 1
     are ignored. Where the labels of one id or one text disagree, 1 wins.
     """
-    drawn = (
+    known = materialize(
         labels.where(F.col(column).cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col(column).cast("int")).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
     )
     sample = materialize(
         texts_of(docs)
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(draw(known, max_rows)), "doc_id")
         .where(F.length("text") <= max_bytes)
         .groupBy("text")
         .agg(F.max("label").alias("label"))
