@@ -75,6 +75,20 @@ def test_cleaning_by_summaries_equals_the_rules_applied_one_by_one(spark, odd_da
     assert_same_rows(Cleaning(raw).lines().select(*LINE_COLUMNS), fills.fill_invoice_no(lines))
 
 
+@pytest.mark.parametrize(
+    "others, name",
+    [
+        ([{"description": "A SET"}], "Unknown"),
+        ([{"description": "A SET"}, {}], "MUG"),
+        ([{"description": "A SET"}, {}, {"stock_code": "12", "description": "10"}], "A SET"),
+    ],
+)
+def test_a_recoded_line_is_named_after_the_lines_that_survive_the_repair(spark, others, name):
+    recoded = {"stock_code": "11", "description": "came coded as 10", "quantity": 9}
+    cleaned = Cleaning(raw_lines(spark, recoded, *others)).lines().where("quantity = 9")
+    assert rows_of(cleaned.select("stock_code", "description")) == [("10", name)]
+
+
 def test_strict_cleaning_quarantines_raw_values_with_a_reason(spark, tmp_path):
     raw = raw_lines(
         spark,

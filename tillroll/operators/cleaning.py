@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_correction, is_special_code
 from tillroll.functions.money import sum_or_zero
-from tillroll.functions.text import REMARK_KEYWORDS
+from tillroll.functions.text import REMARK_KEYWORDS, digits_of, is_coded_as, is_problematic
 from tillroll.operators import fills
-from tillroll.operators.descriptions import NO_DESCRIPTION, trace_repair
+from tillroll.operators.descriptions import NO_DESCRIPTION, apply_verdicts, repair_targets
 from tillroll.operators.features import add_sales_features, coerce_types
 from tillroll.scaling.joins import lookup_join
 from tillroll.schemas import HEADER_COLUMNS
@@ -128,8 +128,8 @@ class Cleaning:
         customer, country, date = self._filled_headers.agg(
             *[_fill_counts(column, lines) for column in ("customer_id", "country", "invoice_date")]
         ).first()
-        price, description, repaired = self._items.agg(
-            _fill_counts("unit_price", lines),
+        price, description, repaired = self._descriptions.agg(
+            _fill_counts("unit_price", F.col("unpriced")),
             _fill_counts("description", kept_lines),
             sum_or_zero(F.when(F.col("is_repaired"), lines)),
         ).first()
@@ -141,7 +141,7 @@ class Cleaning:
             (1, "fill_customer_id", read, *customer),
             (2, "fill_country", read, *country),
             (3, "fill_invoice_date", read, *date),
-            (4, "fill_unit_price", read, *price),
+            (4, "fill_unit_price", read, read, price.from_donor, price.defaulted),
             (5, "repair_descriptions", read, kept, repaired, 0),
             (6, "fill_description", kept, *description),
             (7, "fill_invoice_no", kept, *invoice),
@@ -175,28 +175,42 @@ class Cleaning:
         )
 
     @cached_property
-    def _items(self) -> DataFrame:
-        """The distinct items, each with the outcome of the three item rules."""
-        keyed = self._keyed_items
-        items = keyed.withColumn("keyed_as", F.col("description"))
-        priced = fills.trace_fill(items, fills.PRICE_FILL, within=keyed)
-        repaired = trace_repair(priced, self._keywords, within=keyed)
-        return fills.trace_fill(repaired, fills.DESCRIPTION_FILL, within=keyed)
+    def _descriptions(self) -> DataFrame:
+        """The outcome of the three item rules, which depends on the keyed description alone.
+
+        ``unit_price`` is what its ``unpriced`` lines get, and ``stock_code`` is set if it changes.
+        """
+        items, name, lines = self._keyed_items, F.col("description"), F.col("lines")
+        names = items.groupBy(name).agg(
+            F.sum(lines).alias("lines"),
+            sum_or_zero(F.when(F.col("lacks_price"), lines)).alias("unpriced"),
+            F.min(F.when(name.isNotNull(), F.col("unit_price"))).alias("donor_price"),
+            F.when(is_problematic(name, self._keywords), digits_of(name)).alias("extracted_code"),
+            is_coded_as(name).alias("is_coded_as"),
+            name.alias("keyed_as"),
+            F.lit(None).alias("stock_code"),
+            F.lit(None).alias("unit_price"),
+        )
+        targets, is_problem = repair_targets(items, self._keywords), F.isnotnull("extracted_code")
+        judged = lookup_join(names, targets, ["extracted_code"], only=is_problem, within=items)
+        return apply_verdicts(judged).withColumns(
+            fills.take_donor("unit_price", "donor_price")
+            | fills.take_donor("description", "donor_description")
+        )
 
     @cached_property
     def _verdicts(self) -> DataFrame:
-        """What the item rules change. That depends on the keyed description alone."""
-        is_repaired, lacks_price = F.col("is_repaired"), F.col("lacks_price")
+        """What the item rules change, by keyed description."""
+        is_repaired = F.col("is_repaired")
+        is_changed = (F.col("unpriced") > 0) | F.isnotnull("extracted_code")
         return materialize(
-            self._items.where(lacks_price | is_repaired | F.isnotnull("drop_reason"))
-            .groupBy(
-                "keyed_as",
+            self._descriptions.where(is_changed).select(
+                F.col("keyed_as").alias("description"),
                 F.when(is_repaired, F.col("stock_code")).alias("new_code"),
                 F.when(is_repaired, F.col("description")).alias("new_description"),
                 "drop_reason",
+                F.col("unit_price").alias("donor_price"),
             )
-            .agg(F.min(F.when(lacks_price, F.col("unit_price"))).alias("donor_price"))
-            .withColumnRenamed("keyed_as", "description")
         )
 
     def _with_verdicts(self, lines: DataFrame) -> DataFrame:

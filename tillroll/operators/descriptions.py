@@ -48,16 +48,33 @@ def valid_descriptions(lines: DataFrame) -> DataFrame:
     )
 
 
-def trace_repair(
-    lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS, within: DataFrame | None = None
-) -> DataFrame:
+def repair_targets(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -> DataFrame:
+    """As ``valid_descriptions``, with each code's smallest description after the repair.
+
+    That ``donor_description`` is the valid one if a rebooked line takes it, and else the smallest
+    that is no problem. So it is known without repairing any line.
+    """
+    description, is_problem, is_own = F.col("description"), F.col("is_problem"), F.col("role") == 0
+    named_code = F.when(is_problem & ~is_coded_as(description), digits_of(description))
+    codes = F.array("stock_code", named_code)
+    valid = F.min(F.when(is_own & ~is_digits_only(description), description))
+    donor = F.when(F.bool_or(~is_own), valid).otherwise(F.min(F.when(~is_problem, description)))
+    return (
+        lines.withColumn("is_problem", is_problematic(description, keywords))
+        .select("*", F.posexplode(codes).alias("role", "extracted_code"))
+        .where(F.isnotnull("extracted_code"))
+        .groupBy("extracted_code")
+        .agg(valid.alias("valid_description"), donor.alias("donor_description"))
+    )
+
+
+def trace_repair(lines: DataFrame, keywords: Sequence[str] = REMARK_KEYWORDS) -> DataFrame:
     """As ``repair_descriptions``, but keep all lines and add ``is_repaired`` and ``drop_reason``.
 
-    Lines with a ``drop_reason`` lose their description, so they donate none afterwards. ``within``
-    may name the stored frame that the lines take their codes and descriptions from.
+    Lines with a ``drop_reason`` lose their description, so they donate none afterwards.
     """
     problems = problem_descriptions(lines, keywords).drop("line_count")
-    verdicts = lookup_join(problems, valid_descriptions(lines), ["extracted_code"], within=within)
+    verdicts = lookup_join(problems, valid_descriptions(lines), ["extracted_code"])
     judged = apply_verdicts(lookup_join(lines, verdicts, ["description"]))
     return judged.select(*lines.columns, "is_repaired", "drop_reason")
 

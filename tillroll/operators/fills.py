@@ -41,7 +41,8 @@ DESCRIPTION_FILL = Fill("description", key="stock_code")
 FILLS = (CUSTOMER_FILL, COUNTRY_FILL, DATE_FILL, PRICE_FILL, DESCRIPTION_FILL)
 
 
-def _take_donor(column: str, donor: str, label: str = DONOR) -> dict[str, Column]:
+def take_donor(column: str, donor: str, label: str = DONOR) -> dict[str, Column]:
+    """A column filled from the column ``donor`` or by its stand-in, and the source of its value."""
     source = (
         F.when(F.col(column).isNotNull(), OWN)
         .when(F.col(donor).isNotNull(), label)
@@ -84,7 +85,7 @@ def trace_fill(lines: DataFrame, *fills: Fill, within: DataFrame | None = None)
     filled = lookup_join(lines, donors, [key], only=_has_gap(fills), within=within)
     for each in fills:
         donor = f"donor_{each.column}"
-        filled = filled.withColumns(_take_donor(each.column, donor)).drop(donor)
+        filled = filled.withColumns(take_donor(each.column, donor)).drop(donor)
     return filled
 
 
@@ -129,7 +130,7 @@ class InvoiceNumbering:
         self._crowds = donors.where(F.col("copies") > 1).select(*MOMENT, donor)
         lookup = donors.where((F.col("copies") == 1) | F.col("first")).drop("first")
         self.traced = lookup_join(lines, lookup, MOMENT, within=donors).withColumns(
-            _take_donor("invoice_no", "donor_invoice_no")
+            take_donor("invoice_no", "donor_invoice_no")
             | {"copies": F.coalesce("copies", F.lit(1))}
         )
 
@@ -175,7 +176,7 @@ class StrictInvoiceNumbering:
             .drop("has_gap")
         )
         self.traced = lookup_join(lines, donors, MOMENT, only=F.isnull("invoice_no")).withColumns(
-            _take_donor("invoice_no", "donor_invoice_no") | {"copies": F.lit(1)}
+            take_donor("invoice_no", "donor_invoice_no") | {"copies": F.lit(1)}
         )
 
     def expand(self, rows: DataFrame) -> DataFrame:
@@ -209,6 +210,6 @@ def fill_price_as_of(lines: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(lines, donors, point, only=price.isNull())
-        .withColumns(_take_donor("unit_price", "donor_price", label="as_of"))
+        .withColumns(take_donor("unit_price", "donor_price", label="as_of"))
         .select(*lines.columns, F.col("unit_price_source").alias("price_source"))
     )
