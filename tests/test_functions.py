@@ -7,7 +7,7 @@ from tests.builders import at, typed_lines
 from tests.comparison import rows_of
 from tests.conftest import session_with
 from tillroll.functions import parsing, text
-from tillroll.functions.money import MONEY, line_amount, money, rounded
+from tillroll.functions.money import MONEY, money, rounded
 from tillroll.sources.tables import small_frame
 
 # The malformed values are made up for the test.
@@ -75,7 +75,8 @@ def test_amounts_take_halves_away_from_zero_and_hold_huge_values(spark):
         {"quantity": 2**31 - 1, "unit_price": 1e6},
         {"quantity": None},
     )
-    amounts = [amount for (amount,) in rows_of(lines.select(line_amount()))]
+    line_amount = money(lines["quantity"] * lines["unit_price"])
+    amounts = [amount for (amount,) in rows_of(lines.select(line_amount))]
     assert amounts == [Decimal("0.0001"), Decimal("-0.0013"), (2**31 - 1) * 10**6, None]
 
 

@@ -37,3 +37,15 @@ def test_one_freak_day_does_not_hide_the_next(spark):
     )
     found = sorted(rows_of(growth.revenue_anomalies(lines).select("sale_date", "revenue")))
     assert found == [(mondays[8], 10000.0), (mondays[10], 2.0)]
+
+
+def test_an_absurd_price_spoils_no_other_effect_of_the_bridge(spark):
+    lines = typed_lines(
+        spark,
+        {"invoice_date": "2023-06-01", "quantity": 10},
+        {"quantity": 12, "unit_price": 2.5},
+        {"stock_code": "12", "unit_price": 1e30},
+    )
+    assert rows_of(growth.revenue_bridge(lines, 2024)) == [
+        ("Aldermoor", 20.0, 6.0, 4.0, 1e30, 0.0, 1e30)
+    ]

@@ -8,9 +8,10 @@ from tillroll.functions.money import money_as_double
 from tillroll.glossary import MEANINGS
 from tillroll.operators.features import line_features
 from tillroll.operators.rfm import rfm_segments
-from tillroll.plans.inspection import column_catalog, reconcile
+from tillroll.plans.inspection import ADDITIVE_MARTS, column_catalog, reconcile
 from tillroll.plans.models import CLEANED, MODELS, RFM, build_models
 from tillroll.sources.scratch import scratch_name
+from tillroll.sources.tables import small_frame
 from tillroll.sources.warehouse import Warehouse
 
 LINES = [{}, {"stock_code": None, "quantity": 3}, {"customer_id": -1, "quantity": None}]
@@ -38,6 +39,16 @@ def test_reconciliation_finds_the_stale_mart(warehouse):
     ]
 
 
+def test_reconciliation_carries_an_absurd_price(spark, tmp_path):
+    built = Warehouse(spark, scratch_name(), str(tmp_path))
+    built.write(CLEANED, line_features(typed_lines(spark, {}, {"unit_price": 1e30})))
+    for mart, (units, revenue) in ADDITIVE_MARTS.items():
+        total = 4.0 if mart == "daily_sales" else 1e30
+        built.write(mart, small_frame(spark, [(2, total)], f"{units} bigint, {revenue} double"))
+    found = dict(rows_of(reconcile(built).select("model", "agrees")))
+    assert found == {mart: mart != "daily_sales" for mart in ADDITIVE_MARTS}
+
+
 def test_the_catalog_lists_every_column_with_its_gaps(warehouse):
     expected = []
     for model in MODELS:

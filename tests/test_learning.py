@@ -225,6 +225,13 @@ def test_a_shop_without_a_past_quarter_gets_even_odds(spark, tmp_path):
     assert rows_of(scores.select(F.col("churn_probability"))) == [(pytest.approx(0.5),)]
 
 
+def test_an_absurd_price_stops_no_forecast(spark, tmp_path):
+    before, absurd = {"invoice_date": "2024-09-30"}, {"customer_id": 8, "unit_price": 1e30}
+    lines = typed_lines(spark, before, before | absurd)
+    found = forecast_spend(lines, CUTOFF, str(tmp_path)).rows
+    assert sorted(rows_of(found.select("customer_id", "previous_spend"))) == [(7, 2.0), (8, 1e30)]
+
+
 def test_recommendations_equal_a_scoring_of_every_product_with_all_rules(
     spark, medium_data, tmp_path
 ):

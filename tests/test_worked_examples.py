@@ -297,6 +297,20 @@ def test_product_abc_classes(spark):
     )
 
 
+def test_an_absurd_price_leads_the_revenue_classes_unless_it_was_refunded(spark):
+    absurd = {"stock_code": "11", "unit_price": 1e30}
+    sold = [{"quantity": 4}, {"stock_code": "11"}, absurd]
+    assert sorted(rows_of(products.abc_classes(typed_lines(spark, *sold)))) == [
+        ("10", 8.0, 2, 1.0, "C"),
+        ("11", 1e30, 1, 1.0, "A"),
+    ]
+    refunded = typed_lines(spark, *sold, absurd | {"quantity": -1})
+    assert sorted(rows_of(products.abc_classes(refunded))) == [
+        ("10", 8.0, 1, 0.8, "A"),
+        ("11", 2.0, 2, 1.0, "B"),
+    ]
+
+
 def test_product_price_history(spark):
     prices = [(1, 3.0), (1, 2.0), (4, 2.0), (5, 0.0), (6, 3.0), (6, 3.0), (6, 1.0)]
     values = [(str(day(1, number)), price) for number, price in prices]

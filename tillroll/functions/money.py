@@ -46,11 +46,6 @@ def rounded(value: Column) -> Column:
     return F.when(is_clear, ticks / TICKS_PER_UNIT).otherwise(F.round(value, MONEY.scale))
 
 
-def line_amount() -> Column:
-    """Quantity times unit price as money; null if either is."""
-    return money(F.col("quantity") * F.col("unit_price"))
-
-
 def wide_total(value: Column) -> Column:
     """Aggregate doubles, each rounded as money, to a wide total."""
     is_excess = F.abs(value) >= _EXCESS_FROM
@@ -64,23 +59,32 @@ def line_total(where: Column | None = None) -> Column:
     return wide_total(amount if where is None else F.when(where, amount))
 
 
-def _parts(total: Column | str) -> dict[str, Column]:
+def parts_of(total: Column | str) -> dict[str, Column]:
+    """The ``exact`` and the ``excess`` part of a wide total; null where nothing was added."""
     return {name: (F.col(total) if isinstance(total, str) else total)[name] for name in _WIDE}
 
 
 def add_up(totals: Column | str, over: WindowSpec | None = None) -> Column:
     """Aggregate wide totals to one, in a group or over a window."""
-    sums = [F.sum(part).over(over) if over else F.sum(part) for part in _parts(totals).values()]
+    sums = [F.sum(part).over(over) if over else F.sum(part) for part in parts_of(totals).values()]
     return F.struct(*[each.alias(name) for name, each in zip(_WIDE, sums)])
 
 
 def negated(total: Column | str) -> Column:
-    return F.struct(*[(-part).alias(name) for name, part in _parts(total).items()])
+    return F.struct(*[(-part).alias(name) for name, part in parts_of(total).items()])
+
+
+def minus(total: Column | str, other: Column | str) -> Column:
+    """The difference of two wide totals, of which a null one counts as 0."""
+    ours, theirs = parts_of(total), parts_of(other)
+    return F.struct(
+        *[(F.zeroifnull(ours[name]) - F.zeroifnull(theirs[name])).alias(name) for name in _WIDE]
+    )
 
 
 def as_double(total: Column | str) -> Column:
     """A wide total as one number; null if nothing was added."""
-    exact, excess = _parts(total).values()
+    exact, excess = parts_of(total).values()
     return F.coalesce(exact.cast("double") + F.zeroifnull(excess), excess)
 
 

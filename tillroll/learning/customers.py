@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_date
-from tillroll.functions.money import line_amount, money_as_double, sum_or_zero
+from tillroll.functions.money import add_up, line_total, money_as_double, or_zero
 from tillroll.learning.training import Outcome, area_under_roc, fit_linear, reported
 from tillroll.operators.retention import known_purchases
 from tillroll.sources.scratch import materialize
@@ -36,12 +36,12 @@ def _quarters(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     age, amount = F.datediff("start", "day"), F.col("amount")
 
     def spend(newest: int, oldest: int) -> Column:
-        return sum_or_zero(F.when(age.between(newest, oldest), amount))
+        return or_zero(add_up(F.when(age.between(newest, oldest), amount)))
 
     summaries = (
         known_purchases(lines)
         .groupBy("customer_id", sale_date().alias("day"))
-        .agg(F.sum(line_amount()).alias("amount"))
+        .agg(line_total().alias("amount"))
         .withColumn("start", F.explode(F.lit(starts)))
         .groupBy("customer_id", "start")
         .agg(
@@ -49,7 +49,7 @@ def _quarters(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
             F.max(age).alias("tenure"),
             F.count_if(age > 0).alias("visits"),
             F.count_if(age.between(1, QUARTER_DAYS)).alias("recent_visits"),
-            F.sum(F.when(age > 0, amount)).alias("total_spend"),
+            add_up(F.when(age > 0, amount)).alias("total_spend"),
             spend(1, 3 * QUARTER_DAYS).alias("recent_spend"),
             spend(1, QUARTER_DAYS).alias("previous_spend"),
             spend(1 - QUARTER_DAYS, 0).alias("actual_spend"),

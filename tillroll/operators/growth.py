@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_month
 from tillroll.functions.money import (
-    MONEY,
     add_up,
-    line_amount,
+    as_double,
     line_total,
-    money,
-    money_as_double,
+    minus,
+    negated,
     or_zero,
     ratio,
-    sum_or_zero,
+    wide_total,
 )
 from tillroll.functions.series import median_of
 from tillroll.operators.products import product_purchases
@@ -70,31 +69,32 @@ def revenue_bridge(lines: DataFrame, year: int) -> DataFrame:
     """
     sale_year = F.year("invoice_date")
 
-    def total(value: Column, of_year: int) -> Column:
-        return F.sum(F.when(sale_year == of_year, value))
+    def sales(of_year: int, name: str) -> tuple[Column, Column]:
+        units = F.sum(F.when(sale_year == of_year, F.col("quantity")))
+        return line_total(sale_year == of_year).alias(name), units.alias(f"units_{name}")
+
+    def revenue(name: str, where: Column) -> Column:
+        return add_up(F.when(where, F.col(name)))
 
-    before, after = F.col("before"), F.col("after")
     added_units = F.col("units_after") - F.col("units_before")
-    volume = money(ratio(before, F.col("units_before")) * added_units)
-    return money_as_double(
+    in_both = added_units.isNotNull()
+    change = minus(revenue("after", in_both), revenue("before", in_both))
+    volume = wide_total(ratio(as_double("before"), F.col("units_before")) * added_units)
+    figures = {
+        "revenue_before": add_up("before"),
+        "price_effect": minus(change, volume),
+        "volume_effect": volume,
+        "new_products": revenue("after", F.isnull("units_before")),
+        "discontinued_products": negated(revenue("before", F.isnull("units_after"))),
+        "revenue_after": add_up("after"),
+    }
+    return (
         product_purchases(lines)
         .where(sale_year.between(year - 1, year))
         .groupBy("country", "stock_code")
-        .agg(
-            total(line_amount(), year - 1).cast(MONEY).alias("before"),
-            total(line_amount(), year).cast(MONEY).alias("after"),
-            total(F.col("quantity"), year - 1).alias("units_before"),
-            total(F.col("quantity"), year).alias("units_after"),
-        )
+        .agg(*sales(year - 1, "before"), *sales(year, "after"))
         .groupBy("country")
-        .agg(
-            sum_or_zero(before).alias("revenue_before"),
-            sum_or_zero(after - before - volume).alias("price_effect"),
-            sum_or_zero(volume).alias("volume_effect"),
-            sum_or_zero(F.when(before.isNull(), after)).alias("new_products"),
-            sum_or_zero(F.when(after.isNull(), -before)).alias("discontinued_products"),
-            sum_or_zero(after).alias("revenue_after"),
-        )
+        .agg(*[or_zero(total).alias(name) for name, total in figures.items()])
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import sale_date, sale_month
-from tillroll.functions.money import add_up, as_double, line_amount, line_total, money_as_double
+from tillroll.functions.money import add_up, as_double, line_total, money_as_double
 from tillroll.schemas import HEADER_COLUMNS, LINE_COLUMNS, STAND_INS
 
 STAGED_COLUMNS = (
@@ -29,13 +29,15 @@ def staged_invoices(cleaned: DataFrame) -> DataFrame:
 
 
 def product_revenue(lines: DataFrame) -> DataFrame:
-    """Exact net ``revenue`` per stock code; lines without a code form a row of their own."""
-    return lines.groupBy("stock_code").agg(F.sum(line_amount()).alias("revenue"))
+    """Net ``revenue`` per stock code as a wide total; lines without a code form a row too."""
+    return lines.groupBy("stock_code").agg(line_total().alias("revenue"))
 
 
 def product_sales(lines: DataFrame) -> DataFrame:
     """Net revenue per stock code, for reports."""
-    return lines.groupBy("stock_code").agg(as_double(line_total()).alias("total_product_sales"))
+    return product_revenue(lines).select(
+        "stock_code", as_double("revenue").alias("total_product_sales")
+    )
 
 
 def products_mart(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from tillroll.functions.money import (
     add_up,
     as_double,
     line_total,
-    money_as_double,
     or_zero,
+    parts_of,
     ratio,
     sum_or_zero,
 )
@@ -30,27 +30,39 @@ def product_purchases(lines: DataFrame) -> DataFrame:
 
 
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Rank products by net revenue and class them by the share of revenue ranked before them."""
-    revenue, through = F.col("revenue"), F.col("through")
-    order = [revenue.desc(), "stock_code"]
-    earners = product_revenue(lines.where(is_product())).where(revenue > 0)
+    """Rank products by net revenue and class them by the share of revenue ranked before them.
+
+    Shares are compared exactly, unless an absurd amount makes the total a double.
+    """
+    parts = {name: F.zeroifnull(part) for name, part in parts_of("revenue").items()}
+    exact, excess = map(F.col, parts)
+    order = [F.desc("revenue"), exact.desc(), "stock_code"]
+    earners = (
+        product_revenue(lines.where(is_product()))
+        .withColumns(parts | {"revenue": as_double("revenue")})
+        .where(F.col("revenue") > 0)
+    )
     blocks = with_range_blocks(earners, [], order)
-    total = blocks.agg(F.sum(revenue)).scalar()
+    ranked = running_sum(
+        blocks, [], order, revenue_rank=F.lit(1), exact_so_far=exact, excess_so_far=excess
+    ).withColumn("total", blocks.agg(add_up(F.struct(exact, excess))).scalar())
+    exact_so_far, excess_so_far = F.col("exact_so_far"), F.col("excess_so_far")
+    share = ratio(exact_so_far + excess_so_far, as_double("total"))
+    share_before = share - ratio(F.col("revenue"), as_double("total"))
 
     def starts_within(percent: int) -> Column:
-        return (through - revenue) * 100 < total * percent
-
-    return money_as_double(
-        running_sum(blocks, [], order, revenue_rank=F.lit(1), through=revenue).select(
-            "stock_code",
-            revenue,
-            "revenue_rank",
-            ratio(through, total).alias("cumulative_share"),
-            F.when(starts_within(a_percent), "A")
-            .when(starts_within(b_percent), "B")
-            .otherwise("C")
-            .alias("abc_class"),
-        )
+        exactly = (exact_so_far - exact) * 100 < F.col("total.exact") * percent
+        return F.when(F.col("total.excess") == 0, exactly).otherwise(share_before * 100 < percent)
+
+    return ranked.select(
+        "stock_code",
+        "revenue",
+        "revenue_rank",
+        share.alias("cumulative_share"),
+        F.when(starts_within(a_percent), "A")
+        .when(starts_within(b_percent), "B")
+        .otherwise("C")
+        .alias("abc_class"),
     )
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money, money_as_double, sum_or_zero
+from tillroll.functions.money import add_up, minus, or_zero, sum_or_zero, wide_total
 from tillroll.glossary import MEANINGS
 from tillroll.plans.models import CLEANED, MODELS
 from tillroll.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     def totals(side: str, units: str, revenue: str) -> list[Column]:
         return [
             F.sum(units).alias(f"{side}_units"),
-            F.sum(money(F.col(revenue))).alias(f"{side}_revenue"),
+            wide_total(F.col(revenue)).alias(f"{side}_revenue"),
             F.sum(F.abs(revenue)).alias("turnover"),
         ]
 
@@ -64,16 +64,15 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
         stored = warehouse.table(mart).agg(F.lit(mart).alias("model"), *totals("model", *measures))
         source = source.unionByName(stored, allowMissingColumns=True)
 
-    figures = ("source_units", "model_units", "source_revenue", "model_revenue", "turnover")
-    difference = F.abs(F.col("source_revenue") - F.col("model_revenue"))
-    agrees = (F.col("source_units") == F.col("model_units")) & (
-        difference <= F.col("turnover") * REVENUE_TOLERANCE
+    units = {name: sum_or_zero(name) for name in ("source_units", "model_units")}
+    revenues = {name: add_up(name) for name in ("source_revenue", "model_revenue")}
+    agrees = (units["source_units"] == units["model_units"]) & (
+        F.abs(or_zero(minus(*revenues.values()))) <= sum_or_zero("turnover") * REVENUE_TOLERANCE
     )
-    return money_as_double(
-        source.groupBy("model")
-        .agg(*[sum_or_zero(name).alias(name) for name in figures])
-        .withColumn("agrees", agrees)
-        .drop("turnover")
+    return source.groupBy("model").agg(
+        *[total.alias(name) for name, total in units.items()],
+        *[or_zero(total).alias(name) for name, total in revenues.items()],
+        agrees.alias("agrees"),
     )
 
 
