@@ -53,7 +53,7 @@ def test_no_rows(spark):
     assert round_trip(documents(spark, [])) == []
 
 
-@pytest.mark.parametrize("memory", [1, 250_000])
+@pytest.mark.parametrize("memory", [1, 20_000, 250_000])
 def test_a_task_may_forget_its_words_at_any_time(spark, monkeypatch, memory):
     monkeypatch.setattr(byte_bpe, "DICTIONARY_BYTES", memory)
     rows = [(number, prose(number, 400) * 20) for number in range(20)]

@@ -24,16 +24,18 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``CHUNK_BYTES`` of a binary column without nulls."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut as ``slices_of`` cuts a binary column without nulls."""
     for batch in batches:
-        for rows in slices_of(batch[column]):
+        for rows in slices_of(batch[column], size):
             yield batch[rows]
 
 
-def slices_of(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of binary texts, each with about ``CHUNK_BYTES``."""
-    return even_slices(np.diff(Texts.of_bytes(texts).offsets), CHUNK_BYTES)
+def slices_of(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Consecutive ranges of binary texts, each of about ``size`` bytes or else ``CHUNK_BYTES``."""
+    return even_slices(np.diff(Texts.of_bytes(texts).offsets), size or CHUNK_BYTES)
 
 
 def even_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:

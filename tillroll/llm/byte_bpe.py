@@ -9,28 +9,26 @@ words back would shuffle every word of the corpus twice. This way nothing is shu
 import heapq
 import json
 from base64 import b64decode, b64encode
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import chunks, decoded, offsets_of, ranges
+from tillroll.llm.arrays import Texts, chunks, offsets_of, ranges
 from tillroll.llm.tables import texts_of
+from tillroll.llm.words import WORD_PATTERN, Dictionary, split_words
 
-# How the byte-level vocabularies of the GPT-2 family split a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fold copies a word once per merge. Longer words are merged through a heap, to the same ids.
 MAX_FOLDED_BYTES = 256
-# A task forgets its words when they take about this much memory.
-DICTIONARY_BYTES = 2**26
+# A task forgets its words when they take this much memory. Their ids take about twice as much.
+DICTIONARY_BYTES = 2**24
+# Text that is split at a time. Each such chunk costs one pass over the task's words.
+SPLIT_BYTES = 2**21
 
 # A pair of neighbouring parts is one integer: from the top, its rank, its place in the word and its
 # two ids. So the smallest is the one to merge. The highest id stands for no part or no rank.
@@ -38,7 +36,6 @@ _ID_BITS = 18
 _RANK_SHIFT = 8 + 2 * _ID_BITS
 _NONE = 2**_ID_BITS - 1
 _BUCKETS = 30_011
-_ENTRY_BYTES = 110
 _NUMBERED = (
     "doc_ids array<bigint>, word_ends binary, numbers binary, known bigint, "
     "new_words array<array<smallint>>, long_words array<binary>"
@@ -91,9 +88,9 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     table = [""] * vocabulary.size
     for piece, rank in vocabulary.ranks.items():
         table[rank] = b64encode(piece).decode()
-    pieces = F.transform(ids, lambda each: F.get(_literal(table, "array<binary>"), each))
     # Only strings can be joined, and a cast between binary and string leaves the bytes alone.
-    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
+    pieces = _literal(table, "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda each: F.get(pieces, each)), "").cast("binary")
 
 
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
@@ -168,25 +165,23 @@ def _number_words(
     pattern: str, memory: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row per chunk of texts: its words as numbers, and those beyond the ``known`` ones."""
-    split = regex.compile(pattern).findall
-    used = memory
-    for chunk in chunks(batches):
-        if used >= memory:
-            dictionary, used = defaultdict(count().__next__), 0
-        known = len(dictionary)
-        words = [split(text, concurrent=False) for text in decoded(chunk["text"])]
-        numbers = np.fromiter(map(dictionary.__getitem__, chain.from_iterable(words)), np.int32)
-        new = [word.encode() for word in islice(reversed(dictionary), len(dictionary) - known)]
-        new.reverse()
-        used += 3 * sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        short = [word if len(word) <= MAX_FOLDED_BYTES else b"" for word in new]
-        values = np.frombuffer(b"".join(short), np.uint8).astype(np.int16)
-        byte_arrays = _lists(values, offsets_of([len(word) for word in short]))
-        long_words = [word for word, folded in zip(new, short) if not folded]
+    dictionary = Dictionary()
+    for chunk in chunks(batches, size=min(SPLIT_BYTES, memory)):
+        if dictionary.words.nbytes >= memory:
+            dictionary = Dictionary()
+        known, words = len(dictionary.words), split_words(chunk["text"], pattern)
+        numbers = dictionary.number(words.distinct)[words.places]
+        new = dictionary.words[known:]
+        values, offsets = Texts.of_bytes(new)
+        lengths = np.diff(offsets)
+        is_short = lengths <= MAX_FOLDED_BYTES
+        values = values[is_short.repeat(lengths)].astype(np.int16)
+        byte_arrays = _lists(values, offsets_of(lengths * is_short))
+        long_words = new.filter(~is_short).to_pylist()
         yield pa.record_batch(
             {
                 "doc_ids": _lists(chunk["doc_id"], offsets_of([len(chunk)])),
-                "word_ends": [offsets_of([len(each) for each in words]).tobytes()],
+                "word_ends": [words.offsets.tobytes()],
                 "numbers": [numbers.tobytes()],
                 "known": [known],
                 "new_words": _lists(byte_arrays, offsets_of([len(new)])),
