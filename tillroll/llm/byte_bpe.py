@@ -28,7 +28,7 @@ MAX_FOLDED_BYTES = 256
 # A task forgets its words when they take this much memory. Their ids take about twice as much.
 DICTIONARY_BYTES = 2**24
 # Text that is split at a time. Each such chunk costs one pass over the task's words.
-SPLIT_BYTES = 2**21
+SPLIT_BYTES = 2**20
 
 # A pair of neighbouring parts is one integer: from the top, its rank, its place in the word and its
 # two ids. So the smallest is the one to merge. The highest id stands for no part or no rank.
@@ -188,6 +188,8 @@ def _number_words(
                 "long_words": pa.array([long_words], pa.list_(pa.binary())),
             }
         )
+    # The worker outlives the task, and would keep the freed hash tables.
+    pa.default_memory_pool().release_unused()
 
 
 def _lay_out(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
