@@ -1,7 +1,9 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import write_odd_tables
 from tillroll.session import build_session, prepare
@@ -45,6 +47,32 @@ def shuffling_spark(spark):
     return session_with(spark, NO_BROADCAST)
 
 
+@pytest.fixture
+def largest_shuffle(monkeypatch, capsys):
+    """Runs a job, and gives its result and the most rows that one of its shuffles moved."""
+    write = DataFrameWriter.parquet
+
+    def measure(job):
+        moved = [0]
+
+        def run(frame):
+            frame.collect()
+            frame.explain("formatted")
+            plan = capsys.readouterr().out
+            moved.extend(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan)))
+
+        def run_and_write(writer, *args, **kwargs):
+            run(writer._df)
+            write(writer, *args, **kwargs)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", run_and_write)
+            run(result := job())
+        return result, max(moved)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -1,31 +1,28 @@
 """Products to suggest to each customer, from what other baskets held together.
 
 Factor models must score every customer against every product to find a top ten. Association rules
-reach the same end through equi-joins. A bestseller has a weak rule to nearly every product, so weak
-rules propose nothing: they are looked up only for products that could still make a customer's list.
+reach the same end from the products that a customer owns. A bestseller has a weak rule to nearly
+every product, so weak rules are looked up only for products that could still make the list.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import dated_before, is_known
-from tillroll.functions.money import sum_or_zero
+from tillroll.learning.rule_scores import best_by_rules
 from tillroll.learning.training import Outcome, reported
 from tillroll.operators.baskets import basket_pairs
 from tillroll.operators.products import product_purchases
-from tillroll.scaling.expansion import repeat_rows, spread
-from tillroll.scaling.joins import lookup_join
-from tillroll.scaling.pairs import pair_join
+from tillroll.scaling.expansion import repeat_rows
+from tillroll.scaling.joins import lookup_join, sampled_tally
 from tillroll.scaling.running import running_sum, with_range_blocks
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import store
 
-# Rules this strong propose a first list. It only sets the score that other products have to reach.
+# Rules this strong are all read for a first list, which sets the score that others have to reach.
 OPENING_CONFIDENCE = 0.125
-# Sums of confidences are compared with this much room for rounding.
-ROUNDING = 1e-9
 # Far below any rule, so that popularity only settles ties and fills up short lists.
 POPULARITY_WEIGHT = 0.001
 
@@ -36,20 +33,27 @@ def _popularity(bought: DataFrame) -> DataFrame:
     """Each product's ``place`` by distinct buyers, from 1."""
     order = [F.desc("count"), "stock_code"]
     blocks = with_range_blocks(bought.groupBy("stock_code").count(), [], order)
-    return materialize(running_sum(blocks, [], order, place=F.lit(1)).select("stock_code", "place"))
-
-
-def _rules(history: DataFrame) -> DataFrame:
-    """Baskets with ``owned`` also hold ``stock_code`` at the rate ``confidence``."""
+    placed = running_sum(blocks, [], order, place=F.lit(1))
+    return materialize(placed.select("stock_code", F.col("place").cast("int")))
+
+
+def _rules(history: DataFrame, places: DataFrame) -> DataFrame:
+    """Baskets with the product at place ``owned`` hold that at ``place`` with ``confidence``."""
+    confidences = "confidence_a_to_b", "confidence_b_to_a"
+    pairs = materialize(basket_pairs(history).select("product_a", "product_b", *confidences))
+    tally = sampled_tally(pairs)
+    for side in "ab":
+        named = places.toDF(f"product_{side}", side)
+        pairs = lookup_join(pairs, named, [f"product_{side}"], "inner", tally=tally)
     directions = [
         F.struct(
-            F.col(f"product_{one}").alias("owned"),
-            F.col(f"product_{other}").alias("stock_code"),
+            F.col(one).alias("owned"),
+            F.col(other).alias("place"),
             F.col(f"confidence_{one}_to_{other}").alias("confidence"),
         )
         for one, other in ("ab", "ba")
     ]
-    return materialize(basket_pairs(history).select(F.inline(F.array(*directions))))
+    return materialize(pairs.select(F.inline(F.array(*directions))))
 
 
 def _best(scored: DataFrame, top: int) -> DataFrame:
@@ -58,67 +62,36 @@ def _best(scored: DataFrame, top: int) -> DataFrame:
     return ranked.where(F.col("recommendation_rank") <= top)
 
 
-def _grade(confidence: Column) -> Column:
-    """How often 1 must be divided by eight to get below the confidence, up to four times."""
-    return F.floor(-F.log2(F.greatest(confidence, F.lit(8.0**-4))) / 3)
-
-
-class _Scoring:
-    """Scores the products that customers have not bought."""
-
-    def __init__(self, history: DataFrame, top: int):
-        self._bought = materialize(history.select(*_PURCHASE).distinct())
-        self._owned = self._bought.withColumnRenamed("stock_code", "owned")
-        self._popularity, self._rules = _popularity(self._bought), _rules(history)
-        self.sizes = self._bought.groupBy("customer_id").agg(F.count("*").alias("size"))
-        # Whoever owns n products has their best ruleless ones among the n + top most popular.
-        places = repeat_rows(self.sizes.withColumn("depth", F.col("size") + top), "depth", "place")
-        popular = lookup_join(places, self._popularity, ["place"], "inner")
-        unowned = popular.join(self._bought, _PURCHASE, "left_anti")
-        most_bought = _best(unowned.withColumn("score", -F.col("place")), top)
-        self.most_bought = materialize(most_bought.select(*_PURCHASE))
-
-    def votes(self, floors: DataFrame) -> DataFrame:
-        """The ``votes`` and their ``score`` from the rules that reach each customer's ``floor``."""
-        grades = F.explode(F.sequence(F.lit(0), _grade(F.col("floor"))))
-        owned = lookup_join(self._owned, floors, ["customer_id"], "inner")
-        asking = materialize(spread(owned, "customer_id", "owned")).withColumn("grade", grades)
-        rules = self._rules.withColumn("grade", _grade(F.col("confidence")))
-        return (
-            lookup_join(asking, rules, ["owned", "grade"], "inner")
-            .where(F.col("confidence") >= F.col("floor"))
-            .groupBy("stock_code", *floors.columns)
-            .agg(F.sum("confidence").alias("score"), F.count("*").alias("votes"))
-            .join(self._bought, _PURCHASE, "left_anti")
-        )
-
-    def exact(self, candidates: DataFrame) -> DataFrame:
-        """The full ``score`` of the candidates and of each customer's most bought new products."""
-        candidates = candidates.select(*_PURCHASE).union(self.most_bought).distinct()
-        placed = materialize(lookup_join(candidates, self._popularity, ["stock_code"], "inner"))
-        pairs = pair_join(self._owned, placed, ["customer_id"])
-        score = sum_or_zero("confidence") + POPULARITY_WEIGHT / F.max("place")
-        voted = lookup_join(pairs, self._rules, ["owned", "stock_code"])
-        return voted.groupBy(*_PURCHASE).agg(score.alias("score"))
-
+def _most_bought(owned: DataFrame, products: int, top: int) -> DataFrame:
+    """The ``place`` of the ``top`` most popular products that each customer does not own."""
+    # Whoever owns n products finds them among the n + top most popular.
+    depth = F.least(F.count("*") + top, F.lit(products)).alias("depth")
+    places = repeat_rows(owned.groupBy("customer_id").agg(depth), "depth", "place").drop("depth")
+    by_place = Window.partitionBy("customer_id").orderBy("place")
+    return materialize(
+        places.join(owned, ["customer_id", "place"], "left_anti")
+        .withColumn("rank", F.row_number().over(by_place))
+        .where(F.col("rank") <= top)
+        .drop("rank")
+    )
 
-def _top_products(scoring: _Scoring, top: int) -> DataFrame:
-    """The exact ranking, by three phases with a uniform threshold (Cao and Wang, 2004).
 
-    The last of a first list sets the ``bar``. Rules under a ``floor`` of half the bar per owned
-    product add up to less than half of it, so only products with other votes can reach it.
-    """
-    opening = scoring.votes(scoring.sizes.withColumn("floor", F.lit(OPENING_CONFIDENCE)))
-    first_list = _best(scoring.exact(_best(opening, top)), top)
-    bar = F.min("score") - POPULARITY_WEIGHT - ROUNDING
-    floors = (
-        first_list.groupBy("customer_id")
-        .agg(F.greatest(bar, F.lit(0.0)).alias("bar"))
-        .join(scoring.sizes, "customer_id")
-        .withColumn("floor", F.col("bar") / (2 * F.col("size")))
+def _top_products(history: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """Each customer's best new products by the exact ranking, and by popularity alone."""
+    bought = materialize(history.select(*_PURCHASE).distinct())
+    places = _popularity(bought)
+    owned = materialize(lookup_join(bought, places, ["stock_code"], "inner").drop("stock_code"))
+    most_bought = _most_bought(owned, places.count(), top)
+    rules = _rules(history, places)
+    # A popular product that has votes is either scored with them, or beaten by ``top`` others.
+    scored = materialize(
+        best_by_rules(owned, rules, top, OPENING_CONFIDENCE, POPULARITY_WEIGHT)
+        .unionByName(most_bought.withColumn("score", POPULARITY_WEIGHT / F.col("place")))
+        .groupBy("customer_id", "place")
+        .agg(F.max("score").alias("score"))
     )
-    ceiling = F.col("score") + (F.col("size") - F.col("votes")) * F.col("floor")
-    return _best(scoring.exact(scoring.votes(floors).where(ceiling >= F.col("bar"))), top)
+    best = _best(lookup_join(scored, places, ["place"], "inner"), top)
+    return best, lookup_join(most_bought, places, ["place"], "inner")
 
 
 def recommend(lines: DataFrame, cutoff: date, folder: str, top: int = 10) -> Outcome:
@@ -129,12 +102,12 @@ def recommend(lines: DataFrame, cutoff: date, folder: str, top: int = 10) -> Out
     """
     purchases = product_purchases(lines).where(is_known("customer_id"))
     is_past = dated_before(cutoff.isoformat())
-    scoring = _Scoring(purchases.where(is_past), top)
+    best, most_bought = _top_products(purchases.where(is_past), top)
     columns = "customer_id", "recommendation_rank", "stock_code", "score"
-    picks = store(_top_products(scoring, top).select(*columns), f"{folder}/recommendations")
+    picks = store(best.select(*columns), f"{folder}/recommendations")
 
     later = purchases.where(~is_past).select(*_PURCHASE).distinct()
-    contenders = {"hits": picks, "hits_of_most_bought": scoring.most_bought}
+    contenders = {"hits": picks, "hits_of_most_bought": most_bought}
     report = {
         name: rows.join(later, _PURCHASE, "left_semi").count() for name, rows in contenders.items()
     }
