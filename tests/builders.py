@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from tillroll import schemas
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
 
 ORDINARY = {
@@ -55,6 +56,16 @@ def revisions(spark, *rows):
     return frame(spark, schemas.INVOICE_REVISIONS, rows)
 
 
+def long_history(build, spark, *rows):
+    """Stored lines: 100 sound invoices of the same 80 products, and then the given rows."""
+    sound = [
+        {"invoice_no": number, "customer_id": number, "stock_code": code}
+        for number in range(100)
+        for code in range(80)
+    ]
+    return materialize(build(spark, *sound, *rows))
+
+
 def fail_once(monkeypatch, owner, method, on_call=1):
     """Make one call of a method fail before it does anything, as if the job had been stopped."""
     original, calls = getattr(owner, method), []

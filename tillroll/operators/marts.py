@@ -4,12 +4,15 @@ Apart from the staging view they count every line: repeats, corrections, special
 stand-in values.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import sale_date, sale_month
+from tillroll.functions.lines import is_known, sale_date, sale_month
 from tillroll.functions.money import add_up, as_double, line_total, money_as_double
 from tillroll.schemas import HEADER_COLUMNS, LINE_COLUMNS, STAND_INS
+from tillroll.sources.scratch import materialize
 
 STAGED_COLUMNS = (
     *LINE_COLUMNS,
@@ -40,17 +43,42 @@ def product_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def _product_tag(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "stock_code", "description")
+
+
+def _unique_tag(products: DataFrame) -> Column:
+    """A whole number for a stock code and description, checked to tell all the products apart."""
+    tags = map(_product_tag, count())
+    return next(tag for tag in tags if products.groupBy(tag).count().where("count > 1").isEmpty())
+
+
 def products_mart(lines: DataFrame) -> DataFrame:
-    """Orders, units and revenue per stock code and description."""
+    """Orders, units and revenue per stock code and description.
+
+    A distinct count of invoices would shuffle nearly every line with its text. Instead, each
+    invoice travels as the set of its products' tags.
+    """
     product = ["stock_code", "description"]
-    return money_as_double(
-        lines.dropna(subset=product)
-        .groupBy(*product)
-        .agg(
-            F.count_distinct("invoice_no").alias("total_orders"),
-            F.sum("quantity").alias("total_quantity_sold"),
-            line_total().alias("total_revenue"),
-        )
+    named = lines.dropna(subset=product)
+    figures = F.sum("quantity").alias("total_quantity_sold"), line_total().alias("total_revenue")
+    totals = materialize(money_as_double(named.groupBy(*product).agg(*figures)))
+    tag = _unique_tag(totals)
+    # The stand-in number gathers lines of the whole history, so it is split by product.
+    piece = F.when(~is_known("invoice_no"), tag)
+    orders = (
+        named.where(F.isnotnull("invoice_no"))
+        .groupBy("invoice_no", piece)
+        .agg(F.collect_set(tag).alias("tags"))
+        .select(F.explode("tags").alias("tag"))
+        .groupBy("tag")
+        .count()
+    )
+    return (
+        totals.withColumn("tag", tag)
+        .join(orders, "tag", "left")
+        .withColumn("total_orders", F.zeroifnull("count"))
+        .select(*product, "total_orders", "total_quantity_sold", "total_revenue")
     )
 
 

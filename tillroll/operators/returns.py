@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.marts import STAGED_COLUMNS
 from tillroll.scaling.expansion import repeat_rows
-from tillroll.scaling.joins import lookup_join, split_by_match
+from tillroll.scaling.joins import lookup_join, sparse_join, split_by_match
 from tillroll.sources.scratch import materialize
 
 EXACT_MATCH, NO_MATCH = "exact_match", "no_match"
@@ -20,6 +20,8 @@ MATCHED_RETURN, UNMATCHED_RETURN = "matched_return", "unmatched_return"
 
 MATCH_KEY = ("customer_id", "country", "stock_code", "value")
 SALE_COLUMNS = tuple(name for name in STAGED_COLUMNS if name != "is_correction")
+# The lines of an invoice with up to so many pairs are repeated in the task that holds them.
+MAX_LOCAL_PAIRS = 32
 
 _SUBJECT = ("transaction_id", "customer_id", "country", "stock_code", "description")
 _FIGURES = ("original_quantity", "returned_quantity", "original_amount", "return_amount")
@@ -85,7 +87,13 @@ def pairs_in_lines(staged: DataFrame) -> DataFrame:
 def clean_sales(staged: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each sale line once per matched pair of its invoice; invoices without any give no rows."""
     sales = staged.where(~F.col("is_correction")).select(*SALE_COLUMNS)
-    return repeat_rows(lookup_join(sales, pairs, ["invoice_no"], "inner"), "pairs").select(
+    pairs, times = materialize(pairs), F.col("pairs")
+    few, many = (
+        sparse_join(sales, pairs.where(is_chosen), ["invoice_no"], "inner", within=pairs)
+        for is_chosen in (times.between(1, MAX_LOCAL_PAIRS), times > MAX_LOCAL_PAIRS)
+    )
+    in_place = few.withColumn("copy_no", F.explode(F.sequence(F.lit(1), times)))
+    return in_place.unionByName(repeat_rows(many, "pairs")).select(
         *SALE_COLUMNS,
         F.lit(True).alias("is_return_processed"),
         F.lit(MATCHED_RETURN).alias("transaction_status"),

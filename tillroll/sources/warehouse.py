@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import table_codec
 from tillroll.sources.files import Files, NewFolder
 from tillroll.sources.versioned import CommitLog
 
@@ -88,7 +89,7 @@ class Warehouse:
         log = self._log(table)
         base = log.version
         self._written.append(folder := NewFolder(self.spark, f"{self.location}/{table}/data"))
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.mode("append").parquet(folder.path, compression=table_codec(self.spark))
         log.add(log.read(base) | changes | {role: folder.name}, after=base)
         self._register(table)
 
