@@ -8,7 +8,8 @@ rule looks either at the item of a line (code, description, price) or at its hea
 customer, country). So the rules run on the distinct items and the distinct headers, which are far
 fewer, and only those that changed are joined back to the lines. That makes three scans in all, and
 no shuffle of lines for as long as the changes fit a broadcast. A fourth scan fetches the lines of
-crowded moments, if there are any, to multiply them on all tasks.
+crowded moments, if there are any, to multiply them on all tasks. Larger changes take up to three
+more scans, to sift out the lines that they may touch; only those are shuffled.
 """
 
 from collections.abc import Sequence
@@ -17,13 +18,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_correction, is_special_code
+from tillroll.functions.lines import is_correction, is_special_code, or_stand_in, stand_in
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.text import REMARK_KEYWORDS, digits_of, is_coded_as, is_problematic
 from tillroll.operators import fills
 from tillroll.operators.descriptions import NO_DESCRIPTION, apply_verdicts, repair_targets
 from tillroll.operators.features import add_sales_features, coerce_types
-from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.joins import lookup_join, sampled_tally, sparse_join
+from tillroll.scaling.sieve import sift
+from tillroll.scaling.sizes import weigh
 from tillroll.schemas import HEADER_COLUMNS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import small_frame
@@ -48,19 +51,34 @@ def _filled_by_invoice(headers: DataFrame) -> DataFrame:
     return fills.trace_fill(keyed, fills.CUSTOMER_FILL, fills.DATE_FILL, within=headers)
 
 
-def _apply_headers(lines: DataFrame, numbering: fills.Numbering) -> DataFrame:
-    """Give each line the filled header, or headers, that came out of its own."""
-    headers = numbering.traced
-    is_changed = (_header() != F.col("header")) | F.col("donor_invoice_no").isNotNull()
-    changes = headers.where(is_changed).select(
-        "header", _header().alias("filled"), "copies", "invoice_no_source"
-    )
-    filled = {name: F.coalesce(f"filled.{name}", name) for name in HEADER_COLUMNS}
-    return numbering.expand(
-        lookup_join(lines.withColumn("header", _header()), changes, ["header"], tally=headers)
-        .withColumns(filled | {"copies": F.coalesce("copies", F.lit(1))})
-        .select(*lines.columns, "copies", "invoice_no_source")
-    )
+class _HeaderChanges:
+    """The headers that get more than stand-ins for their gaps in the ``filled`` columns."""
+
+    def __init__(self, numbering: fills.Numbering, filled: Sequence[str] = HEADER_COLUMNS):
+        keyed = {name: F.col(f"header.{name}") for name in HEADER_COLUMNS}
+        keyed |= {name: F.coalesce(keyed[name], stand_in(name)).alias(name) for name in filled}
+        is_changed = (_header() != F.struct(*keyed.values())) | F.col("is_multiplied")
+        self._changes = materialize(
+            numbering.traced.where(is_changed).select(
+                "header", _header().alias("filled"), "copies", "invoice_no_source"
+            )
+        )
+        self._numbering = numbering
+        self.headers = self._changes.select("header.*")
+        self.is_small = weigh(self._changes)[1]
+        self.stand_ins = {name: or_stand_in(name) for name in filled}
+
+    def apply(self, lines: DataFrame, tally: DataFrame | None = None) -> DataFrame:
+        """Give each line the filled header, or headers, that came out of its own."""
+        keyed = lines.withColumn("header", _header())
+        tally = None if tally is None else tally.withColumn("header", _header())
+        filled = {name: F.coalesce(f"filled.{name}", name) for name in HEADER_COLUMNS}
+        return self._numbering.expand(
+            lookup_join(keyed, self._changes, ["header"], tally=tally)
+            .withColumns(filled | {"copies": F.coalesce("copies", F.lit(1))})
+            .withColumns(self.stand_ins)
+            .select(*lines.columns, "copies", "invoice_no_source")
+        )
 
 
 def _fill_counts(column: str, lines: Column) -> Column:
@@ -76,7 +94,12 @@ def _fill_counts(column: str, lines: Column) -> Column:
 def identify_invoices(lines: DataFrame) -> DataFrame:
     """Fill the customer, the date and then the invoice number of typed lines, and nothing else."""
     headers = materialize(_filled_by_invoice(_distinct_headers(lines)))
-    return _apply_headers(lines, fills.InvoiceNumbering(headers, within=headers))
+    numbering = fills.InvoiceNumbering(headers, within=headers)
+    changes = _HeaderChanges(numbering, filled=("invoice_no", *fills.MOMENT))
+    if changes.is_small:
+        return changes.apply(lines)
+    touched, rest = sift(lines, changes.headers)
+    return changes.apply(materialize(touched)).unionByName(rest.withColumns(changes.stand_ins))
 
 
 class Cleaning:
@@ -96,27 +119,25 @@ class Cleaning:
     def lines(self) -> DataFrame:
         """The cleaned lines with both flags. Columns beyond the line columns pass through."""
         typed = coerce_types(self._raw).withColumn("is_special_code", is_special_code())
-        repaired = (
-            self._with_verdicts(typed)
-            .where(F.isnull("drop_reason"))
-            .withColumns(
-                {
-                    "stock_code": F.coalesce("new_code", "stock_code"),
-                    "description": F.coalesce("new_description", "description"),
-                    "unit_price": F.coalesce("unit_price", "donor_price"),
-                }
-            )
-            .select(*typed.columns)
-        )
-        if self._strict:
-            repaired = repaired.withColumn("is_special_code", is_special_code())
-        cleaned = _apply_headers(repaired, self._numbering)
+        named = typed.where(F.isnotnull("description"))
+        changes = _HeaderChanges(self._numbering)
+        if changes.is_small and weigh(self._verdicts)[1]:
+            cleaned = changes.apply(self._repaired(named))
+        else:
+            is_problem = F.isnotnull("new_code") | F.isnotnull("drop_reason")
+            problems = self._verdicts.where(is_problem).select("description")
+            is_unpriced = F.isnull("unit_price")
+            touched, rest = sift(named, problems, changes.headers, also=is_unpriced)
+            touched = materialize(touched)
+            doubtful, sound = sift(touched, problems, also=is_unpriced)
+            changed = changes.apply(self._repaired(doubtful).union(sound), sampled_tally(touched))
+            cleaned = changed.unionByName(rest.withColumns(changes.stand_ins))
         return cleaned.withColumn("is_correction", is_correction())
 
     def dropped(self) -> DataFrame:
         """The input rows that cleaning drops, as they came, with a ``reason``."""
         return (
-            self._with_verdicts(self._raw)
+            self._with_drop_reason()
             .where(F.isnotnull("drop_reason"))
             .select(*self._raw.columns, F.col("drop_reason").alias("reason"))
         )
@@ -213,8 +234,27 @@ class Cleaning:
             )
         )
 
-    def _with_verdicts(self, lines: DataFrame) -> DataFrame:
-        judged = lookup_join(lines, self._verdicts, ["description"], tally=self._keyed_items)
+    def _repaired(self, named: DataFrame) -> DataFrame:
+        """Typed lines that have a description, after the three item rules."""
+        repaired = (
+            lookup_join(named, self._verdicts, ["description"])
+            .where(F.isnull("drop_reason"))
+            .withColumns(
+                {
+                    "stock_code": F.coalesce("new_code", "stock_code"),
+                    "description": F.coalesce("new_description", "description"),
+                    "unit_price": F.coalesce("unit_price", "donor_price"),
+                }
+            )
+            .select(*named.columns)
+        )
+        if self._strict:
+            return repaired.withColumn("is_special_code", is_special_code())
+        return repaired
+
+    def _with_drop_reason(self) -> DataFrame:
+        drops = self._verdicts.select("description", "drop_reason").dropna()
+        judged = sparse_join(self._raw, drops, ["description"], within=self._verdicts)
         reason = F.when(F.isnull("description"), NO_DESCRIPTION).otherwise(F.col("drop_reason"))
         return judged.withColumn("drop_reason", reason)
 
@@ -222,7 +262,7 @@ class Cleaning:
     def _filled_headers(self) -> DataFrame:
         """The distinct headers with customer, date and country filled. Dropped lines donate too."""
         kept_lines = F.count_if(F.isnull("drop_reason")).alias("kept_lines")
-        headers = _distinct_headers(self._with_verdicts(coerce_types(self._raw)), kept_lines)
+        headers = _distinct_headers(coerce_types(self._with_drop_reason()), kept_lines)
         by_invoice = _filled_by_invoice(headers)
         return materialize(fills.trace_fill(by_invoice, fills.COUNTRY_FILL, within=headers))
 

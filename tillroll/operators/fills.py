@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_known, stand_in
-from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.joins import lookup_join, sparse_join
 from tillroll.scaling.pairs import pair_join
 from tillroll.scaling.running import BLOCK, running_max
 from tillroll.sources.scratch import materialize
@@ -109,8 +109,8 @@ class InvoiceNumbering:
 
     A moment at which many invoices are anchored is a crowd, whose rows grow with their square. In
     ``traced``, a row of a crowd stands once, with the number of its ``copies``; for all other rows
-    that is 1. ``donor_invoice_no`` is set on all numbered or multiplied rows. ``within`` is as
-    in ``trace_fill``.
+    that is 1. ``is_multiplied`` is true wherever invoices coincide, in a crowd or not. ``within``
+    is as in ``trace_fill``.
     """
 
     def __init__(self, lines: DataFrame, within: DataFrame | None = None):
@@ -122,14 +122,19 @@ class InvoiceNumbering:
         contested = (
             anchors.unionByName(unnumbered, allowMissingColumns=True)
             .groupBy(*MOMENT)
-            .agg(F.count("*").alias("rows"), copies.alias("copies"), F.min(donor).alias("first"))
+            .agg(
+                F.count("*").alias("rows"),
+                copies.alias("copies"),
+                (invoices > 1).alias("is_multiplied"),
+                F.min(donor).alias("first"),
+            )
             .where(F.col("rows") > 1)
         )
-        donors = lookup_join(anchors, contested, MOMENT, "inner", within=within)
+        donors = sparse_join(anchors, contested, MOMENT, "inner", within=within)
         donors = materialize(donors.withColumn("first", donor == F.col("first")).drop("rows"))
         self._crowds = donors.where(F.col("copies") > 1).select(*MOMENT, donor)
         lookup = donors.where((F.col("copies") == 1) | F.col("first")).drop("first")
-        self.traced = lookup_join(lines, lookup, MOMENT, within=donors).withColumns(
+        self.traced = sparse_join(lines, lookup, MOMENT, within=donors).withColumns(
             take_donor("invoice_no", "donor_invoice_no")
             | {"copies": F.coalesce("copies", F.lit(1))}
         )
@@ -176,7 +181,8 @@ class StrictInvoiceNumbering:
             .drop("has_gap")
         )
         self.traced = lookup_join(lines, donors, MOMENT, only=F.isnull("invoice_no")).withColumns(
-            take_donor("invoice_no", "donor_invoice_no") | {"copies": F.lit(1)}
+            take_donor("invoice_no", "donor_invoice_no")
+            | {"copies": F.lit(1), "is_multiplied": F.lit(False)}
         )
 
     def expand(self, rows: DataFrame) -> DataFrame:
