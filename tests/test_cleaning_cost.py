@@ -28,3 +28,7 @@ def assert_few_lines_move(spark, shuffling_spark, largest_shuffle):
 
 def test_sound_lines_are_not_shuffled(assert_few_lines_move):
     assert_few_lines_move(cleaning.clean_lines)
+
+
+def test_numbering_invoices_leaves_sound_lines_in_place(assert_few_lines_move):
+    assert_few_lines_move(lambda raw: cleaning.identify_invoices(features.coerce_types(raw)))
