@@ -7,6 +7,7 @@ from tillroll.functions.lines import is_correction, is_dated, is_known
 from tillroll.functions.money import as_double, line_total
 from tillroll.scaling.joins import lookup_join
 from tillroll.scaling.running import running_max, running_sum, with_range_blocks
+from tillroll.scaling.sieve import sift
 from tillroll.schemas import LINE_COLUMNS
 from tillroll.sources.scratch import materialize
 
@@ -65,14 +66,35 @@ def duplicate_invoices(lines: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
+def _unequal_entries(both: DataFrame) -> DataFrame:
+    """The invoice numbers and times whose old and new lines differ in count or 128-bit digest."""
+    fields = [part for name in LINE_COLUMNS for part in (F.col(name), F.isnull(name))]
+    halves = {f"half_{half}": F.xxhash64(F.lit(half), *fields) for half in range(2)}
+    # Sums of 32 bits at a time stay within a whole number, which is much faster than a decimal.
+    parts = [F.shiftright(half, by).bitwiseAND(0xFFFFFFFF) for half in halves for by in (0, 32)]
+    sign = F.when(F.col("is_new"), 1).otherwise(-1)
+    differences = [F.sum(sign * part) != 0 for part in (F.lit(1), *parts)]
+    return (
+        both.withColumns(halves)
+        .groupBy(*_ENTRY_ORDER)
+        .agg(F.greatest(*differences).alias("differs"))
+        .where("differs")
+        .select(*_ENTRY_ORDER)
+    )
+
+
 def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct lines that two tables hold a different number of times. It takes no join."""
+    """The distinct lines that two tables hold a different number of times.
+
+    Invoices are compared by digest first, so the lines of unchanged ones need no shuffle.
+    """
     is_new, before, after = F.col("is_new"), F.col("old_copies"), F.col("new_copies")
     change = F.when(before == 0, "added").when(after == 0, "removed").otherwise("recounted")
+    earlier = old.select(*LINE_COLUMNS, F.lit(False).alias("is_new"))
+    both = earlier.union(new.select(*LINE_COLUMNS, F.lit(True)))
+    suspects, _ = sift(both, materialize(_unequal_entries(both)))
     return (
-        old.select(*LINE_COLUMNS, F.lit(False).alias("is_new"))
-        .union(new.select(*LINE_COLUMNS, F.lit(True)))
-        .groupBy(*LINE_COLUMNS)
+        suspects.groupBy(*LINE_COLUMNS)
         .agg(F.count_if(~is_new).alias("old_copies"), F.count_if(is_new).alias("new_copies"))
         .where(before != after)
         .withColumn("change", change)
