@@ -33,3 +33,12 @@ def test_products_whose_tags_collide_get_other_tags(spark, monkeypatch):
     monkeypatch.setattr(marts, "_product_tag", lambda seed: tag(seed) * min(seed, 1))
     mart = marts.products_mart(typed_lines(spark, {}, {"invoice_no": "2", "stock_code": "11"}))
     assert sorted(rows_of(mart.select("stock_code", "total_orders"))) == [("10", 1), ("11", 1)]
+
+
+def test_sales_without_a_return_are_not_shuffled(shuffling_spark, largest_shuffle):
+    credit = {"invoice_no": "C1", "quantity": -1}
+    staged = staged_history(shuffling_spark, credit, credit, credit | {"unit_price": 9.0})
+    analysis, moved = largest_shuffle(lambda: returns.returns_analysis(staged))
+    kinds = analysis.groupBy("match_type").count()
+    assert dict(rows_of(kinds)) == {"exact_match": 2, "no_match": 8000}
+    assert 0 < moved < 2000
