@@ -32,3 +32,7 @@ def test_sound_lines_are_not_shuffled(assert_few_lines_move):
 
 def test_numbering_invoices_leaves_sound_lines_in_place(assert_few_lines_move):
     assert_few_lines_move(lambda raw: cleaning.identify_invoices(features.coerce_types(raw)))
+
+
+def test_a_lazy_cleaning_leaves_sound_lines_in_place(assert_few_lines_move):
+    assert_few_lines_move(stages.CleaningStage(lazy=True).transform)
