@@ -4,6 +4,9 @@ Comparing everyone who shares a product is quadratic in the buyers of every best
 products in one order, the rarest first, two similar customers must share one near the front of both
 their lists (Xiao et al., 2008). So only those prefixes are joined, in which bestsellers hardly
 occur, and no pair is lost. Customers with the very same products, twins, are compared as one.
+
+Most customers who meet in a prefix share little else. A bitmap of each one's products (Sandes et
+al., 2020) proves that where they meet, so such pairs are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +19,9 @@ from tillroll.scaling.joins import lookup_join
 from tillroll.scaling.pairs import co_occurrences
 from tillroll.sources.scratch import materialize
 
+# 512 bits tell apart customers with up to about 300 products; larger ones are counted out.
+BITMAP_WORDS = 8
+
 
 def _at_least(count: Column) -> Column:
     """A count rounded up, unless only rounding has lifted it over a whole number."""
@@ -32,32 +38,49 @@ def _assortments(bought: DataFrame, min_products: int) -> DataFrame:
     )
 
 
+def _bitmap() -> Column:
+    """The products of a row's customer, each hashed to one bit."""
+    position = F.pmod(F.hash("stock_code"), F.lit(64 * BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
+    words = [F.when(F.floor(position / 64) == n, bit).otherwise(0) for n in range(BITMAP_WORDS)]
+    return F.array(*[F.bit_or(word).over(Window.partitionBy("customer_id")) for word in words])
+
+
 def _candidates(bought: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose prefixes leave room for enough shared products; ``one`` has the fewer."""
 
     def beyond_prefix(size: str) -> Column:
         return _at_least(threshold * F.col(size)) - 1
 
+    def needed(sizes: Column) -> Column:
+        return _at_least(threshold / (1 + threshold) * sizes)
+
+    def may_share_enough(one: Column, other: Column) -> Column:
+        """Each bit that only one of them has stands for a product that only that one has."""
+        words = [one["bitmap"][n].bitwiseXOR(other["bitmap"][n]) for n in range(BITMAP_WORDS)]
+        both = one["size"] + other["size"]
+        return both - sum(map(F.bit_count, words)) >= 2 * needed(both)
+
     buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     rarest_first = Window.partitionBy("customer_id").orderBy("buyers", "stock_code")
     prefixes = materialize(
         lookup_join(bought, buyers, ["stock_code"], "inner")
         .withColumn("later", F.col("size") - F.row_number().over(rarest_first))
+        .withColumn("customer", F.struct("size", "customer_id", "later", _bitmap().alias("bitmap")))
         .where((F.col("later") >= beyond_prefix("size")) & (F.col("buyers") > 1))
-        .select("stock_code", F.struct("size", "customer_id", "later").alias("customer"))
+        .select("stock_code", "customer")
     )
     sizes = prefixes.groupBy("stock_code").count()
     pair = {"one": "a.customer_id", "other": "b.customer_id", "fewer": "a.size", "more": "b.size"}
     # Further shared products follow the last one found, and lie beyond one of the two prefixes.
     room = F.least(F.min("a.later"), F.min("b.later"), beyond_prefix("more"))
-    needed = _at_least(threshold / (1 + threshold) * (F.col("fewer") + F.col("more")))
     return (
-        co_occurrences(prefixes, "stock_code", "customer", sizes)
+        co_occurrences(prefixes, "stock_code", "customer", sizes, keep=may_share_enough)
         .withColumns({name: F.col(field) for name, field in pair.items()})
         .where(F.col("fewer") / F.col("more") >= threshold)
         .groupBy(*pair)
         .agg((F.count("*") + room).alias("possible"))
-        .where(F.col("possible") >= needed)
+        .where(F.col("possible") >= needed(F.col("fewer") + F.col("more")))
         .select(*pair)
     )
 

@@ -1,8 +1,8 @@
 """Pairing the members of groups of very uneven size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.scaling.expansion import spread
@@ -15,13 +15,19 @@ TILE = 512
 JOIN_TILE = 128
 
 
-def co_occurrences(members: DataFrame, group: str, item: str, sizes: DataFrame) -> DataFrame:
+def co_occurrences(
+    members: DataFrame,
+    group: str,
+    item: str,
+    sizes: DataFrame,
+    keep: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """A row (``a``, ``b``) with a < b each time that two items share a group.
 
     The rows are meant to be filtered or aggregated in the same stage, so that they never reach a
     shuffle. Groups above ``TILE`` items are hashed into tiles which meet in different tasks: no
     array grows with the group, and no task gets a whole large group. Members must be distinct,
-    and ``sizes`` holds their ``count`` per group.
+    and ``sizes`` holds their ``count`` per group. ``keep`` may test two items, given in any order.
     """
     tile, tiles = F.col("tile"), F.coalesce("tiles", F.lit(1))
     size = F.col("count")
@@ -48,6 +54,7 @@ def co_occurrences(members: DataFrame, group: str, item: str, sizes: DataFrame)
     return (
         arrays.select("*", F.posexplode("hosts").alias("position", "host"))
         .select("host", F.explode(partners).alias("partner"))
+        .where(keep(F.col("host"), F.col("partner")) if keep else F.lit(True))
         .select(F.least("host", "partner").alias("a"), F.greatest("host", "partner").alias("b"))
     )
 
