@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_dated
-from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.joins import sparse_join
 from tillroll.scaling.running import BLOCK, running_max, running_sum, with_range_blocks
 from tillroll.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def allocate_returns(staged: DataFrame) -> DataFrame:
 def _within_reach(moves: DataFrame, key: list[str]) -> DataFrame:
     """The returns, and the sales that come no later than the last return of their key."""
     reach = moves.where("is_correction").groupBy(*key).agg(F.max("invoice_date").alias("reach"))
-    return lookup_join(moves, reach, key, "inner").where(F.col("invoice_date") <= F.col("reach"))
+    return sparse_join(moves, reach, key, "inner").where(F.col("invoice_date") <= F.col("reach"))
 
 
 def _covered_events(staged: DataFrame, key: list[str]) -> DataFrame:

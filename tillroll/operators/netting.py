@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import is_dated, sale_month
 from tillroll.functions.money import line_total, money_as_double, ratio, sum_or_zero
 from tillroll.operators.allocation import allocate_returns, unit_moves
+from tillroll.scaling.sieve import sift
+from tillroll.sources.scratch import materialize
 
 _ORDER_ITEM = ["invoice_no", "customer_id", "stock_code"]
 
@@ -48,28 +50,50 @@ def net_sales(staged: DataFrame) -> DataFrame:
     )
 
 
+def _spanning_months(sales: DataFrame) -> DataFrame:
+    """The orders whose lines are dated in more than one month."""
+    month = F.trunc("sales_date", "month")
+    spans = (F.min(month) != F.max(month)).alias("spans")
+    orders = sales.groupBy("invoice_no", "customer_id").agg(spans)
+    return materialize(orders.where("spans").drop("spans"))
+
+
 def returns_by_sale_month(staged: DataFrame, spans: Sequence[int] = (7, 30, 90)) -> DataFrame:
     """Of the units sold in each month, those that came back within each span of days, and ever.
 
     Set against the returns booked in a month, sales of different months get mixed up. This shows
     how far a month's returns are still to rise. Lines with the stand-in date belong to no month.
+
+    An order's units of a product count for the month of their first line. Only returned items and
+    orders that span months are gathered to find it; all other lines are summed where they lie.
     """
     staged = staged.where(is_dated())
-    sold = _sold_items(staged).select(*_ORDER_ITEM, "sale_date", "units_sold")
     credited = (
         unit_moves(staged)
         .where("is_correction")
         .groupBy(F.col("invoice_no").alias("return_invoice"), "customer_id", "stock_code")
         .agg(F.max("sales_date").alias("return_date"))
     )
-    came_back = _allocated(staged).join(credited, ["return_invoice", "customer_id", "stock_code"])
+    came_back = materialize(
+        _allocated(staged).join(credited, ["return_invoice", "customer_id", "stock_code"])
+    )
+    sales = unit_moves(staged).where(~F.col("is_correction"))
+    gathered, rest = sift(sales, came_back.select(*_ORDER_ITEM), _spanning_months(sales))
+    sold = _sold_items(gathered).select(*_ORDER_ITEM, "sale_date", "units_sold")
     units, days = F.col("units"), F.datediff("return_date", "sale_date")
     returned = {f"returned_in_{span}_days": F.when(days <= span, units) for span in spans}
     returned["units_returned"] = units
+    never_returned = rest.select(
+        F.col("sales_date").alias("sale_date"),
+        F.col("quantity").alias("units_sold"),
+        *[F.lit(0).alias(name) for name in returned],
+    )
     return (
         sold.join(came_back, _ORDER_ITEM, "left")
         .groupBy(*sold.columns)
         .agg(*[sum_or_zero(value).alias(name) for name, value in returned.items()])
+        .drop(*_ORDER_ITEM)
+        .unionByName(never_returned)
         .groupBy(sale_month("sale_date").alias("sale_month"))
         .agg(*[F.sum(name).alias(name) for name in ("units_sold", *returned)])
         .withColumn("return_rate", ratio(F.col("units_returned"), F.col("units_sold")))
