@@ -36,3 +36,8 @@ def test_numbering_invoices_leaves_sound_lines_in_place(assert_few_lines_move):
 
 def test_a_lazy_cleaning_leaves_sound_lines_in_place(assert_few_lines_move):
     assert_few_lines_move(stages.CleaningStage(lazy=True).transform)
+
+
+def test_a_strict_cleaning_leaves_sound_lines_in_place(assert_few_lines_move):
+    assert_few_lines_move(lambda raw: cleaning.Cleaning(raw, strict=True).lines())
+    assert_few_lines_move(lambda raw: cleaning.Cleaning(raw, strict=True).dropped())
