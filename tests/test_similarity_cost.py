@@ -10,6 +10,8 @@ from tillroll.operators.similarity import similar_customers
 def test_unlike_pairs_are_not_shuffled_and_one_at_the_threshold_stays(spark, largest_shuffle):
     draw = random.Random(0)
     assortments = [range(14), range(6, 20), *[draw.sample(range(200), 20) for _ in range(400)]]
+    # Plans state row counts to three digits, so the purchases are made up to a round 8,030.
+    assortments.append(range(2))
     bought = [
         {"customer_id": customer, "stock_code": code}
         for customer, codes in enumerate(assortments)

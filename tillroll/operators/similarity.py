@@ -75,7 +75,8 @@ def _candidates(bought: DataFrame, threshold: float) -> DataFrame:
     # Further shared products follow the last one found, and lie beyond one of the two prefixes.
     room = F.least(F.min("a.later"), F.min("b.later"), beyond_prefix("more"))
     return (
-        co_occurrences(prefixes, "stock_code", "customer", sizes, keep=may_share_enough)
+        co_occurrences(prefixes, "stock_code", "customer", sizes)
+        .where(may_share_enough(F.col("a"), F.col("b")))
         .withColumns({name: F.col(field) for name, field in pair.items()})
         .where(F.col("fewer") / F.col("more") >= threshold)
         .groupBy(*pair)
