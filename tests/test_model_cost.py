@@ -42,3 +42,13 @@ def test_sales_without_a_return_are_not_shuffled(shuffling_spark, largest_shuffl
     kinds = analysis.groupBy("match_type").count()
     assert dict(rows_of(kinds)) == {"exact_match": 2, "no_match": 8000}
     assert 0 < moved < 2000
+
+
+def test_only_sales_with_many_returns_are_shuffled_to_be_repeated(spark, largest_shuffle):
+    credit = {"invoice_no": "C1", "quantity": -1}
+    sales = [*[{"invoice_no": number} for number in range(500)], {"stock_code": "11"}]
+    lines = typed_lines(spark, *sales, *[credit] * 32, *[credit | {"stock_code": "11"}] * 33)
+    staged = marts.staged_invoices(line_features(lines))
+    analysis, moved = largest_shuffle(lambda: returns.returns_analysis(staged))
+    assert dict(rows_of(analysis.groupBy("stock_code").count())) == {"10": 500 * 32, "11": 33}
+    assert 0 < moved < 100

@@ -20,7 +20,7 @@ MATCHED_RETURN, UNMATCHED_RETURN = "matched_return", "unmatched_return"
 
 MATCH_KEY = ("customer_id", "country", "stock_code", "value")
 SALE_COLUMNS = tuple(name for name in STAGED_COLUMNS if name != "is_correction")
-# The lines of an invoice with up to so many pairs are repeated in the task that holds them.
+# A line that stands for up to so many pairs is repeated in the task that holds it.
 MAX_LOCAL_PAIRS = 32
 
 _SUBJECT = ("transaction_id", "customer_id", "country", "stock_code", "description")
@@ -46,6 +46,12 @@ def _returns(staged: DataFrame) -> DataFrame:
     return _side(lines, "returned_quantity", "return_amount", F.abs("sales_amount"))
 
 
+def _repeated(few: DataFrame, many: DataFrame, times: str) -> DataFrame:
+    """Every row as often as its column ``times`` says. Only those of ``many`` are shuffled."""
+    in_place = few.withColumn("copy_no", F.explode(F.sequence(F.lit(1), times)))
+    return in_place.unionByName(repeat_rows(many, times))
+
+
 def returns_analysis(staged: DataFrame) -> DataFrame:
     """One row per matching pair of sale and return, and one per line without a match.
 
@@ -63,7 +69,9 @@ def returns_analysis(staged: DataFrame) -> DataFrame:
             {"match_type": F.lit(match_type), "transaction_status": F.lit(status)}
         )
 
-    pairs = labelled(repeat_rows(matched, "count"), EXACT_MATCH, MATCHED_RETURN)
+    has_few = F.col("count") <= MAX_LOCAL_PAIRS
+    repeated = _repeated(matched.where(has_few), matched.where(~has_few), "count")
+    pairs = labelled(repeated, EXACT_MATCH, MATCHED_RETURN)
     lone = lone_sales.unionByName(lone_returns, allowMissingColumns=True)
     return pairs.unionByName(labelled(lone, NO_MATCH, UNMATCHED_RETURN))
 
@@ -92,8 +100,7 @@ def clean_sales(staged: DataFrame, pairs: DataFrame) -> DataFrame:
         sparse_join(sales, pairs.where(is_chosen), ["invoice_no"], "inner", within=pairs)
         for is_chosen in (times.between(1, MAX_LOCAL_PAIRS), times > MAX_LOCAL_PAIRS)
     )
-    in_place = few.withColumn("copy_no", F.explode(F.sequence(F.lit(1), times)))
-    return in_place.unionByName(repeat_rows(many, "pairs")).select(
+    return _repeated(few, many, "pairs").select(
         *SALE_COLUMNS,
         F.lit(True).alias("is_return_processed"),
         F.lit(MATCHED_RETURN).alias("transaction_status"),
