@@ -48,8 +48,8 @@ def shuffling_spark(spark):
 
 
 @pytest.fixture
-def largest_shuffle(monkeypatch, capsys):
-    """Runs a job, and gives its result and the most rows that one of its shuffles moved."""
+def shuffles(monkeypatch, capsys):
+    """Runs a job, and gives its result and the rows that each of its shuffles moved."""
     write = DataFrameWriter.parquet
 
     def measure(job):
@@ -68,6 +68,17 @@ def largest_shuffle(monkeypatch, capsys):
         with monkeypatch.context() as patch:
             patch.setattr(DataFrameWriter, "parquet", run_and_write)
             run(result := job())
+        return result, moved
+
+    return measure
+
+
+@pytest.fixture
+def largest_shuffle(shuffles):
+    """Runs a job, and gives its result and the most rows that one of its shuffles moved."""
+
+    def measure(job):
+        result, moved = shuffles(job)
         return result, max(moved)
 
     return measure

@@ -16,6 +16,7 @@ from tillroll.functions.lines import is_known, stand_in
 from tillroll.scaling.joins import lookup_join, sparse_join
 from tillroll.scaling.pairs import pair_join
 from tillroll.scaling.running import BLOCK, running_max
+from tillroll.scaling.sizes import weigh
 from tillroll.sources.scratch import materialize
 
 OWN, DONOR, DEFAULT = "own", "donor", "default"
@@ -115,6 +116,9 @@ class InvoiceNumbering:
 
     def __init__(self, lines: DataFrame, within: DataFrame | None = None):
         anchors = invoice_anchors(lines).withColumnRenamed("invoice_no", "donor_invoice_no")
+        if within is None or not weigh(within)[1]:
+            # Without a broadcast they are read three times, each a shuffle of all invoices.
+            anchors = materialize(anchors)
         unnumbered = lines.where(F.isnull("invoice_no")).select(*MOMENT)
         donor, invoices = F.col("donor_invoice_no"), F.count("donor_invoice_no")
         copies = F.when(invoices > MAX_LOCAL_COPIES, invoices).otherwise(1)
