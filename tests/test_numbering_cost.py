@@ -24,3 +24,10 @@ def test_invoices_move_once_to_be_anchored_and_once_to_meet(shuffling_spark, shu
     numbered, moved = shuffles(lambda: fills.fill_invoice_no(lines))
     assert_numbered(numbered)
     assert sum(rows >= INVOICES for rows in moved) == 2
+
+
+def test_strict_numbering_moves_only_the_moments_with_a_gap(shuffling_spark, largest_shuffle):
+    lines = one_line_invoices(shuffling_spark)
+    numbered, moved = largest_shuffle(lambda: fills.StrictInvoiceNumbering(lines).traced)
+    assert_numbered(numbered)
+    assert 0 < moved < INVOICES / 10

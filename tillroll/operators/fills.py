@@ -16,6 +16,7 @@ from tillroll.functions.lines import is_known, stand_in
 from tillroll.scaling.joins import lookup_join, sparse_join
 from tillroll.scaling.pairs import pair_join
 from tillroll.scaling.running import BLOCK, running_max
+from tillroll.scaling.sieve import sift
 from tillroll.scaling.sizes import weigh
 from tillroll.sources.scratch import materialize
 
@@ -174,9 +175,10 @@ class StrictInvoiceNumbering:
     """Numbers lines after the smallest invoice of their real time and customer; none multiplies."""
 
     def __init__(self, lines: DataFrame):
+        dated = lines.where(is_known("invoice_date"))
+        near_gaps, _ = sift(dated, dated.where(F.isnull("invoice_no")).select(*MOMENT))
         donors = (
-            lines.where(is_known("invoice_date"))
-            .groupBy(*MOMENT)
+            near_gaps.groupBy(*MOMENT)
             .agg(
                 F.min("invoice_no").alias("donor_invoice_no"),
                 F.bool_or(F.isnull("invoice_no")).alias("has_gap"),
