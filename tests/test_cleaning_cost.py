@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import long_history, raw_lines
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tillroll.operators import cleaning, features, stages
 
 FLAWED = [
@@ -41,3 +41,19 @@ def test_a_lazy_cleaning_leaves_sound_lines_in_place(assert_few_lines_move):
 def test_a_strict_cleaning_leaves_sound_lines_in_place(assert_few_lines_move):
     assert_few_lines_move(lambda raw: cleaning.Cleaning(raw, strict=True).lines())
     assert_few_lines_move(lambda raw: cleaning.Cleaning(raw, strict=True).dropped())
+
+
+def test_a_header_is_stored_twice_only_if_a_fill_changed_it(spark, monkeypatch):
+    materialize, steps = cleaning.materialize, []
+
+    def recorded(frame):
+        steps.append(materialize(frame))
+        return steps[-1]
+
+    monkeypatch.setattr(cleaning, "materialize", recorded)
+    unnumbered = {"invoice_no": None, "customer_id": 8}
+    cleaned = cleaning.clean_lines(raw_lines(spark, {}, {"customer_id": None}, unnumbered))
+    headers = next(step for step in steps if "header" in step.columns)
+    assert (headers.count(), headers.where("header IS NOT NULL").count()) == (3, 1)
+    expected = [("1", 7), ("1", 7), ("2727272727", 8)]
+    assert sorted(rows_of(cleaned.select("invoice_no", "customer_id"))) == expected

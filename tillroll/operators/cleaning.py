@@ -51,6 +51,12 @@ def _filled_by_invoice(headers: DataFrame) -> DataFrame:
     return fills.trace_fill(keyed, fills.CUSTOMER_FILL, fills.DATE_FILL, within=headers)
 
 
+def _stored(filled: DataFrame) -> DataFrame:
+    """Materialize filled headers. The keyed ``header`` is written only where it differs."""
+    stored = materialize(filled.withColumn("header", F.nullif("header", _header())))
+    return stored.withColumn("header", F.coalesce("header", _header()))
+
+
 class _HeaderChanges:
     """The headers that get more than stand-ins for their gaps in the ``filled`` columns."""
 
@@ -93,7 +99,7 @@ def _fill_counts(column: str, lines: Column) -> Column:
 
 def identify_invoices(lines: DataFrame) -> DataFrame:
     """Fill the customer, the date and then the invoice number of typed lines, and nothing else."""
-    headers = materialize(_filled_by_invoice(_distinct_headers(lines)))
+    headers = _stored(_filled_by_invoice(_distinct_headers(lines)))
     numbering = fills.InvoiceNumbering(headers, within=headers)
     changes = _HeaderChanges(numbering, filled=("invoice_no", *fills.MOMENT))
     if changes.is_small:
@@ -264,7 +270,7 @@ class Cleaning:
         kept_lines = F.count_if(F.isnull("drop_reason")).alias("kept_lines")
         headers = _distinct_headers(coerce_types(self._with_drop_reason()), kept_lines)
         by_invoice = _filled_by_invoice(headers)
-        return materialize(fills.trace_fill(by_invoice, fills.COUNTRY_FILL, within=headers))
+        return _stored(fills.trace_fill(by_invoice, fills.COUNTRY_FILL, within=headers))
 
     @cached_property
     def _numbering(self) -> fills.Numbering:
