@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -67,6 +69,35 @@ def test_the_merge_does_not_compare_a_known_prefix_again(monkeypatch):
     assert sum(start < len(stem) for start in starts) == len(runs) - 1
 
 
+def with_spans(*rows):
+    """A batch of texts, each with the (start, end) pairs that are to be cut from it."""
+    texts, spans = zip(*rows)
+    kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    columns = {"doc_id": range(len(rows)), "text": texts, "spans": pa.array(spans, kind)}
+    return pa.record_batch(columns)
+
+
+def test_cutting_a_long_text_takes_one_copy_of_it():
+    text = b"ab" * 2_000_000
+    batch = with_spans((text, [(10, 210)]))
+    tracemalloc.start()
+    try:
+        (cut,) = repeats._cut([batch])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert cut["kept"].to_pylist() == [text[:10] + text[210:]]
+    assert peak < 2 * len(text)
+
+
+def test_spans_merge_within_a_text_but_not_across_texts():
+    crowded = b"0123456789", [(8, 10), (1, 5), (2, 3), (5, 6), (1, 2)]
+    (cut,) = repeats._cut([with_spans(crowded, (b"abc", [(0, 3)]), (b"", None), (b"xy", []))])
+    removed = [[tuple(span.values()) for span in row] for row in cut["removed"].to_pylist()]
+    assert removed == [[(1, 6), (8, 10)], [(0, 3)], [], []]
+    assert cut["kept"].to_pylist() == [b"067", b"", b"", b"xy"]
+
+
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     passage = prose(1, 60).encode("ascii", "ignore").decode()[:100]
     texts = [f"A{passage}A", f"B{passage}B", f"C{passage[:99]}C", passage[:50], passage[50:]]

@@ -90,13 +90,15 @@ def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much goes with the repeats of 100 bytes, and a digest of what stays."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), length=100).select(
+    digests = remove_repeats(read_table(spark, data_dir, "documents"), length=100).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.array_size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    # Partitions that were sized for the texts would each make a tiny file of digests.
+    return digests.hint("rebalance")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

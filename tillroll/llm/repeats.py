@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.anchors import Anchors, Sampling
-from tillroll.llm.arrays import Texts, chunks, offsets_of, runs
+from tillroll.llm.arrays import Texts, chunks, offsets_of
 from tillroll.llm.suffix_runs import Entry, front_code, front_decode, merge_runs, prefix_classes
 from tillroll.llm.tables import join_by_id, one_text_per_id
 from tillroll.scaling.expansion import spread
@@ -260,25 +260,37 @@ def _repeats_in(bucket: pa.Table, length: int) -> pa.Table:
     return pa.table(list(spans), ["doc_id", "start", "end"])
 
 
+def _merged(
+    offsets: np.ndarray, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans in order, with those of one text that overlap or touch made into one."""
+    order = np.lexsort((starts, owner))
+    owner, starts, ends = owner[order], starts[order], ends[order]
+    # A spare position after each text keeps its last span from touching the next text's first.
+    origin = offsets[owner] + owner
+    reached = np.maximum.accumulate(origin + ends)
+    opens = np.ones(len(owner), bool)
+    opens[1:] = (origin + starts)[1:] > reached[:-1]
+    return owner[opens], starts[opens], (reached - origin)[np.roll(opens, -1)]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the spans out of their texts, in no more memory than one copy of what is kept."""
     for chunk in chunks(batches):
-        texts = Texts.of_bytes(chunk["text"])
-        owner, starts, ends = _fields(chunk["spans"])
-        covered_to = np.zeros(len(texts.values), np.int64)
-        np.maximum.at(covered_to, texts.offsets[owner] + starts, texts.offsets[owner] + ends)
-        is_removed = np.maximum.accumulate(covered_to) > np.arange(len(covered_to))
-
-        starts, ends = runs(is_removed, texts.offsets)
-        origin = texts.offsets[texts.owners(starts)]
-        spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
-        first_span = np.searchsorted(starts, texts.offsets).astype(np.int32)
-        kept = texts.values[~is_removed].tobytes()
-        cuts = (texts.offsets - offsets_of(ends - starts)[first_span]).tolist()
+        values, offsets = Texts.of_bytes(chunk["text"])
+        owner, starts, ends = _merged(offsets, *_fields(chunk["spans"]))
+        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+        first_span = np.searchsorted(owner, np.arange(len(offsets))).astype(np.int32)
+
+        gaps = zip([0, *(offsets[owner] + ends)], [*(offsets[owner] + starts), len(values)])
+        kept = np.concatenate([values[start:end] for start, end in gaps])
+        cuts = (offsets - offsets_of(ends - starts)[first_span]).astype(np.int32)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(kept)]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "n_bytes": np.diff(texts.offsets),
+                "n_bytes": np.diff(offsets),
                 "removed": pa.ListArray.from_arrays(first_span, spans),
-                "kept": [kept[start:end] for start, end in zip(cuts, cuts[1:])],
+                "kept": pa.Array.from_buffers(pa.binary(), len(chunk), buffers),
             }
         )
