@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_dated, is_known, stand_in, timestamp
 from tillroll.plans.models import CLEANED, MODELS, RFM, build_models, rescore
-from tillroll.scaling.joins import lookup_join
+from tillroll.scaling.joins import sparse_join
 from tillroll.sources.scratch import discarding_steps, materialize
 from tillroll.sources.warehouse import Warehouse
 
@@ -50,7 +50,7 @@ def erase_lapsed(warehouse: Warehouse, cutoff: str) -> ErasureReport:
         customers, lines = lapsed.agg(F.count("*"), F.sum("lines")).first()
         if customers:
             buyer = F.nvl2("lines", stand_in("customer_id"), "customer_id")
-            changed = lookup_join(cleaned, lapsed, ["customer_id"]).withColumn("customer_id", buyer)
+            changed = sparse_join(cleaned, lapsed, ["customer_id"]).withColumn("customer_id", buyer)
             warehouse.write(CLEANED, changed.select(*cleaned.columns))
     rescore(warehouse)
     build_models(warehouse)
